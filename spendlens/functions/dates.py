@@ -99,6 +99,9 @@ class Period:
         object.__setattr__(self, "start", parse_date(self.start))
         object.__setattr__(self, "end", parse_date(self.end))
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     @property
     def days(self) -> int:
         """The number of days in the period."""
@@ -119,6 +122,9 @@ class Periods:
     good: Period
     bad: Period
 
+    def __str__(self) -> str:
+        return f"{self.good},{self.bad}"
+
     @property
     def span(self) -> Period:
         """From the earlier start to the later end."""

@@ -37,6 +37,9 @@ class Rule:
             given = getattr(self, name)
             object.__setattr__(self, name, (given,) if isinstance(given, str) else tuple(given))
 
+    def __str__(self) -> str:
+        return self.sql()
+
     def __and__(self, other: "Rule") -> "Rule":
         caps = [cap for cap in (self.max_amount, other.max_amount) if cap is not None]
         return Rule(
@@ -93,11 +96,6 @@ def as_column(condition: Condition, text_col: str = "description") -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
-def as_text(condition: Condition, text_col: str = "description") -> str:
-    """A rule, SQL text or column in the form in which reports record it."""
-    return condition.sql(text_col) if isinstance(condition, Rule) else str(condition)
-
-
 @dataclass(frozen=True)
 class RuleChange:
     """A current and a suggested condition, with a loose one that finds candidates for both."""

@@ -17,6 +17,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
 # Sketches of 2^14 entries count distinct members with a standard error of about 0.8%.
 _LOG_ENTRIES = 14
+# A KLL sketch of this size places 99 in 100 quantiles within 0.02% of the rows of their true rank.
+_QUANTILE_SKETCH_SIZE = 1 << 14
 
 
 def monthly_user_sketches(txns: DataFrame) -> DataFrame:
@@ -53,10 +55,13 @@ def estimate_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(txns: DataFrame, cap: Decimal | int, rank_error: float = 1e-4) -> DataFrame:
-    """Each merchant's typical and extreme debit amounts, and its exact count above ``cap``."""
+def amount_quantiles(txns: DataFrame, cap: Decimal | int) -> DataFrame:
+    """Each merchant's typical and extreme debit amounts, and its exact count above ``cap``.
+
+    The sketch holds whole cents rather than doubles, so each quantile is an amount that occurs.
+    """
     amount = F.col("amount")
-    estimates = F.percentile_approx(amount, list(QUANTILES.values()), math.ceil(1 / rank_error))
+    sketch = F.kll_sketch_agg_bigint((amount * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
     merchants = (
         tagged_rows(txns)
         .where((F.col("type") == "debit") & amount.isNotNull())
@@ -64,11 +69,14 @@ def amount_quantiles(txns: DataFrame, cap: Decimal | int, rank_error: float = 1e
         .agg(
             F.count("*").alias("transactions"),
             F.count_if(amount > cap).alias("over_cap"),
-            estimates.alias("quantiles"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit([*QUANTILES.values()])).alias("cents"),
         )
     )
-    named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
-    return merchants.withColumns(named).drop("quantiles")
+    named = {
+        name: (F.col("cents")[index] * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+        for index, name in enumerate(QUANTILES)
+    }
+    return merchants.withColumns(named).drop("cents")
 
 
 def frequent_descriptions(txns: DataFrame, share: float = 0.002) -> DataFrame:

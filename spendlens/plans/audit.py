@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import DateLike
 from spendlens.functions.measures import total
-from spendlens.functions.rules import Condition, RuleChange, as_text
+from spendlens.functions.rules import Condition, RuleChange
 from spendlens.operators import capture, descriptions
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.operators.metrics import weekly_comparison
@@ -97,9 +97,9 @@ def run_audit(
     datasets = audit_datasets(capture.rule_diff(found.candidates, change.old, change.new))
     details = {
         "filter_id": change.filter_id,
-        "wide_rule": as_text(change.wide),
-        "old_rule": as_text(change.old),
-        "new_rule": as_text(change.new),
+        "wide_rule": str(change.wide),
+        "old_rule": str(change.old),
+        "new_rule": str(change.new),
         "start": start,
         "types": list(types),
         "capture_rebuilt": found.rebuilt,
