@@ -2,7 +2,8 @@
 
 A forecast is the merchant's smoothed share of the panel times the panel's recent weekly level, so
 a long history can steady a small merchant's figure without the panel's own growth distorting it.
-How fast old weeks fade is learned by forecasting the last weeks before the cut from those earlier.
+Where the recent weeks differ from that by more than chance, they take over. How fast old weeks fade
+is learned by forecasting the last weeks before the cut from those earlier.
 """
 
 from typing import NamedTuple
@@ -19,6 +20,8 @@ RECENT_WEEKS = 8
 
 # Half-lives in weeks. None weighs the recent weeks alone, equally, and wins any tie.
 _HALF_LIVES = (None, 2, 4, 8, 16, 32)
+# Purchases come in clumps, so a count varies by chance a few times more than its mean.
+_CLUMPING = 4
 
 
 class Baseline(NamedTuple):
@@ -64,8 +67,8 @@ def _forecasts(counts: DataFrame, origin: int, horizon: int) -> DataFrame:
         for half_life in _HALF_LIVES
     ]
     panel_recent, *panel_smoothed = counts.agg(recent, *smoothed).first()
-    forecasts = [
-        or_zero(ratio(own, F.lit(everyone)) * (panel_recent / RECENT_WEEKS))
+    usual = [
+        or_zero(ratio(own, F.lit(everyone)) * panel_recent)
         for own, everyone in zip(smoothed, panel_smoothed)
     ]
     actuals = [total("count", where=F.col("week") == origin + ahead) for ahead in range(horizon)]
@@ -74,14 +77,23 @@ def _forecasts(counts: DataFrame, origin: int, horizon: int) -> DataFrame:
         .agg(
             F.max(age).alias("oldest"),
             recent.alias("recent"),
-            F.array(*forecasts).alias("forecasts"),
+            F.array(*usual).alias("usual"),
             F.array(*actuals).alias("actuals"),
         )
         .where(F.col("oldest") >= 0)
+        .withColumn("forecasts", F.transform("usual", _weekly_level))
         .select("merchant", "recent", "forecasts", F.posexplode("actuals").alias("ahead", "actual"))
     )
 
 
+def _weekly_level(usual: Column) -> Column:
+    """Move the usual count toward the recent one as far as chance cannot explain the difference."""
+    surprise = F.col("recent") - usual
+    chance_variance = _CLUMPING * F.greatest(usual, F.col("recent"))
+    trust = or_zero(ratio(surprise**2, surprise**2 + chance_variance))
+    return (usual + trust * surprise) / RECENT_WEEKS
+
+
 def _faded(age: Column, half_life: int) -> Column:
     """A past week's weight in whole thousandths, which keeps the weighted sums exact."""
     return F.when(age >= 0, F.round(1000 * F.pow(0.5, age / half_life)).cast("bigint"))

@@ -11,6 +11,8 @@ from spendlens.functions.rules import Rule, TagFilter
 from spendlens.learning.word_cover import greedy_cover, verdict_word_sets
 from spendlens.operators.rule_checks import review_scorecard
 from spendlens.operators.tagging import all_rule_diffs, summarize_changes
+from spendlens.scaling.joins import Lookup
+from spendlens.scaling.lineage import pin
 from spendlens.sources.settings import settings_frame, settings_rows
 
 # A word must win by more than one verdict, since a few verdicts are mistaken. An exclude loses
@@ -20,7 +22,7 @@ _EXCLUDE_GAIN = "wrong - 3 * right - 1"
 
 
 def propose_rules(
-    reviews: DataFrame, filters: Sequence[TagFilter], max_words: int = 6
+    reviews: DataFrame, filters: Sequence[TagFilter], max_words: int = 8
 ) -> list[TagFilter]:
     """The filters with a learned rule as their ``new`` one; the current rule if nothing is learned.
 
@@ -28,11 +30,11 @@ def propose_rules(
     list of words that rule it out. Verdicts say nothing about amounts, so the current cap stays.
     """
     known = reviews.where(F.col("filter_id").isin([f.filter_id for f in filters]))
-    word_sets = verdict_word_sets(known)
-    included = greedy_cover(word_sets, _INCLUDE_GAIN, max_words)
-    accepted = word_sets.join(included.uncovered, ["filter_id", "words"], "left_anti")
-    includes = _patterns(included.chosen)
-    excludes = _patterns(greedy_cover(accepted, _EXCLUDE_GAIN, max_words).chosen)
+    word_sets = pin(verdict_word_sets(known))
+    included = Lookup(_word_lists(greedy_cover(word_sets, _INCLUDE_GAIN, max_words)))
+    accepted = included.join(word_sets, ["filter_id"]).where(F.arrays_overlap("words", "chosen"))
+    excluded = _word_lists(greedy_cover(accepted.drop("chosen"), _EXCLUDE_GAIN, max_words))
+    includes, excludes = _patterns(included.frame), _patterns(excluded)
 
     def proposal(tag_filter: TagFilter) -> Rule:
         name, current = tag_filter.filter_id, tag_filter.old
@@ -70,8 +72,11 @@ def assess_proposals(
     return rules.join(scores, "filter_id").join(effects, "filter_id")
 
 
-def _patterns(chosen: DataFrame) -> dict[str, str]:
-    """Each filter's chosen words, in the order of choice, as one pattern for whole words."""
+def _word_lists(cover: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("step", "word")))["word"]
-    lists = chosen.groupBy("filter_id").agg(F.array_join(in_order, "|").alias("words"))
-    return {row.filter_id: rf"\b({row.words})\b" for row in settings_rows(lists)}
+    return cover.groupBy("filter_id").agg(in_order.alias("chosen"))
+
+
+def _patterns(word_lists: DataFrame) -> dict[str, str]:
+    """Each filter's chosen words as one pattern for whole words."""
+    return {row.filter_id: rf"\b({'|'.join(row.chosen)})\b" for row in settings_rows(word_lists)}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import once
 from spendlens.functions.text import clean_text
 from spendlens.scaling.joins import lookup_join
+from spendlens.scaling.lineage import pin
+from spendlens.scaling.partitions import spread
 
 # Applied to a text's words with a space around each: whole words, pairs of neighbouring words,
 # and the first and last five letters of a word, one of which outlasts a misspelling or a cut.
@@ -48,15 +50,21 @@ def train_tagger(examples: DataFrame) -> DataFrame:
 def predict_merchants(descriptions: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_merchant`` and ``confidence`` to distinct rows with a description.
 
-    Both are null only if the model is empty.
+    Both are null only if the model is empty. Texts that differ only in their numbers are scored
+    once, together.
     """
-    cued = descriptions.withColumn("words", _spaced_words()).withColumn("cue", F.explode(_cues()))
-    vote = F.struct("confidence", F.col("merchant").alias("predicted_merchant"))
-    return (
-        lookup_join(cued.drop("words"), model, ["cue"], "left")
-        .groupBy(*descriptions.columns)
-        .agg(F.max(vote).alias("best"))
-        .select(*descriptions.columns, "best.predicted_merchant", "best.confidence")
+    worded = pin(descriptions.withColumn("words", _spaced_words()))
+    wordings = spread(pin(worded.select("words").distinct()))
+    best = F.max(F.struct("confidence", F.col("merchant").alias("predicted_merchant")))
+    predictions = (
+        lookup_join(wordings.withColumn("cue", F.explode(_cues())), model, ["cue"])
+        .groupBy("words", "merchant")
+        .agg(F.max("confidence").alias("confidence"))
+        .groupBy("words")
+        .agg(best.alias("best"))
+    )
+    return lookup_join(worded, predictions, ["words"], "left").select(
+        *descriptions.columns, "best.predicted_merchant", "best.confidence"
     )
 
 

@@ -1,24 +1,15 @@
 """Choosing the few words that best separate a filter's right descriptions from its wrong ones."""
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import is_true
 from spendlens.functions.text import distinct_words
 from spendlens.scaling.joins import Lookup
 from spendlens.scaling.lineage import pin
 
 
-class Cover(NamedTuple):
-    """The chosen words in order, and the word sets that hold none of them."""
-
-    chosen: DataFrame
-    uncovered: DataFrame
-
-
 def verdict_word_sets(reviews: DataFrame, min_length: int = 3) -> DataFrame:
     """Each filter's distinct sets of ``words``, with how many verdicts call one right and wrong."""
     return (
@@ -28,31 +19,30 @@ def verdict_word_sets(reviews: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
-def greedy_cover(word_sets: DataFrame, gain: str, steps: int) -> Cover:
+def greedy_cover(word_sets: DataFrame, gain: str, steps: int) -> DataFrame:
     """For every filter at once, repeatedly take the best word and remove the sets that hold it.
 
     ``gain`` is SQL over a word's ``right`` and ``wrong`` counts among the remaining sets. Ties go
-    to the alphabetically first word, and a filter stops when no gain is positive.
+    to the alphabetically first word, and a filter stops when no gain is positive. The result has
+    the columns ``filter_id``, ``step``, ``word``, ``wrong`` and ``right``.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    remaining = pin(word_sets)
-    chosen = []
+    remaining, chosen = word_sets, []
     for step in range(1, steps + 1):
+        remaining = pin(remaining)
         best = Lookup(_best_words(remaining, gain))
-        chosen.append(best.frame.select("filter_id", F.lit(step).alias("step"), "best.*"))
+        chosen.append(best.frame.selectExpr("filter_id", f"{step} AS step", "best.*"))
         if best.is_empty:
             break
-        covered = F.array_contains("words", F.col("best.word"))
-        remaining = best.join(remaining, ["filter_id"], "left").where(~is_true(covered)).drop("best")
-        if not best.is_small:
-            remaining = pin(remaining)
-    return Cover(reduce(DataFrame.union, chosen).drop("loss"), remaining)
+        unfinished = best.join(remaining, ["filter_id"])
+        remaining = unfinished.where("NOT array_contains(words, best.word)").drop("best")
+    return reduce(DataFrame.union, chosen).drop("loss")
 
 
 def exclusion_words(reviews: DataFrame, steps: int = 10) -> DataFrame:
     """Each filter's words that remove the most wrong descriptions for the fewest right ones."""
-    chosen = greedy_cover(verdict_word_sets(reviews), "wrong - right", steps).chosen
+    chosen = greedy_cover(verdict_word_sets(reviews), "wrong - right", steps)
     return chosen.toDF("filter_id", "round_number", "word", "wrong_removed", "right_removed")
 
 

@@ -50,11 +50,16 @@ def description_profile(
     """
     label = by.removesuffix("_id")
     values = pivot_values(rows, by) if values is None else values
-    weight = F.col(count_col) if count_col else F.lit(1)
-    cells = {f"{label}_{value}": F.col(by) == value for value in values}
-    cells[f"no_{label}"] = F.col(by).isNull()
-    counts = [F.sum(F.when(here, weight).otherwise(0)).alias(name) for name, here in cells.items()]
-    return rows.groupBy(text_col).agg(*counts, F.sum(weight).alias("total"))
+    headings = [*(f"{label}_{value}" for value in values), f"no_{label}", "total"]
+    heading = F.coalesce(F.concat(F.lit(f"{label}_"), F.col(by)), F.lit(f"no_{label}"))
+    cells = rows.select(
+        text_col,
+        F.explode(F.array(heading, F.lit("total"))).alias("heading"),
+        (F.col(count_col) if count_col else F.lit(1)).alias("rows"),
+    )
+    profile = cells.groupBy(text_col).pivot("heading", headings).sum("rows")
+    filled = (f"coalesce({name}, 0) AS {name}" for name in map(quote_name, headings))
+    return profile.selectExpr(quote_name(text_col), *filled)
 
 
 def profile_as_arrays(profile: DataFrame, cobrands: Sequence[int]) -> DataFrame:

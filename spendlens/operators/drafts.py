@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import once
 from spendlens.functions.measures import dollars, dollars_or_zero, or_zero, total
 from spendlens.operators.capture import in_set
 from spendlens.scaling.joins import zero_filled
@@ -107,7 +108,7 @@ def _outcome_totals(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
     """Rows and dollars for each combination of the drafts' outcomes, from one scan."""
     outcomes = F.array(*(F.expr(draft.text) for draft in drafts)).cast("array<boolean>")
     with _errors_as_nulls(prepared.sparkSession):
-        judged = prepared.select("amount", outcomes.alias("outcomes"))
+        judged = prepared.select("amount", once(outcomes).alias("outcomes"))
     return judged.groupBy("outcomes").agg(F.count("*").alias("rows"), dollars().alias("dollars"))
 
 

@@ -60,9 +60,8 @@ def user_history(
 ) -> DataFrame:
     """``find_history`` sorted by date, newest first unless ``ascending``."""
     rows = find_history(txns, users, since, before, pattern, user_col, date_col)
-    # Breaking ties lets the sort split a day that holds a large share of the rows.
-    tie_breaker = F.xxhash64(*rows.columns)
-    return rows.orderBy(F.asc(date_col) if ascending else F.desc(date_col), tie_breaker)
+    # Breaking ties by partition lets the sort split a day that holds a large share of the rows.
+    return rows.orderBy(F.asc(date_col) if ascending else F.desc(date_col), F.spark_partition_id())
 
 
 def numbered(rows: DataFrame, group_col: str, ascending: bool = False) -> DataFrame:

@@ -35,11 +35,15 @@ def member_links(txns: DataFrame, min_shared: int = 3, max_holders: int = 5) ->
     and links nobody. One holder beyond that number is enough to tell, so no more are gathered.
     """
     holdings = txns.select(*_PURCHASE, "unique_mem_id").dropna().distinct()
+    holders = (
+        F.max(F.when(F.col("position") == place, F.col("unique_mem_id")))
+        for place in range(1, max_holders + 1)
+    )
     shared = (
         top_per_group(holdings, _PURCHASE, ["unique_mem_id"], max_holders + 1)
         .groupBy(*_PURCHASE)
-        .agg(F.collect_list("unique_mem_id").alias("holders"))
-        .where(F.size("holders").between(2, max_holders))
+        .agg(F.array(*holders).alias("holders"), F.max("position").alias("found"))
+        .where(F.col("found").between(2, max_holders))
     )
     return (
         shared.withColumn("a", F.explode("holders"))

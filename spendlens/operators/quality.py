@@ -1,10 +1,13 @@
 """Faults in the panel that audits and cohorts would otherwise swallow silently."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import is_true
-from spendlens.functions.measures import dollars
+from spendlens.functions.dates import day_of
+from spendlens.functions.measures import dollars, ratio
 from spendlens.functions.text import is_blank
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.scaling.joins import lookup_join
@@ -74,3 +77,22 @@ def feed_gaps(panel: DataFrame, min_days: int = 3, lookback_days: int = 7) -> Da
         .groupBy(*gaps.columns)
         .agg(F.count_distinct("unique_mem_id").alias("members_before"))
     )
+
+
+def arrival_curve(panel: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """The share of each cobrand's dated rows that had been loaded within each number of days.
+
+    A period that ended more recently than a cobrand takes to deliver looks like a drop-off.
+    """
+    lag = F.datediff(day_of("loaded_at"), "ir_date")
+    points = [
+        F.struct(F.lit(days).alias("within_days"), F.count_if(lag <= days).alias("arrived"))
+        for days in sorted(set(waits))
+    ]
+    return (
+        panel.where(F.col("ir_date").isNotNull())
+        .groupBy("cobrand_id")
+        .agg(F.array(*points).alias("points"), F.count("*").alias("transactions"))
+        .select("cobrand_id", F.inline("points"), "transactions")
+        .withColumn("arrived_share", ratio("arrived", "transactions"))
+    )

@@ -15,6 +15,14 @@ from spendlens.functions.text import first_token
 
 SIDES = ("corp", "restaurant")
 
+# The fields of a purchase that are compared, in order, and the columns that hold them.
+_COMPARED = {
+    "merchant": "merchant",
+    "date": "ir_date",
+    "amount": "amount",
+    "channel": "secondary_merchant",
+}
+
 
 @dataclass(frozen=True)
 class Markers:
@@ -157,30 +165,58 @@ def brand_channel_gaps(corp: DataFrame, restaurant: DataFrame) -> DataFrame:
 
 def mismatched_transactions(corp: DataFrame, restaurant: DataFrame) -> DataFrame:
     """The purchases on which the tables disagree, each with the first problem that applies."""
-    compared = {
-        "merchant": "merchant",
-        "date": "ir_date",
-        "amount": "amount",
-        "channel": "secondary_merchant",
-    }
-    branded = restaurant.withColumn("merchant", first_token("merchant"))
-    rows = _stacked(corp, branded, ["txn_id", *compared.values()])
-    # A side's fields are compared only when it has a single row, so any of its rows will do.
-    fields = F.struct(*compared.values())
-    purchases = rows.groupBy("txn_id").agg(
-        *(F.count_if(_from(side)).alias(f"{side}_rows") for side in SIDES),
-        *(dollars(where=_from(side)).alias(f"{side}_dollars") for side in SIDES),
-        *(F.max(F.when(_from(side), fields)).alias(side) for side in SIDES),
-    )
     problem = (
         F.when(F.col("restaurant_rows") == 0, "corp_only")
         .when(F.col("corp_rows") == 0, "restaurant_only")
         .when(F.greatest("corp_rows", "restaurant_rows") > 1, "repeated")
     )
-    for label, name in compared.items():
-        problem = problem.when(~F.col("corp")[name].eqNullSafe(F.col("restaurant")[name]), label)
+    for field in _COMPARED:
+        problem = problem.when(_differs(field), field)
     figures = [f"{side}_{figure}" for figure in ("rows", "dollars") for side in SIDES]
-    return purchases.select("txn_id", problem.alias("problem"), *figures).dropna(subset="problem")
+    judged = _purchases(corp, restaurant).select("txn_id", problem.alias("problem"), *figures)
+    return judged.where(F.col("problem").isNotNull())
+
+
+def tag_confusions(corp: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """How often each corporate brand or channel is another one in the restaurant table.
+
+    Only purchases with exactly one row on each side are compared. Dollars are the corporate ones.
+    """
+    pairs = [
+        F.struct(
+            F.lit(field).alias("field"),
+            *(F.col(side)[field].alias(f"{side}_value") for side in SIDES),
+            _differs(field).alias("differs"),
+        )
+        for field in ("merchant", "channel")
+    ]
+    return (
+        _purchases(corp, restaurant)
+        .where((F.col("corp_rows") == 1) & (F.col("restaurant_rows") == 1))
+        .select("corp_dollars", F.inline(F.array(*pairs)))
+        .where("differs")
+        .groupBy("field", "corp_value", "restaurant_value")
+        .agg(F.count("*").alias("transactions"), dollars_or_zero("corp_dollars").alias("dollars"))
+    )
+
+
+def _purchases(corp: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """For each ``txn_id``, both sides' rows and dollars, and the fields of one row of each."""
+    branded = restaurant.withColumn("merchant", first_token("merchant"))
+    fields = F.struct(*(F.col(name).alias(field) for field, name in _COMPARED.items()))
+    return (
+        _stacked(corp, branded, ["txn_id", *_COMPARED.values()])
+        .groupBy("txn_id")
+        .agg(
+            *(F.count_if(_from(side)).alias(f"{side}_rows") for side in SIDES),
+            *(dollars(where=_from(side)).alias(f"{side}_dollars") for side in SIDES),
+            *(F.max(F.when(_from(side), fields)).alias(side) for side in SIDES),
+        )
+    )
+
+
+def _differs(field: str) -> Column:
+    return ~F.col("corp")[field].eqNullSafe(F.col("restaurant")[field])
 
 
 def _stacked(corp: DataFrame, restaurant: DataFrame, columns: list[str]) -> DataFrame:

@@ -17,37 +17,45 @@ from spendlens.functions.columns import once
 from spendlens.functions.text import merchant_tag, stem
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.scaling.partitions import spread
 
-_HASHES_PER_BAND = 8
-_STEMS_PER_TILE = 1000
+_BITMAP_WORDS = 4
 
 
 def stem_tags(txns: DataFrame) -> DataFrame:
     """Each non-empty ``stem`` with its most frequent tag as ``merchant``; null if it has none."""
-    counts = txns.groupBy(stem().alias("stem"), merchant_tag()).count()
+    stemmed = txns.select(once(stem()).alias("stem"), merchant_tag()).where(F.col("stem") != "")
     commonest_first = F.struct((-F.col("count")).alias("rarity"), "merchant")
     best = F.min(F.when(F.col("merchant").isNotNull(), commonest_first))["merchant"]
-    stems = counts.groupBy("stem").agg(best.alias("merchant"))
-    return stems.withColumn("stem", once(F.col("stem"))).where(F.col("stem") != "")
+    return stemmed.groupBy("stem", "merchant").count().groupBy("stem").agg(best.alias("merchant"))
 
 
 def similar_stems(
     stems: DataFrame,
     threshold: float = 0.8,
     miss_rate: float = 0.01,
-    stems_per_tile: int = _STEMS_PER_TILE,
+    bands: int = 26,
+    stems_per_tile: int = 2000,
 ) -> DataFrame:
     """The pairs of an untagged and a tagged stem with a similarity of at least ``threshold``.
 
-    ``miss_rate`` is the chance of losing a pair that is exactly at the threshold; closer pairs are
-    lost far less often.
+    ``miss_rate`` bounds the chance of losing a pair that is exactly at the threshold; closer pairs
+    are lost far less often. More ``bands`` allow stricter ones, and so emptier buckets.
     """
-    if not (0 < threshold < 1 and 0 < miss_rate < 1):
-        raise ValueError("threshold and miss_rate must lie strictly between 0 and 1")
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
-    signed = pin(stems.where(F.length("stem") >= 3).withColumn("buckets", _buckets("stem", bands)))
-    entries = signed.select("stem", "merchant", F.explode("buckets").alias("bucket"))
-    proposed = _pairs_in_buckets(entries, stems_per_tile).distinct()
+    if not (0 < threshold < 1 and (1 - threshold) ** bands <= miss_rate < 1):
+        raise ValueError(f"{bands} bands cannot meet that threshold and miss rate")
+    hashes_per_band = math.floor(math.log(1 - miss_rate ** (1 / bands), threshold))
+    long_enough = spread(pin(stems.where(F.length("stem") >= 3)))
+    signed = pin(long_enough.withColumn("signature", _signature("stem", bands, hashes_per_band)))
+    entries = signed.select(
+        "stem", "merchant", "signature.bitmap", F.explode("signature.buckets").alias("bucket")
+    )
+    proposed = (
+        _pairs_in_buckets(entries, stems_per_tile)
+        .where(_may_reach(threshold))
+        .select("untagged_stem", "tagged_stem", "merchant")
+        .distinct()
+    )
     grams = proposed.withColumns({"a": _trigrams("untagged_stem"), "b": _trigrams("tagged_stem")})
     shared = grams.withColumn("shared", once(F.size(F.array_intersect("a", "b"))))
     similarity = F.col("shared") / (F.size("a") + F.size("b") - F.col("shared"))
@@ -59,14 +67,14 @@ def _pairs_in_buckets(entries: DataFrame, stems_per_tile: int) -> DataFrame:
     """The untagged and tagged stems that share a bucket.
 
     Most buckets hold only one kind and are dropped by counting, before any text is shuffled. A
-    crowded one is cut into tiles, so that no task gets more than a tile's worth of each kind.
+    crowded one is cut into tiles, so that no join key has more than a tile's worth of each kind.
     """
     is_tagged = F.col("merchant").isNotNull()
     tiles = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_tagged) / stems_per_tile).alias("tile_rows"),
-        F.ceil(F.count_if(is_tagged) / stems_per_tile).alias("tile_columns"),
+        F.ceil(F.count_if(~is_tagged) / stems_per_tile).alias("rows"),
+        F.ceil(F.count_if(is_tagged) / stems_per_tile).alias("columns"),
     )
-    mixed = pin(lookup_join(entries, tiles.where(F.least("tile_rows", "tile_columns") > 0), ["bucket"]))
+    mixed = pin(lookup_join(entries, tiles.where(F.least("rows", "columns") > 0), ["bucket"]))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("stem"), F.col(count))
@@ -74,35 +82,44 @@ def _pairs_in_buckets(entries: DataFrame, stems_per_tile: int) -> DataFrame:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    untagged = mixed.where(~is_tagged).select(
-        "bucket",
-        own("tile_rows").alias("row"),
-        every("tile_columns").alias("column"),
-        F.col("stem").alias("untagged_stem"),
+    tile = ["bucket", "row", "column"]
+    untagged = (
+        mixed.where(~is_tagged)
+        .select("bucket", own("rows"), every("columns"), "stem", "bitmap")
+        .toDF(*tile, "untagged_stem", "untagged_bitmap")
     )
-    tagged = mixed.where(is_tagged).select(
-        "bucket",
-        every("tile_rows").alias("row"),
-        own("tile_columns").alias("column"),
-        F.col("stem").alias("tagged_stem"),
-        "merchant",
+    tagged = (
+        mixed.where(is_tagged)
+        .select("bucket", every("rows"), own("columns"), "stem", "bitmap", "merchant")
+        .toDF(*tile, "tagged_stem", "tagged_bitmap", "merchant")
     )
-    tile = ["bucket", "row", "column"]
-    return untagged.join(tagged, tile).drop(*tile)
+    return untagged.join(tagged, tile)
+
+
+def _may_reach(threshold: float) -> Column:
+    """A cheap test, made inside the join, that no pair at or above the threshold fails.
+
+    Each bit in which two bitmaps differ stands for a trigram that only one stem has.
+    """
+    differing = " + ".join(
+        f"bit_count(untagged_bitmap[{n}] ^ tagged_bitmap[{n}])" for n in range(_BITMAP_WORDS)
+    )
+    characters = F.length("untagged_stem") + F.length("tagged_stem")
+    return F.expr(differing) <= characters * ((1 - threshold) / (1 + threshold))
 
 
 def _trigrams(stem_col: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(stem_col, F.lit("(?=(...))"), 1))
 
 
-def _buckets(stem_col: str, bands: int) -> Column:
-    """One MinHash bucket per band for a stem of at least three characters."""
+def _signature(stem_col: str, bands: int, hashes_per_band: int) -> Column:
+    """One MinHash bucket per band, and a bitmap of the trigrams, for a stem that has any."""
 
     # Nested, so that it travels to the executors by value and they need not have this package.
-    @F.arrow_udf("array<bigint>")
-    def minhash_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("buckets array<bigint>, bitmap array<bigint>")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The low five bits tell A-Z and the space apart, so a trigram is a 15-bit number.
-        shape = (bands, _HASHES_PER_BAND, 1 << 15)
+        shape = (bands, hashes_per_band, 1 << 15)
         orders = np.random.default_rng(0).integers(1 << 16, size=shape, dtype=np.uint16)
         for batch in batches:
             texts = batch.to_pylist()
@@ -110,14 +127,22 @@ def _buckets(stem_col: str, bands: int) -> Column:
             counts = np.array([len(text) - 2 for text in texts], dtype=np.intp)
             starts = np.arange(counts.sum()) + np.repeat(2 * np.arange(len(texts)), counts)
             grams = letters[starts] << 10 | letters[starts + 1] << 5 | letters[starts + 2]
-            first_grams = counts.cumsum() - counts
-            buckets = np.empty((len(texts), bands), dtype=np.int64)
-            for band, band_orders in enumerate(orders):
-                bucket = np.full(len(texts), band, dtype=np.int64)
+            firsts = counts.cumsum() - counts
+
+            buckets = np.repeat(np.arange(bands, dtype=np.int64)[:, None], len(texts), axis=1)
+            for bucket, band_orders in zip(buckets, orders):
                 for order in band_orders:
-                    bucket = bucket * 1_000_003 + np.minimum.reduceat(order[grams], first_grams)
-                buckets[:, band] = bucket
-            offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-            yield pa.ListArray.from_arrays(offsets, buckets.ravel())
+                    bucket[:] = bucket * 1_000_003 + np.minimum.reduceat(order[grams], firsts)
+
+            word, bit = np.divmod(orders[0, 0, grams].astype(np.int64) % (64 * _BITMAP_WORDS), 64)
+            bits = np.where(word == np.arange(_BITMAP_WORDS)[:, None], 1 << bit, 0)
+            bitmap = np.bitwise_or.reduceat(bits, firsts, axis=1)
+
+            steps = np.arange(len(texts) + 1, dtype=np.int32)
+            lists = [
+                pa.ListArray.from_arrays(steps * len(matrix), matrix.T.ravel())
+                for matrix in (buckets, bitmap)
+            ]
+            yield pa.StructArray.from_arrays(lists, names=["buckets", "bitmap"])
 
-    return minhash_buckets(stem_col)
+    return sign(stem_col)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import matching
-from spendlens.functions.columns import once
+from spendlens.functions.columns import is_true, once
 from spendlens.functions.measures import dollars_or_zero, or_zero
 from spendlens.functions.rules import TagFilter
 from spendlens.functions.text import is_tagged, stem
@@ -49,6 +49,25 @@ def summarize_changes(diffs: DataFrame, filters: Sequence[TagFilter]) -> DataFra
     return zero_filled(listed, found)
 
 
+def member_impact(diffs: DataFrame) -> DataFrame:
+    """The members whom each filter's new rule keeps, gains and loses altogether, by cobrand.
+
+    Lost dollars may be spread thinly, but a lost member later shows up as a drop-off.
+    """
+    old, new = F.col("old_rule"), F.col("new_rule")
+    return (
+        diffs.where(F.col("unique_mem_id").isNotNull() & (old | new))
+        .groupBy("filter_id", "cobrand_id", "unique_mem_id")
+        .agg(F.bool_or(is_true(old)).alias("old_rule"), F.bool_or(is_true(new)).alias("new_rule"))
+        .groupBy("filter_id", "cobrand_id")
+        .agg(
+            F.count_if(old & new).alias("members_kept"),
+            F.count_if(~old).alias("members_gained"),
+            F.count_if(~new).alias("members_lost"),
+        )
+    )
+
+
 def uncovered_stems(prepared: DataFrame, filters: Sequence[TagFilter], top: int = 100) -> DataFrame:
     """The stems with the most debit spend that neither a tag nor any current rule covers."""
     current_rules = matching.takers({f.filter_id: f.old for f in filters})

@@ -59,8 +59,11 @@ class LatestPanel:
         """
         parts = self.table.parts_of(load)
         if parts:
-            deliveries = self.table.read(parts).unionByName(load)
-            self.table.replace(parts, quality.latest_deliveries(deliveries))
+            # Both sides hold an id at most once, so ranges of ids are balanced. They serve the
+            # merge and the layout of the files alike, and stored rows are shuffled only once.
+            contenders = self.table.read(parts).unionByName(quality.latest_deliveries(load))
+            merged = quality.latest_deliveries(contenders.repartitionByRange("txn_id"))
+            self.table.replace(parts, merged, is_clustered=True)
 
     def read(self) -> DataFrame:
         """The table as the last complete merge left it."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import dollars
-from spendlens.functions.rules import Rule
+from spendlens.functions.rules import Condition, Rule, RuleChange
 from spendlens.operators import capture, descriptions, metrics, series
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.plans import audit
@@ -44,6 +44,27 @@ def rule_audit_report(
     return audit.report_summary(read_report(spark, report_dir))
 
 
+def sql_rule_audit_report(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "draft",
+    wide: Condition = "description RLIKE 'BRUL ?V'",
+    old: Condition = "description RLIKE 'BRUL ?VANTO' AND amount <= 1500",
+    new: Condition = "description RLIKE 'BRULVANT' AND description NOT RLIKE 'ARENA'",
+    start: str = AUDIT_START,
+    types: Sequence[str] = TXN_TYPES,
+    refresh: bool = False,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Publish the audit report on conditions typed as SQL, before they become a filter."""
+    workspace = workspace or Workspace.scratch(spark)
+    report_dir = workspace.path("reports", checked_name(name))
+    change = RuleChange(name, wide, old, new)
+    panel = read_table(spark, data_dir, "panel_txns")
+    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh)
+    return audit.report_summary(read_report(spark, report_dir))
+
+
 def wide_capture_table(
     spark: SparkSession,
     data_dir: str,

@@ -11,14 +11,40 @@ from spendlens.queries.shared_sql import (
     cleaned,
 )
 
-_SET_ROWS = f"""(
-SELECT * FROM {CANDIDATES}, (VALUES ('suggested'), ('possible'), ('additions'), ('removals')) s(capture_set)
-WHERE CASE capture_set WHEN 'suggested' THEN new_rule WHEN 'possible' THEN NOT new_rule
-      WHEN 'additions' THEN NOT old_rule AND new_rule ELSE old_rule AND NOT new_rule END)"""
+_SETS = "unnest(['suggested', 'possible', 'additions', 'removals']) capture_sets(capture_set)"
+
+
+def _set_rows(candidates: str = CANDIDATES) -> str:
+    return f"""(
+    FROM {candidates}, {_SETS}
+    WHERE CASE capture_set WHEN 'suggested' THEN new_rule WHEN 'possible' THEN NOT new_rule
+          WHEN 'additions' THEN NOT old_rule AND new_rule ELSE old_rule AND NOT new_rule END)"""
+
+
+def _weekly_groups(candidates: str = CANDIDATES) -> str:
+    return f"""(
+    SELECT version, type, cobrand_id, {WEEK_END} AS week_enddate, {SIX_METRICS}
+    FROM {candidates}, {VERSIONS} WHERE {IS_TAKEN} GROUP BY 1, 2, 3, 4)"""
+
+
+def _report_summary(candidates: str) -> str:
+    return f"""
+WITH grouped AS (
+    SELECT capture_set, type, cobrand_id, description, count(*) AS transactions
+    FROM {_set_rows(candidates)} GROUP BY ALL),
+compared AS (
+    SELECT sum(transactions) AS transactions FROM {_weekly_groups(candidates)}
+    GROUP BY type, cobrand_id, week_enddate, if(cobrand_id IS NULL, version, NULL)),
+datasets(dataset, capture_set, is_pivot) AS (VALUES
+    ('suggested_pivot_desc', 'suggested', true), ('pivot_potential_desc', 'possible', true),
+    ('suggested_grouped_desc', 'suggested', false), ('grouped_potential_desc', 'possible', false),
+    ('desc_additions', 'additions', false), ('desc_removals', 'removals', false))
+SELECT dataset, if(is_pivot, count(DISTINCT description), count(description)) AS row_count,
+       coalesce(sum(transactions), 0)::BIGINT AS transactions
+FROM datasets LEFT JOIN grouped USING (capture_set) GROUP BY dataset, is_pivot
+UNION ALL
+SELECT 'dtu_comparison', 6 * count(*), coalesce(sum(transactions), 0)::BIGINT FROM compared"""
 
-_WEEKLY_GROUPS = f"""(
-SELECT version, type, cobrand_id, {WEEK_END} AS week_enddate, {SIX_METRICS}
-FROM {CANDIDATES}, {VERSIONS} WHERE {IS_TAKEN} GROUP BY 1, 2, 3, 4)"""
 
 WIDE_CAPTURE_TABLE = f"""
 SELECT txn_id, unique_mem_id, cobrand_id, institution_code, ir_date, type, amount, description,
@@ -47,7 +73,7 @@ SELECT txn_id, amount, description, old_rule, new_rule,
 FROM {CANDIDATES}"""
 
 AUDIT_DTU_COMPARISON = f"""
-WITH metrics AS (SELECT version, type, cobrand_id, week_enddate, {METRIC_ROWS} FROM {_WEEKLY_GROUPS})
+WITH metrics AS (SELECT version, type, cobrand_id, week_enddate, {METRIC_ROWS} FROM {_weekly_groups()})
 SELECT type, cobrand_id, week_enddate, metric_name,
        if(o.version IS NOT NULL AND n.version IS NOT NULL, 'both', coalesce(o.version, n.version))
            AS side,
@@ -61,7 +87,7 @@ AUDIT_WEEKLY_WIDE = f"""
 WITH weeks AS (
     SELECT version, week_enddate, sum(dollars) AS dollars, sum(transactions)::BIGINT AS transactions,
            sum(users)::BIGINT AS users, sum(dpt) AS dpt, sum(dpu) AS dpu, sum(tpu) AS tpu
-    FROM {_WEEKLY_GROUPS} GROUP BY 1, 2)
+    FROM {_weekly_groups()} GROUP BY 1, 2)
 SELECT week_enddate,
        o.dollars AS old_dollars, o.transactions AS old_transactions, o.users AS old_users,
        o.dpt AS old_dpt, o.dpu AS old_dpu, o.tpu AS old_tpu,
@@ -71,10 +97,10 @@ FROM (FROM weeks WHERE version = 'old') o LEFT JOIN (FROM weeks WHERE version =
 USING (week_enddate)"""
 
 AUDIT_DESCRIPTION_METRICS = f"""
-SELECT capture_set, type, cobrand_id, description, {SIX_METRICS} FROM {_SET_ROWS} GROUP BY 1, 2, 3, 4"""
+SELECT capture_set, type, cobrand_id, description, {SIX_METRICS} FROM {_set_rows()} GROUP BY 1, 2, 3, 4"""
 
 AUDIT_DESCRIPTION_PIVOT = f"""
-WITH listed AS (FROM {_SET_ROWS} WHERE capture_set IN ('suggested', 'possible')),
+WITH listed AS (FROM {_set_rows()} WHERE capture_set IN ('suggested', 'possible')),
 headings AS (
     SELECT capture_set, list_sort(list_distinct(list(cobrand_id))) AS cobrand_ids
     FROM listed GROUP BY 1),
@@ -88,16 +114,12 @@ AUDIT_CAPTURE_TREND = f"""
 SELECT version AS series, date_trunc('week', ir_date)::DATE AS week_start, count(*) AS transactions
 FROM {CANDIDATES}, {VERSIONS} WHERE {IS_TAKEN} AND ir_date >= DATE '2023-01-01' GROUP BY 1, 2"""
 
-RULE_AUDIT_REPORT = f"""
-WITH grouped AS ({AUDIT_DESCRIPTION_METRICS}),
-datasets(dataset, capture_set, is_pivot) AS (VALUES
-    ('suggested_pivot_desc', 'suggested', true), ('pivot_potential_desc', 'possible', true),
-    ('suggested_grouped_desc', 'suggested', false), ('grouped_potential_desc', 'possible', false),
-    ('desc_additions', 'additions', false), ('desc_removals', 'removals', false))
-SELECT dataset, if(is_pivot, count(DISTINCT description), count(description)) AS row_count,
-       coalesce(sum(transactions), 0)::BIGINT AS transactions
-FROM datasets LEFT JOIN grouped USING (capture_set) GROUP BY dataset, is_pivot
-UNION ALL
-SELECT 'dtu_comparison', count(*),
-       coalesce(sum(old_metric + new_metric) FILTER (metric_name = 'Transactions'), 0)::BIGINT
-FROM ({AUDIT_DTU_COMPARISON})"""
+RULE_AUDIT_REPORT = _report_summary(CANDIDATES)
+
+_DRAFT_CANDIDATES = f"""(
+SELECT *, regexp_matches(description, 'BRUL ?VANTO') AND amount <= 1500 AS old_rule,
+       contains(description, 'BRULVANT') AND NOT contains(description, 'ARENA') AS new_rule
+FROM {cleaned("panel_txns")}
+WHERE {FROM_2018} AND type IN ('debit', 'credit') AND regexp_matches(description, 'BRUL ?V'))"""
+
+SQL_RULE_AUDIT_REPORT = _report_summary(_DRAFT_CANDIDATES)

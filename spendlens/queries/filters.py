@@ -36,6 +36,12 @@ def audit_weekly_impact(spark: SparkSession, data_dir: str, start: str = AUDIT_S
     return metrics.weekly_impact(diffs, ["filter_id"])
 
 
+def audit_member_impact(spark: SparkSession, data_dir: str, start: str = AUDIT_START) -> DataFrame:
+    """Count the members whom each filter's rule change would gain or lose entirely."""
+    diffs = tagging.all_rule_diffs(_prepared(spark, data_dir, start), _filters(spark, data_dir))
+    return tagging.member_impact(diffs)
+
+
 def audit_review_sample(
     spark: SparkSession, data_dir: str, start: str = AUDIT_START, size: int = 20, seed: int = 0
 ) -> DataFrame:

@@ -41,6 +41,15 @@ SELECT filter_id, {WEEK_END} AS week_enddate,
        (old_dollars - new_dollars)::DOUBLE / nullif(new_dollars, 0)::DOUBLE AS dollars_delta
 FROM {ALL_CANDIDATES} WHERE old_rule OR new_rule GROUP BY 1, 2"""
 
+AUDIT_MEMBER_IMPACT = f"""
+WITH members AS (
+    SELECT filter_id, cobrand_id, list_distinct(list(if(old_rule, unique_mem_id, NULL))) AS was,
+           list_distinct(list(if(new_rule, unique_mem_id, NULL))) AS now
+    FROM {ALL_CANDIDATES} GROUP BY 1, 2)
+SELECT filter_id, cobrand_id, len(list_intersect(was, now)) AS members_kept,
+       len(now) - members_kept AS members_gained, len(was) - members_kept AS members_lost
+FROM members WHERE len(was) + len(now) > 0"""
+
 CHANGED_ROWS = f"""(
 SELECT *, if(new_rule, 'addition', 'removal') AS change
 FROM {ALL_CANDIDATES} WHERE old_rule <> new_rule)"""

@@ -111,7 +111,7 @@ def learned_weekly_baseline(
 
 
 def learned_rule_proposal(
-    spark: SparkSession, data_dir: str, start: str = AUDIT_START, max_words: int = 6
+    spark: SparkSession, data_dir: str, start: str = AUDIT_START, max_words: int = 8
 ) -> DataFrame:
     """Learn a short rule for each filter, check it on every fifth verdict and try it on the panel."""
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))

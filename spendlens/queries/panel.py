@@ -95,6 +95,13 @@ def cobrand_feed_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) ->
     return quality.feed_gaps(read_table(spark, data_dir, "panel_txns"), min_days)
 
 
+def cobrand_arrival_curve(
+    spark: SparkSession, data_dir: str, waits: Sequence[int] = (1, 3, 7, 14, 30, 60, 120)
+) -> DataFrame:
+    """Measure how long each cobrand takes to deliver, to know how recent a period is complete."""
+    return quality.arrival_curve(read_table(spark, data_dir, "panel_txns"), waits)
+
+
 def approx_merchant_users(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

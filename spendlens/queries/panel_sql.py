@@ -76,3 +76,10 @@ SELECT *, last_date = (SELECT max(ir_date) FROM dated) AS ongoing,
         WHERE cobrand_id = gaps.cobrand_id AND ir_date BETWEEN first_date - 7 AND first_date - 1)
            AS members_before
 FROM gaps"""
+
+COBRAND_ARRIVAL_CURVE = """
+SELECT cobrand_id, within_days,
+       count(*) FILTER (loaded_at::DATE <= ir_date + within_days) AS arrived,
+       count(*) AS transactions, arrived / transactions AS arrived_share
+FROM panel_txns, unnest([1, 3, 7, 14, 30, 60, 120]) waits(within_days)
+WHERE ir_date IS NOT NULL GROUP BY 1, 2"""

@@ -58,6 +58,11 @@ def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.mismatched_transactions(*_both_tables(spark, data_dir))
 
 
+def reconcile_tag_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which brands and channels the tables mistake for each other, to find faulty rules."""
+    return reconcile.tag_confusions(*_both_tables(spark, data_dir))
+
+
 def table_replace_and_describe(
     spark: SparkSession, data_dir: str, target: str = "corp_totals", workspace: Workspace | None = None
 ) -> DataFrame:

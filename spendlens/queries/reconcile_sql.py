@@ -84,3 +84,13 @@ SELECT txn_id,
 FROM (SELECT {_PURCHASE} FROM corp_tagged GROUP BY 1) c
 FULL JOIN (SELECT {_PURCHASE} FROM restaurant_tagged GROUP BY 1) r USING (txn_id)
 WHERE problem IS NOT NULL"""
+
+RECONCILE_TAG_CONFUSIONS = f"""
+WITH compared AS (
+    SELECT unnest(['merchant', 'channel']) AS field, unnest([c.merchant, c.channel]) AS corp_value,
+           unnest([string_split(r.merchant, '_')[1], r.channel]) AS restaurant_value, c.dollars
+    FROM (SELECT {_PURCHASE} FROM corp_tagged GROUP BY 1 HAVING n = 1) c
+    JOIN (SELECT {_PURCHASE} FROM restaurant_tagged GROUP BY 1 HAVING n = 1) r USING (txn_id))
+SELECT field, corp_value, restaurant_value, count(*) AS transactions,
+       coalesce(sum(dollars), 0) AS dollars
+FROM compared WHERE corp_value IS DISTINCT FROM restaurant_value GROUP BY 1, 2, 3"""

@@ -6,14 +6,18 @@ count of rows in the ranges before it, and only those counts pass through a wind
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName
-from spendlens.functions.measures import or_zero
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import pin
+from spendlens.sources.settings import settings_array
+
+# The low 33 bits of a monotonically increasing id count the rows of its partition from 0.
+_ROW_BITS = (1 << 33) - 1
 
 
 def with_position(
@@ -24,7 +28,8 @@ def with_position(
     pieces = ranged.groupBy("_range", *group).agg(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
-    shift = _rows_before(group) - F.col("_first") + 1
+    up_to_here = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
+    shift = up_to_here - F.col("_rows") - F.col("_first") + 1
     shifts = pieces.select("_range", *group, shift.alias("_shift"))
     return null_safe_join(ranged, shifts, ["_range", *group]).select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name)
@@ -39,14 +44,12 @@ def with_descending_rank(
     The ``identity`` columns tell tied rows apart, so that a large tie is split across tasks too.
     """
     ranged = _in_ranges(frame, [F.desc(value_col), *identity])
-    ranges = ranged.groupBy("_range").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
-    # This window has no partition, but it sees only one row for each range.
-    shifts = ranges.select("_range", (_rows_before([]) - F.col("_first") + 1).alias("_shift"))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    offset = settings_array(([rows] for rows in offsets), "rows bigint")[F.col("_range")]["rows"]
     ties = ranged.groupBy("_range", value_col).agg(F.min("_serial").alias("_first"))
-    rank = F.min(F.col("_first") + F.col("_shift")).over(Window.partitionBy(value_col))
-    ranks = ties.join(shifts, "_range").select("_range", value_col, rank.alias(name))
+    rank = F.min(offset + F.col("_first") + 1).over(Window.partitionBy(value_col))
+    ranks = ties.select("_range", value_col, rank.alias(name))
     return null_safe_join(ranged, ranks, ["_range", value_col]).select(*frame.columns, name)
 
 
@@ -76,13 +79,6 @@ def _in_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
     The bounds of the ranges are sampled, so the result is pinned before anything relies on them.
     """
-    return pin(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-
-
-def _rows_before(group: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return or_zero(F.sum("_rows").over(earlier))
+    serial = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return pin(in_order.withColumns({"_range": F.spark_partition_id(), "_serial": serial}))

@@ -75,11 +75,17 @@ class SnapshotTable:
         """The parts that the rows belong to; never more than ``MAX_PARTS``."""
         return {row[0] for row in rows.select(self._part).distinct().collect()}
 
-    def replace(self, parts: Collection[str], rows: DataFrame, batch_id: int = -1) -> None:
-        """Drop the given parts and add the rows, in one step."""
+    def replace(
+        self, parts: Collection[str], rows: DataFrame, batch_id: int = -1, is_clustered: bool = False
+    ) -> None:
+        """Drop the given parts and add the rows, in one step.
+
+        Rows are shuffled by part into files of a good size, unless they are clustered so already.
+        """
         before = self.current()
         data = f"data/{uuid.uuid4().hex}"
-        laid_out = rows.select("*", self._part).hint("rebalance", "_part")
+        parted = rows.select("*", self._part)
+        laid_out = parted if is_clustered else parted.hint("rebalance", "_part")
         laid_out.write.partitionBy("_part").parquet(f"{self.folder}/{data}")
         folders = {part: paths for part, paths in before.parts.items() if part not in parts}
         for name in self._part_folders(data):

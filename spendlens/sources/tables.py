@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spendlens.scaling.partitions import spread
+
 _TAGGED = (
     "txn_id bigint, merchant string, secondary_merchant string, ir_date date,"
     " amount decimal(18,2), loaded_at timestamp_ntz"
@@ -54,13 +56,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy work on each row, so that every core takes part.
-
-    A table with at least as many splits as there are cores is read as it is, without a shuffle.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    """Read a table for heavy work on each row, so that every core takes part even if it is small."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def require_schema(frame: DataFrame, schema: str) -> None:

@@ -11,6 +11,8 @@ from spendlens.sources import files
 from spendlens.sources.tables import SCHEMAS, read_table, table_path
 from spendlens.sources.workspace import Workspace
 
+_MIN_ROWS_PER_PIECE = 25_000
+
 
 class RunningJob(NamedTuple):
     """A started stream, and a way to read the table that it keeps current."""
@@ -43,10 +45,10 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
     if len(stored.inputFiles()) == 1:
         folder = workspace.path("replays", table)
         if not files.exists(spark, f"{folder}/_SUCCESS"):
-            writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
+            writer = stored.write.option("maxRecordsPerFile", _rows_per_piece(stored, batches))
             writer.parquet(folder, mode="overwrite")
         stored = spark.read.schema(stored.schema).parquet(folder)
-    return read_arrivals(spark, folder, table, max(round(len(stored.inputFiles()) / batches), 1))
+    return read_arrivals(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches) or 1)
 
 
 def start(
@@ -60,3 +62,10 @@ def start(
     writer = writer.option("checkpointLocation", workspace.path("stream_checkpoints", name))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
+
+
+def _rows_per_piece(stored: DataFrame, batches: int) -> int:
+    """Enough pieces to give each core one in every batch, unless they would be tiny."""
+    per_batch = math.ceil(stored.count() / batches)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(per_batch / cores), min(per_batch, _MIN_ROWS_PER_PIECE))

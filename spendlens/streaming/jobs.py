@@ -74,14 +74,15 @@ def track_weekly_metrics(
     metrics = SnapshotTable(spark, workspace.path(name), f"{key_schema}, {totals_schema}, users bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        week = F.unix_date("week_enddate")
         per_member = batch.groupBy(*keys, "unique_mem_id").agg(
             dollars().alias("dollars"), F.count("*").alias("transactions")
         )
         with cached(per_member):
-            weeks = [row[0] for row in per_member.select("week_enddate").distinct().collect()]
+            weeks = [row[0] for row in per_member.select(week).distinct().collect()]
             parts = member_weeks.parts_of(per_member)
             member_weeks.append_batch(per_member, batch_id)
-        touched = member_weeks.read(parts).where(F.col("week_enddate").isin(weeks))
+        touched = member_weeks.read(parts).where(week.isin(weeks))
         totals = touched.groupBy(*keys).agg(
             dollars("dollars").alias("dollars"),
             F.sum("transactions").alias("transactions"),

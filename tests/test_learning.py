@@ -1,7 +1,6 @@
 """The models do well on held-out data, and held-out or later data never shapes them."""
 
 import datetime as dt
-import random
 from collections import Counter
 
 import numpy as np
