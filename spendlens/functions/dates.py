@@ -79,7 +79,8 @@ def in_weeks(date_col: str, week_ends: Collection[int]) -> Column:
     """
     if not week_ends:
         return F.lit(False)
-    first, last = (F.date_from_unix_date(F.lit(day)) for day in (min(week_ends) - 7, max(week_ends)))
+    first = F.date_from_unix_date(F.lit(min(week_ends) - 7))
+    last = F.date_from_unix_date(F.lit(max(week_ends) - 1))
     return day_of(date_col).between(first, last) & F.unix_date(week_end(date_col)).isin(*week_ends)
 
 
@@ -90,7 +91,7 @@ def week_number(date_col: str = "ir_date") -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """The days from ``start`` to ``end``, both included. It is empty if it ends before it starts."""
+    """The days from ``start`` to ``end``, both included; none if it ends before it starts."""
 
     start: DateLike
     end: DateLike

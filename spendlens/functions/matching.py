@@ -76,7 +76,7 @@ def _no_verdict(outcome: RuleOutcome, with_wide: bool = False) -> str:
 
 
 def _evaluate(ids: str, values: Mapping[str, str], typed_like: str) -> Column:
-    """The non-null ``values`` of the listed ids; ``typed_like`` gives the type if there are none."""
+    """The non-null ``values`` of the listed ids. With no values, ``typed_like`` sets the type."""
     if not values:
         return F.expr(f"array_repeat({typed_like}, 0)")
     return F.array_compact(F.expr(f"transform({ids}, _id -> {switch('_id', values)})"))

@@ -13,7 +13,7 @@ from spendlens.functions.sql_text import quote_name, quote_text
 
 
 class Clause(NamedTuple):
-    """One test of a rule: an ``include``, an ``exclude`` or the ``cap``, numbered within its kind."""
+    """One test of a rule: an ``include``, an ``exclude`` or the ``cap``, numbered by kind."""
 
     kind: str
     position: int

@@ -21,7 +21,7 @@ def distinct_words(min_length: int, text_col: str = "description") -> Column:
 
 
 def stem(text_col: str = "description") -> Column:
-    """The upper-cased text's letter runs joined by single spaces, without store or order numbers."""
+    """The upper-cased text's letter runs joined by single spaces, so without any numbers."""
     return F.trim(F.regexp_replace(F.upper(text_col), "[^A-Z]+", " "))
 
 

@@ -37,7 +37,8 @@ def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace ``tokens`` by the saved model's probability that the label is true."""
     model = LogisticRegressionModel.load(path)
     scored = model.transform(_hashed(rows, model.numFeatures))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name)).drop("tokens")
+    probability = vector_to_array("probability")[1].alias(name)
+    return scored.select(*rows.columns, probability).drop("tokens")
 
 
 def _hashed(rows: DataFrame, features: int) -> DataFrame:

@@ -40,7 +40,8 @@ def discover_merchants(
     clustered = lookup_join(named, _clusters(named, vocabulary), ["word"])
     sequels = clustered.groupBy("cluster", "sequel").agg(F.sum("transactions").alias("rows"))
     merchants = sequels.groupBy("cluster").agg(
-        F.max(F.struct("rows", "sequel")).alias("usual"), F.sum("rows").alias("merchant_transactions")
+        F.max(F.struct("rows", "sequel")).alias("usual"),
+        F.sum("rows").alias("merchant_transactions"),
     )
     sequel = F.when(2 * F.col("usual.rows") > F.col("merchant_transactions"), F.col("usual.sequel"))
     merchants = merchants.where(F.col("merchant_transactions") >= min_transactions).select(

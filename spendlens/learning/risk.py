@@ -42,7 +42,8 @@ def risk_examples(
         *(_steps(name, F.col(name), _DAY_STEPS) for name in ("idle", "idle_anywhere", "mean_age")),
         *(_steps(name, F.col(name), _COUNT_STEPS) for name in ("txns_good", "weeks_good")),
         _steps("gaps_missed", F.col("idle") / usual_gap, _GAP_STEPS),
-        F.array(_category("merchant"), _category("cobrand_id"), _category("merchant", "cobrand_id")),
+        F.array(_category("merchant"), _category("cobrand_id")),
+        F.array(_category("merchant", "cobrand_id")),
     )
     dropped = thresholds.went_quiet(Activity.columns()).alias("dropped")
     return groups.select("merchant", "unique_mem_id", "txns_good", dropped, tokens.alias("tokens"))

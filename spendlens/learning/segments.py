@@ -56,7 +56,8 @@ def learn_segments(activity: DataFrame, count: int = 5) -> Segments:
 
 
 def _squared_distance(centre: np.ndarray) -> Column:
-    terms = (f"pow(log1p({name}) - {x!r}D, 2)" for name, x in zip(Activity._fields, centre.tolist()))
+    coordinates = zip(Activity._fields, centre.tolist())
+    terms = (f"pow(log1p({name}) - {value!r}D, 2)" for name, value in coordinates)
     return F.expr(" + ".join(terms))
 
 
@@ -65,7 +66,8 @@ def _starting_centres(points: DataFrame, count: int) -> np.ndarray:
     # stands in for those that are not.
     uniform = (F.pmod(F.xxhash64(*Activity._fields), F.lit(1 << 32)) + 1) / (1 << 32)
     prioritized = points.withColumn("priority", F.col("count") / uniform)
-    drawn = prioritized.orderBy(F.desc("priority"), *Activity._fields).limit(_SEEDING_POINTS).collect()
+    by_priority = prioritized.orderBy(F.desc("priority"), *Activity._fields)
+    drawn = by_priority.limit(_SEEDING_POINTS).collect()
     if not drawn:
         return np.array([])
     sample = np.array(drawn, dtype=float)

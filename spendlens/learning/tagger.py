@@ -24,7 +24,7 @@ _SMOOTHING = 2
 
 
 def labelled_descriptions(txns: DataFrame) -> DataFrame:
-    """``txn_id``, the non-empty cleaned ``description`` and the cleaned tag as ``label``, or null."""
+    """``txn_id``, the non-empty cleaned ``description`` and any cleaned tag as ``label``."""
     label = F.nullif(clean_text("primary_merchant_name"), F.lit(""))
     rows = txns.select("txn_id", once(clean_text()).alias("description"), label.alias("label"))
     return rows.where(F.col("description") != "")

@@ -117,7 +117,8 @@ def dropped_members(
     txns: DataFrame, merchant: str, periods: Periods, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The distinct known members who dropped off a tagged merchant in some cobrand."""
-    cohort = dropoff_users(period_activity(with_tag(txns, merchant), periods, MEMBER_KEYS), thresholds)
+    activity = period_activity(with_tag(txns, merchant), periods, MEMBER_KEYS)
+    cohort = dropoff_users(activity, thresholds)
     return cohort.select("unique_mem_id").dropna().distinct()
 
 
@@ -178,7 +179,8 @@ def threshold_grid(
         F.col("min_txns"), F.col("max_txn_percent") / 100, F.col("max_week_percent") / 100
     )
     candidates = dropoff_users(activity, loosest)
-    cohorts = dropoff_users(candidates.select("*", F.inline(settings_array(combinations, schema))), each)
+    tried = candidates.select("*", F.inline(settings_array(combinations, schema)))
+    cohorts = dropoff_users(tried, each)
     sizes = cohorts.groupBy(*grid.columns).agg(
         F.count("*").alias("cohort_rows"),
         F.count_distinct("unique_mem_id").alias("members"),

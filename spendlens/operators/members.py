@@ -16,7 +16,8 @@ _PURCHASE = ("ir_date", "amount", "description")
 def top_members(txns: DataFrame, count: int = 10) -> DataFrame:
     """Each merchant's biggest spenders by positive debits, and their share of all such dollars."""
     known_member = F.col("unique_mem_id").isNotNull()
-    debits = tagged_rows(txns).where((F.col("type") == "debit") & (F.col("amount") > 0) & known_member)
+    is_spend = (F.col("type") == "debit") & (F.col("amount") > 0)
+    debits = tagged_rows(txns).where(is_spend & known_member)
     spend = debits.groupBy("merchant", *MEMBER_KEYS).agg(
         dollars().alias("dollars"), F.count("*").alias("transactions")
     )

@@ -73,7 +73,7 @@ def feed_gaps(panel: DataFrame, min_days: int = 3, lookback_days: int = 7) -> Da
     days_before = F.array(*(F.date_sub("first_date", n) for n in range(1, lookback_days + 1)))
     lookback = gaps.withColumn("ir_date", F.explode(days_before))
     return (
-        lookup_join(dated.select(*active_days.columns, "unique_mem_id"), lookback, active_days.columns)
+        lookup_join(dated, lookback, ["cobrand_id", "ir_date"])
         .groupBy(*gaps.columns)
         .agg(F.count_distinct("unique_mem_id").alias("members_before"))
     )

@@ -128,7 +128,9 @@ def break_runs(gaps: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFra
     )
 
 
-def channel_breakdown(tagged: DataFrame, merchant_pattern: str, drop_null: bool = False) -> DataFrame:
+def channel_breakdown(
+    tagged: DataFrame, merchant_pattern: str, drop_null: bool = False
+) -> DataFrame:
     """A brand's ``dollars`` for each ``channel``, optionally without the spend that has none."""
     rows = of_merchant(tagged, merchant_pattern).withColumnRenamed("secondary_merchant", "channel")
     if drop_null:

@@ -1,4 +1,4 @@
-"""Checks on the filters themselves: gaps, overlaps, idle clauses and agreement with other labels."""
+"""Checks on the filters: gaps, overlaps, idle clauses and agreement with other labels."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -121,7 +121,8 @@ def clause_impact(
 def tag_agreement(prepared: DataFrame, filters: Sequence[TagFilter]) -> DataFrame:
     """Each rule's precision and recall, taking the provider's tag for its merchant as the truth."""
     filters = [f for f in filters if f.merchant is not None]
-    rules = _listed_rules(prepared.sparkSession, filters).withColumn("merchant", F.upper("merchant"))
+    listed = _listed_rules(prepared.sparkSession, filters)
+    rules = listed.withColumn("merchant", F.upper("merchant"))
     rows = prepared.withColumn("merchant", F.upper("primary_merchant_name"))
     tagged = rows.groupBy("merchant").agg(F.count("*").alias("tagged"))
     taken = (

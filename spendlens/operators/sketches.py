@@ -80,7 +80,7 @@ def amount_quantiles(txns: DataFrame, cap: Decimal | int) -> DataFrame:
 
 
 def frequent_descriptions(txns: DataFrame, share: float = 0.002) -> DataFrame:
-    """The cleaned texts that make up more than ``share`` of a cobrand's rows, with estimated counts.
+    """The cleaned texts that exceed a ``share`` of a cobrand's rows, with estimated counts.
 
     None with under half that share is reported. The texts themselves are never shuffled: a sketch
     that tracks k of them counts each to within 3.5/k of the rows, a fifth of the share here.
@@ -124,5 +124,6 @@ def member_overlap(txns: DataFrame, min_share: Decimal = Decimal("0.005")) -> Da
         .withColumn("merchant_b", F.explode(names.cast("array<string>")))
         .where(F.col("merchant_a") < F.col("merchant_b"))
         .join(F.broadcast(large.toDF("merchant_b", "sketch_b")), "merchant_b")
-        .select("merchant_a", "merchant_b", F.least(ratio(both, either), F.lit(1.0)).alias("overlap"))
+        .withColumn("overlap", F.least(ratio(both, either), F.lit(1.0)))
+        .select("merchant_a", "merchant_b", "overlap")
     )

@@ -49,7 +49,12 @@ def load_studies(dropoff_studies: DataFrame) -> StudyList:
         periods = Periods(Period(row.good_start, row.good_end), Period(row.bad_start, row.bad_end))
         studies.runnable.append(
             Study(
-                row.study_id, row.merchant, row.filter_id, periods, row.min_txns, row.institution_codes
+                study_id=row.study_id,
+                merchant=row.merchant,
+                filter_id=row.filter_id,
+                periods=periods,
+                min_txns=row.min_txns,
+                institution_codes=row.institution_codes,
             )
         )
     return studies
@@ -77,7 +82,8 @@ def study_cohorts(
     routes = by_tag.where(has_tags).unionByName(by_rule.where(~has_tags))
     rules = {name: rule for name, rule in fallbacks.items() if name in wanted}
 
-    is_good = F.when(_within("good_start", "good_end"), True).when(_within("bad_start", "bad_end"), False)
+    in_good, in_bad = _within("good_start", "good_end"), _within("bad_start", "bad_end")
+    is_good = F.when(in_good, True).when(in_bad, False)
     longest = max((study.periods.longest for study in studies), default=0)
     activity = (
         _rows_of_studies(txns, routes, rules)

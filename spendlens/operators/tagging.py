@@ -45,7 +45,8 @@ def summarize_changes(diffs: DataFrame, filters: Sequence[TagFilter]) -> DataFra
         dollars_or_zero(where=in_set("additions")).alias("added_dollars"),
         dollars_or_zero(where=in_set("removals")).alias("removed_dollars"),
     )
-    listed = settings_frame(diffs.sparkSession, ([f.filter_id] for f in filters), "filter_id string")
+    ids = ([f.filter_id] for f in filters)
+    listed = settings_frame(diffs.sparkSession, ids, "filter_id string")
     return zero_filled(listed, found)
 
 

@@ -12,7 +12,6 @@ from spendlens.functions.rules import Condition, TagFilter
 from spendlens.operators import dropoff
 from spendlens.operators.studies import StudyList, study_cohorts
 from spendlens.sources.settings import settings_frame
-from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace, checked_name
 
 _STUDY_COHORTS = (
@@ -44,7 +43,7 @@ def run_dropoff(
     """Find a merchant's cohort, by its tag or, if no row has that, by the fallback rule.
 
     Every customer's figures are saved as ``period_stats_<merchant>``, from which other thresholds
-    can be tried without another scan. A fallback's matches are saved as ``rule_matches_<merchant>``.
+    can be tried without another scan. A fallback's matches go to ``rule_matches_<merchant>``.
     """
     suffix = "" if merchant is None else f"_{checked_name(merchant)}"
     keys = [user_col, *extra_keys]
@@ -70,11 +69,11 @@ def run_studies(
     rows that an earlier run stored for them.
     """
     spark = workspace.spark
-    skipped = [{"study_id": key, "missing": names} for key, names in sorted(studies.skipped.items())]
+    skipped = [{"study_id": key, "missing": names} for key, names in studies.skipped.items()]
     workspace.report("skipped_studies", studies=skipped)
     cohorts = study_cohorts(panel, studies.runnable, {f.filter_id: f.old for f in filters})
 
-    table = SnapshotTable(spark, workspace.path("study_cohorts"), _STUDY_COHORTS, F.col("study_id"))
+    table = workspace.updatable("study_cohorts", _STUDY_COHORTS, F.col("study_id"))
     ids = [*(study.study_id for study in studies.runnable), *studies.skipped]
     parts = table.parts_of(settings_frame(spark, ([key] for key in ids), "study_id bigint"))
     others = table.read(parts).where(~F.col("study_id").isin(ids))

@@ -9,7 +9,9 @@ from spendlens.functions.measures import dollars
 from spendlens.sources.environments import Environments
 
 
-def compare_environments(spark: SparkSession, environments: Environments, base_name: str) -> DataFrame:
+def compare_environments(
+    spark: SparkSession, environments: Environments, base_name: str
+) -> DataFrame:
     """Each environment's totals by institution, as read by ``name`` and as read through ``sql``."""
     readers = {"name": environments.read, "sql": environments.query}
     copies = (

@@ -9,7 +9,6 @@ from spendlens.functions.dates import DateLike, period_start
 from spendlens.operators import quality
 from spendlens.operators.capture import prepare_transactions
 from spendlens.scaling.concurrency import run_together
-from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.tables import SCHEMAS, require_schema
 from spendlens.sources.workspace import Workspace
 
@@ -49,8 +48,8 @@ class LatestPanel:
     """A stored panel that holds only the newest delivery of each transaction."""
 
     def __init__(self, workspace: Workspace, id_bits_per_part: int = ID_BITS_PER_PART) -> None:
-        folder, part = workspace.path("latest_panel"), id_block(id_bits_per_part)
-        self.table = SnapshotTable(workspace.spark, folder, SCHEMAS["panel_txns"], part)
+        part = id_block(id_bits_per_part)
+        self.table = workspace.updatable("latest_panel", SCHEMAS["panel_txns"], part)
 
     def merge(self, load: DataFrame) -> None:
         """Upsert a load by ``txn_id``, rewriting only the blocks of ids that it touches.

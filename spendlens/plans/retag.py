@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spendlens.functions.rules import TagFilter
 from spendlens.operators.tagging import tag_transactions
 from spendlens.scaling.lineage import pin
-from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace
 
 _KEYS = ["filter_id", "txn_id"]
@@ -30,11 +29,10 @@ class TagTable:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        spark = workspace.spark
         by_filter = F.pmod(F.hash("filter_id"), F.lit(_FILTER_GROUPS))
-        self.tags = SnapshotTable(spark, workspace.path("tags"), _TAGS, by_filter)
+        self.tags = workspace.updatable("tags", _TAGS, by_filter)
         logged = f"{_TAGS}, action string, version bigint"
-        self._log = SnapshotTable(spark, workspace.path("tag_changes"), logged, F.col("version"))
+        self._log = workspace.updatable("tag_changes", logged, F.col("version"))
 
     def create(self, tags: DataFrame) -> None:
         """Store the first tags, unless the table already exists."""
@@ -50,7 +48,7 @@ class TagTable:
         )
         action = F.when(F.isnull("stored"), "inserted").when(F.isnull("wanted"), "deleted")
         changes = pin(
-            compared.select(*_KEYS, F.coalesce("wanted", "stored").alias("row"), action.alias("action"))
+            compared.withColumns({"row": F.coalesce("wanted", "stored"), "action": action})
             .where(F.col("action").isNotNull())
             .select(*_KEYS, "row.*", "action")
         )
@@ -70,5 +68,6 @@ class TagTable:
     def last_merge(self) -> DataFrame:
         """The table's tags and those just removed, as ``kept``, ``inserted`` or ``deleted``."""
         changes = self.log().where(F.col("version") == self.tags.current().version).drop("version")
-        kept = self.tags.read().join(changes, _KEYS, "left_anti").withColumn("action", F.lit("kept"))
+        unchanged = self.tags.read().join(changes, _KEYS, "left_anti")
+        kept = unchanged.withColumn("action", F.lit("kept"))
         return kept.unionByName(changes).select(*_KEYS, "action", "ir_date", "amount")

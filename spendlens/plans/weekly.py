@@ -7,7 +7,6 @@ from spendlens.functions.dates import DateLike, date_literal, in_range, in_weeks
 from spendlens.operators.capture import of_types
 from spendlens.operators.dropoff import tagged_rows
 from spendlens.operators.metrics import dtu_totals
-from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace
 
 _KEYS = ["merchant", "week_enddate"]
@@ -21,8 +20,7 @@ class WeeklyMetrics:
     """Dollars, transactions and users for each tagged merchant and week."""
 
     def __init__(self, workspace: Workspace) -> None:
-        folder = workspace.path("weekly_metrics")
-        self.table = SnapshotTable(workspace.spark, folder, _SCHEMA, F.year("week_enddate"))
+        self.table = workspace.updatable("weekly_metrics", _SCHEMA, F.year("week_enddate"))
 
     def refresh(
         self,
@@ -35,7 +33,7 @@ class WeeklyMetrics:
         Distinct users cannot be added up, so those weeks are computed again from all their rows.
         That also makes a repeated refresh harmless. No other week of the panel is aggregated.
         """
-        arrived = panel.where(F.col("ir_date").isNotNull() & in_range("loaded_at", None, loaded_before))
+        arrived = panel.dropna(subset="ir_date").where(in_range("loaded_at", before=loaded_before))
         rows = tagged_rows(of_types(arrived)).select("*", week_end())
         is_added = in_range("loaded_at", loaded_since)
         if loaded_since is not None:

@@ -90,7 +90,8 @@ def wide_capture_reuse(
     panel = read_table(spark, data_dir, "panel_txns")
     outcomes = []
     for number, (pattern, types, refresh) in enumerate(CAPTURE_RUNS, start=1):
-        found = audit.saved_capture(panel, workspace, "trial", Rule([pattern]), start, types, refresh)
+        wide = Rule([pattern])
+        found = audit.saved_capture(panel, workspace, "trial", wide, start, types, refresh)
         # Measured at once, because a later run may replace the table.
         selected = found.candidates.agg(F.count("*"), dollars()).first()
         outcomes.append([number, found.rebuilt, found.saved.count(), *selected])

@@ -73,7 +73,8 @@ SELECT txn_id, amount, description, old_rule, new_rule,
 FROM {CANDIDATES}"""
 
 AUDIT_DTU_COMPARISON = f"""
-WITH metrics AS (SELECT version, type, cobrand_id, week_enddate, {METRIC_ROWS} FROM {_weekly_groups()})
+WITH metrics AS (
+    SELECT version, type, cobrand_id, week_enddate, {METRIC_ROWS} FROM {_weekly_groups()})
 SELECT type, cobrand_id, week_enddate, metric_name,
        if(o.version IS NOT NULL AND n.version IS NOT NULL, 'both', coalesce(o.version, n.version))
            AS side,
@@ -85,7 +86,8 @@ USING (type, cobrand_id, week_enddate, metric_name)"""
 
 AUDIT_WEEKLY_WIDE = f"""
 WITH weeks AS (
-    SELECT version, week_enddate, sum(dollars) AS dollars, sum(transactions)::BIGINT AS transactions,
+    SELECT version, week_enddate, sum(dollars) AS dollars,
+           sum(transactions)::BIGINT AS transactions,
            sum(users)::BIGINT AS users, sum(dpt) AS dpt, sum(dpu) AS dpu, sum(tpu) AS tpu
     FROM {_weekly_groups()} GROUP BY 1, 2)
 SELECT week_enddate,
@@ -97,7 +99,8 @@ FROM (FROM weeks WHERE version = 'old') o LEFT JOIN (FROM weeks WHERE version =
 USING (week_enddate)"""
 
 AUDIT_DESCRIPTION_METRICS = f"""
-SELECT capture_set, type, cobrand_id, description, {SIX_METRICS} FROM {_set_rows()} GROUP BY 1, 2, 3, 4"""
+SELECT capture_set, type, cobrand_id, description, {SIX_METRICS}
+FROM {_set_rows()} GROUP BY 1, 2, 3, 4"""
 
 AUDIT_DESCRIPTION_PIVOT = f"""
 WITH listed AS (FROM {_set_rows()} WHERE capture_set IN ('suggested', 'possible')),

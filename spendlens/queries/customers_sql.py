@@ -14,7 +14,8 @@ WHERE unique_mem_id = '9000000000000000000004471' AND ir_date >= DATE '2023-01-0
 
 CUSTOMER_HISTORY = f"""
 SELECT request_id,
-       row_number() OVER (PARTITION BY request_id ORDER BY ir_date DESC NULLS LAST, txn_id) AS position,
+       row_number() OVER (PARTITION BY request_id ORDER BY ir_date DESC NULLS LAST, txn_id)
+           AS position,
        account_txns.*
 FROM history_requests JOIN account_txns USING (customer)
 WHERE customer <> '' AND {_is_bound("since_text")} AND {_is_bound("before_text")}
@@ -22,7 +23,8 @@ WHERE customer <> '' AND {_is_bound("since_text")} AND {_is_bound("before_text")
   AND (before_text IS NULL OR ir_date < try_cast(before_text AS DATE))"""
 
 CUSTOMER_HISTORY_SEARCH = """
-SELECT txn_id, customer, row_number() OVER (PARTITION BY customer ORDER BY ir_date, txn_id) AS position,
+SELECT txn_id, customer,
+       row_number() OVER (PARTITION BY customer ORDER BY ir_date, txn_id) AS position,
        ir_date, amount, description
 FROM account_txns
 WHERE customer IN (SELECT customer FROM history_requests)
@@ -41,7 +43,8 @@ FROM ({MERCHANT_EXTRACT}) GROUP BY 1, 2"""
 
 TOP_CUSTOMER_DRILLDOWN = f"""
 WITH picked AS (
-    SELECT customer FROM ({MERCHANT_TOP_CUSTOMERS}) WHERE customer IS NOT NULL AND amount IS NOT NULL
+    SELECT customer FROM ({MERCHANT_TOP_CUSTOMERS})
+    WHERE customer IS NOT NULL AND amount IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY institution_code ORDER BY amount DESC, customer) <= 3)
 SELECT txn_id, customer,
        row_number() OVER (PARTITION BY customer ORDER BY ir_date DESC, txn_id) AS position,

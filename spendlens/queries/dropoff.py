@@ -77,7 +77,10 @@ def dropoff_study_batch(
 
 
 def member_period_stats(
-    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    periods: Periods = PERIODS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Save every member's activity at every merchant in both periods, before any threshold."""
     tagged = dropoff.tagged_rows(read_table(spark, data_dir, "panel_txns"))
@@ -121,7 +124,9 @@ def dropoff_panel_attrition(
     return dropoff_causes.panel_attrition(read_table(spark, data_dir, "panel_txns"), periods)
 
 
-def dropoff_rule_recovery(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
+def dropoff_rule_recovery(
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS
+) -> DataFrame:
     """Count the dropped customers whom each filter's new rule shows to be still active."""
     prepared = prepare_transactions(read_spread(spark, data_dir, "panel_txns"))
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))
@@ -157,7 +162,7 @@ def dropoff_replacement_words(
     periods: Periods = PERIODS,
     top: int = 20,
 ) -> DataFrame:
-    """Rank the words that newly appear in a cohort's untagged rows, to spot a respelled merchant."""
+    """Rank the new words in a cohort's untagged rows, to spot a respelled merchant."""
     panel = read_table(spark, data_dir, "panel_txns")
     members = dropoff.dropped_members(panel, merchant, periods)
     return dropoff_causes.replacement_words(panel, members, periods, top)

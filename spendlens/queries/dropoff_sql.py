@@ -91,7 +91,8 @@ FROM (FROM unnest([3, 5, 12, 20]) a(min_txns), unnest([5, 10, 25]) b(max_txn_per
            unnest([10, 33, 50]) c(max_week_percent))
 LEFT JOIN ({MEMBER_PERIOD_STATS})
 ON txns_good > 0 AND txns_good + txns_bad >= min_txns
-AND 100 * txns_bad < max_txn_percent * txns_good AND 100 * weeks_bad <= max_week_percent * weeks_good
+AND 100 * txns_bad < max_txn_percent * txns_good
+AND 100 * weeks_bad <= max_week_percent * weeks_good
 GROUP BY 1, 2, 3"""
 
 DROPOFF_ROLLING_MONTHS = f"""

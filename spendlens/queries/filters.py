@@ -110,7 +110,9 @@ def sql_condition_changes(
     return drafts.compare_drafts(_prepared(spark, data_dir, start), checked)
 
 
-def retag_merge(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def retag_merge(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Move the account history's stored tags from the old rules to the new, logging the changes."""
     filters = _filters(spark, data_dir)
     accounts = prepare_transactions(read_spread(spark, data_dir, "account_txns"))

@@ -3,6 +3,7 @@
 from spendlens.queries.shared_sql import (
     ALL_CANDIDATES,
     FROM_2018,
+    IS_CANDIDATE,
     IS_TAKEN,
     MERCHANT,
     STEM,
@@ -15,6 +16,7 @@ from spendlens.queries.shared_sql import (
 )
 
 _NUMBERED_PANEL = "(SELECT *, row_number() OVER () AS row_id FROM panel_txns)"
+_NUMBERED_CANDIDATES = judged(_NUMBERED_PANEL, IS_CANDIDATE)
 
 TAG_PANEL_ALL_FILTERS = f"""
 SELECT txn_id, ir_date, amount, description, list(filter_id ORDER BY filter_id) AS filter_ids
@@ -67,9 +69,7 @@ SELECT filter_id, version, count(txn_id) AS taken,
 FROM (FROM tag_filters, {VERSIONS}) LEFT JOIN taken USING (filter_id, version) GROUP BY 1, 2"""
 
 RULE_OVERLAP = f"""
-WITH claims AS MATERIALIZED (
-    FROM {judged(_NUMBERED_PANEL, f"{FROM_2018} AND type IN ('debit', 'credit') AND wide")}
-    WHERE new_rule)
+WITH claims AS MATERIALIZED (FROM {_NUMBERED_CANDIDATES} WHERE new_rule)
 SELECT a.filter_id AS filter_a, b.filter_id AS filter_b, count(*) AS transactions,
        coalesce(sum(a.amount), 0) AS dollars, (a.merchant = b.merchant) IS TRUE AS same_merchant
 FROM claims a JOIN claims b ON a.row_id = b.row_id AND a.filter_id < b.filter_id GROUP BY 1, 2, 5"""
@@ -88,17 +88,16 @@ clauses AS (
     UNION ALL SELECT *, 'cap', 1, NULL FROM rules WHERE cap IS NOT NULL),
 outcomes AS (
     SELECT filter_id, version, kind, position, row_id, amount,
-           if(kind = 'cap', amount <= cap, regexp_matches(description, pattern) = (kind = 'include'))
+           CASE kind WHEN 'cap' THEN amount <= cap
+                ELSE regexp_matches(description, pattern) = (kind = 'include') END
                AS passed
-    FROM clauses LEFT JOIN (
-        SELECT filter_id, row_id, amount, description FROM {cleaned(_NUMBERED_PANEL)}, tag_filters
-        WHERE {FROM_2018} AND type IN ('debit', 'credit') AND regexp_matches(description, wide_pattern)
-    ) USING (filter_id)),
+    FROM clauses LEFT JOIN {_NUMBERED_CANDIDATES} USING (filter_id)),
 counted AS (
     SELECT *, count(*) FILTER (passed IS NOT TRUE) OVER (PARTITION BY filter_id, version, row_id)
                   AS unpassed
     FROM outcomes)
-SELECT filter_id, version, kind, position::INT AS position, count(*) FILTER (NOT passed) AS rejected,
+SELECT filter_id, version, kind, position::INT AS position,
+       count(*) FILTER (NOT passed) AS rejected,
        count(*) FILTER (NOT passed AND unpassed = 1) AS sole_rejected,
        coalesce(sum(amount) FILTER (NOT passed AND unpassed = 1), 0) AS sole_dollars
 FROM counted GROUP BY 1, 2, 3, 4"""
@@ -112,7 +111,8 @@ rules AS (
            (SELECT count(*) FROM panel_txns
             WHERE {FROM_2018} AND upper(primary_merchant_name) = upper(merchant)) AS tagged
     FROM tag_filters, {VERSIONS} WHERE merchant IS NOT NULL)
-SELECT filter_id, version, count(*) FILTER (tag = aim) AS agreed, count(txn_id) - agreed AS rule_only,
+SELECT filter_id, version, count(*) FILTER (tag = aim) AS agreed,
+       count(txn_id) - agreed AS rule_only,
        tagged - agreed AS tag_only, agreed / nullif(agreed + rule_only, 0) AS rule_precision,
        agreed / nullif(tagged, 0) AS rule_recall
 FROM rules LEFT JOIN taken USING (filter_id, version) GROUP BY 1, 2, tagged"""
@@ -121,7 +121,8 @@ RULE_REVIEW_SCORECARD = f"""
 WITH tested AS (
     SELECT filter_id, version, belongs, description IS NOT NULL
            AND if(version = 'old', {patterns_hold("old")}, {patterns_hold("new")}) AS accepted
-    FROM (FROM tag_filters, {VERSIONS}) LEFT JOIN {cleaned("description_reviews")} USING (filter_id))
+    FROM (FROM tag_filters, {VERSIONS})
+    LEFT JOIN {cleaned("description_reviews")} USING (filter_id))
 SELECT filter_id, version, count(*) FILTER (accepted AND belongs) AS hits,
        count(*) FILTER (accepted AND NOT belongs) AS false_hits,
        count(*) FILTER (NOT accepted AND belongs) AS misses,
@@ -138,8 +139,8 @@ WITH stems AS (
     WHERE type = 'debit' AND {MERCHANT} IS NULL AND stem <> ''
       AND NOT EXISTS (FROM tag_filters WHERE {rule("old")})
     GROUP BY 1)
-SELECT stem, row_number() OVER (ORDER BY dollars DESC, stem)::INT AS position, dollars, transactions,
-       users
+SELECT stem, row_number() OVER (ORDER BY dollars DESC, stem)::INT AS position, dollars,
+       transactions, users
 FROM stems QUALIFY position <= 100"""
 
 RETAG_MERGE = f"""

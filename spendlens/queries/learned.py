@@ -60,7 +60,10 @@ def learned_capture_verdicts(
 
 
 def learned_dropoff_risk(
-    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    periods: Periods = PERIODS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Learn who drops off, and score the members whose id ends in 0 or 5, who are held out."""
     workspace = workspace or Workspace.scratch(spark)
@@ -113,7 +116,7 @@ def learned_weekly_baseline(
 def learned_rule_proposal(
     spark: SparkSession, data_dir: str, start: str = AUDIT_START, max_words: int = 8
 ) -> DataFrame:
-    """Learn a short rule for each filter, check it on every fifth verdict and try it on the panel."""
+    """Learn a short rule per filter, check it on every fifth verdict and try it on the panel."""
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))
     reviews = read_table(spark, data_dir, "description_reviews")
     is_held_out = F.col("review_id") % 5 == 0

@@ -105,7 +105,7 @@ def cobrand_arrival_curve(
 def approx_merchant_users(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store a sketch of each merchant's members per month, and estimate longer periods from them."""
+    """Store a sketch of each merchant's members per month, and estimate users from those alone."""
     monthly = sketches.monthly_user_sketches(read_table(spark, data_dir, "panel_txns"))
     stored = (workspace or Workspace.scratch(spark)).overwrite("monthly_user_sketches", monthly)
     return sketches.estimate_users(stored)
@@ -116,7 +116,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, cap: int = 1500)
     return sketches.amount_quantiles(read_table(spark, data_dir, "panel_txns"), cap)
 
 
-def approx_frequent_descriptions(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_frequent_descriptions(
+    spark: SparkSession, data_dir: str, share: float = 0.002
+) -> DataFrame:
     """Estimate which texts each cobrand prints most often."""
     return sketches.frequent_descriptions(read_table(spark, data_dir, "panel_txns"), share)
 

@@ -36,7 +36,9 @@ def reconcile_break_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.break_runs(reconcile.daily_gaps(*_both_tables(spark, data_dir)))
 
 
-def reconcile_channels(spark: SparkSession, data_dir: str, brand: str = RECONCILED_BRAND) -> DataFrame:
+def reconcile_channels(
+    spark: SparkSession, data_dir: str, brand: str = RECONCILED_BRAND
+) -> DataFrame:
     """Set one brand's dollars in each channel of one table against the other."""
     return reconcile.align_channels(*_breakdowns(spark, data_dir, brand))
 
@@ -64,7 +66,10 @@ def reconcile_tag_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace_and_describe(
-    spark: SparkSession, data_dir: str, target: str = "corp_totals", workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "corp_totals",
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Replace saved channel totals by daily totals, and describe what the catalog then lists."""
     workspace = workspace or Workspace.scratch(spark)

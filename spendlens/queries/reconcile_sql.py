@@ -19,7 +19,8 @@ SELECT merchant, ir_date, coalesce(c.dollars, 0) AS corp_dollars,
        coalesce(r.dollars, 0) AS restaurant_dollars, coalesce(c.n, 0) AS corp_transactions,
        coalesce(r.n, 0) AS restaurant_transactions, corp_dollars - restaurant_dollars AS gap
 FROM (
-    SELECT merchant, ir_date, sum(amount) AS dollars, count(*) AS n FROM {_CORP_MARKED} GROUP BY 1, 2
+    SELECT merchant, ir_date, sum(amount) AS dollars, count(*) AS n
+    FROM {_CORP_MARKED} GROUP BY 1, 2
 ) c FULL JOIN (
     SELECT split_part(merchant, '_', 1) AS merchant, ir_date, sum(amount) AS dollars, count(*) AS n
     FROM {_RESTAURANT_MARKED} GROUP BY 1, 2
@@ -35,8 +36,8 @@ FROM ({DAILY_GAPS})"""
 
 RECONCILE_BREAK_RUNS = f"""
 WITH breaks AS (
-    SELECT *, lag(ir_date) OVER (PARTITION BY merchant ORDER BY ir_date) IS DISTINCT FROM ir_date - 1
-                  AS opens
+    SELECT *, lag(ir_date) OVER (PARTITION BY merchant ORDER BY ir_date)
+                  IS DISTINCT FROM ir_date - 1 AS opens
     FROM ({DAILY_GAPS}) WHERE 100 * abs(gap) > abs(corp_dollars)),
 runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY merchant ORDER BY ir_date) AS run FROM breaks)
 SELECT merchant, min(ir_date) AS first_date, max(ir_date) AS last_date, count(*)::INT AS days,
@@ -64,7 +65,8 @@ WITH channels AS (
            coalesce(sum(amount) FILTER (is_corp), 0) AS corp_dollars,
            coalesce(sum(amount) FILTER (NOT is_corp), 0) AS restaurant_dollars,
            corp_dollars - restaurant_dollars AS gap
-    FROM (SELECT *, true AS is_corp FROM corp_tagged UNION ALL SELECT *, false FROM restaurant_tagged)
+    FROM (SELECT *, true AS is_corp FROM corp_tagged
+          UNION ALL SELECT *, false FROM restaurant_tagged)
     WHERE merchant IS NOT NULL GROUP BY 1, 2)
 SELECT *, sum(gap) OVER (PARTITION BY brand) AS brand_gap FROM channels"""
 

@@ -36,7 +36,10 @@ def stream_weekly_dtu(
 
 
 def stream_dropoff_cohort(
-    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    periods: Periods = PERIODS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Update every merchant's cohort with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)

@@ -11,7 +11,8 @@ totals AS (
     SELECT word, count(*) AS transactions, coalesce(sum(amount), 0) AS dollars
     FROM (SELECT amount, unnest({words(6)}) AS word FROM panel_txns WHERE {MERCHANT} IS NULL)
     GROUP BY 1)
-SELECT merchant, word, levenshtein(regexp_replace(merchant, '[^A-Z]', '?', 'g'), word)::INT AS distance,
+SELECT merchant, word,
+       levenshtein(regexp_replace(merchant, '[^A-Z]', '?', 'g'), word)::INT AS distance,
        transactions, dollars
 FROM names, totals WHERE distance IN (1, 2)"""
 

@@ -51,8 +51,8 @@ def write_report(
     run_together(
         spark,
         (
-            partial(frame.write.save, entries[name]["location"], file_format, "overwrite", **options)
-            for name, frame in datasets.items()
+            partial(frame.write.save, entries[key]["location"], file_format, "overwrite", **options)
+            for key, frame in datasets.items()
         ),
     )
     return _finish(spark, folder, {**details, "format": file_format, "datasets": entries})

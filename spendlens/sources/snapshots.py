@@ -76,7 +76,11 @@ class SnapshotTable:
         return {row[0] for row in rows.select(self._part).distinct().collect()}
 
     def replace(
-        self, parts: Collection[str], rows: DataFrame, batch_id: int = -1, is_clustered: bool = False
+        self,
+        parts: Collection[str],
+        rows: DataFrame,
+        batch_id: int = -1,
+        is_clustered: bool = False,
     ) -> None:
         """Drop the given parts and add the rows, in one step.
 
@@ -101,7 +105,8 @@ class SnapshotTable:
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each part that appends have scattered over more than ``max_folders`` folders."""
-        scattered = [part for part, paths in self.current().parts.items() if len(paths) > max_folders]
+        stored = self.current().parts
+        scattered = [part for part in stored if len(stored[part]) > max_folders]
         if scattered:
             self.replace(scattered, self.read(scattered))
 

@@ -23,7 +23,9 @@ SCHEMAS = {
     "corp_tagged": _TAGGED,
     "restaurant_tagged": _TAGGED,
     "history_requests": "request_id bigint, customer string, since_text string, before_text string",
-    "description_reviews": "review_id bigint, filter_id string, description string, belongs boolean",
+    "description_reviews": (
+        "review_id bigint, filter_id string, description string, belongs boolean"
+    ),
     "tag_filters": (
         "filter_id string, merchant string, wide_pattern string,"
         " old_includes array<string>, old_excludes array<string>, old_max_amount decimal(18,2),"
@@ -56,7 +58,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy work on each row, so that every core takes part even if it is small."""
+    """Read a table for heavy work on each row, so that even a small one uses every core."""
     return spread(read_table(spark, data_dir, name))
 
 

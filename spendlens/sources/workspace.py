@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.sql_text import quote_text
 from spendlens.scaling.lineage import shared_folder
 from spendlens.sources import files
+from spendlens.sources.snapshots import SnapshotTable
 
 # Written after a table's data and lost when an overwrite begins.
 _COMPLETE = "_SUCCESS"
@@ -108,6 +109,10 @@ class Workspace:
             return Materialized(self.read(name), rebuilt=False)
         return Materialized(self.overwrite(name, build()), rebuilt=True)
 
+    def updatable(self, name: str, schema: str, part: Column | None = None) -> SnapshotTable:
+        """A table that is merged into or appended to rather than overwritten."""
+        return SnapshotTable(self.spark, self.path("updatable", checked_name(name)), schema, part)
+
     def metadata(self, name: str) -> dict[str, str]:
         """A table's extended catalog metadata, such as ``Provider`` and ``Location``."""
         query = f"SHOW TABLE EXTENDED IN `{self.namespace}` LIKE '{checked_name(name)}'"

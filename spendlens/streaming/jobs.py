@@ -21,7 +21,6 @@ from spendlens.operators.tagging import all_rule_diffs
 from spendlens.plans.panel import id_block
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import cached
-from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace, checked_name
 from spendlens.streaming.arrivals import RunningJob, start
 
@@ -61,17 +60,16 @@ def track_weekly_metrics(
     A week's set of members is too large for one state entry. Instead each batch's totals per
     member are stored, and the weeks that the batch touches are summed again from those.
     """
-    spark, name = workspace.spark, f"weekly_metrics_{checked_name(change.filter_id)}"
+    name = f"weekly_metrics_{checked_name(change.filter_id)}"
     keys = ["version", "type", "week_enddate"]
     key_schema = "version string, type string, week_enddate date"
     totals_schema = "dollars decimal(28,2), transactions bigint"
-    member_weeks = SnapshotTable(
-        spark,
-        workspace.path(f"{name}_members"),
+    member_weeks = workspace.updatable(
+        f"{name}_members",
         f"{key_schema}, unique_mem_id string, {totals_schema}",
         F.year("week_enddate"),
     )
-    metrics = SnapshotTable(spark, workspace.path(name), f"{key_schema}, {totals_schema}, users bigint")
+    metrics = workspace.updatable(name, f"{key_schema}, {totals_schema}, users bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         week = F.unix_date("week_enddate")
@@ -92,8 +90,9 @@ def track_weekly_metrics(
         member_weeks.compact(_MAX_FOLDERS_PER_PART)
 
     diff = capture.candidate_diff(capture.prepare_transactions(arrivals, since), change)
-    taken = capture.by_version(diff).select("version", "type", week_end(), "unique_mem_id", "amount")
-    return RunningJob(start(taken.writeStream.foreachBatch(store), workspace, name, every), metrics.read)
+    taken = capture.by_version(diff).select("*", week_end())
+    writer = taken.select(*keys, "unique_mem_id", "amount").writeStream.foreachBatch(store)
+    return RunningJob(start(writer, workspace, name, every), metrics.read)
 
 
 def track_dropoff_cohorts(
@@ -109,7 +108,7 @@ def track_dropoff_cohorts(
     """
     name = "dropoff_cohorts"
     activity = merchant_activity(arrivals, periods)
-    cohorts = SnapshotTable(workspace.spark, workspace.path(name), activity.schema.toDDL())
+    cohorts = workspace.updatable(name, activity.schema.toDDL())
     dropped = thresholds.dropped(Activity.columns())
     writer = activity.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: cohorts.upsert(changed, ["merchant", *MEMBER_KEYS], keep=dropped)
@@ -127,7 +126,7 @@ def track_daily_gaps(
     """Keep the daily comparison of both tagged tables current, whichever of them runs ahead."""
     name = "daily_gaps"
     gaps = daily_gaps(corp, restaurant, markers)
-    table = SnapshotTable(workspace.spark, workspace.path(name), gaps.schema.toDDL(), F.year("ir_date"))
+    table = workspace.updatable(name, gaps.schema.toDDL(), F.year("ir_date"))
     writer = gaps.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.upsert(changed, ["merchant", "ir_date"])
     )
@@ -142,7 +141,7 @@ def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None =
     """
     name = "distinct_deliveries"
     deliveries = arrivals.drop("loaded_at")
-    table = SnapshotTable(workspace.spark, workspace.path(name), deliveries.schema.toDDL(), id_block())
+    table = workspace.updatable(name, deliveries.schema.toDDL(), id_block())
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as distinct:

@@ -43,7 +43,7 @@ def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows of an input table. The first column counts from 1 unless a row sets it."""
     types = dict(column.split(" ") for column in SCHEMAS[name].split(", "))
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
-    filled = ({**_USUAL, schema.names[0]: number, **row} for number, row in enumerate(rows, start=1))
+    filled = ({**_USUAL, schema.names[0]: n, **row} for n, row in enumerate(rows, start=1))
     typed = [{c: _typed(row.get(c), kind) for c, kind in types.items()} for row in filled]
     return pa.Table.from_pylist(typed, schema)
 

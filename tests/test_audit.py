@@ -50,7 +50,7 @@ def test_a_sunday_closes_a_monday_week_but_opens_a_metrics_week(spark):
 
 
 def test_metrics_can_be_sorted_prefixed_and_stacked(spark):
-    rows = [{"amount": 10}, {"amount": None}, {"cobrand_id": 2, "amount": 30, "unique_mem_id": None}]
+    rows = [{}, {"amount": None}, {"cobrand_id": 2, "amount": 30, "unique_mem_id": None}]
     found = metrics.dtu_metrics(panel(spark, rows), ["cobrand_id"], sort=True, prefix="old_")
     assert [tuple(row) for row in found.collect()] == [
         (2, 30, 1, 0, 30.0, None, None),
@@ -82,8 +82,10 @@ def test_delta_is_relative_to_the_new_value(spark, undefined_as_null, undefined)
 
 
 def test_the_wide_layout_adds_groups_up_while_the_impact_counts_a_user_once(spark):
-    diff = diff_of(spark, [{"description": OLD}, {"description": OLD, "type": "credit", "amount": 30}])
-    assert rows_of(metrics.weekly_wide(diff), "old_users", "old_dpt", "new_users") == [(2, 40, None)]
+    credit = {"description": OLD, "type": "credit", "amount": 30}
+    diff = diff_of(spark, [{"description": OLD}, credit])
+    added_up = metrics.weekly_wide(diff)
+    assert rows_of(added_up, "old_users", "old_dpt", "new_users") == [(2, 40, None)]
     assert rows_of(metrics.weekly_impact(diff), "old_users", "new_users") == [(1, 0)]
 
 
@@ -156,7 +158,9 @@ def test_a_rerun_after_a_stop_reuses_the_capture_and_completes_the_report(
 
 
 def test_the_review_sample_fills_every_stratum_without_favouring_ids(spark, sample_dir):
-    sql = f"SELECT filter_id, change, list_sort(list(DISTINCT txn_id)) FROM {CHANGED_ROWS} GROUP BY 1, 2"
+    sql = f"""
+        SELECT filter_id, change, list_sort(list(DISTINCT txn_id))
+        FROM {CHANGED_ROWS} GROUP BY 1, 2"""
     picks = rows_of(audit_review_sample(spark, sample_dir))
     below_median = []
     for filter_id, change, ids in duck(sample_dir, sql)[1]:
@@ -171,4 +175,5 @@ def test_the_review_sample_fills_every_stratum_without_favouring_ids(spark, samp
 def test_the_review_sample_ignores_row_order_and_repeats(spark):
     diffs = diff_of(spark, [{"description": NEW}] * 50).withColumn("filter_id", F.lit("ACME"))
     shuffled = diffs.union(diffs.limit(9)).repartition(7)
-    assert rows_of(descriptions.review_sample(diffs)) == rows_of(descriptions.review_sample(shuffled))
+    first, second = (rows_of(descriptions.review_sample(rows)) for rows in (diffs, shuffled))
+    assert first == second

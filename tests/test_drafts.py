@@ -57,7 +57,8 @@ def test_invalid_conditions_get_a_reason(spark, text):
 
 def test_a_draft_that_fails_on_some_rows_does_not_stop_the_others(spark):
     texts = ["10 / amount > 1", "CAST(description AS int) = 7", "amount >= 0"]
-    checked = drafts.load_drafts(frame(spark, "sql_conditions", ({"condition_text": t} for t in texts)))
+    conditions = frame(spark, "sql_conditions", ({"condition_text": text} for text in texts))
+    checked = drafts.load_drafts(conditions)
     rows = panel(spark, [{"amount": 0, "description": "7"}, {"amount": 5}])
     assert rows_of(drafts.measure_drafts(rows, checked)) == [
         (1, True, 1, 0, 1, 5),
@@ -117,5 +118,6 @@ def test_counts_and_changes_match_a_row_by_row_evaluation(spark, awkward_dir, tm
     expected = []
     for new, old, name in [(4, 1, "A"), (6, 4, "A"), (8, 2, "B")]:
         gained, lost = having({old: False, new: True}), having({old: True, new: False})
-        expected.append((new, old, name, len(gained), len(lost), spend(gained) or 0, spend(lost) or 0))
+        spends = [spend(gained) or 0, spend(lost) or 0]
+        expected.append((new, old, name, len(gained), len(lost), *spends))
     assert rows_of(sql_condition_changes(spark, data_dir)) == expected

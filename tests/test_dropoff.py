@@ -77,7 +77,8 @@ def test_one_tagged_row_in_the_span_turns_the_fallback_off(spark):
 
 
 def test_the_job_saves_its_stages_and_reports_the_cohort_in_rows(spark, workspace):
-    rows = panel(spark, [{"cobrand_id": 1}] * 5 + [{"cobrand_id": 2}] * 5 + [{"unique_mem_id": "m2"}])
+    in_two_cobrands = [{"cobrand_id": 1}, {"cobrand_id": 2}] * 5
+    rows = panel(spark, [*in_two_cobrands, {"unique_mem_id": "m2"}])
     cohort = run_dropoff(rows, workspace, "Acme", "description = 'ACME'", PERIODS)
     assert (cohort.size, cohort.source) == (2, "rule")
     assert workspace.summary("cohort_acme")["cohort_rows"] == 2
@@ -109,4 +110,5 @@ def test_rerunning_studies_replaces_only_their_own_rows(spark, workspace):
 
     assert run({1: 5, 2: 5, 3: 5, 4097: 5}, {}) == [1, 2, 3, 4097]
     assert run({1: 6, 2: 5}, {3: ["bad_end"]}) == [2, 4097]
-    assert workspace.summary("skipped_studies")["studies"] == [{"study_id": 3, "missing": ["bad_end"]}]
+    [skipped] = workspace.summary("skipped_studies")["studies"]
+    assert skipped == {"study_id": 3, "missing": ["bad_end"]}

@@ -10,7 +10,8 @@ from tests.support import frame, panel, physical_plan, rows_of, values_of
 
 def test_history_is_bounded_searched_and_ordered(spark):
     dates = ["2023-03-02", "2023-03-04", "2023-03-01", "2023-03-03", None]
-    rows = panel(spark, [*({"ir_date": d, "description": d} for d in dates), {"unique_mem_id": "m1 "}])
+    own_rows = [{"ir_date": date, "description": date} for date in dates]
+    rows = panel(spark, [*own_rows, {"unique_mem_id": "m1 "}])
 
     def ids(**options):
         return [row.txn_id for row in history.user_history(rows, ["m1", "m9"], **options).collect()]

@@ -42,7 +42,8 @@ def test_the_tagger_predicts_held_out_tags(spark, sample_dir, workspace):
 
 def test_the_tagger_never_learns_a_held_out_tag(spark, tmp_path):
     held_out = {"txn_id": 5, "description": "#123", "primary_merchant_name": "Hidden"}
-    untrained = learned.learned_merchant_tagger(spark, write_tables(tmp_path, panel_txns=[held_out]))
+    data_dir = write_tables(tmp_path, panel_txns=[held_out])
+    untrained = learned.learned_merchant_tagger(spark, data_dir)
     assert rows_of(untrained) == [("#123", 1, 0, None, None)]
     data_dir = write_tables(tmp_path, panel_txns=[held_out, {"primary_merchant_name": " Acme"}])
     trained = learned.learned_merchant_tagger(spark, data_dir)
@@ -85,7 +86,8 @@ def test_dropped_members_get_the_higher_risk(spark, sample_dir, workspace):
 
 def test_risk_inputs_ignore_rows_after_the_good_period(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "panel_txns")
-    whole, early = (risk.risk_examples(r, PERIODS) for r in (rows, rows.where(PERIODS.good.holds())))
+    whole = risk.risk_examples(rows, PERIODS)
+    early = risk.risk_examples(rows.where(PERIODS.good.holds()), PERIODS)
     assert rows_of(whole.drop("dropped")) == rows_of(early.drop("dropped")) != []
 
 
@@ -94,7 +96,8 @@ def test_segments_are_tight_and_saved_with_their_sizes(spark, sample_dir, worksp
     assert [row[:6] for row in found] == sorted(duck(sample_dir, CUSTOMER_ACTIVITY)[1])
     points, numbers = np.log1p([row[2:6] for row in found]), np.array([row[6] for row in found])
     means = np.array([points[numbers == number].mean(axis=0) for number in range(5)])
-    assert ((points - means[numbers]) ** 2).sum() < 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[numbers]) ** 2).sum() < 0.15 * overall_spread
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == numbers).mean() > 0.99
     saved = np.array(rows_of(workspace.read("customer_segments")))
     assert saved[:, 1].tolist() == np.bincount(numbers).tolist()
@@ -115,8 +118,9 @@ def test_the_forecast_keeps_up_with_the_recent_mean(spark, sample_dir, workspace
         if row["primary_merchant_name"] and row["ir_date"]
     )
     assert [row[:4] for row in found] == [
-        (name, cut + dt.timedelta(weeks=n), counts[name, n], sum(counts[name, -w] for w in range(1, 9)) / 8)
+        (name, cut + dt.timedelta(weeks=n), counts[name, n], recent_mean)
         for name in sorted({name for name, week in counts if week < 0})
+        for recent_mean in [sum(counts[name, week] for week in range(-8, 0)) / 8]
         for n in range(16)
     ]
     actual, recent, expected = np.array([row[2:] for row in found]).T
@@ -145,7 +149,8 @@ def test_a_proposed_rule_names_the_words_that_decide(spark):
     current = Rule("ACME", max_amount=99)
     filters = [TagFilter(name, Rule("ACM"), current, current) for name in ("ACME", "UNCHECKED")]
     proposals = rule_proposal.propose_rules(frame(spark, "description_reviews", rows), filters)
-    assert [f.new for f in proposals] == [Rule(["ACM", r"\b(WEB|APP)\b"], r"\b(TIRES)\b", 99), current]
+    expected = Rule(["ACM", r"\b(WEB|APP)\b"], [r"\b(TIRES)\b"], max_amount=99)
+    assert [f.new for f in proposals] == [expected, current]
 
 
 def test_proposed_rules_hold_up_on_unseen_verdicts(spark, sample_dir):

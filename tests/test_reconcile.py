@@ -20,7 +20,7 @@ def test_two_tags_of_a_brand_repeat_the_corporate_total(spark, workspace, regrou
     corp = tagged(spark, [{"secondary_merchant": "OWN"}])
     restaurant = tagged(
         spark,
-        [{"merchant": "ACME_DIRECT_WEB", "amount": 4}, {"merchant": "ACME_DIRECT_APP", "amount": 6}],
+        ({"merchant": f"ACME_DIRECT_{end}", "amount": n} for end, n in (("WEB", 4), ("APP", 6))),
     )
     saved = run_reconciliation(corp, restaurant, workspace, "daily", MARKERS, regroup)
     assert rows_of(saved.rows, "restaurant_dollars", "corp_dollars") == expected
@@ -42,8 +42,9 @@ def test_the_gap_includes_corporate_spend_without_a_channel(spark):
 
 
 def test_a_gap_of_exactly_the_tolerance_or_a_silent_day_ends_a_run(spark):
-    spends = {"2023-03-01": 90, "2023-03-02": 105, "2023-03-03": 99, "2023-03-04": 0, "2023-03-06": 0}
-    corp = tagged(spark, ({"secondary_merchant": "OWN", "ir_date": d, "amount": 100} for d in spends))
+    spends = {f"2023-03-0{n}": spend for n, spend in {1: 90, 2: 105, 3: 99, 4: 0, 6: 0}.items()}
+    own = {"secondary_merchant": "OWN", "amount": 100}
+    corp = tagged(spark, (own | {"ir_date": date} for date in spends))
     restaurant = tagged(
         spark, ({"merchant": "ACME_DIRECT", "ir_date": d, "amount": a} for d, a in spends.items())
     )

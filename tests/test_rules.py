@@ -72,7 +72,8 @@ def test_shortlisting_never_changes_which_rules_take_a_row(spark):
     rules = {f"r{n:03}": Rule([_random_pattern(chance)]) for n in range(300)}
     texts = ["".join(chance.choices("AABBCC .", k=chance.randrange(14))) for _ in range(300)]
     rows = panel(spark, ({"description": text} for text in [*texts, None]))
-    listed = spark.createDataFrame([(n, r.includes[0]) for n, r in rules.items()], ["id", "pattern"])
+    named_patterns = [(name, rule.includes[0]) for name, rule in rules.items()]
+    listed = spark.createDataFrame(named_patterns, ["id", "pattern"])
     one_by_one = rows.join(listed, F.rlike("description", "pattern")).select("txn_id", "id")
     together = rows.select("txn_id", F.explode(matching.takers(rules)))
     assert rows_of(together) == rows_of(one_by_one) != []

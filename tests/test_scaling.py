@@ -16,7 +16,7 @@ from tests.support import physical_plan, rows_of
 
 @pytest.fixture
 def skewed(spark, configure):
-    """6,000 rows in 12 partitions: a third under one key, a third under null, the rest spread out."""
+    """6,000 rows in 12 partitions: a third under one key, a third under null, the rest spread."""
     configure("spark.sql.shuffle.partitions", 24)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

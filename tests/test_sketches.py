@@ -83,8 +83,10 @@ def test_frequent_descriptions(spark, data_dir):
                sum(count(*)) OVER (PARTITION BY cobrand_id)
         FROM panel_txns WHERE cobrand_id IS NOT NULL AND text <> '' GROUP BY 1, 2"""
     exact = {row[:2]: row[2:] for row in duck(data_dir, sql)[1]}
-    found = {row[:2]: row[2:] for row in rows_of(jobs.approx_frequent_descriptions(spark, data_dir))}
-    assert found.keys() >= {key for key, (count, rows) in exact.items() if count > 0.002 * rows} != set()
+    reported = rows_of(jobs.approx_frequent_descriptions(spark, data_dir))
+    found = {row[:2]: row[2:] for row in reported}
+    frequent = {key for key, (count, rows) in exact.items() if count > 0.002 * rows}
+    assert found.keys() >= frequent != set()
     for key, (estimate, cobrand_rows) in found.items():
         count, rows = exact[key]
         assert cobrand_rows == rows
@@ -106,6 +108,6 @@ def test_member_overlap(spark, data_dir):
 
 
 def test_a_merchant_with_exactly_the_least_share_is_large(spark):
-    sizes = {"A": 397, "B": 2, "C": 1}
-    rows = [{"primary_merchant_name": m, "unique_mem_id": m} for m in sizes for _ in range(sizes[m])]
+    names = ["A"] * 397 + ["B"] * 2 + ["C"]
+    rows = [{"primary_merchant_name": name, "unique_mem_id": name} for name in names]
     assert rows_of(sketches.member_overlap(panel(spark, rows))) == [("A", "B", 0)]

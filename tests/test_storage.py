@@ -15,7 +15,7 @@ from tests.support import rows_of, values_of
 
 def stopping(frame):
     """The same rows, but computing them fails partway, as when a run is stopped."""
-    return frame.withColumn("id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("stop")))
+    return frame.withColumn("id", F.expr("IF(id < 2, id, raise_error('the run was stopped'))"))
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
@@ -29,7 +29,8 @@ def test_overwriting_replaces_data_schema_and_layout(spark, workspace, table_for
 
 def test_a_new_catalog_finds_the_tables_of_an_earlier_one(spark, workspace, tmp_path):
     workspace = replace(workspace, folder=str(tmp_path / "with space"))
-    saved = workspace.overwrite("result", spark.range(4).withColumn("half", F.col("id") % 2), ["half"])
+    halved = spark.range(4).withColumn("half", F.col("id") % 2)
+    saved = workspace.overwrite("result", halved, ["half"])
     restarted = replace(workspace, namespace=f"{workspace.namespace}_restarted")
     assert rows_of(restarted.read("result")) == rows_of(saved)
     assert restarted.overwrite("result", spark.range(1)).count() == 1
@@ -37,7 +38,7 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_one(spark, workspace, tmp_
 
 def test_a_half_written_table_is_never_reused(spark, workspace):
     workspace.overwrite("result", spark.range(9))
-    with pytest.raises(Exception, match="stop"):
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         workspace.materialize("result", lambda: stopping(spark.range(4)), refresh=True)
     with pytest.raises(LookupError):
         workspace.read("result")
@@ -66,7 +67,7 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, table):
 
 def test_a_stopped_update_leaves_the_previous_version(spark, table):
     before = rows_of(table.read())
-    with pytest.raises(Exception, match="stop"):
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(["0"], stopping(spark.range(4)).withColumn("value", F.lit(1)))
     assert rows_of(SnapshotTable(spark, table.folder, table.schema).read()) == before
 

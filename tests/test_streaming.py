@@ -86,8 +86,8 @@ def test_either_tagged_table_may_run_ahead(spark, tmp_path, workspace):
 
     def catch_up():
         markers = Markers("OWN", "_direct")
-        gaps = jobs.track_daily_gaps(corp.stream(), restaurant.stream(), workspace, markers).finish()
-        return rows_of(gaps, "corp_transactions", "restaurant_transactions", "gap")
+        job = jobs.track_daily_gaps(corp.stream(), restaurant.stream(), workspace, markers)
+        return rows_of(job.finish(), "corp_transactions", "restaurant_transactions", "gap")
 
     restaurant.deliver([{"merchant": "ACME_DIRECT"}])
     assert catch_up() == [(0, 1, -10)]
@@ -119,6 +119,7 @@ def test_a_polling_job_picks_up_files_while_it_runs(inbox, workspace):
 
 
 def test_a_single_file_is_replayed_in_several_batches(awkward_dir, workspace):
-    job = jobs.log_rule_changes(replay_table(workspace, awkward_dir, "panel_txns"), workspace, [ACME])
+    arrivals = replay_table(workspace, awkward_dir, "panel_txns")
+    job = jobs.log_rule_changes(arrivals, workspace, [ACME])
     job.finish()
     assert [progress.batchId for progress in job.query.recentProgress] == [0, 1, 2]

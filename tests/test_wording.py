@@ -64,7 +64,8 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, sample_dir):
     tags = defaultdict(Counter)
     for row in stored_rows(sample_dir, "panel_txns"):
         stem = re.sub("[^A-Z]+", " ", (row["description"] or "").upper()).strip()
-        tags[stem].update([row["primary_merchant_name"].upper()] if row["primary_merchant_name"] else [])
+        tag = row["primary_merchant_name"]
+        tags[stem].update([tag.upper()] if tag else [])
     merchants = {stem: max(sorted(seen), key=seen.get, default=None) for stem, seen in tags.items()}
     expected = similar_by_brute_force(merchants)
     found = rows_of(similar_descriptor_pairs(spark, sample_dir))
@@ -74,7 +75,8 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, sample_dir):
 
 def test_tiling_a_crowded_bucket_loses_no_pair(spark):
     common = "THE QUICK BROWN FOX JUMPS OVER THE LAZY DOG AND RUNS FAR AWAY"
-    stems = [f"{common} {a}{b}" for a in "ABCDEFGH" for b in "ABCDEFGH"] + ["AB", "AAA", "AAAA", "A"]
+    stems = [f"{common} {a}{b}" for a in "ABCDEFGH" for b in "ABCDEFGH"]
+    stems += ["AB", "AAA", "AAAA", "A"]
     merchants = {stem: "ACME" if number % 2 else None for number, stem in enumerate(stems)}
     rows = spark.createDataFrame(list(merchants.items()), "stem string, merchant string")
     found = similarity.similar_stems(rows, stems_per_tile=5)
