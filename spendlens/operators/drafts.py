@@ -15,10 +15,16 @@ from spendlens.operators.capture import in_set
 from spendlens.scaling.joins import zero_filled
 from spendlens.sources.settings import settings_frame, settings_rows
 
-# Spark's names for the expressions whose second argument is a regex.
-_REGEX_EXPRESSIONS = ("RLike", "RegExp", "StringSplit")
-# Spark's names for the expressions that reach outside the row: into tables, or into the JVM.
-_FOREIGN_EXPRESSIONS = ("ScalarSubquery", "Exists", "InSubquery", "CallMethodViaReflection")
+# Spark's names for the expressions whose second argument is a pattern.
+_PATTERN_EXPRESSIONS = ("RLike", "RegExp", "StringSplit", "Like")
+# Spark's names for the expressions that read other tables, call into the JVM or abort the scan.
+_FORBIDDEN_EXPRESSIONS = (
+    "ScalarSubquery",
+    "Exists",
+    "InSubquery",
+    "CallMethodViaReflection",
+    "RaiseError",
+)
 
 _ALLOWED_COLUMNS = "SELECT string(NULL) AS description, CAST(NULL AS decimal(18,2)) AS amount"
 
@@ -136,24 +142,28 @@ def _problem(allowed: DataFrame, text: str | None) -> str | None:
             # On its own, a dangling word such as a final AND would pass for a column alias.
             enclosed = allowed.where(f"({text}\n)")
         for name, node in _expressions(enclosed._jdf.queryExecution().analyzed().condition()):
-            if name in _FOREIGN_EXPRESSIONS:
-                return f"a condition may only look at its own row, but this one uses {name}"
-            if name.startswith(_REGEX_EXPRESSIONS):
-                _compile_regex(allowed.sparkSession, node.children().apply(1))
+            if name in _FORBIDDEN_EXPRESSIONS:
+                return f"a condition may only test its own row, but this one uses {name}"
+            if name.startswith(_PATTERN_EXPRESSIONS) and node.children().size() > 1:
+                _compile_pattern(allowed.sparkSession, name, node)
     except PySparkException as error:
         return str(error).strip().splitlines()[0]
     return None
 
 
 def _expressions(node: JavaObject) -> Iterator[tuple[str, JavaObject]]:
+    if node.nodeName() == "ILike":
+        node = node.replacement()
     yield node.nodeName(), node
     children = node.children()
     for index in range(children.size()):
         yield from _expressions(children.apply(index))
 
 
-def _compile_regex(spark: SparkSession, argument: JavaObject) -> None:
-    """Compile a constant regex now; Spark would do so only when some row first reaches it."""
+def _compile_pattern(spark: SparkSession, name: str, node: JavaObject) -> None:
+    """Compile a constant pattern now; Spark would do so only when some row first reaches it."""
+    argument = node.children().apply(1)
     pattern = argument.eval(None) if argument.foldable() else None
     if pattern is not None:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern.toString())
+        regex = node.escape(pattern.toString()) if name == "Like" else pattern.toString()
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(regex)

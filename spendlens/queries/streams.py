@@ -1,4 +1,8 @@
-"""The streaming jobs, run over the stored tables until they have caught up."""
+"""The streaming jobs over the input tables.
+
+Each catches up with the files that are there and returns its table. With an interval such as
+``every="5 minutes"`` it keeps running instead. Given the same workspace, it resumes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +16,17 @@ from spendlens.streaming.arrivals import replay_table
 
 
 def stream_rule_changes(
-    spark: SparkSession, data_dir: str, start: str = AUDIT_START, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = AUDIT_START,
+    every: str | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Log each arriving row on which a filter's old and new rule disagree."""
     workspace = workspace or Workspace.scratch(spark)
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))
     arrivals = replay_table(workspace, data_dir, "panel_txns")
-    return jobs.log_rule_changes(arrivals, workspace, filters, start).finish()
+    return jobs.log_rule_changes(arrivals, workspace, filters, start, every).finish()
 
 
 def stream_weekly_dtu(
@@ -26,40 +34,43 @@ def stream_weekly_dtu(
     data_dir: str,
     filter_id: str = AUDITED_FILTER,
     start: str = AUDIT_START,
+    every: str | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Update a filter's weekly totals under both rules with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)
     change = load_filter(read_table(spark, data_dir, "tag_filters"), filter_id)
     arrivals = replay_table(workspace, data_dir, "panel_txns")
-    return jobs.track_weekly_metrics(arrivals, workspace, change, start).finish()
+    return jobs.track_weekly_metrics(arrivals, workspace, change, start, every).finish()
 
 
 def stream_dropoff_cohort(
     spark: SparkSession,
     data_dir: str,
     periods: Periods = PERIODS,
+    every: str | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Update every merchant's cohort with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)
     arrivals = replay_table(workspace, data_dir, "panel_txns")
-    return jobs.track_dropoff_cohorts(arrivals, workspace, periods).finish()
+    return jobs.track_dropoff_cohorts(arrivals, workspace, periods, every=every).finish()
 
 
 def stream_reconcile_daily(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, every: str | None = None, workspace: Workspace | None = None
 ) -> DataFrame:
     """Update the daily comparison of the tagged tables as batches of either arrive."""
     workspace = workspace or Workspace.scratch(spark)
     corp = replay_table(workspace, data_dir, "corp_tagged")
     restaurant = replay_table(workspace, data_dir, "restaurant_tagged")
-    return jobs.track_daily_gaps(corp, restaurant, workspace).finish()
+    return jobs.track_daily_gaps(corp, restaurant, workspace, every=every).finish()
 
 
 def stream_dedupe_panel(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, every: str | None = None, workspace: Workspace | None = None
 ) -> DataFrame:
     """Pass on each arriving delivery unless an identical one came before."""
     workspace = workspace or Workspace.scratch(spark)
-    return jobs.drop_repeats(replay_table(workspace, data_dir, "panel_txns"), workspace).finish()
+    arrivals = replay_table(workspace, data_dir, "panel_txns")
+    return jobs.drop_repeats(arrivals, workspace, every).finish()

@@ -4,10 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs' plans count on adaptive execution to size partitions and to split skewed ones.
 DEFAULT_SETTINGS = {
+    # The plans count on adaptive execution to size partitions and to split skewed ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps stream state off the heap, and stores only its changes after each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets Spark discard a pinned frame's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

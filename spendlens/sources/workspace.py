@@ -90,7 +90,10 @@ class Workspace:
         return self.spark.table(self.full_name(name))
 
     def read(self, name: str) -> DataFrame:
-        """A complete table, which is entered in the catalog first if this session lacks it."""
+        """A complete table, which is also entered in the catalog if this session lacks it.
+
+        It is read from this workspace's folder, whatever another one has entered under its name.
+        """
         if not self.is_complete(name):
             raise LookupError(f"there is no complete table {name!r} in {self.folder}")
         catalog, full_name = self.spark.catalog, self.full_name(name)
@@ -99,7 +102,7 @@ class Workspace:
             catalog.createTable(full_name, self._location(name), self.table_format)
             if any(column.isPartition for column in catalog.listColumns(full_name)):
                 catalog.recoverPartitions(full_name)
-        return self.spark.table(full_name)
+        return self.spark.read.load(self._location(name), self.table_format)
 
     def materialize(
         self, name: str, build: Callable[[], DataFrame], refresh: bool = False
@@ -123,8 +126,8 @@ class Workspace:
 
     def describe(self, name: str) -> DataFrame:
         """One row for each column that the catalog lists, with how many rows fill it."""
-        table = self.read(name)
         metadata = self.metadata(name)
+        table = self.spark.table(self.full_name(name))
         columns = [
             F.struct(
                 F.lit(field.name).alias("column_name"),

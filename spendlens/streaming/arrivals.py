@@ -42,7 +42,7 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
     """
     spark = workspace.spark
     folder, stored = table_path(data_dir, table), read_table(spark, data_dir, table)
-    if len(stored.inputFiles()) == 1:
+    if files.is_file(spark, folder):
         folder = workspace.path("replays", table)
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             writer = stored.write.option("maxRecordsPerFile", _rows_per_piece(stored, batches))
@@ -66,6 +66,7 @@ def start(
 
 def _rows_per_piece(stored: DataFrame, batches: int) -> int:
     """Enough pieces to give each core one in every batch, unless they would be tiny."""
-    per_batch = math.ceil(stored.count() / batches)
+    rows = stored.count()
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(per_batch / cores), min(per_batch, _MIN_ROWS_PER_PIECE))
+    pieces_per_batch = min(cores, rows // (batches * _MIN_ROWS_PER_PIECE)) or 1
+    return math.ceil(rows / (batches * pieces_per_batch))

@@ -19,7 +19,7 @@ from spendlens.operators.dropoff import MEMBER_KEYS, merchant_activity
 from spendlens.operators.reconcile import Markers, daily_gaps
 from spendlens.operators.tagging import all_rule_diffs
 from spendlens.plans.panel import id_block
-from spendlens.scaling.joins import null_safe_join
+from spendlens.scaling.joins import Lookup, null_safe_join
 from spendlens.scaling.lineage import cached
 from spendlens.sources.workspace import Workspace, checked_name
 from spendlens.streaming.arrivals import RunningJob, start
@@ -110,7 +110,9 @@ def track_dropoff_cohorts(
     activity = merchant_activity(arrivals, periods)
     cohorts = workspace.updatable(name, activity.schema.toDDL())
     dropped = thresholds.dropped(Activity.columns())
-    writer = activity.writeStream.outputMode("update").foreachBatch(
+    # Counts only grow, so a customer who is not a power user now was never in a cohort.
+    power_users = activity.where(thresholds.power_user(Activity.columns()))
+    writer = power_users.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: cohorts.upsert(changed, ["merchant", *MEMBER_KEYS], keep=dropped)
     )
     return RunningJob(start(writer, workspace, name, every), cohorts.read)
@@ -138,6 +140,7 @@ def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None =
 
     A repeat may come at any distance, so stream state would have to hold the whole panel. The
     stored table is the memory instead, and a batch reads only the blocks of ids that it touches.
+    If its ids fit in a broadcast, only the stored rows with those ids are shuffled.
     """
     name = "distinct_deliveries"
     deliveries = arrivals.drop("loaded_at")
@@ -146,6 +149,9 @@ def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None =
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as distinct:
             earlier = table.read(table.parts_of(distinct))
+            ids = Lookup(distinct.select("txn_id"))
+            if ids.is_small:
+                earlier = ids.join(earlier, ["txn_id"], "left_semi")
             unseen = null_safe_join(distinct, earlier, distinct.columns, "left_anti")
             table.append_batch(unseen, batch_id)
         table.compact(_MAX_FOLDERS_PER_PART)

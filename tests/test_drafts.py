@@ -18,6 +18,7 @@ from tests.support import day, frame, panel, rows_of, stored_rows, write_tables
         "description RLIKE 'SELECT|\\\\('",
         "regexp_extract(description, '#([0-9]+)') IN ('1', '2')",
         "exists(array('A', 'B'), word -> contains(description, word))",
+        "description LIKE ANY ('A%', 'B%')",
         "description ILIKE 'acme(%' AND amount BETWEEN 1 AND 2",
     ],
 )
@@ -44,6 +45,10 @@ def test_valid_conditions(spark, text):
         "regexp_count(description, '[') > 0",
         "regexp_substr(description, '*') IS NULL",
         "size(split(description, '(')) > 1",
+        r"description LIKE 'ACME\\d'",
+        r"description ILIKE 'ACME\\d'",
+        "assert_true(amount > 0) IS NULL",
+        "amount > :least",
         "max(amount) > 0",
         "row_number() OVER (ORDER BY amount) = 1",
         "amount IN (SELECT id FROM range(3))",

@@ -33,9 +33,16 @@ def test_a_new_catalog_finds_the_tables_of_an_earlier_one(spark, workspace, tmp_
     saved = workspace.overwrite("result", halved, ["half"])
     restarted = replace(workspace, namespace=f"{workspace.namespace}_restarted")
     assert rows_of(restarted.read("result")) == rows_of(saved)
+    assert rows_of(spark.table(restarted.full_name("result"))) == rows_of(saved)
     assert restarted.overwrite("result", spark.range(1)).count() == 1
 
 
+def test_workspaces_that_share_a_namespace_keep_their_own_rows(spark, workspace, tmp_path):
+    workspace.overwrite("result", spark.range(1))
+    replace(workspace, folder=str(tmp_path / "other")).overwrite("result", spark.range(2))
+    assert workspace.read("result").count() == 1
+
+
 def test_a_half_written_table_is_never_reused(spark, workspace):
     workspace.overwrite("result", spark.range(9))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
