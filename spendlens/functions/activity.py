@@ -10,7 +10,7 @@ from spendlens.functions.dates import week_number
 from spendlens.functions.measures import or_zero
 
 # A stretch of this many days touches at most 64 Monday weeks, one for each bit of a bigint.
-_BITMASK_DAYS = 63 * 7 + 1
+BITMASK_DAYS = 63 * 7 + 1
 
 
 class Activity(NamedTuple):
@@ -51,10 +51,19 @@ def distinct_weeks(week: Column, days: int) -> Column:
     Unlike ``count_distinct`` this needs no second shuffle and works in a stream: a group's state is
     one bit per week or, for long periods, a set no larger than the period has weeks.
     """
-    if days > _BITMASK_DAYS:
+    if days > BITMASK_DAYS:
         return F.size(F.collect_set(week)).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(week, F.lit(64)))
-    return or_zero(F.bit_count(F.bit_or(bit))).cast("bigint")
+    return weeks_among(week_bit(week))
+
+
+def week_bit(week: Column) -> Column:
+    """A bigint with one bit set for the week, different for all weeks within ``BITMASK_DAYS``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(week, F.lit(64)))
+
+
+def weeks_among(bits: Column) -> Column:
+    """An aggregate for the number of weeks whose bit is set in some row."""
+    return or_zero(F.bit_count(F.bit_or(bits))).cast("bigint")
 
 
 @dataclass(frozen=True)

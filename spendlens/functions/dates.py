@@ -143,24 +143,3 @@ class Periods:
     def is_good(self, date_col: str = "ir_date") -> Column:
         """True in the good period, false in the bad one and null in neither."""
         return F.when(self.good.holds(date_col), True).when(self.bad.holds(date_col), False)
-
-
-def month_starts(first: DateLike, last: DateLike) -> list[dt.date]:
-    """The first day of every month from that of ``first`` to that of ``last``."""
-    first, last = parse_date(first), parse_date(last)
-    months = (last.year - first.year) * 12 + last.month - first.month
-    return [_month_start_after(first, step) for step in range(months + 1)]
-
-
-def months_around(cut: DateLike, good_months: int, bad_months: int) -> Periods:
-    """The calendar months before the month of ``cut`` as good, and those from it on as bad."""
-    first, middle, after = (
-        _month_start_after(parse_date(cut), months) for months in (-good_months, 0, bad_months)
-    )
-    one_day = dt.timedelta(days=1)
-    return Periods(Period(first, middle - one_day), Period(middle, after - one_day))
-
-
-def _month_start_after(day: dt.date, months: int) -> dt.date:
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return dt.date(year, month + 1, 1)

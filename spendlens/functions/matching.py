@@ -26,7 +26,7 @@ def candidate_verdicts(filters: Sequence[TagFilter], outcome: RuleOutcome = Rule
 
     ``outcome`` turns a rule into the SQL that is reported for it, by default its result.
     """
-    values = {f.filter_id: f"IF({f.wide.sql()}, {_verdict(f, outcome)}, NULL)" for f in filters}
+    values = {f.filter_id: _if_taken(f.wide, _verdict(f, outcome)) for f in filters}
     shortlist = _shortlist({f.filter_id: f.wide.keywords() for f in filters})
     return _evaluate(shortlist, values, _no_verdict(outcome))
 
@@ -54,19 +54,23 @@ def named_verdict(filters: Sequence[TagFilter], id_col: str = "filter_id") -> Co
 
 def takers(rules: Mapping[str, Rule]) -> Column:
     """The names of the rules that are true for a row, in ascending order."""
-    values = {name: f"IF({rule.sql()}, _id, NULL)" for name, rule in rules.items()}
+    values = {name: _if_taken(rule, "_id") for name, rule in rules.items()}
     shortlist = _shortlist({name: rule.keywords() for name, rule in rules.items()})
     return F.sort_array(_evaluate(shortlist, values, "''"))
 
 
+def _if_taken(rule: Rule, value: str) -> str:
+    return f"IF({rule.quickened().sql()}, {value}, NULL)"
+
+
 def _verdict(tag_filter: TagFilter, outcome: RuleOutcome, with_wide: bool = False) -> str:
     fields = {
         "filter_id": quote_text(tag_filter.filter_id),
-        "old_rule": outcome(tag_filter.old),
-        "new_rule": outcome(tag_filter.new),
+        "old_rule": outcome(tag_filter.old.quickened()),
+        "new_rule": outcome(tag_filter.new.quickened()),
     }
     if with_wide:
-        fields["wide"] = tag_filter.wide.sql()
+        fields["wide"] = tag_filter.wide.quickened().sql()
     listed = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
     return f"named_struct({listed})"
 

@@ -7,6 +7,7 @@ without any of them cannot match; a text with one is still put to the whole patt
 
 import re
 from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 # Every text contains the empty string, so this set rules nothing out.
@@ -29,25 +30,47 @@ _TOKEN = re.compile(
 )
 
 _SCREENED_CHARACTERS = 4
+_MAX_KEYWORD_LENGTH = 32
+_MIN_WORDS_TO_MERGE = 4
 
+Token = tuple[str, str]
 
+
+@lru_cache(maxsize=4096)
 def keywords(pattern: str) -> frozenset[str]:
     """Strings of which every text that matches the Java regex ``pattern`` contains one."""
-    tokens = [(match.lastgroup, match.group()) for match in _TOKEN.finditer(pattern)]
-    if any(kind == "unknown" for kind, _ in tokens):
-        return ANY_TEXT
-    return _group_keywords(iter(tokens))
-
-
-def most_selective(choices: Iterable[frozenset[str]]) -> frozenset[str]:
-    """Of keyword sets that must all be satisfied, the one whose shortest keyword is longest."""
-    return max(choices, key=lambda words: min(map(len, words)), default=ANY_TEXT)
+    tokens = _tokens(pattern)
+    return ANY_TEXT if tokens is None else _group_keywords(iter(tokens))
 
 
 def any_of(choices: Iterable[frozenset[str]]) -> frozenset[str]:
-    """The keywords of a choice between alternatives, without those that contain another."""
+    """The keywords of a choice between alternatives, without those that begin with another."""
     words = frozenset().union(*choices)
-    return frozenset(w for w in words if not any(other in w for other in words - {w}))
+    return frozenset(w for w in words if not any(w[:end] in words for end in range(len(w))))
+
+
+def with_word_list_merged(pattern: str) -> str:
+    """A regex that matches the same texts, but tries a long list of plain words in one step.
+
+    Exclude lists grow a word at a time, and Java tries every alternative at every position.
+    """
+    alternatives: list[list[Token]] = [[]]
+    depth = 0
+    for kind, text in _tokens(pattern) or ():
+        depth += (kind in ("group", "look")) - (kind == "close")
+        if kind == "bar" and depth == 0:
+            alternatives.append([])
+        else:
+            alternatives[-1].append((kind, text))
+    words, others = set(), []
+    for tokens in alternatives:
+        if 0 < len(tokens) <= _MAX_KEYWORD_LENGTH and all(kind == "literal" for kind, _ in tokens):
+            words.add("".join(text[-1] for _, text in tokens))
+        else:
+            others.append("".join(text for _, text in tokens))
+    if len(words) < _MIN_WORDS_TO_MERGE:
+        return pattern
+    return "|".join([keyword_finder(words), *others])
 
 
 def keyword_finder(words: Collection[str]) -> str:
@@ -61,6 +84,11 @@ def keyword_finder(words: Collection[str]) -> str:
     return f"(?={screen})(?=({_branching(sorted(words))}))"
 
 
+def _tokens(pattern: str) -> list[Token] | None:
+    tokens = [(match.lastgroup, match.group()) for match in _TOKEN.finditer(pattern)]
+    return None if any(kind == "unknown" for kind, _ in tokens) else tokens
+
+
 def _branching(words: list[str]) -> str:
     branches = [
         re.escape(first) + _branching([word[1:] for word in same])
@@ -71,7 +99,7 @@ def _branching(words: list[str]) -> str:
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-def _group_keywords(tokens: Iterator[tuple[str, str]]) -> frozenset[str]:
+def _group_keywords(tokens: Iterator[Token]) -> frozenset[str]:
     """Consume tokens to the end of the current group and return that group's keywords."""
     alternatives: list[list[str | frozenset[str]]] = [[]]
     for kind, text in tokens:
@@ -90,9 +118,12 @@ def _group_keywords(tokens: Iterator[tuple[str, str]]) -> frozenset[str]:
             if kind == "look":
                 _group_keywords(tokens)
             pieces.append(ANY_TEXT)
-    return any_of(most_selective(_requirements(pieces)) for pieces in alternatives)
+    return any_of(map(_best_keywords, alternatives))
 
 
-def _requirements(pieces: list[str | frozenset[str]]) -> Iterator[frozenset[str]]:
+def _best_keywords(pieces: list[str | frozenset[str]]) -> frozenset[str]:
+    """Of the letter runs and groups that a match needs, the one with the longest keywords."""
+    needed = [ANY_TEXT]
     for is_literal, run in groupby(pieces, key=lambda piece: isinstance(piece, str)):
-        yield from [frozenset({"".join(run)})] if is_literal else run
+        needed += [frozenset({"".join(run)[:_MAX_KEYWORD_LENGTH]})] if is_literal else run
+    return max(needed, key=lambda words: min(map(len, words)))

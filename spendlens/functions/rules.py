@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from spendlens.functions import patterns
 from spendlens.functions.sql_text import quote_name, quote_text
 
+# Beyond this many keywords, searching for each in turn costs as much as the regex that they guard.
+_MAX_GUARD_WORDS = 8
+
 
 class Clause(NamedTuple):
     """One test of a rule: an ``include``, an ``exclude`` or the ``cap``, numbered by kind."""
@@ -75,13 +78,21 @@ class Rule:
         found = (patterns.keywords(pattern) for pattern in self.includes)
         return next((words for words in found if words != patterns.ANY_TEXT), patterns.ANY_TEXT)
 
+    def quickened(self) -> "Rule":
+        """The same rule with patterns that run faster but read less well."""
+        includes, excludes = (
+            [patterns.with_word_list_merged(pattern) for pattern in listed]
+            for listed in (self.includes, self.excludes)
+        )
+        return Rule(includes, excludes, self.max_amount)
+
     def column(self, text_col: str = "description") -> Column:
         """The rule as a boolean column that looks for a keyword before it runs any regex."""
-        text = quote_name(text_col)
-        if self.keywords() == patterns.ANY_TEXT:
-            return F.expr(self.sql(text_col))
-        guard = " OR ".join(f"contains({text}, {quote_text(w)})" for w in sorted(self.keywords()))
-        return F.expr(f"({guard}) AND {self.sql(text_col)}")
+        test, words = self.quickened().sql(text_col), self.keywords()
+        if words == patterns.ANY_TEXT or len(words) > _MAX_GUARD_WORDS:
+            return F.expr(test)
+        searches = (f"contains({quote_name(text_col)}, {quote_text(w)})" for w in sorted(words))
+        return F.expr(f"({' OR '.join(searches)}) AND {test}")
 
 
 TAKES_NOTHING = Rule(includes=["(?!)"])

@@ -7,17 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.activity import Activity, Thresholds
+from spendlens.functions.activity import BITMASK_DAYS, Activity, Thresholds, week_bit, weeks_among
 from spendlens.functions.columns import ColumnOrName
 from spendlens.functions.dates import (
     DateLike,
     Period,
     Periods,
     date_literal,
-    months_around,
+    period_start,
+    week_number,
     week_start,
 )
-from spendlens.functions.measures import dollars, ratio
+from spendlens.functions.measures import dollars, ratio, total
 from spendlens.functions.rules import TAKES_NOTHING, Condition, as_column
 from spendlens.functions.text import is_tagged, merchant_tag
 from spendlens.scaling.joins import zero_filled
@@ -137,29 +138,41 @@ def rates_by_cobrand(activity: DataFrame, thresholds: Thresholds = Thresholds())
 
 def rolling_rates(
     txns: DataFrame,
-    cut_dates: Sequence[DateLike],
+    first_cut: DateLike,
+    last_cut: DateLike,
     good_months: int = 6,
     bad_months: int = 3,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Each merchant's drop-off rate from the months before each cut to the months from it on.
+    """Each merchant's drop-off rate at the start of every month from the first cut's to the last's.
 
-    All cuts are aggregated side by side, so the rows are read and shuffled once, not once per cut.
+    The months before a cut are its good period, and those from it on its bad one. Rows are tallied
+    once, by customer and month, and only the tallies are copied to the cuts that they count for.
     """
-    cuts = [months_around(cut, good_months, bad_months) for cut in cut_dates]
-    span = Period(min(cut.good.start for cut in cuts), max(cut.bad.end for cut in cuts))
-    per_cut = [
-        F.struct(
-            date_literal(cut.bad.start).alias("cut_date"),
-            *Activity.aggregate(cut.is_good(), cut.longest).named(),
-        )
-        for cut in cuts
-    ]
+    most_months = BITMASK_DAYS // 31
+    if not (1 <= good_months <= most_months and 1 <= bad_months <= most_months):
+        raise ValueError(f"each period must have from 1 to {most_months} months")
+    first, last = (F.trunc(date_literal(cut), "month") for cut in (first_cut, last_cut))
+    earliest, after = F.add_months(first, -good_months), F.add_months(last, bad_months)
+    customer = ["merchant", *MEMBER_KEYS]
+    tallies = (
+        tagged_rows(txns.where((F.col("ir_date") >= earliest) & (F.col("ir_date") < after)))
+        .groupBy(*customer, period_start("ir_date", "month").alias("month"))
+        .agg(F.count("*").alias("rows"), F.bit_or(week_bit(week_number())).alias("weeks"))
+    )
+    months_to_cut = F.explode(F.sequence(F.lit(1 - bad_months), F.lit(good_months)))
+    periods = (F.col("months_to_cut") > 0, F.col("months_to_cut") <= 0)
+    figures = Activity(
+        *(total("rows", where=inside) for inside in periods),
+        *(weeks_among(F.when(inside, F.col("weeks"))) for inside in periods),
+    )
     activity = (
-        tagged_rows(txns.where(span.holds()))
-        .groupBy("merchant", *MEMBER_KEYS)
-        .agg(F.array(*per_cut).alias("cuts"))
-        .select("merchant", F.inline("cuts"))
+        tallies.repartition(*customer)
+        .withColumn("months_to_cut", months_to_cut)
+        .withColumn("cut_date", F.add_months("month", "months_to_cut"))
+        .where(F.col("cut_date").between(first, last))
+        .groupBy(*customer, "cut_date")
+        .agg(*figures.named())
     )
     return _rates(activity, ["merchant", "cut_date"], thresholds)
 

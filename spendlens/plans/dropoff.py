@@ -76,6 +76,5 @@ def run_studies(
     table = workspace.updatable("study_cohorts", _STUDY_COHORTS, F.col("study_id"))
     ids = [*(study.study_id for study in studies.runnable), *studies.skipped]
     parts = table.parts_of(settings_frame(spark, ([key] for key in ids), "study_id bigint"))
-    others = table.read(parts).where(~F.col("study_id").isin(ids))
-    table.replace(parts, others.unionByName(cohorts))
+    table.replace_where(F.col("study_id").isin(ids), cohorts, parts)
     return table.read()

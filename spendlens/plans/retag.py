@@ -57,8 +57,7 @@ class TagTable:
         version = self.tags.current().version + 1
         entries = changes.withColumn("version", F.lit(version).cast("bigint"))
         parts = self._log.parts_of(entries.limit(1))
-        earlier = self._log.read(parts).where(F.col("version") < version)
-        self._log.replace(parts, earlier.unionByName(entries))
+        self._log.replace_where(F.col("version") == version, entries, parts)
         self.tags.upsert(changes, _KEYS, keep=F.col("action") == "inserted")
 
     def log(self) -> DataFrame:

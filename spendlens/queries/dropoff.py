@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.activity import Thresholds
-from spendlens.functions.dates import Periods, month_starts
+from spendlens.functions.dates import Periods
 from spendlens.operators import dropoff, dropoff_causes, history
 from spendlens.operators.capture import prepare_transactions
 from spendlens.operators.studies import load_studies
@@ -114,7 +114,7 @@ def dropoff_rolling_months(
 ) -> DataFrame:
     """Repeat the drop-off test at the start of each month, to date the start of a decline."""
     panel = read_table(spark, data_dir, "panel_txns")
-    return dropoff.rolling_rates(panel, month_starts(first_cut, last_cut))
+    return dropoff.rolling_rates(panel, first_cut, last_cut)
 
 
 def dropoff_panel_attrition(

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import is_true
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import cached
 from spendlens.sources import files
@@ -98,6 +99,13 @@ class SnapshotTable:
         after = Snapshot(before.version + 1, folders, max(batch_id, before.batch_id))
         files.publish_json(self.spark, self._manifest(after.version), asdict(after))
 
+    def replace_where(
+        self, stale: Column, rows: DataFrame, parts: Collection[str] | None = None
+    ) -> None:
+        """Put the rows in place of the stored ones that are ``stale``, all within ``parts``."""
+        parts = self.current().parts if parts is None else parts
+        self.replace(parts, self.read(parts).where(~is_true(stale)).unionByName(rows))
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream batch's rows, unless an earlier attempt at that batch already did."""
         if batch_id > self.current().batch_id:

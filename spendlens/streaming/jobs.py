@@ -86,7 +86,7 @@ def track_weekly_metrics(
             F.sum("transactions").alias("transactions"),
             F.count_distinct("unique_mem_id").alias("users"),
         )
-        metrics.upsert(totals, keys)
+        metrics.replace_where(week.isin(weeks), totals)
         member_weeks.compact(_MAX_FOLDERS_PER_PART)
 
     diff = capture.candidate_diff(capture.prepare_transactions(arrivals, since), change)

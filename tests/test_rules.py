@@ -31,8 +31,13 @@ def _random_pattern(chance: random.Random, depth: int = 2) -> str:
             return f"{opening}{_random_pattern(chance, depth - 1)}){chance.choice(['', '', '?'])}"
         return chance.choice(_ATOMS) + chance.choice(["", "", "", "", "?", "*", "+", "{0,2}", "+?"])
 
-    alternatives = range(chance.randint(1, 2))
-    return "|".join("".join(piece() for _ in range(chance.randint(1, 4))) for _ in alternatives)
+    alternatives = [
+        "".join(piece() for _ in range(chance.randint(1, 4))) for _ in range(chance.randint(1, 2))
+    ]
+    for _ in range(chance.choice([0, 0, 6])):
+        word = "".join(chance.choices(["A", "B", "C", " ", r"\."], k=chance.randint(2, 5)))
+        alternatives.insert(chance.randint(0, len(alternatives)), word)
+    return "|".join(alternatives)
 
 
 @pytest.mark.parametrize(
@@ -84,6 +89,16 @@ def test_a_keyword_is_found_at_the_end_of_a_long_text(spark):
     assert rows.select(matching.takers({"acme": Rule(["ACME$"])})).first()[0] == ["acme"]
 
 
+def test_very_long_patterns_and_punctuation_in_word_lists(spark):
+    long_word, marks = "AB" * 2000, ["A-B", "A&B", "A&&", "A^B", "A]B", "A\\B", "A#B", "A|B"]
+    word_list = "|".join([*(f"SHOP{n}X" for n in range(3000)), *map(re.escape, marks), long_word])
+    taken = ["SHOP2999X", f"POS {long_word}", *marks]
+    rows = panel(spark, ({"description": text} for text in [*taken, long_word[1:], "A.B", "SHOP"]))
+    rule = Rule([word_list])
+    assert values_of(capture_rule(rows, rule), "description") == sorted(taken)
+    assert rows.where(F.size(matching.takers({"list": rule})) == 1).count() == len(taken)
+
+
 def test_two_thousand_filters_run_in_one_scan(spark):
     names = [f"SHOP{n}X" for n in range(2000)]
     filters = [TagFilter(name, Rule(name), Rule(name, "OLD"), Rule(name)) for name in names]
