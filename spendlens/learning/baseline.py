@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import DateLike, date_literal, parse_date
 from spendlens.functions.measures import or_zero, ratio, total
-from spendlens.operators.dropoff import tagged_rows
+from spendlens.operators.capture import tagged_rows
 from spendlens.scaling.lineage import pin
 
 RECENT_WEEKS = 8

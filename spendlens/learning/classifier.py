@@ -6,21 +6,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant_frame
 from spendlens.scaling.lineage import pin
-from spendlens.sources.settings import settings_frame
 
 
 def train_classifier(
     examples: DataFrame, path: str, penalty: float, features: int, iterations: int = 20
 ) -> None:
-    """Fit a model to rows of ``tokens`` and a boolean ``label``, and save it at ``path``.
+    """Fit a model to rows of ``tokens`` and a boolean ``label``, and save it at a new ``path``.
 
     Equal examples are folded into one weighted row first. ``penalty`` is the L2 penalty in units of
     one example, so its pull fades as the data grows.
     """
     # One blank example of each outcome makes even empty or one-sided data trainable.
     blanks = [[[], False, 1], [[], True, 1]]
-    prior = settings_frame(examples.sparkSession, blanks, "t array<string>, l boolean, n bigint")
+    prior = constant_frame(examples.sparkSession, blanks, "t array<string>, l boolean, n bigint")
     folded = examples.groupBy("tokens", "label").count().union(prior)
     training = pin(folded.withColumn("label", F.col("label").cast("double")))
     estimator = LogisticRegression(
@@ -30,7 +30,7 @@ def train_classifier(
         maxIter=iterations,
         tol=1e-4,
     )
-    estimator.fit(_hashed(training, features)).write().overwrite().save(path)
+    estimator.fit(_hashed(training, features)).save(path)
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import ratio
 from spendlens.functions.rules import Rule, TagFilter
 from spendlens.learning.word_cover import greedy_cover, verdict_word_sets
@@ -13,7 +14,7 @@ from spendlens.operators.rule_checks import review_scorecard
 from spendlens.operators.tagging import all_rule_diffs, summarize_changes
 from spendlens.scaling.joins import Lookup
 from spendlens.scaling.lineage import pin
-from spendlens.sources.settings import settings_frame, settings_rows
+from spendlens.sources.settings import settings_rows
 
 # A word must win by more than one verdict, since a few verdicts are mistaken. An exclude loses
 # real sales when it errs, so each right description that it removes counts threefold.
@@ -49,7 +50,7 @@ def assess_proposals(
     proposals: Sequence[TagFilter], held_out: DataFrame, prepared: DataFrame
 ) -> DataFrame:
     """Each proposed rule, its accuracy beside the current rule's, and its effect on the panel."""
-    rules = settings_frame(
+    rules = constant_frame(
         prepared.sparkSession,
         ([f.filter_id, f.new.includes, f.new.excludes, f.new.max_amount] for f in proposals),
         "filter_id string, new_includes array<string>, new_excludes array<string>,"

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.activity import Activity
+from spendlens.functions.constants import constant_frame
 from spendlens.scaling.lineage import pin
-from spendlens.sources.settings import settings_frame
 
 _SEEDING_POINTS = 1000
 _SEEDING_TRIALS = 20
@@ -33,7 +33,7 @@ class Segments(NamedTuple):
         """One row per segment with its size and its centre."""
         coordinates = ", ".join(f"ln_{name} double" for name in Activity._fields)
         rows = ([number, size, *self.centres[number]] for number, size in enumerate(self.sizes))
-        return settings_frame(spark, rows, f"segment int, size bigint, {coordinates}")
+        return constant_frame(spark, rows, f"segment int, size bigint, {coordinates}")
 
 
 def learn_segments(activity: DataFrame, count: int = 5) -> Segments:

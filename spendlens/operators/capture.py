@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import is_true
 from spendlens.functions.dates import DateLike, in_range
 from spendlens.functions.rules import Condition, RuleChange, as_column
-from spendlens.functions.text import clean_text
+from spendlens.functions.text import clean_text, is_tagged, merchant_tag
 
 TXN_TYPES = ("debit", "credit")
 
@@ -38,6 +38,11 @@ def of_types(txns: DataFrame, types: Sequence[str] = TXN_TYPES) -> DataFrame:
     return txns.where(F.col("type").isin(list(types)))
 
 
+def tagged_rows(txns: DataFrame) -> DataFrame:
+    """The rows that the provider tagged, with that tag upper-cased as ``merchant``."""
+    return txns.where(is_tagged()).withColumn("merchant", merchant_tag())
+
+
 def capture_rule(txns: DataFrame, rule: Condition, text_col: str = "description") -> DataFrame:
     """The rows for which a rule, SQL text or column is true."""
     return txns.where(as_column(rule, text_col))

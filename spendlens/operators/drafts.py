@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import once
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars, dollars_or_zero, or_zero, total
 from spendlens.operators.capture import in_set
 from spendlens.scaling.joins import zero_filled
-from spendlens.sources.settings import settings_frame, settings_rows
+from spendlens.sources.settings import settings_rows
 
 # Spark's names for the expressions whose second argument is a pattern.
 _PATTERN_EXPRESSIONS = ("RLike", "RegExp", "StringSplit", "Like")
@@ -68,7 +69,7 @@ def measure_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
         )
     )
     slots = {draft: slot for slot, draft in enumerate(valid)}
-    listed = settings_frame(
+    listed = constant_frame(
         prepared.sparkSession,
         ([draft.condition_id, draft in slots, slots.get(draft)] for draft in drafts),
         "condition_id bigint, valid boolean, slot int",
@@ -86,7 +87,7 @@ def compare_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
     """What each valid draft gains and loses against its filter's previous valid draft."""
     valid = [draft for draft in drafts if draft.problem is None and draft.filter_id is not None]
     valid.sort(key=lambda draft: (draft.filter_id, draft.condition_id))
-    listed = settings_frame(
+    listed = constant_frame(
         prepared.sparkSession,
         (
             [new.condition_id, old.condition_id, new.filter_id, slot]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.activity import BITMASK_DAYS, Activity, Thresholds, week_bit, weeks_among
 from spendlens.functions.columns import ColumnOrName
+from spendlens.functions.constants import constant_array, constant_frame
 from spendlens.functions.dates import (
     DateLike,
     Period,
@@ -20,9 +21,8 @@ from spendlens.functions.dates import (
 )
 from spendlens.functions.measures import dollars, ratio, total
 from spendlens.functions.rules import TAKES_NOTHING, Condition, as_column
-from spendlens.functions.text import is_tagged, merchant_tag
+from spendlens.operators.capture import tagged_rows
 from spendlens.scaling.joins import zero_filled
-from spendlens.sources.settings import settings_array, settings_frame
 
 MEMBER_KEYS = ("unique_mem_id", "cobrand_id")
 
@@ -63,11 +63,6 @@ def with_tag(txns: DataFrame, merchant: str) -> DataFrame:
     return txns.where(F.upper("primary_merchant_name") == F.upper(F.lit(merchant)))
 
 
-def tagged_rows(txns: DataFrame) -> DataFrame:
-    """The rows that have a tag, with that tag upper-cased as ``merchant``."""
-    return txns.where(is_tagged()).withColumn("merchant", merchant_tag())
-
-
 def label_periods(txns: DataFrame, periods: Periods, date_col: str = "ir_date") -> DataFrame:
     """The rows in either period, with their ``period_type`` and their Monday ``week_start``."""
     label = F.when(periods.good.holds(date_col), "GOOD_PERIOD").otherwise("BAD_PERIOD")
@@ -186,13 +181,13 @@ def threshold_grid(
     """The size of all cohorts together under every combination of the three thresholds."""
     schema = "min_txns int, max_txn_percent int, max_week_percent int"
     combinations = sorted(set(product(min_txns, max_txn_percents, max_week_percents)))
-    grid = settings_frame(activity.sparkSession, combinations, schema)
+    grid = constant_frame(activity.sparkSession, combinations, schema)
     loosest = Thresholds(min(min_txns), max(max_txn_percents) / 100, max(max_week_percents) / 100)
     each = Thresholds(
         F.col("min_txns"), F.col("max_txn_percent") / 100, F.col("max_week_percent") / 100
     )
     candidates = dropoff_users(activity, loosest)
-    tried = candidates.select("*", F.inline(settings_array(combinations, schema)))
+    tried = candidates.select("*", F.inline(constant_array(combinations, schema)))
     cohorts = dropoff_users(tried, each)
     sizes = cohorts.groupBy(*grid.columns).agg(
         F.count("*").alias("cohort_rows"),

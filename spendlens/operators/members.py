@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import dollars, ratio
-from spendlens.operators.dropoff import MEMBER_KEYS, tagged_rows
+from spendlens.operators.capture import tagged_rows
+from spendlens.operators.dropoff import MEMBER_KEYS
 from spendlens.scaling.components import connected_components
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin

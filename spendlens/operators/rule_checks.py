@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import matching
 from spendlens.functions.columns import is_true
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars, dollars_or_zero, ratio, total
 from spendlens.functions.rules import Rule, TagFilter
 from spendlens.functions.text import clean_text
@@ -15,7 +16,6 @@ from spendlens.operators.capture import TXN_TYPES, by_version, of_types
 from spendlens.operators.metrics import VERSIONS
 from spendlens.operators.tagging import tag_transactions
 from spendlens.scaling.joins import zero_filled
-from spendlens.sources.settings import settings_frame
 
 
 def wide_coverage(prepared: DataFrame, filters: Sequence[TagFilter]) -> DataFrame:
@@ -64,7 +64,7 @@ def overlapping_filters(
         .groupBy("filter_a", "filter_b")
         .agg(total("rows").alias("transactions"), dollars_or_zero("dollars").alias("dollars"))
     )
-    aims = settings_frame(
+    aims = constant_frame(
         prepared.sparkSession, ([f.filter_id, f.merchant] for f in filters), "id string, aim string"
     )
     return (
@@ -105,7 +105,7 @@ def clause_impact(
             dollars_or_zero("dollars", where=is_sole).alias("sole_dollars"),
         )
     )
-    listed = settings_frame(
+    listed = constant_frame(
         prepared.sparkSession,
         (
             [f.filter_id, version, index, clause.kind, clause.position]
@@ -187,7 +187,7 @@ def _clause_outcomes(rule: Rule) -> str:
 
 def _listed_rules(spark: SparkSession, filters: Sequence[TagFilter]) -> DataFrame:
     rows = ([f.filter_id, version, f.merchant] for f in filters for version in VERSIONS)
-    return settings_frame(spark, rows, "filter_id string, version string, merchant string")
+    return constant_frame(spark, rows, "filter_id string, version string, merchant string")
 
 
 def _precision_and_recall(

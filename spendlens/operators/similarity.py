@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import once
-from spendlens.functions.text import merchant_tag, stem
+from spendlens.functions.text import is_tagged, merchant_tag, stem
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
 from spendlens.scaling.partitions import spread

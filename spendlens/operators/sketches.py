@@ -10,7 +10,7 @@ from spendlens.functions.columns import once
 from spendlens.functions.dates import period_start
 from spendlens.functions.measures import ratio
 from spendlens.functions.text import clean_text
-from spendlens.operators.dropoff import tagged_rows
+from spendlens.operators.capture import tagged_rows
 from spendlens.scaling.lineage import pin
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from spendlens.functions import matching
 from spendlens.functions.activity import Activity, Thresholds
 from spendlens.functions.columns import ColumnOrName, column
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.dates import Period, Periods
 from spendlens.functions.rules import Rule
 from spendlens.operators.dropoff import MEMBER_KEYS, dropoff_users
-from spendlens.sources.settings import settings_frame, settings_rows
+from spendlens.sources.settings import settings_rows
 from spendlens.sources.tables import SCHEMAS
 
 _REQUIRED_SETTINGS = ("good_start", "good_end", "bad_start", "bad_end", "min_txns")
@@ -122,4 +123,4 @@ def _settings(txns: DataFrame, studies: Sequence[Study]) -> DataFrame:
         names = [study.study_id, study.merchant, study.filter_id]
         dates = [good.start, good.end, bad.start, bad.end]
         rows.append([*names, *dates, study.min_txns, study.institution_codes])
-    return settings_frame(txns.sparkSession, rows, SCHEMAS["dropoff_studies"])
+    return constant_frame(txns.sparkSession, rows, SCHEMAS["dropoff_studies"])

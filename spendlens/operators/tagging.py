@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import matching
 from spendlens.functions.columns import is_true, once
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars_or_zero, or_zero
 from spendlens.functions.rules import TagFilter
 from spendlens.functions.text import is_tagged, stem
@@ -14,7 +15,6 @@ from spendlens.operators.capture import CAPTURE_SETS, TXN_TYPES, in_set, of_type
 from spendlens.operators.metrics import dtu_totals
 from spendlens.scaling.joins import zero_filled
 from spendlens.scaling.ranking import top_per_group
-from spendlens.sources.settings import settings_frame
 
 
 def all_rule_diffs(
@@ -46,7 +46,7 @@ def summarize_changes(diffs: DataFrame, filters: Sequence[TagFilter]) -> DataFra
         dollars_or_zero(where=in_set("removals")).alias("removed_dollars"),
     )
     ids = ([f.filter_id] for f in filters)
-    listed = settings_frame(diffs.sparkSession, ids, "filter_id string")
+    listed = constant_frame(diffs.sparkSession, ids, "filter_id string")
     return zero_filled(listed, found)
 
 

@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.dates import DateLike
 from spendlens.functions.measures import total
 from spendlens.functions.rules import Condition, RuleChange
@@ -17,7 +18,6 @@ from spendlens.scaling.concurrency import run_together
 from spendlens.scaling.joins import zero_filled
 from spendlens.scaling.lineage import pin
 from spendlens.sources.reports import write_report
-from spendlens.sources.settings import settings_frame
 from spendlens.sources.workspace import Workspace
 
 # The report's datasets and the capture set that each one describes.
@@ -118,7 +118,7 @@ def report_summary(datasets: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("dataset")
         .agg(F.count("*").alias("row_count"), total("covered").alias("transactions"))
     )
-    listed = settings_frame(found.sparkSession, ([name] for name in datasets), "dataset string")
+    listed = constant_frame(found.sparkSession, ([name] for name in datasets), "dataset string")
     return zero_filled(listed, found)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.activity import Thresholds
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.dates import Periods
 from spendlens.functions.rules import Condition, TagFilter
 from spendlens.operators import dropoff
 from spendlens.operators.studies import StudyList, study_cohorts
-from spendlens.sources.settings import settings_frame
 from spendlens.sources.workspace import Workspace, checked_name
 
 _STUDY_COHORTS = (
@@ -75,6 +75,6 @@ def run_studies(
 
     table = workspace.updatable("study_cohorts", _STUDY_COHORTS, F.col("study_id"))
     ids = [*(study.study_id for study in studies.runnable), *studies.skipped]
-    parts = table.parts_of(settings_frame(spark, ([key] for key in ids), "study_id bigint"))
+    parts = table.parts_of(constant_frame(spark, ([key] for key in ids), "study_id bigint"))
     table.replace_where(F.col("study_id").isin(ids), cohorts, parts)
     return table.read()

@@ -2,24 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import DateLike, period_start
 from spendlens.operators import quality
 from spendlens.operators.capture import prepare_transactions
+from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block
 from spendlens.scaling.concurrency import run_together
 from spendlens.sources.tables import SCHEMAS, require_schema
 from spendlens.sources.workspace import Workspace
 
-# 2^26 consecutive ids make a part of a few gigabytes.
-ID_BITS_PER_PART = 26
-
-
-def id_block(bits: int = ID_BITS_PER_PART) -> Column:
-    """A part for each block of ``txn_id``. Ids grow with time, so a load touches few blocks."""
-    return F.shiftright("txn_id", bits)
-
 
 def store_prepared(panel: DataFrame, workspace: Workspace, start: DateLike | None) -> DataFrame:
     """Replace ``prepared_panel`` with the cleaned rows, divided by ``month_start``."""
@@ -47,23 +40,27 @@ def run_quality_gate(panel: DataFrame, workspace: Workspace) -> DataFrame:
 class LatestPanel:
     """A stored panel that holds only the newest delivery of each transaction."""
 
-    def __init__(self, workspace: Workspace, id_bits_per_part: int = ID_BITS_PER_PART) -> None:
-        part = id_block(id_bits_per_part)
-        self.table = workspace.updatable("latest_panel", SCHEMAS["panel_txns"], part)
+    NAME = "latest_panel"
+
+    def __init__(self, workspace: Workspace, rows_per_block: int = ROWS_PER_BLOCK) -> None:
+        self.workspace = workspace
+        self.rows_per_block = rows_per_block
 
     def merge(self, load: DataFrame) -> None:
         """Upsert a load by ``txn_id``, rewriting only the blocks of ids that it touches.
 
         The newest delivery always wins, so loads may be replayed or come in any order.
         """
-        parts = self.table.parts_of(load)
+        block = id_block(self.workspace, self.NAME, load, self.rows_per_block)
+        table = self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"], block)
+        parts = table.parts_of(load)
         if parts:
             # Both sides hold an id at most once, so ranges of ids are balanced. They serve the
             # merge and the layout of the files alike, and stored rows are shuffled only once.
-            contenders = self.table.read(parts).unionByName(quality.latest_deliveries(load))
+            contenders = table.read(parts).unionByName(quality.latest_deliveries(load))
             merged = quality.latest_deliveries(contenders.repartitionByRange("txn_id"))
-            self.table.replace(parts, merged, is_clustered=True)
+            table.replace(parts, merged, is_clustered=True)
 
     def read(self) -> DataFrame:
         """The table as the last complete merge left it."""
-        return self.table.read()
+        return self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"]).read()

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import DateLike, date_literal, in_range, in_weeks, week_end
-from spendlens.operators.capture import of_types
-from spendlens.operators.dropoff import tagged_rows
+from spendlens.operators.capture import of_types, tagged_rows
 from spendlens.operators.metrics import dtu_totals
 from spendlens.sources.workspace import Workspace
 

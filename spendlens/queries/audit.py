@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars
 from spendlens.functions.rules import Condition, Rule, RuleChange
 from spendlens.operators import capture, descriptions, metrics, series
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.plans import audit
-from spendlens.queries.defaults import AUDIT_START, AUDITED_FILTER
+from spendlens.queries.defaults import AUDITED_FILTER, AUDIT_START
 from spendlens.sources.reports import read_report
-from spendlens.sources.settings import load_filter, settings_frame
+from spendlens.sources.settings import load_filter
 from spendlens.sources.tables import read_table
 from spendlens.sources.workspace import Workspace, checked_name
 
@@ -95,7 +96,7 @@ def wide_capture_reuse(
         # Measured at once, because a later run may replace the table.
         selected = found.candidates.agg(F.count("*"), dollars()).first()
         outcomes.append([number, found.rebuilt, found.saved.count(), *selected])
-    return settings_frame(
+    return constant_frame(
         spark,
         outcomes,
         "run int, rebuilt boolean, saved_rows bigint, selected_rows bigint,"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.activity import Thresholds
 from spendlens.functions.dates import Periods
 from spendlens.operators import dropoff, dropoff_causes, history
-from spendlens.operators.capture import prepare_transactions
+from spendlens.operators.capture import prepare_transactions, tagged_rows
 from spendlens.operators.studies import load_studies
 from spendlens.plans.dropoff import run_dropoff, run_studies
 from spendlens.queries.defaults import PERIODS, STUDIED_MERCHANT, UNTAGGED_MERCHANT
@@ -83,7 +83,7 @@ def member_period_stats(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Save every member's activity at every merchant in both periods, before any threshold."""
-    tagged = dropoff.tagged_rows(read_table(spark, data_dir, "panel_txns"))
+    tagged = tagged_rows(read_table(spark, data_dir, "panel_txns"))
     stats = dropoff.user_period_stats(tagged, periods, ["merchant", *dropoff.MEMBER_KEYS])
     return (workspace or Workspace.scratch(spark)).overwrite("member_period_stats", stats)
 

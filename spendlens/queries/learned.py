@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import Periods
 from spendlens.functions.measures import ratio, total
 from spendlens.learning import baseline, discovery, risk, rule_proposal, segments, tagger, verdicts
-from spendlens.operators.capture import prepare_transactions
-from spendlens.operators.dropoff import period_activity, tagged_rows
+from spendlens.operators.capture import prepare_transactions, tagged_rows
+from spendlens.operators.dropoff import period_activity
 from spendlens.queries.defaults import AUDIT_START, PERIODS
 from spendlens.scaling.lineage import pin
 from spendlens.sources.settings import load_filters
@@ -46,7 +46,7 @@ def learned_capture_verdicts(
 ) -> DataFrame:
     """Predict the verdict of each undecided review, and of every fifth one as a check."""
     workspace = workspace or Workspace.scratch(spark)
-    model_path = workspace.path("models", "capture_verdicts")
+    model_path = workspace.new_model_path("capture_verdicts")
     reviews = read_table(spark, data_dir, "description_reviews")
     reviews = reviews.dropna(subset=["filter_id", "description"])
     trains = F.col("belongs").isNotNull() & (F.col("review_id") % 5 != 0)
@@ -55,7 +55,7 @@ def learned_capture_verdicts(
     scored = pin(verdicts.score_verdicts(reviews.where(~trains), model_path).drop("description"))
     is_right = (F.col("predicted") == F.col("belongs")).cast("int")
     score = scored.agg(F.count("belongs").alias("held_out_rows"), F.avg(is_right).alias("accuracy"))
-    workspace.report("capture_verdicts", **score.first().asDict())
+    workspace.report("capture_verdicts", model=model_path, **score.first().asDict())
     return scored
 
 
@@ -67,13 +67,13 @@ def learned_dropoff_risk(
 ) -> DataFrame:
     """Learn who drops off, and score the members whose id ends in 0 or 5, who are held out."""
     workspace = workspace or Workspace.scratch(spark)
-    model_path = workspace.path("models", "dropoff_risk")
+    model_path = workspace.new_model_path("dropoff_risk")
     examples = pin(risk.risk_examples(read_table(spark, data_dir, "panel_txns"), periods))
     is_held_out = F.substring("unique_mem_id", -1, 1).isin("0", "5")
     risk.train_risk(examples.where(~is_held_out), model_path)
 
     scored = pin(risk.score_risk(examples.where(is_held_out), model_path))
-    workspace.report("dropoff_risk", area_under_roc=risk.ranking_quality(scored))
+    workspace.report("dropoff_risk", model=model_path, area_under_roc=risk.ranking_quality(scored))
     return scored
 
 

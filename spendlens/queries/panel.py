@@ -10,8 +10,7 @@ from spendlens.functions.dates import in_range, week_end
 from spendlens.functions.measures import dollars
 from spendlens.functions.text import is_blank
 from spendlens.operators import metrics, quality, series, sketches
-from spendlens.operators.capture import of_types
-from spendlens.operators.dropoff import tagged_rows
+from spendlens.operators.capture import of_types, tagged_rows
 from spendlens.plans.panel import LatestPanel, run_quality_gate, store_prepared
 from spendlens.plans.weekly import WeeklyMetrics
 from spendlens.queries.defaults import AUDIT_START

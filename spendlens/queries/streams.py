@@ -7,7 +7,7 @@ Each catches up with the files that are there and returns its table. With an int
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.dates import Periods
-from spendlens.queries.defaults import AUDIT_START, AUDITED_FILTER, PERIODS
+from spendlens.queries.defaults import AUDITED_FILTER, AUDIT_START, PERIODS
 from spendlens.sources.settings import load_filter, load_filters
 from spendlens.sources.tables import read_table
 from spendlens.sources.workspace import Workspace

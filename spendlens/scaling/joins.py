@@ -18,8 +18,9 @@ class Lookup:
     """The smaller side of a join, computed once and measured so that the join can be chosen.
 
     If it is small it is broadcast, and the other side is not shuffled at all. Otherwise each hot
-    key's rows are cut into slices and its lookup rows are copied to every slice. Either way the
-    result is that of a plain join, and no task gets a whole hot key.
+    key's rows are cut into slices and its lookup rows are copied to every slice; an inner join
+    slices the lookup's hot keys too. Either way the result is that of a plain join, and no task
+    gets a whole hot key.
     """
 
     def __init__(self, frame: DataFrame) -> None:
@@ -61,18 +62,41 @@ def zero_filled(listed: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-    found = Lookup(sizes.where(F.col("_slices") > 1))
+    found = Lookup(_hot_keys(rows, lookup, keys, may_slice_lookup=how == "inner"))
     hot = F.broadcast(found.frame) if found.is_small else found.frame
-    slices = F.coalesce("_slices", F.lit(1))
-    # The partition number splits even identical rows and, unlike a random salt, is the same when
-    # a lost task is run again.
-    salted = null_safe_join(rows.withColumn("_salt", F.spark_partition_id()), hot, keys, "left")
-    salted = salted.withColumn("_salt", F.pmod("_salt", slices)).drop("_slices")
-    copied = lookup.join(hot, keys, "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number splits even identical rows and, unlike a random salt, is the same
+        # when a lost task is run again.
+        sized = null_safe_join(side.withColumn("_salt", F.spark_partition_id()), hot, keys, "left")
+        return (
+            sized.fillna(1, [own, other])
+            .withColumn(own, F.col("_salt") % F.col(own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("_salt")
+        )
+
+    slices = ["_row_slice", "_lookup_slice"]
+    joined = salted(rows, *slices).join(salted(lookup, *reversed(slices)), [*keys, *slices], how)
+    return joined.drop(*slices)
+
+
+def _hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], may_slice_lookup: bool
+) -> DataFrame:
+    """The keys that need slicing, with the number of slices to cut each side into."""
+    rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    partners = F.lit(1)
+    if may_slice_lookup:
+        listed = lookup.groupBy(*keys).agg(F.count("*").alias("_partners"))
+        counts, partners = counts.join(listed, keys, "left"), F.coalesce("_partners", partners)
+    # Cutting both sides into slices of about equal length copies the fewest rows.
+    tasks = F.ceil(F.col("_rows") / rows_per_slice * partners)
+    row_slices = F.least(tasks, F.ceil(F.sqrt(tasks / partners * F.col("_rows"))))
+    return counts.where(tasks > 1).select(
+        *keys, row_slices.alias("_row_slice"), F.ceil(tasks / row_slices).alias("_lookup_slice")
+    )
 
 
 def _size_in_bytes(frame: DataFrame) -> int:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName
+from spendlens.functions.constants import constant_array
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import pin
-from spendlens.sources.settings import settings_array
 
 # The low 33 bits of a monotonically increasing id count the rows of its partition from 0.
 _ROW_BITS = (1 << 33) - 1
@@ -46,7 +46,7 @@ def with_descending_rank(
     ranged = _in_ranges(frame, [F.desc(value_col), *identity])
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    offset = settings_array(([rows] for rows in offsets), "rows bigint")[F.col("_range")]["rows"]
+    offset = constant_array(([rows] for rows in offsets), "rows bigint")[F.col("_range")]["rows"]
     ties = ranged.groupBy("_range", value_col).agg(F.min("_serial").alias("_first"))
     rank = F.min(offset + F.col("_first") + 1).over(Window.partitionBy(value_col))
     ranks = ties.select("_range", value_col, rank.alias(name))

@@ -6,7 +6,7 @@ new is never mistaken for a whole report.
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Any
 
@@ -46,7 +46,7 @@ def write_report(
         name: {"location": f"{folder}/{checked_name(name)}", "schema": frame.schema.toDDL()}
         for name, frame in datasets.items()
     }
-    _begin(spark, folder)
+    _begin(spark, folder, map(checked_name, datasets))
     options = _CSV if file_format == "csv" else {}
     run_together(
         spark,
@@ -79,7 +79,7 @@ def write_csv_export(
     folder = files.qualified(spark, folder)
     names = {key: _folder_name(key) for key in details}
     sheet = switch(key_col, {key: quote_text(name) for key, name in names.items()} or {"": "''"})
-    _begin(spark, folder)
+    _begin(spark, folder, ["sheets"])
     writer = rows.withColumn("sheet", F.expr(sheet)).hint("rebalance", "sheet").write
     writer.options(**_CSV, partitionOverwriteMode="static").partitionBy("sheet").format("csv").save(
         f"{folder}/sheets", mode="overwrite"
@@ -110,7 +110,11 @@ def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
     return manifest
 
 
-def _begin(spark: SparkSession, folder: str) -> None:
+def _begin(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Claim the named subfolders, unless they exist and no earlier report vouches for them."""
+    present = files.list_names(spark, folder)
+    if MANIFEST not in present and (foreign := sorted(set(names) & set(present))):
+        raise FileExistsError(f"{folder} already holds {', '.join(foreign)}, but no report")
     files.write_json(spark, f"{folder}/{MANIFEST}", {"complete": False})
 
 

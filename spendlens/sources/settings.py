@@ -1,12 +1,9 @@
 """Analysts' hand-kept settings, which are read into the application and compiled into plans."""
 
-import json
 import logging
-from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from spendlens.functions.rules import TAKES_NOTHING, Rule, TagFilter
 
@@ -23,18 +20,6 @@ def settings_rows(settings: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> lis
     return rows
 
 
-def settings_array(rows: Iterable[Sequence], schema: str) -> Column:
-    """A few rows of settings as one constant array of structs."""
-    struct = StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
-    return F.from_json(F.lit(records), ArrayType(struct), {"mode": "FAILFAST"})
-
-
-def settings_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings as a constant in the plan, which needs no Python worker to read."""
-    return spark.range(0, 1, numPartitions=1).select(F.inline(settings_array(rows, schema)))
-
-
 def load_filters(tag_filters: DataFrame) -> list[TagFilter]:
     """The filters of a ``tag_filters`` table, in the order of their ids."""
     filters = [

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import is_true
+from spendlens.functions.constants import constant_frame
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import cached
 from spendlens.sources import files
-from spendlens.sources.settings import settings_frame
 
 MAX_PARTS = 4096
 
@@ -69,7 +69,7 @@ class SnapshotTable:
         wanted = [part for part in stored if parts is None or part in parts]
         paths = [f"{self.folder}/{path}" for part in wanted for path in stored[part]]
         if not paths:
-            return settings_frame(self.spark, [], self.schema).limit(0)
+            return constant_frame(self.spark, [], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def parts_of(self, rows: DataFrame) -> set[str]:

@@ -61,6 +61,10 @@ class Workspace:
         """The full location of something inside the workspace."""
         return "/".join([files.qualified(self.spark, str(self.folder)), *parts])
 
+    def new_model_path(self, name: str) -> str:
+        """An unused location for a model, so that training never disturbs one that is in use."""
+        return self.path("models", checked_name(name), uuid.uuid4().hex)
+
     def full_name(self, name: str) -> str:
         """A table's name with its namespace."""
         return f"`{self.namespace}`.`{checked_name(name)}`"

@@ -18,7 +18,7 @@ from spendlens.operators import capture
 from spendlens.operators.dropoff import MEMBER_KEYS, merchant_activity
 from spendlens.operators.reconcile import Markers, daily_gaps
 from spendlens.operators.tagging import all_rule_diffs
-from spendlens.plans.panel import id_block
+from spendlens.plans.id_blocks import id_block
 from spendlens.scaling.joins import Lookup, null_safe_join
 from spendlens.scaling.lineage import cached
 from spendlens.sources.workspace import Workspace, checked_name
@@ -104,7 +104,7 @@ def track_dropoff_cohorts(
 ) -> RunningJob:
     """Keep every merchant's cohort current, as customers enter it and late rows take them out.
 
-    The state is four integers per customer and merchant, and it stops growing with the periods.
+    The state is four integers per customer and merchant, and rows outside the periods add none.
     """
     name = "dropoff_cohorts"
     activity = merchant_activity(arrivals, periods)
@@ -144,10 +144,11 @@ def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None =
     """
     name = "distinct_deliveries"
     deliveries = arrivals.drop("loaded_at")
-    table = workspace.updatable(name, deliveries.schema.toDDL(), id_block())
+    schema = deliveries.schema.toDDL()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as distinct:
+            table = workspace.updatable(name, schema, id_block(workspace, name, distinct))
             earlier = table.read(table.parts_of(distinct))
             ids = Lookup(distinct.select("txn_id"))
             if ids.is_small:
@@ -156,5 +157,5 @@ def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None =
             table.append_batch(unseen, batch_id)
         table.compact(_MAX_FOLDERS_PER_PART)
 
-    writer = deliveries.writeStream.foreachBatch(store)
-    return RunningJob(start(writer, workspace, name, every), table.read)
+    query = start(deliveries.writeStream.foreachBatch(store), workspace, name, every)
+    return RunningJob(query, workspace.updatable(name, schema).read)

@@ -195,8 +195,8 @@ def _filters() -> Rows:
         row("BRULVANTO_ONLINE", "BRULVANTO", "BRUL ?V", online, (["VANTO?.ON"], ["DRAV"], 2000)),
         row("BRULVANTO", "Brulvanto", "BRULV", (["BRULVANT"], [], None), (["BRU?LV"], [], None)),
         row("KOINVARQ", "BRULVANTO", "KOIN", (["KOINVARQ"], [], 1500), (["(?i)koin"], [], None)),
-        row("NO CLAUSES", "", "", ([], [], None), ([], [], 0)),
-        row("", None, "ON", ([], ["WUFF"], None), (['"A", B\\\\'], [], None)),
+        row("NO CLAUSES", "", "", ([], [], 0), ([], [], None)),
+        row("", None, "ON", ([], ["WUFF|GROOM"], None), (['"A", B\\\\'], [], None)),
         row("it's/odd", None, "茶|FF", (["茶屋"], [], None), (["(WUFF|GROOM)+"], ["^POS"], -1)),
         row("IDLE", "IDLE", "NOWHERE", (["NOWHERE"], [], None), (["NOWHERE"], [], None)),
     ]

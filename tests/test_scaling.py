@@ -41,6 +41,16 @@ def test_a_large_lookup_is_joined_in_slices_with_the_same_result(spark, configur
     assert largest_partition(joined) < len(expected) / 3
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_sliced_too(spark, configure, skewed):
+    configure(MAX_BROADCAST_BYTES[0], 1000)
+    configure(ROWS_PER_SLICE[0], 100)
+    rows = spark.range(300).selectExpr("id % 290 AS key", "id AS extra")
+    joined = lookup_join(rows, skewed, ["key"])
+    expected = rows_of(rows.join(skewed, "key"))
+    assert rows_of(joined) == expected
+    assert largest_partition(joined) < len(expected) / 3
+
+
 def test_a_small_lookup_is_broadcast_and_the_rows_stay_in_place(spark, skewed):
     plan = physical_plan(lookup_join(skewed, spark.range(9).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan

@@ -145,6 +145,13 @@ def test_a_rerun_replaces_the_export_and_nothing_beside_it(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_report_never_replaces_a_folder_that_no_report_made(spark, tmp_path):
+    (tmp_path / "totals").mkdir()
+    with pytest.raises(FileExistsError, match="totals"):
+        reports.write_report(spark, str(tmp_path), {"totals": spark.range(1)}, {})
+    assert [path.name for path in tmp_path.iterdir()] == ["totals"]
+
+
 def test_a_configuration_names_the_table_of_each_environment(spark, workspace):
     workspace.overwrite("mix_dev", spark.range(3))
     text = f'{{"jobs": {{"dev": "{workspace.namespace}", "odd": "a b"}}}}'

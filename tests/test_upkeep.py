@@ -39,22 +39,30 @@ def test_the_gate_fails_before_writing_if_the_schema_is_wrong(spark, workspace):
 
 
 def test_an_older_delivery_never_replaces_a_newer_one(spark, workspace, monkeypatch):
-    first = panel(spark, [{"txn_id": 1, "amount": 9}, {"txn_id": 2}, {"txn_id": 100}])
-    second = panel(spark, [{"txn_id": 1, "amount": None, "loaded_at": "2023-04-01"}, {"txn_id": 3}])
-    latest = LatestPanel(workspace, id_bits_per_part=4)
+    first = panel(spark, [{"amount": 9}, {}, {"txn_id": 4}, {"txn_id": 100}])
+    second = panel(spark, [{"amount": None, "loaded_at": "2023-04-01"}, {"txn_id": 3}])
+    latest = LatestPanel(workspace, rows_per_block=16)
     latest.merge(first)
-    far_block = latest.table.current().parts["6"]
+    [far_block] = [path for path in latest.read().inputFiles() if "_part=6" in path]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_json", stop)
         latest.merge(second)
-    latest = LatestPanel(workspace, id_bits_per_part=4)
+    latest = LatestPanel(workspace)
     assert rows_of(latest.read()) == rows_of(first)
 
     latest.merge(second)
-    assert latest.table.current().parts["6"] == far_block
+    assert far_block in latest.read().inputFiles()
     latest.merge(first)
-    assert rows_of(latest.read(), "txn_id", "amount") == [(1, None), (2, 10), (3, 10), (100, 10)]
+    amounts = rows_of(latest.read(), "txn_id", "amount")
+    assert amounts == [(1, None), (2, 10), (3, 10), (4, 10), (100, 10)]
+
+
+def test_random_ids_do_not_scatter_the_table_over_many_files(spark, workspace):
+    latest = LatestPanel(workspace)
+    latest.merge(panel(spark, [{}] * 500).withColumn("txn_id", F.xxhash64("txn_id")))
+    assert latest.read().count() == 500
+    assert len(latest.read().inputFiles()) < 10
 
 
 def test_a_stopped_or_repeated_retagging_is_logged_exactly_once(spark, workspace, monkeypatch):
