@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--data", required=True, help="folder that holds the input tables")
+        command.add_argument("--data", required=True, help="input folder, or catalog:<namespace>")
         command.add_argument("--output", help="new folder for the result; else some rows are shown")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "workspace" in inspect.signature(job).parameters:

@@ -11,6 +11,7 @@ from spendlens.functions.rules import Condition, Rule
 from spendlens.operators.capture import capture_rule
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.scaling.partitions import gathered
 from spendlens.scaling.ranking import top_per_group, with_descending_rank, with_position
 
 Users = str | Sequence[str] | DataFrame
@@ -59,7 +60,7 @@ def user_history(
     date_col: str = "ir_date",
 ) -> DataFrame:
     """``find_history`` sorted by date, newest first unless ``ascending``."""
-    rows = find_history(txns, users, since, before, pattern, user_col, date_col)
+    rows = gathered(find_history(txns, users, since, before, pattern, user_col, date_col))
     # Breaking ties by partition lets the sort split a day that holds a large share of the rows.
     return rows.orderBy(F.asc(date_col) if ascending else F.desc(date_col), F.spark_partition_id())
 

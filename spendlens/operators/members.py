@@ -19,10 +19,9 @@ def top_members(txns: DataFrame, count: int = 10) -> DataFrame:
     known_member = F.col("unique_mem_id").isNotNull()
     is_spend = (F.col("type") == "debit") & (F.col("amount") > 0)
     debits = tagged_rows(txns).where(is_spend & known_member)
-    spend = debits.groupBy("merchant", *MEMBER_KEYS).agg(
-        dollars().alias("dollars"), F.count("*").alias("transactions")
-    )
-    totals = debits.groupBy("merchant").agg(dollars().alias("merchant_dollars"))
+    figures = [dollars().alias("dollars"), F.count("*").alias("transactions")]
+    spend = pin(debits.groupBy("merchant", *MEMBER_KEYS).agg(*figures))
+    totals = spend.groupBy("merchant").agg(dollars("dollars").alias("merchant_dollars"))
     top = top_per_group(spend, ["merchant"], [F.desc("dollars"), *MEMBER_KEYS], count)
     share = ratio("dollars", "merchant_dollars").alias("dollar_share")
     return top.join(totals, "merchant").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.constants import constant_frame
 from spendlens.functions.dates import DateLike
 from spendlens.functions.measures import total
-from spendlens.functions.rules import Condition, RuleChange
+from spendlens.functions.rules import Condition, RuleChange, as_text
 from spendlens.operators import capture, descriptions
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.operators.metrics import weekly_comparison
@@ -47,6 +47,7 @@ def saved_capture(
     start: DateLike | None = None,
     types: Sequence[str] = TXN_TYPES,
     refresh: bool = False,
+    text_col: str = "description",
 ) -> SavedCapture:
     """Save a filter's candidates of all types as ``wide_capture_<filter>`` and continue from there.
 
@@ -54,31 +55,31 @@ def saved_capture(
     ``refresh`` is set. The pattern and the types are applied to it again: narrowing them takes
     effect at once, while a wider pattern or another start date needs a refresh.
     """
-    saved, rebuilt = workspace.materialize(
-        f"wide_capture_{filter_id}",
-        partial(capture.capture_rule, capture.prepare_transactions(panel, start), wide),
-        refresh,
-    )
-    return SavedCapture(capture.wide_capture(saved, wide, types), saved, rebuilt)
+    prepared = capture.prepare_transactions(panel, start, text_col)
+    build = partial(capture.capture_rule, prepared, wide, text_col)
+    saved, rebuilt = workspace.materialize(f"wide_capture_{filter_id}", build, refresh)
+    return SavedCapture(capture.wide_capture(saved, wide, types, text_col), saved, rebuilt)
 
 
-def audit_datasets(diff: DataFrame) -> dict[str, DataFrame]:
+def audit_datasets(diff: DataFrame, text_col: str = "description") -> dict[str, DataFrame]:
     """The report's seven datasets.
 
     The rules run once, and the six datasets about descriptions are all cut from one aggregate.
     """
-    measured = ["unique_mem_id", "cobrand_id", "ir_date", "type", "amount", "description"]
+    measured = ["unique_mem_id", "cobrand_id", "ir_date", "type", "amount", text_col]
     diff = pin(diff.select(*measured, "old_rule", "new_rule"))
-    grouped = pin(descriptions.description_metrics(diff))
+    grouped = pin(descriptions.description_metrics(diff, text_col=text_col))
 
     def of_set(name: str) -> DataFrame:
         return grouped.where(F.col("capture_set") == name).drop("capture_set")
 
     datasets = {COMPARISON_DATASET: weekly_comparison(diff)}
     for dataset, name in PIVOT_DATASETS.items():
-        datasets[dataset] = descriptions.description_profile(of_set(name), count_col="transactions")
+        datasets[dataset] = descriptions.description_profile(
+            of_set(name), text_col=text_col, count_col="transactions"
+        )
     for dataset, name in GROUPED_DATASETS.items():
-        datasets[dataset] = of_set(name).orderBy(F.desc("dollars"), "description")
+        datasets[dataset] = of_set(name).orderBy(F.desc("dollars"), text_col)
     return datasets
 
 
@@ -91,15 +92,19 @@ def run_audit(
     types: Sequence[str] = TXN_TYPES,
     refresh: bool = False,
     file_format: str = "parquet",
+    text_col: str = "description",
 ) -> dict[str, Any]:
     """Audit a rule change, write its report to the ``output`` folder and return the manifest."""
-    found = saved_capture(panel, workspace, change.filter_id, change.wide, start, types, refresh)
-    datasets = audit_datasets(capture.rule_diff(found.candidates, change.old, change.new))
+    found = saved_capture(
+        panel, workspace, change.filter_id, change.wide, start, types, refresh, text_col
+    )
+    diff = capture.rule_diff(found.candidates, change.old, change.new, text_col)
+    datasets = audit_datasets(diff, text_col)
     details = {
         "filter_id": change.filter_id,
-        "wide_rule": str(change.wide),
-        "old_rule": str(change.old),
-        "new_rule": str(change.new),
+        "wide_rule": as_text(change.wide, text_col),
+        "old_rule": as_text(change.old, text_col),
+        "new_rule": as_text(change.new, text_col),
         "start": start,
         "types": list(types),
         "capture_rebuilt": found.rebuilt,

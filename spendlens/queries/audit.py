@@ -34,6 +34,7 @@ def rule_audit_report(
     types: Sequence[str] = TXN_TYPES,
     refresh: bool = False,
     report_dir: str | None = None,
+    file_format: str = "parquet",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Publish the seven-dataset report on a rule change and list what each dataset holds."""
@@ -41,7 +42,7 @@ def rule_audit_report(
     report_dir = report_dir or workspace.path("reports", checked_name(filter_id))
     change = load_filter(read_table(spark, data_dir, "tag_filters"), filter_id)
     panel = read_table(spark, data_dir, "panel_txns")
-    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh)
+    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh, file_format)
     return audit.report_summary(read_report(spark, report_dir))
 
 
@@ -55,6 +56,7 @@ def sql_rule_audit_report(
     start: str = AUDIT_START,
     types: Sequence[str] = TXN_TYPES,
     refresh: bool = False,
+    file_format: str = "parquet",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Publish the audit report on conditions typed as SQL, before they become a filter."""
@@ -62,7 +64,7 @@ def sql_rule_audit_report(
     report_dir = workspace.path("reports", checked_name(name))
     change = RuleChange(name, wide, old, new)
     panel = read_table(spark, data_dir, "panel_txns")
-    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh)
+    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh, file_format)
     return audit.report_summary(read_report(spark, report_dir))
 
 

@@ -1,4 +1,4 @@
-"""Keeping all cores busy when a small input faces heavy work on each row."""
+"""Laying rows out for the work that follows."""
 
 from pyspark.sql import DataFrame
 
@@ -10,3 +10,12 @@ def spread(stored: DataFrame) -> DataFrame:
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+
+
+def gathered(selection: DataFrame) -> DataFrame:
+    """The few rows selected from a large table, in evenly filled partitions, ready for a sort.
+
+    A sort reads its input twice, first to sample the ranges. After this shuffle it reads the
+    selection twice rather than the whole table.
+    """
+    return selection.hint("rebalance")

@@ -15,6 +15,7 @@ from spendlens.functions.columns import ColumnOrName
 from spendlens.functions.constants import constant_array
 from spendlens.scaling.joins import null_safe_join
 from spendlens.scaling.lineage import pin
+from spendlens.scaling.partitions import gathered
 
 # The low 33 bits of a monotonically increasing id count the rows of its partition from 0.
 _ROW_BITS = (1 << 33) - 1
@@ -24,7 +25,7 @@ def with_position(
     frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
     """Number each group's rows from 1 in the given order, as a bigint."""
-    ranged = _in_ranges(frame, [*group, *order])
+    ranged = _in_ranges(gathered(frame), [*group, *order])
     pieces = ranged.groupBy("_range", *group).agg(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )

@@ -46,15 +46,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """The table's name if the data is given as ``catalog:<namespace>`` rather than as a folder."""
+    scheme, _, namespace = str(data_dir).partition(":")
+    return f"{namespace}.{name}" if scheme == "catalog" and namespace else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a pass over the files' footers."""
+    if listed := catalog_name(data_dir, name):
+        return spark.table(listed).select(*StructType.fromDDL(SCHEMAS[name]).names)
     path = table_path(data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the schema that its files have, so that this can be checked."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a table with the schema that it really has, so that this can be checked."""
+    listed = catalog_name(data_dir, name)
+    return spark.table(listed) if listed else spark.read.parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

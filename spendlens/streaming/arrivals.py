@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendlens.sources import files
-from spendlens.sources.tables import SCHEMAS, read_table, table_path
+from spendlens.sources.tables import SCHEMAS, catalog_name, read_table, table_path
 from spendlens.sources.workspace import Workspace
 
+MAX_FILES_PER_BATCH = 10_000
 _MIN_ROWS_PER_PIECE = 25_000
 
 
@@ -27,7 +28,7 @@ class RunningJob(NamedTuple):
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -35,12 +36,14 @@ def read_arrivals(
 
 
 def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` batches, or more if it is very large.
 
     A folder of files is streamed where it lies, and files added to it later are picked up too. A
     file source cannot divide a file, so a table that is a single file is first copied in pieces.
     """
     spark = workspace.spark
+    if listed := catalog_name(data_dir, table):
+        return spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).table(listed)
     folder, stored = table_path(data_dir, table), read_table(spark, data_dir, table)
     if files.is_file(spark, folder):
         folder = workspace.path("replays", table)
@@ -48,7 +51,8 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
             writer = stored.write.option("maxRecordsPerFile", _rows_per_piece(stored, batches))
             writer.parquet(folder, mode="overwrite")
         stored = spark.read.schema(stored.schema).parquet(folder)
-    return read_arrivals(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches) or 1)
+    files_per_batch = math.ceil(len(stored.inputFiles()) / batches) or MAX_FILES_PER_BATCH
+    return read_arrivals(spark, folder, table, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 def start(

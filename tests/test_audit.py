@@ -141,6 +141,14 @@ def test_the_report_holds_seven_ordered_datasets(spark, workspace, tmp_path, fil
     assert ("desc_removals", 0, 0) in rows_of(audit.report_summary(report))
 
 
+def test_the_audit_runs_on_any_text_column(spark, workspace, tmp_path):
+    rows = panel(spark, [{"description": "acme new"}]).withColumnRenamed("description", "memo")
+    output = str(tmp_path / "report")
+    manifest = audit.run_audit(rows, workspace, CHANGE, output, text_col="memo")
+    assert manifest["new_rule"] == "`memo` RLIKE 'NEW'"
+    assert values_of(read_report(spark, output)["desc_additions"], "memo") == [NEW]
+
+
 def test_a_rerun_after_a_stop_reuses_the_capture_and_completes_the_report(
     spark, workspace, tmp_path, monkeypatch
 ):

@@ -3,7 +3,7 @@
 import pytest
 
 from spendlens import cli
-from tests.support import rows_of, write_tables
+from tests.support import panel, rows_of, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -29,6 +29,15 @@ def test_options_reach_the_job(spark, tmp_path, workspace):
     assert workspace.is_complete("period_stats_acme")
 
 
+@pytest.mark.parametrize(
+    "job", ["member_period_stats", "panel_quality_gate", "stream_dedupe_panel"]
+)
+def test_input_tables_may_live_in_a_catalog(spark, tmp_path, workspace, job):
+    workspace.overwrite("panel_txns", panel(spark, [{"primary_merchant_name": "Acme"}]))
+    cli.main([job, f"--data=catalog:{workspace.namespace}", f"--output={tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "cobrand_id") == [(1,)]
+
+
 def test_a_malformed_period_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["merchant_extract", "--data=unused", "--period=2023-01-01..soon"])

@@ -1,6 +1,7 @@
 """Every job that SQL can state returns what DuckDB does, on realistic and on awkward tables."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,11 +20,29 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: sql for name in jobs() if (sql := _statement(name))}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time because each one leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

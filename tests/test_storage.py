@@ -115,7 +115,7 @@ AWKWARD_TEXTS = [
     "null",
     "\\N",
     "a\0b",
-    "﻿café 茶😀",
+    "\ufeffcafé 茶😀",
     "long " * 5000,
 ]
 
