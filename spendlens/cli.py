@@ -98,6 +98,7 @@ _READINGS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "*"},

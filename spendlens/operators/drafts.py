@@ -1,7 +1,7 @@
 """Analysts' drafts of rules as SQL text: checking them and measuring what they take."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +14,7 @@ from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars, dollars_or_zero, or_zero, total
 from spendlens.operators.capture import in_set
 from spendlens.scaling.joins import zero_filled
+from spendlens.session import overridden
 from spendlens.sources.settings import settings_rows
 
 # Spark's names for the expressions whose second argument is a pattern.
@@ -119,19 +120,13 @@ def _outcome_totals(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
     return judged.groupBy("outcomes").agg(F.count("*").alias("rows"), dollars().alias("dollars"))
 
 
-@contextmanager
-def _errors_as_nulls(spark: SparkSession) -> Iterator[None]:
+def _errors_as_nulls(spark: SparkSession) -> AbstractContextManager[None]:
     """Resolve expressions without ANSI mode, which they remember when they run.
 
     A draft that divides by a zero amount then leaves that row undecided instead of failing the
     scan that all the drafts share.
     """
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", before)
+    return overridden(spark, "spark.sql.ansi.enabled", "false")
 
 
 def _problem(allowed: DataFrame, text: str | None) -> str | None:

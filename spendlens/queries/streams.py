@@ -12,7 +12,7 @@ from spendlens.sources.settings import load_filter, load_filters
 from spendlens.sources.tables import read_table
 from spendlens.sources.workspace import Workspace
 from spendlens.streaming import jobs
-from spendlens.streaming.arrivals import replay_table
+from spendlens.streaming.arrivals import replay_table, state_partitions_for
 
 
 def stream_rule_changes(
@@ -49,12 +49,16 @@ def stream_dropoff_cohort(
     data_dir: str,
     periods: Periods = PERIODS,
     every: str | None = None,
+    state_partitions: int | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Update every merchant's cohort with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)
     arrivals = replay_table(workspace, data_dir, "panel_txns")
-    return jobs.track_dropoff_cohorts(arrivals, workspace, periods, every=every).finish()
+    partitions = state_partitions or state_partitions_for(read_table(spark, data_dir, "panel_txns"))
+    return jobs.track_dropoff_cohorts(
+        arrivals, workspace, periods, every=every, state_partitions=partitions
+    ).finish()
 
 
 def stream_reconcile_daily(

@@ -6,7 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MERGE_SMALL_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +38,8 @@ def pin(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost pieces are recomputed."""
-    frame.persist()
+    with overridden(frame.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS, "true"):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -1,6 +1,8 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and bending its settings for a moment."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +33,15 @@ def build_session(
     builder = SparkSession.builder.appName("spendlens")
     builder = builder.config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting just while a plan or a stream takes its own lasting copy of it."""
+    with _OVERRIDING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendlens.session import overridden
 from spendlens.sources import files
 from spendlens.sources.tables import SCHEMAS, catalog_name, read_table, table_path
 from spendlens.sources.workspace import Workspace
 
 MAX_FILES_PER_BATCH = 10_000
 _MIN_ROWS_PER_PIECE = 25_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class RunningJob(NamedTuple):
@@ -56,16 +58,31 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
 
 
 def start(
-    writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None
+    writer: DataStreamWriter,
+    workspace: Workspace,
+    name: str,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in the workspace.
 
     It polls at the interval ``every``, such as ``"5 minutes"``. Without one it works through the
-    files that are there, batch by batch, and then ends.
+    files that are there, batch by batch, and then ends. Every batch commits each of the
+    ``state_partitions``, which default to the session's shuffle partitions and are fixed for good
+    by the first start.
     """
     writer = writer.option("checkpointLocation", workspace.path("stream_checkpoints", name))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    spark = workspace.spark
+    with overridden(spark, _PARTITIONS, state_partitions or spark.conf.get(_PARTITIONS)):
+        return writer.trigger(**trigger).start()
+
+
+def state_partitions_for(stored: DataFrame) -> int:
+    """The session's shuffle partitions, but no more than a table's splits or the cores can use."""
+    spark = stored.sparkSession
+    usable = max(stored.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return min(usable, int(spark.conf.get(_PARTITIONS)))
 
 
 def _rows_per_piece(stored: DataFrame, batches: int) -> int:

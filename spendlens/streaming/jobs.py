@@ -101,6 +101,7 @@ def track_dropoff_cohorts(
     periods: Periods,
     thresholds: Thresholds = Thresholds(),
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> RunningJob:
     """Keep every merchant's cohort current, as customers enter it and late rows take them out.
 
@@ -115,7 +116,7 @@ def track_dropoff_cohorts(
     writer = power_users.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: cohorts.upsert(changed, ["merchant", *MEMBER_KEYS], keep=dropped)
     )
-    return RunningJob(start(writer, workspace, name, every), cohorts.read)
+    return RunningJob(start(writer, workspace, name, every, state_partitions), cohorts.read)
 
 
 def track_daily_gaps(
@@ -124,15 +125,19 @@ def track_daily_gaps(
     workspace: Workspace,
     markers: Markers = Markers(),
     every: str | None = None,
+    state_partitions: int = 8,
 ) -> RunningJob:
-    """Keep the daily comparison of both tagged tables current, whichever of them runs ahead."""
+    """Keep the daily comparison of both tagged tables current, whichever of them runs ahead.
+
+    The state is one row per brand and day, so it stays small however many purchases there are.
+    """
     name = "daily_gaps"
     gaps = daily_gaps(corp, restaurant, markers)
     table = workspace.updatable(name, gaps.schema.toDDL(), F.year("ir_date"))
     writer = gaps.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.upsert(changed, ["merchant", "ir_date"])
     )
-    return RunningJob(start(writer, workspace, name, every), table.read)
+    return RunningJob(start(writer, workspace, name, every, state_partitions), table.read)
 
 
 def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None = None) -> RunningJob:

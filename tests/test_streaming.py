@@ -81,6 +81,14 @@ def test_late_rows_take_a_member_out_of_the_cohort(inbox, workspace):
     assert catch_up() == [("joins", 5), ("stays", 5)]
 
 
+def test_the_state_can_have_its_own_number_of_partitions(spark, inbox, workspace):
+    inbox.deliver([{}])
+    job = jobs.track_dropoff_cohorts(inbox.stream(), workspace, PERIODS, state_partitions=2)
+    job.finish()
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_either_tagged_table_may_run_ahead(spark, tmp_path, workspace):
     corp, restaurant = (Inbox(spark, tmp_path, f"{side}_tagged") for side in ("corp", "restaurant"))
 
