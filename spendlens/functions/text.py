@@ -14,9 +14,9 @@ def is_blank(text_col: str) -> Column:
     return F.col(text_col).isNull() | (F.trim(text_col) == "")
 
 
-def distinct_words(min_length: int, text_col: str = "description") -> Column:
-    """The distinct maximal runs of at least ``min_length`` letters A-Z in the upper-cased text."""
-    runs = F.regexp_extract_all(F.upper(text_col), F.lit(f"[A-Z]{{{min_length},}}"), 0)
+def distinct_words(min_length: int, letter: str = "[A-Z]", text_col: str = "description") -> Column:
+    """The distinct maximal runs of at least ``min_length`` letters in the upper-cased text."""
+    runs = F.regexp_extract_all(F.upper(text_col), F.lit(f"{letter}{{{min_length},}}"), 0)
     return F.array_distinct(runs)
 
 

@@ -20,7 +20,6 @@ from spendlens.operators.spellings import close_spellings, one_edit_links
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
 
-_MIN_WORD_LENGTH = 3
 # A word names a tagged merchant if more than this share of its tagged rows has that merchant.
 _NAMING_SHARE = 0.6
 _MIN_NAMING_ROWS = 3
@@ -33,7 +32,8 @@ def discover_merchants(
 ) -> DataFrame:
     """Each uncovered description with the ``merchant`` that it was clustered into.
 
-    A cluster is named by its first word and by the word that usually follows, if one does.
+    A cluster is named by its first word and by the word that usually follows, if one does. A bank's
+    own recurring texts, such as transfers and fees, form clusters too.
     """
     vocabulary = pin(_tagged_vocabulary(prepared))
     named = pin(_name_words(_uncovered_texts(prepared, filters), vocabulary))
@@ -52,6 +52,10 @@ def discover_merchants(
     )
 
 
+def _words() -> Column:
+    return distinct_words(3, letter=r"\p{L}")
+
+
 def _uncovered_texts(prepared: DataFrame, filters: Sequence[TagFilter]) -> DataFrame:
     def is_taken(verdict: Column) -> Column:
         return is_true(verdict["old_rule"] | verdict["new_rule"])
@@ -70,7 +74,7 @@ def _tagged_vocabulary(prepared: DataFrame) -> DataFrame:
     """The words of tagged rows, and whether each names a merchant or is boilerplate."""
     usage = (
         prepared.where(is_tagged())
-        .withColumn("word", F.explode(distinct_words(_MIN_WORD_LENGTH)))
+        .withColumn("word", F.explode(_words()))
         .groupBy("word", clean_text("primary_merchant_name").alias("tag"))
         .count()
     )
@@ -82,7 +86,7 @@ def _tagged_vocabulary(prepared: DataFrame) -> DataFrame:
 
 def _name_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add each text's first ``word`` that is not boilerplate, and the ``sequel`` after it."""
-    words = texts.withColumn("words", distinct_words(_MIN_WORD_LENGTH))
+    words = texts.withColumn("words", _words())
     placed = words.select("*", F.posexplode("words").alias("place", "word"))
     placed = placed.withColumn("sequel", F.get("words", F.col("place") + 1)).drop("words")
     boilerplate = vocabulary.where(~F.col("is_known_name")).select("word")

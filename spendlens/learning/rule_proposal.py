@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import is_true
 from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import ratio
 from spendlens.functions.rules import Rule, TagFilter
@@ -66,6 +67,7 @@ def assess_proposals(
         review_scorecard(held_out, proposals)
         .groupBy("filter_id")
         .agg(F.max(verdicts).alias("held_out_verdicts"), *accuracies)
+        .withColumn("is_better", is_true(F.col("proposed_accuracy") > F.col("current_accuracy")))
     )
     effects = summarize_changes(all_rule_diffs(prepared, proposals), proposals).select(
         "filter_id", "suggested", "additions", "removals", "added_dollars", "removed_dollars"

@@ -43,16 +43,19 @@ def panel_quality_gate(
 def panel_latest_upsert(
     spark: SparkSession,
     data_dir: str,
+    since: str | None = None,
     load_starts: Sequence[str] = ("2023-01-01", "2023-07-01"),
     replays: Sequence[int] = (2,),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Merge the panel, load by load, into a table of each transaction's newest delivery.
 
-    A new load begins on each of ``load_starts``. Those numbered in ``replays``, counting from 1,
-    are merged once more at the end, as after a redelivery.
+    The rows loaded from ``since`` on are taken, and a new load begins on each of ``load_starts``.
+    Those numbered in ``replays``, counting from 1, are merged once more, as after a redelivery.
     """
-    panel = read_table(spark, data_dir, "panel_txns")
+    if not all(1 <= number <= len(load_starts) + 1 for number in replays):
+        raise ValueError(f"cannot replay {list(replays)} among {len(load_starts) + 1} loads")
+    panel = read_table(spark, data_dir, "panel_txns").where(in_range("loaded_at", since))
     bounds = pairwise([None, *load_starts, None])
     loads = [panel.where(in_range("loaded_at", since, before)) for since, before in bounds]
     latest = LatestPanel(workspace or Workspace.scratch(spark))

@@ -165,13 +165,15 @@ def test_a_rerun_after_a_stop_reuses_the_capture_and_completes_the_report(
     assert ("desc_additions", 1, 1) in rows_of(audit.report_summary(read_report(spark, output)))
 
 
-def test_the_review_sample_fills_every_stratum_without_favouring_ids(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_review_sample_fills_every_stratum_without_favouring_ids(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     sql = f"""
         SELECT filter_id, change, list_sort(list(DISTINCT txn_id))
         FROM {CHANGED_ROWS} GROUP BY 1, 2"""
-    picks = rows_of(audit_review_sample(spark, sample_dir))
+    picks = rows_of(audit_review_sample(spark, data_dir))
     below_median = []
-    for filter_id, change, ids in duck(sample_dir, sql)[1]:
+    for filter_id, change, ids in duck(data_dir, sql)[1]:
         drawn = [row[2:] for row in picks if row[:2] == (filter_id, change)]
         assert len(set(drawn)) == len(drawn) == min(20, len(ids))
         assert all(txn_id in ids and size == len(ids) for txn_id, size in drawn)

@@ -1,13 +1,14 @@
 """Every job that SQL can state returns what DuckDB does, on realistic and on awkward tables."""
 
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spendlens.cli import jobs
 from spendlens.scaling.joins import MAX_BROADCAST_BYTES, ROWS_PER_SLICE
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def _statement(name: str) -> str | None:
@@ -25,7 +26,9 @@ def comparisons(spark, request):
     """The selected comparisons, run a few at a time because each one leaves most cores idle."""
 
     def compare(name, data_dir):
-        assert_matches_sql(jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
+        result = jobs()[name](spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

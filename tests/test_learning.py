@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from spendlens import Rule, TagFilter
 from spendlens.functions.activity import Activity
-from spendlens.learning import baseline, discovery, risk, rule_proposal, segments
+from spendlens.learning import baseline, risk, rule_proposal, segments
 from spendlens.queries import learned
 from spendlens.queries.defaults import PERIODS
 from spendlens.queries.shared_sql import MERCHANT, WENT_QUIET, activity
 from spendlens.sources.tables import read_table
-from tests.support import day, duck, frame, panel, rows_of, stored_rows, write_tables
+from tests.support import day, duck, frame, rows_of, stored_rows, write_tables
 
 CUSTOMER_ACTIVITY = f"""
     SELECT {MERCHANT} AS merchant, unique_mem_id, {activity()} FROM panel_txns
@@ -52,7 +52,7 @@ def test_the_tagger_never_learns_a_held_out_tag(spark, tmp_path):
 
 def test_verdicts_are_predicted_from_the_text_alone(spark, sample_dir, tmp_path, workspace):
     reviews = stored_rows(sample_dir, "description_reviews")
-    # Made-up twins of one text; only the held-out ones have a verdict, which must teach nothing.
+    # Made-up reviews of an unseen filter: three spellings of one text, and an empty one.
     twins = [(-5, "zzqq", True), (-10, " ZZQQ ", True), (-11, "Zzqq", None), (-15, "", False)]
     reviews += [
         {"review_id": key, "filter_id": "NEW", "description": text, "belongs": belongs}
@@ -72,6 +72,32 @@ def test_verdicts_are_predicted_from_the_text_alone(spark, sample_dir, tmp_path,
     assert workspace.summary("capture_verdicts")["accuracy"] == sum(hits) / len(hits) > 0.9
 
 
+def test_held_out_verdicts_do_not_shape_the_scores(spark, tmp_path):
+    # Made-up verdicts: a word decides differently for each filter, and every held-out one is wrong.
+    cases = [("A", "WEB", True), ("A", "SHOP", False), ("B", "WEB", False), ("B", "SHOP", True)]
+    reviews = [
+        {"review_id": n, "filter_id": name, "description": text, "belongs": truth != (n % 5 == 0)}
+        for n, (name, text, truth) in enumerate(cases * 100)
+    ]
+    reviews += [{"review_id": -5}, {"review_id": -10, "filter_id": "A", "description": None}]
+    data_dir = write_tables(tmp_path, description_reviews=reviews)
+    found = learned.learned_capture_verdicts(spark, data_dir).collect()
+    assert len(found) == 80
+    assert all(abs(row.score - row.belongs) > 0.9 for row in found)
+
+
+def test_risk_finds_the_members_who_had_already_gone_quiet(spark, tmp_path):
+    early, steady = ["2023-01-10", "2023-02-10"] * 3, ["2023-02-10", "2023-06-10", "2023-07-10"] * 3
+    rows = [
+        {"primary_merchant_name": "A", "unique_mem_id": member, "ir_date": on, "cobrand_id": None}
+        for number, member in enumerate([*map(str, range(40)), None, ""])
+        for on in [*(early if number % 2 else steady), None]
+    ]
+    found = learned.learned_dropoff_risk(spark, write_tables(tmp_path, panel_txns=rows)).collect()
+    assert len(found) == 8
+    assert all(row.dropped == row.unique_mem_id.endswith("5") == (row.risk > 0.5) for row in found)
+
+
 def test_dropped_members_get_the_higher_risk(spark, sample_dir, workspace):
     found = rows_of(learned.learned_dropoff_risk(spark, sample_dir, workspace=workspace))
     sql = f"""
@@ -109,6 +135,14 @@ def test_there_are_no_more_segments_than_distinct_points(spark):
     assert sorted(segments.learn_segments(rows).sizes) == [1, 3]
 
 
+def test_a_steady_merchant_is_forecast_at_its_level(spark, tmp_path):
+    mondays = [day("2023-06-05") - dt.timedelta(weeks=n) for n in range(40)]
+    rows = [{"primary_merchant_name": "Acme", "ir_date": on} for on in [*mondays, None] * 3]
+    rows += [{}, {"primary_merchant_name": "Newcomer", "ir_date": "2023-06-12"}]
+    found = learned.learned_weekly_baseline(spark, write_tables(tmp_path, panel_txns=rows))
+    assert rows_of(found.drop("week_start")) == [("ACME", 0, 3, 3)] * 16
+
+
 def test_the_forecast_keeps_up_with_the_recent_mean(spark, sample_dir, workspace):
     found = rows_of(learned.learned_weekly_baseline(spark, sample_dir, workspace=workspace))
     cut = day("2023-06-12")
@@ -161,18 +195,20 @@ def test_proposed_rules_hold_up_on_unseen_verdicts(spark, sample_dir):
     assert most_checked.suggested > 0
 
 
-def test_discovery_sees_through_lead_ins_towns_and_slips(spark):
+def test_discovery_sees_through_lead_ins_towns_and_slips(spark, tmp_path):
     tagged = [
         {"description": f"POS {name} {town}", "primary_merchant_name": name}
         for name in ("BIGMART", "FUELCO", "GRILLHUT")
         for town in ("OAKTON", "ELMVALE")
     ]
-    new = ["POS ZORBLAT BAKERY OAKTON", "ZORBLAT BAKERY #12 ELMVALE"] * 2 + ["ZORBLET BAKERY"]
+    new = ["POS ZORBLAT CAFÉ OAKTON", "ZORBLAT CAFÉ #12 ELMVALE"] * 2 + ["ZORBLET CAFÉ"]
     new += ["QUENDIX OAKTON", "POS QUENDIX ELMVALE", "QUENDIX 7"]
     not_new = ["POS BIGMART", "BIGMORT OAKTON", "RULED SHOP", "POS 12", None] * 3 + ["ONEOFF"]
-    rows = panel(spark, tagged + [{"description": text} for text in new + not_new])
-    ruled = TagFilter("RULED", Rule("RULED"), Rule("RULED"), Rule("RULED"))
-    found = discovery.discover_merchants(rows, [ruled])
+    rows = tagged + [{"description": text} for text in new + not_new]
+    ruled = {"filter_id": "RULED", "wide_pattern": "RULED", "old_excludes": [], "new_excludes": []}
+    ruled |= {"old_includes": ["RULED"], "new_includes": ["RULED"]}
+    data_dir = write_tables(tmp_path, panel_txns=rows, tag_filters=[ruled])
+    found = learned.learned_merchant_discovery(spark, data_dir)
     assert dict(rows_of(found, "description", "merchant")) == {
-        text: "QUENDIX" if "QUENDIX" in text else "ZORBLAT BAKERY" for text in new
+        text: "QUENDIX" if "QUENDIX" in text else "ZORBLAT CAFÉ" for text in new
     }

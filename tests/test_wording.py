@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,29 +47,32 @@ def test_families_follow_chains_but_not_swapped_letters(spark):
 
 def similar_by_brute_force(merchants: dict[str, str | None]) -> set[tuple]:
     grams = {stem: {stem[i : i + 3] for i in range(len(stem) - 2)} for stem in merchants}
-    tagged_with = defaultdict(list)
-    for stem in (stem for stem in merchants if merchants[stem] is not None):
+    tagged = [stem for stem in merchants if merchants[stem] is not None]
+    sizes = np.array([len(grams[stem]) for stem in tagged])
+    holders = defaultdict(lambda: np.zeros(len(tagged), dtype=np.int16))
+    for index, stem in enumerate(tagged):
         for gram in grams[stem]:
-            tagged_with[gram].append(stem)
+            holders[gram][index] = 1
     pairs = set()
-    for stem in (stem for stem in merchants if merchants[stem] is None):
-        overlaps = Counter(other for gram in grams[stem] for other in tagged_with[gram])
-        for other, shared in overlaps.items():
-            either = len(grams[stem]) + len(grams[other]) - shared
-            if 5 * shared >= 4 * either:
-                pairs.add((stem, other, merchants[other], shared / either))
+    for stem in (stem for stem in merchants if merchants[stem] is None and grams[stem]):
+        shared = sum(holders[gram] for gram in grams[stem])
+        either = len(grams[stem]) + sizes - shared
+        for n in np.flatnonzero(5 * shared >= 4 * either):
+            pairs.add((stem, tagged[n], merchants[tagged[n]], shared[n] / either[n]))
     return pairs
 
 
-def test_similar_pairs_are_true_and_nearly_complete(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_similar_pairs_are_true_and_nearly_complete(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     tags = defaultdict(Counter)
-    for row in stored_rows(sample_dir, "panel_txns"):
+    for row in stored_rows(data_dir, "panel_txns"):
         stem = re.sub("[^A-Z]+", " ", (row["description"] or "").upper()).strip()
         tag = row["primary_merchant_name"]
         tags[stem].update([tag.upper()] if tag else [])
     merchants = {stem: max(sorted(seen), key=seen.get, default=None) for stem, seen in tags.items()}
     expected = similar_by_brute_force(merchants)
-    found = rows_of(similar_descriptor_pairs(spark, sample_dir))
+    found = rows_of(similar_descriptor_pairs(spark, data_dir))
     assert set(found) <= expected
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 0
 
