@@ -24,6 +24,8 @@ def risk_examples(
     """
     is_good = periods.is_good()
     age = F.when(is_good, F.datediff(date_literal(periods.good.end), "ir_date"))
+    # The window holds one row for each merchant that a member visited, not their transactions.
+    idle_anywhere = F.min("idle").over(Window.partitionBy("unique_mem_id"))
     groups = (
         txns.where(periods.holds() & F.col("unique_mem_id").isNotNull())
         .groupBy(merchant_tag(), "unique_mem_id")
@@ -34,7 +36,7 @@ def risk_examples(
             F.max(age).alias("tenure"),
             F.min(F.when(is_good, F.col("cobrand_id"))).alias("cobrand_id"),
         )
-        .withColumn("idle_anywhere", F.min("idle").over(Window.partitionBy("unique_mem_id")))
+        .withColumn("idle_anywhere", idle_anywhere)
         .where(F.col("merchant").isNotNull() & (F.col("txns_good") >= max(min_good_txns, 1)))
     )
     usual_gap = (F.col("tenure") - F.col("idle") + 7) / F.col("weeks_good")

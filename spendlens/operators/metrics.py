@@ -103,12 +103,12 @@ def compare_metrics(
         F.array(F.when(has_old, "old"), F.when(has_new, "new"))
     )
 
-    def value(version: str, name: str) -> Column:
-        shown = F.when(F.col("side").isin("both", version), F.col(f"{version}_{name}"))
-        return or_zero(shown.cast("double")).alias(f"{version}_metric")
+    def value(version: str, name: str) -> str:
+        shown = f"IF(side IN ('both', '{version}'), double({version}_{name}), NULL)"
+        return f"coalesce({shown}, 0) AS {version}_metric"
 
     pairs = [
-        F.struct(F.lit(label).alias("metric_name"), value("old", name), value("new", name))
+        F.expr(f"struct('{label}' AS metric_name, {value('old', name)}, {value('new', name)})")
         for name, label in METRICS.items()
     ]
     delta = F.round(ratio("old_metric", "new_metric") - 1, 4)

@@ -1,10 +1,10 @@
-"""Many drop-off studies, each with its own settings, in two scans of the panel."""
+"""Many drop-off studies, each with its own settings, in at most two scans of the panel."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions import matching
@@ -14,6 +14,7 @@ from spendlens.functions.constants import constant_frame
 from spendlens.functions.dates import Period, Periods
 from spendlens.functions.rules import Rule
 from spendlens.operators.dropoff import MEMBER_KEYS, dropoff_users
+from spendlens.scaling.lineage import pin
 from spendlens.sources.settings import settings_rows
 from spendlens.sources.tables import SCHEMAS
 
@@ -66,49 +67,38 @@ def study_cohorts(
 ) -> DataFrame:
     """The cohort of every study, from its merchant's tag or, if no row has that, from its rule.
 
-    A first, narrow scan finds the studies that have tagged rows. In the second, each row is keyed
-    by its tag and by the fallback rules that take it, and so reaches only the studies that want it.
+    A first scan, which reads no descriptions, serves the studies that have tagged rows. A second
+    runs just the fallback rules of the others.
     """
-    if studies:
-        spans = [study.periods.span for study in studies]
-        txns = txns.where(Period(min(s.start for s in spans), max(s.end for s in spans)).holds())
-    settings = _settings(txns, studies)
-    by_tag = settings.withColumns({"source": F.lit("tag"), "key": F.upper("merchant")})
-    by_rule = settings.withColumns({"source": F.lit("rule"), "key": F.col("filter_id")})
-
-    probe = _rows_of_studies(txns, by_tag, {}).select("study_id").distinct()
-    with_tags = {row.study_id for row in probe.collect()}
-    wanted = {study.filter_id for study in studies if study.study_id not in with_tags}
-    has_tags = F.col("study_id").isin(with_tags)
-    routes = by_tag.where(has_tags).unionByName(by_rule.where(~has_tags))
-    rules = {name: rule for name, rule in fallbacks.items() if name in wanted}
-
-    in_good, in_bad = _within("good_start", "good_end"), _within("bad_start", "bad_end")
-    is_good = F.when(in_good, True).when(in_bad, False)
-    longest = max((study.periods.longest for study in studies), default=0)
-    activity = (
-        _rows_of_studies(txns, routes, rules)
-        .groupBy("study_id", *MEMBER_KEYS, "source", "min_txns")
-        .agg(*Activity.aggregate(is_good, longest).named())
-    )
+    tagged = txns.withColumn("key", F.upper("primary_merchant_name"))
+    activity = pin(_activity(tagged, studies, "tag", F.upper("merchant")))
+    served = {row.study_id for row in activity.select("study_id").distinct().collect()}
+    others = [s for s in studies if s.study_id not in served and s.filter_id in fallbacks]
+    if others:
+        rules = {study.filter_id: fallbacks[study.filter_id] for study in others}
+        matched = txns.withColumn("key", F.explode(matching.takers(rules)))
+        activity = activity.union(_activity(matched, others, "rule", F.col("filter_id")))
     return dropoff_users(activity, Thresholds(min_txns=F.col("min_txns"))).drop("min_txns")
 
 
-def _rows_of_studies(txns: DataFrame, routes: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Each row with the settings of every study whose key, span and banks it meets."""
+def _activity(keyed: DataFrame, studies: Sequence[Study], source: str, wanted: Column) -> DataFrame:
+    """Each study's customers, from the rows in its span and banks whose ``key`` it has ``wanted``.
 
-    def route(source: str, key: Column) -> Column:
-        return F.struct(F.lit(source).alias("source"), key.alias("key"))
-
-    keys = F.array(route("tag", F.upper("primary_merchant_name")))
-    if rules:
-        keys = F.concat(keys, F.transform(matching.takers(rules), lambda name: route("rule", name)))
+    A customer seen only between the two periods gets a row of zeros.
+    """
+    if spans := [study.periods.span for study in studies]:
+        keyed = keyed.where(Period(min(s.start for s in spans), max(s.end for s in spans)).holds())
+    in_good, in_bad = _within("good_start", "good_end"), _within("bad_start", "bad_end")
+    is_good = F.when(in_good, True).when(in_bad, False)
+    longest = max((study.periods.longest for study in studies), default=0)
     banks = F.col("institution_codes")
     return (
-        txns.select(*MEMBER_KEYS, "ir_date", "institution_code", F.inline(keys))
-        .join(F.broadcast(routes), ["source", "key"])
+        keyed.select("key", *MEMBER_KEYS, "ir_date", "institution_code")
+        .join(F.broadcast(_settings(keyed.sparkSession, studies)), F.col("key") == wanted)
         .where(_within(F.least("good_start", "bad_start"), F.greatest("good_end", "bad_end")))
         .where(banks.isNull() | F.array_contains(banks, F.col("institution_code")))
+        .groupBy("study_id", *MEMBER_KEYS, "min_txns")
+        .agg(F.lit(source).alias("source"), *Activity.aggregate(is_good, longest).named())
     )
 
 
@@ -116,11 +106,11 @@ def _within(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.col("ir_date").between(column(start), column(end))
 
 
-def _settings(txns: DataFrame, studies: Sequence[Study]) -> DataFrame:
+def _settings(spark: SparkSession, studies: Sequence[Study]) -> DataFrame:
     rows = []
     for study in studies:
         good, bad = study.periods.good, study.periods.bad
         names = [study.study_id, study.merchant, study.filter_id]
         dates = [good.start, good.end, bad.start, bad.end]
         rows.append([*names, *dates, study.min_txns, study.institution_codes])
-    return constant_frame(txns.sparkSession, rows, SCHEMAS["dropoff_studies"])
+    return constant_frame(spark, rows, SCHEMAS["dropoff_studies"])

@@ -73,11 +73,11 @@ def audit_datasets(diff: DataFrame, text_col: str = "description") -> dict[str,
     def of_set(name: str) -> DataFrame:
         return grouped.where(F.col("capture_set") == name).drop("capture_set")
 
-    datasets = {COMPARISON_DATASET: weekly_comparison(diff)}
-    for dataset, name in PIVOT_DATASETS.items():
-        datasets[dataset] = descriptions.description_profile(
-            of_set(name), text_col=text_col, count_col="transactions"
-        )
+    profile = partial(descriptions.description_profile, text_col=text_col, count_col="transactions")
+    pivots = run_together(
+        diff.sparkSession, (partial(profile, of_set(name)) for name in PIVOT_DATASETS.values())
+    )
+    datasets = {COMPARISON_DATASET: weekly_comparison(diff), **dict(zip(PIVOT_DATASETS, pivots))}
     for dataset, name in GROUPED_DATASETS.items():
         datasets[dataset] = of_set(name).orderBy(F.desc("dollars"), text_col)
     return datasets

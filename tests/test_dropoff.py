@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens import Period, Periods, Rule, Thresholds
 from spendlens.functions.activity import Activity
 from spendlens.operators import dropoff
-from spendlens.operators.studies import Study, StudyList
+from spendlens.operators.studies import Study, StudyList, study_cohorts
 from spendlens.plans.dropoff import run_dropoff, run_studies
 from spendlens.queries.defaults import PERIODS
 from tests.support import day, panel, physical_plan, rows_of, values_of
@@ -101,6 +101,14 @@ def test_a_malformed_date_is_rejected(text):
         Period(text, "2023-12-31")
 
 
+def test_a_tagged_row_between_the_periods_turns_the_fallback_of_a_study_off(spark):
+    apart = Periods(PERIODS.good, Period("2023-08-01", "2023-09-30"))
+    between = {"primary_merchant_name": "Acme", "ir_date": "2023-07-01", "institution_code": "9"}
+    studies = [Study(1, "ACME", "F", apart, 5), Study(2, "ACME", "F", apart, 5, ["2"])]
+    cohorts = study_cohorts(panel(spark, [{}] * 5 + [between]), studies, {"F": Rule("ACME")})
+    assert rows_of(cohorts, "study_id", "source") == [(2, "rule")]
+
+
 def test_rerunning_studies_replaces_only_their_own_rows(spark, workspace):
     rows = panel(spark, [{"primary_merchant_name": "Acme"}] * 5)
 
