@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.text import distinct_words
 from spendlens.scaling.joins import Lookup
-from spendlens.scaling.lineage import pin
+from spendlens.scaling.lineage import pin_in_loop
 
 
 def verdict_word_sets(reviews: DataFrame, min_length: int = 3) -> DataFrame:
@@ -30,7 +30,7 @@ def greedy_cover(word_sets: DataFrame, gain: str, steps: int) -> DataFrame:
         raise ValueError("steps must be at least 1")
     remaining, chosen = word_sets, []
     for step in range(1, steps + 1):
-        remaining = pin(remaining)
+        remaining = pin_in_loop(remaining, step)
         best = Lookup(_best_words(remaining, gain))
         chosen.append(best.frame.selectExpr("filter_id", f"{step} AS step", "best.*"))
         if best.is_empty:

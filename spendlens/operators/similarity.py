@@ -104,8 +104,9 @@ def _may_reach(threshold: float) -> Column:
     differing = " + ".join(
         f"bit_count(untagged_bitmap[{n}] ^ tagged_bitmap[{n}])" for n in range(_BITMAP_WORDS)
     )
-    characters = F.length("untagged_stem") + F.length("tagged_stem")
-    return F.expr(differing) <= characters * ((1 - threshold) / (1 + threshold))
+    # One more than the most trigrams that both can have, which leaves room for inexact doubles.
+    trigrams = F.octet_length("untagged_stem") + F.octet_length("tagged_stem") - 3
+    return F.expr(differing) <= trigrams * ((1 - threshold) / (1 + threshold))
 
 
 def _trigrams(stem_col: str) -> Column:

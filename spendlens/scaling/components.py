@@ -6,11 +6,13 @@ order. The graph shrinks by a constant share per step, so even long chains take
 step gathers a component or a node's neighbours in one place.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.scaling.joins import Lookup
-from spendlens.scaling.lineage import pin
+from spendlens.scaling.lineage import pin, pin_in_loop
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,8 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named by one of its nodes; which one is unspecified but repeatable.
     """
     merges: list[Lookup] = []
-    while not (edges := pin(_distinct_links(edges))).isEmpty():
-        merges.append(Lookup(_merge_targets(edges, step=len(merges))))
+    for step in count(1):
+        edges = pin_in_loop(_distinct_links(edges), step)
+        if edges.isEmpty():
+            break
+        merges.append(Lookup(_merge_targets(edges, step)))
         edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
     if not merges:
         return edges.toDF("node", "component")

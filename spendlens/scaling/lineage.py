@@ -1,6 +1,7 @@
 """Reusing intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.session import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_STEPS_BETWEEN_TABLES = 4
 _MERGE_SMALL_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -35,6 +37,20 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def pin_in_loop(frame: DataFrame, step: int) -> DataFrame:
+    """``pin`` for the state of a loop that joins it again in every step, counted from 1.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates, so after some fifteen
+    steps Spark would spend minutes on that number alone. A written table resets it to a real size.
+    """
+    if step % _STEPS_BETWEEN_TABLES:
+        return pin(frame)
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/spendlens_step_{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost pieces are recomputed."""

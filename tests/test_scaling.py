@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.scaling import ranking
 from spendlens.scaling.components import connected_components
 from spendlens.scaling.joins import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, lookup_join
-from spendlens.scaling.lineage import CHECKPOINT_SETTING, shared_folder
+from spendlens.scaling.lineage import CHECKPOINT_SETTING, pin_in_loop, shared_folder
 from tests.support import physical_plan, rows_of
 
 
@@ -91,6 +91,16 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert sorted(sorted(row[1]) for row in members) == sorted(map(sorted, set(groups.values())))
 
 
+def test_a_long_loop_of_joins_keeps_its_size_estimate_in_bounds(spark):
+    state = spark.range(3)
+    for step in range(1, 12):
+        marked = state.withColumn("mark", F.col("id") + 1)
+        state = pin_in_loop(state.join(marked, "id").drop("mark"), step)
+    estimate = state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 100
+    assert rows_of(state) == [(0,), (1,), (2,)]
+
+
 def session_on(master, settings):
     """A stand-in for a session, since the settings of a running one cannot be taken back."""
     chosen = []
