@@ -37,6 +37,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def pin_and_release(frame: DataFrame) -> DataFrame:
+    """``pin``, then let Spark free the shuffles behind it now, not at some garbage collection."""
+    pinned = pin(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return pinned
+
+
 def pin_in_loop(frame: DataFrame, step: int) -> DataFrame:
     """``pin`` for the state of a loop that joins it again in every step, counted from 1.
 

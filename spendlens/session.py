@@ -6,15 +6,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # The plans count on adaptive execution to size partitions and to split skewed ones.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keeps stream state off the heap, and stores only its changes after each batch.
+# Keeps stream state off the heap, and stores only its changes after each batch.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+DEFAULT_SETTINGS = {
+    **STATE_ON_DISK,
+    # The plans count on adaptive execution to size partitions and to split skewed ones.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark discard a pinned frame's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +39,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed, which no plan of the original can see."""
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        sibling.conf.set(key, str(value))
+    return sibling
+
+
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a setting just while a plan or a stream takes its own lasting copy of it."""

@@ -1,6 +1,7 @@
 """Small control files, such as manifests, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -26,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def as_glob(path: str) -> str:
+    """A pattern that matches only this path. A file stream takes it even for a single file."""
+    folder, slash, name = re.sub(r"[][{}*?\\]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
