@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, column
 from spendlens.llm.bpe_transducer import MergeTransducer
-from spendlens.llm.columns import utf8
+from spendlens.llm.columns import doc_id, list_sha256, sha256, utf8
 from spendlens.llm.utf8_stream import Utf8Stream
 from spendlens.llm.words import text_chunks
 
@@ -79,6 +79,20 @@ class Tokenizer:
         return round_trip(utf8(text))
 
 
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Per row: ``doc_id``, its ``ids``, and figures by which another run can be checked.
+
+    They are ``n_tokens``, the SHA-256 of the ids joined by commas, and that of the decoded text.
+    """
+    return docs.select(doc_id(), tokenizer.round_trip().alias("trip")).select(
+        "doc_id",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        list_sha256(F.col("trip.ids")).alias("ids_sha256"),
+        sha256(F.col("trip.decoded")).alias("decoded_sha256"),
+        "trip.ids",
+    )
+
+
 class Codec:
     """One worker's encoder and decoder."""
 

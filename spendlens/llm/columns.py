@@ -27,6 +27,16 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def sha256(text: Column) -> Column:
+    """The SHA-256 of a text's UTF-8 bytes, in lower-case hex."""
+    return F.sha2(text, 256)
+
+
+def list_sha256(values: Column) -> Column:
+    """The SHA-256 of an array's values, written out and joined by commas."""
+    return sha256(F.array_join(values.cast("array<string>"), ","))
+
+
 def doc_id() -> Column:
     """The document's id as a bigint."""
     return F.col("doc_id").cast("bigint").alias("doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from spendlens.llm.columns import lower_ascii, or_empty
+from spendlens.llm.columns import lower_ascii, or_empty, sha256
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
 from spendlens.session import STATE_ON_DISK, sibling_session
@@ -34,11 +34,6 @@ _STATE_SETTINGS = STATE_ON_DISK | {
 }
 
 
-def sha256(text: Column) -> Column:
-    """The SHA-256 of a text's UTF-8 bytes, in lower-case hex."""
-    return F.sha2(text, 256)
-
-
 @dataclass(frozen=True)
 class ExactDeduplicator:
     """Follows ``source``: a Parquet file, or a folder to which files are added but never changed.

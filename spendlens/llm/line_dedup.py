@@ -41,8 +41,10 @@ def repeated_line_ranges(docs: DataFrame, window: int = WINDOW_LINES) -> DataFra
     """For each ``document`` that loses lines, their merged ``ranges`` of ``[start, end)``."""
     windows = pin(line_windows(docs, window))
     place = F.struct("document", "line")
-    counted = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = lookup_join(windows, counted.where(F.col("n") > 1), ["high", "low"])
+    counted = windows.groupBy("high", "low").agg(
+        F.min(place).alias("first"), F.count("*").alias("occurrences")
+    )
+    repeated = lookup_join(windows, counted.where("occurrences > 1"), ["high", "low"])
     later = repeated.where(place != F.col("first"))
     starts = later.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("starts"))
 

@@ -4,16 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import once
-from spendlens.llm import decontamination, line_dedup, sharding, toxicity
-from spendlens.llm.bpe import Tokenizer, read_ranks
-from spendlens.llm.columns import doc_id, in_fold
-from spendlens.llm.exact_dedup import ExactDeduplicator, sha256
+from spendlens.llm import context_tree, decontamination, line_dedup, sharding, toxicity
+from spendlens.llm.bpe import Tokenizer, encode_documents, read_ranks
+from spendlens.llm.columns import doc_id, in_fold, list_sha256, sha256
+from spendlens.llm.compact_windows import PassageSearch
+from spendlens.llm.exact_dedup import ExactDeduplicator
+from spendlens.llm.jaccard_join import JaccardJoin, near_duplicate_groups
 from spendlens.llm.personal_data import DETECTORS, personal_data_spans
+from spendlens.llm.substring_dedup import find_passages, passage_report
 from spendlens.llm.tables import read_table, table_path
+from spendlens.llm.unigram_model import unigram_scores
 from spendlens.scaling.joins import lookup_join
 from spendlens.sources.workspace import Workspace
 
 
+def repeated_passages(
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = PassageSearch.min_words,
+    similarity: float = PassageSearch.similarity,
+) -> DataFrame:
+    """Give each document's text without the passages that it repeats from earlier documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return passage_report(docs, find_passages(docs, PassageSearch(min_words, similarity)))
+
+
+def near_duplicates(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = JaccardJoin.percent,
+    shingle_words: int = JaccardJoin.shingle_words,
+) -> DataFrame:
+    """Name each document's group of near duplicates by the group's smallest id."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, JaccardJoin(percent, shingle_words))
+
+
 def corpus_shards(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +64,21 @@ def exact_copies(
     return deduplicator.verdicts().drop("locator").withColumnRenamed("digest", "text_sha256")
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, depth: int = context_tree.DEPTH
+) -> DataFrame:
+    """Score every document with a context-tree model and a unigram baseline.
+
+    Both learn from all documents but a held-out seventh.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    baseline = unigram_scores(docs, ~held_out).dropDuplicates(["document"])
+    scored = context_tree.context_tree_scores(docs, ~held_out, depth)
+    both = lookup_join(scored, baseline, ["document"]).select("document.doc_id", "*")
+    figures = [*baseline.columns[1:], *scored.columns[1:]]
+    return both.select("doc_id", held_out.alias("held_out"), *figures)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data, whether written plainly or disguised.
 
@@ -64,16 +105,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Encode every document, decode it again, and give digests of the ids and the decoded text."""
     tokenizer = Tokenizer(spark, read_ranks(vocabulary))
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select(doc_id(), tokenizer.round_trip().alias("trip")).select(
-        "doc_id",
-        F.size("trip.ids").cast("bigint").alias("n_tokens"),
-        _digest_of_list(F.col("trip.ids")).alias("ids_sha256"),
-        sha256(F.col("trip.decoded")).alias("decoded_sha256"),
-    )
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).drop("ids")
 
 
 def benchmark_overlap(
@@ -86,7 +123,7 @@ def benchmark_overlap(
         "n_words",
         "n_hit",
         F.size("item_ids").cast("bigint").alias("n_items"),
-        _digest_of_list(F.col("item_ids")).alias("items_sha256"),
+        list_sha256(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 
@@ -107,7 +144,3 @@ def toxicity_scores(
     model = toxicity.fit_toxicity(docs, labels.where(~held_out), max_training_docs)
     scored = docs.select(doc_id(), held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
-
-
-def _digest_of_list(values: Column) -> Column:
-    return sha256(F.array_join(values.cast("array<string>"), ","))

@@ -1,9 +1,9 @@
 """Dividing a corpus into shards of bounded size by extendible hashing, with DataFrame functions.
 
 A row's hash depends on its id and text, so copies and large sources spread evenly. A bucket holds
-the rows whose hashes begin with its prefix, and is split on the next bit only while it is too large.
-Its name is that prefix, such as ``b0110``, so when a corpus grows, only the shards that overflow
-change their names.
+the rows whose hashes begin with its prefix, and is split on the next bit only while it is too
+large. Its name is that prefix, such as ``b0110``, so when a corpus grows, only the shards that
+overflow change their names.
 
 A row weighs the UTF-8 bytes of its text; a null text weighs nothing, and a null id hashes like any
 other. No bit can part rows with the same id and text, so they fill a chain of overflow pages, such

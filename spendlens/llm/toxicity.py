@@ -27,7 +27,7 @@ THRESHOLD = 0.5
 # Of five folds of the ids, the first is never learned from, so that models can be judged on it.
 HELD_OUT_FOLD = (5, 0)
 
-# Words and stems share the lower half of the slots, so the far more numerous pairs cannot blur them.
+# Words and stems have half of the slots to themselves, so that the many pairs cannot blur them.
 _HALF_BITS = 21
 _INTERCEPT = 2 << _HALF_BITS
 _WIDTH = _INTERCEPT + 1
@@ -49,7 +49,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero ``weights`` as a frame of ``slot`` and ``weight``, to be saved like any table."""
+    """The non-zero ``weights``: a frame of ``slot`` and ``weight``, to be saved like any table."""
 
     weights: DataFrame
 
@@ -82,8 +82,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the whole texts that they name.
 
-    FTRL is sequential, so one task streams the examples, and they are bounded: a repeatable, uniform
-    sample of at most ``max_training_docs`` labelled documents, shuffled anew in each epoch.
+    FTRL is sequential, so one task streams the examples, and they are bounded: a repeatable,
+    uniform sample of at most ``max_training_docs`` labelled documents, shuffled in each epoch.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("label")
     labelled = labels.groupBy(doc_id()).agg(is_toxic).dropna()

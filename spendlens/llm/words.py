@@ -16,21 +16,20 @@ _CHUNK_BYTES = 1 << 19
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about half a megabyte of text. No text is divided."""
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
-    cuts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
-    return (slice(*pair) for pair in pairwise([*cuts, len(texts)]))
+def chunk_slices(sizes: np.ndarray, chunk_size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows whose sizes add up to about ``chunk_size``."""
+    cuts = run_starts(np.cumsum(sizes, dtype=np.int64) // chunk_size).tolist()
+    return (slice(*pair) for pair in pairwise([*cuts, len(sizes)]))
 
 
 def text_chunks(batches: Iterable[pa.Array]) -> Iterator[list[bytes]]:
     """The texts of some batches, in order, a chunk at a time."""
-    return (texts[rows].to_pylist() for texts in batches for rows in chunk_slices(texts))
+    return (texts[rows].to_pylist() for texts in batches for rows in chunk_slices(_sizes(texts)))
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of some batches, in order, a chunk of their ``text`` column at a time."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in chunk_slices(_sizes(batch["text"])))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -76,6 +75,12 @@ class Words:
             hashes[:-step] += self.hashes[step:] * (self.remaining[:-step] > step)
         return mix(hashes)
 
+    def shingles(self, length: int) -> list[np.ndarray]:
+        """Each text's runs of ``length`` words. A shorter text has one, unless it has no words."""
+        hashes, starts = self.ngrams(length), self.bounds[:-1]
+        ends = starts + np.maximum(self.counts - length + 1, np.minimum(self.counts, 1))
+        return [hashes[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
     def stems(self, length: int) -> np.ndarray:
         """For each word, the hash of its first ``length`` bytes, which its inflections share."""
         return self._hash_up_to(np.minimum(self.ends, self.starts + length))
@@ -103,3 +108,7 @@ class Words:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         own_bytes = eights[places] << (64 - 8 * np.minimum(bytes_left, 8))
         return np.add.reduceat(mix(own_bytes + bytes_left * _GOLDEN), firsts)
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy()
