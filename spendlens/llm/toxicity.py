@@ -35,7 +35,7 @@ _STEM_BYTES = 6
 # How far apart the two words of a pair are: 1 for bigrams, 2 for skip-grams.
 _PAIR_DISTANCES = (1, 2)
 # A feature has its full value once it occurs this densely, so one slip weighs little in a book.
-_WORDS_PER_OCCURRENCE = 300
+_WORDS_PER_OCCURRENCE = 100
 _PAIR_VALUE, _INTERCEPT_VALUE = 0.3, 3.0
 
 
@@ -134,8 +134,9 @@ def hashed_features(texts: Sequence[bytes]) -> Features:
     rows, slots = occurrences[firsts] >> 32, occurrences[firsts] & 0xFFFFFFFF
     worth = _WORDS_PER_OCCURRENCE / np.maximum(words.counts, 1)
     values = np.minimum(np.diff(firsts, append=len(occurrences)) * worth[rows], 1)
-    scales = np.array([1, _PAIR_VALUE, _INTERCEPT_VALUE])
-    return Features(rows, slots, values * scales[slots >> _HALF_BITS])
+    values[slots >= 1 << _HALF_BITS] *= _PAIR_VALUE
+    values[slots == _INTERCEPT] = _INTERCEPT_VALUE
+    return Features(rows, slots, values)
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
