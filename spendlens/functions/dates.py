@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlens.functions.sql_text import quote_name
+
 DateLike = dt.date | str
 
 GRAINS = ("day", "week", "month", "quarter", "year")
@@ -72,6 +74,12 @@ def week_end(date_col: str = "ir_date") -> Column:
     return F.next_day(date_col, "sunday").alias("week_enddate")
 
 
+def on_days(date_col: str, days: Collection[int]) -> Column:
+    """Whether a date is among those given as days since 1970, in a form that reaches the scan."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return F.expr(f"{quote_name(date_col)} IN ({listed})") if days else F.lit(False)
+
+
 def in_weeks(date_col: str, week_ends: Collection[int]) -> Column:
     """Whether a date's ``week_end`` is among those given as days since 1970.
 

@@ -1,10 +1,10 @@
 """Analysts' drafts of rules as SQL text: checking them and measuring what they take."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import once
 from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars, dollars_or_zero, or_zero, total
+from spendlens.functions.rules import Condition
 from spendlens.operators.capture import in_set
 from spendlens.scaling.joins import zero_filled
-from spendlens.session import overridden
+from spendlens.session import in_session, with_settings
 from spendlens.sources.settings import settings_rows
 
 # Spark's names for the expressions whose second argument is a pattern.
@@ -28,6 +29,10 @@ _FORBIDDEN_EXPRESSIONS = (
     "RaiseError",
 )
 
+# Expressions remember the mode in which they were resolved. Without ANSI mode, a draft that divides
+# by a zero amount leaves that row undecided instead of failing the scan that all the drafts share.
+_ERRORS_AS_NULLS = {"spark.sql.ansi.enabled": "false"}
+
 _ALLOWED_COLUMNS = "SELECT string(NULL) AS description, CAST(NULL AS decimal(18,2)) AS amount"
 
 
@@ -44,14 +49,28 @@ class Draft:
 def load_drafts(sql_conditions: DataFrame) -> list[Draft]:
     """The checked drafts of a ``sql_conditions`` table, oldest first."""
     rows = settings_rows(sql_conditions.select("condition_id", "filter_id", "condition_text"))
-    allowed = sql_conditions.sparkSession.sql(_ALLOWED_COLUMNS)
+    allowed = with_settings(sql_conditions.sparkSession.sql(_ALLOWED_COLUMNS), _ERRORS_AS_NULLS)
     drafts = [Draft(*row, _problem(allowed, row.condition_text)) for row in rows]
     return sorted(drafts, key=lambda draft: draft.condition_id)
 
 
 def condition_problem(spark: SparkSession, text: str | None) -> str | None:
     """Why a text is not one boolean expression over description and amount; None if it is."""
-    return _problem(spark.sql(_ALLOWED_COLUMNS), text)
+    return _problem(with_settings(spark.sql(_ALLOWED_COLUMNS), _ERRORS_AS_NULLS), text)
+
+
+def require_valid(rows: DataFrame, **conditions: Condition) -> None:
+    """Raise ``ValueError`` naming each condition that is SQL text and cannot judge the rows."""
+    allowed = with_settings(rows, _ERRORS_AS_NULLS)
+    texts = {name: text for name, text in conditions.items() if isinstance(text, str)}
+    problems = [f"{name}: {why}" for name in texts if (why := _problem(allowed, texts[name]))]
+    if problems:
+        raise ValueError("invalid conditions; " + "; ".join(problems))
+
+
+def taken_by_text(rows: DataFrame, text: str) -> DataFrame:
+    """The rows for which SQL text is true. A row on which it fails is not taken."""
+    return in_session(rows.sparkSession, with_settings(rows, _ERRORS_AS_NULLS).where(text))
 
 
 def measure_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
@@ -115,35 +134,27 @@ def compare_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
 def _outcome_totals(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
     """Rows and dollars for each combination of the drafts' outcomes, from one scan."""
     outcomes = F.array(*(F.expr(draft.text) for draft in drafts)).cast("array<boolean>")
-    with _errors_as_nulls(prepared.sparkSession):
-        judged = prepared.select("amount", once(outcomes).alias("outcomes"))
+    lenient = with_settings(prepared, _ERRORS_AS_NULLS)
+    judged = in_session(prepared.sparkSession, lenient.withColumn("outcomes", once(outcomes)))
     return judged.groupBy("outcomes").agg(F.count("*").alias("rows"), dollars().alias("dollars"))
 
 
-def _errors_as_nulls(spark: SparkSession) -> AbstractContextManager[None]:
-    """Resolve expressions without ANSI mode, which they remember when they run.
-
-    A draft that divides by a zero amount then leaves that row undecided instead of failing the
-    scan that all the drafts share.
-    """
-    return overridden(spark, "spark.sql.ansi.enabled", "false")
-
-
 def _problem(allowed: DataFrame, text: str | None) -> str | None:
     if text is None or not text.strip():
         return "the text is empty"
     try:
-        with _errors_as_nulls(allowed.sparkSession):
-            allowed.where(text)
-            # On its own, a dangling word such as a final AND would pass for a column alias.
-            enclosed = allowed.where(f"({text}\n)")
+        allowed.where(text)
+        # On its own, a dangling word such as a final AND would pass for a column alias.
+        enclosed = allowed.where(f"({text}\n)")
         for name, node in _expressions(enclosed._jdf.queryExecution().analyzed().condition()):
             if name in _FORBIDDEN_EXPRESSIONS:
                 return f"a condition may only test its own row, but this one uses {name}"
             if name.startswith(_PATTERN_EXPRESSIONS) and node.children().size() > 1:
-                _compile_pattern(allowed.sparkSession, name, node)
-    except PySparkException as error:
+                _try_pattern(allowed.sparkSession, name, node)
+    except (PySparkException, ValueError) as error:
         return str(error).strip().splitlines()[0]
+    except Py4JJavaError as error:
+        return error.java_exception.getMessage()
     return None
 
 
@@ -156,10 +167,26 @@ def _expressions(node: JavaObject) -> Iterator[tuple[str, JavaObject]]:
         yield from _expressions(children.apply(index))
 
 
-def _compile_pattern(spark: SparkSession, name: str, node: JavaObject) -> None:
-    """Compile a constant pattern now; Spark would do so only when some row first reaches it."""
-    argument = node.children().apply(1)
-    pattern = argument.eval(None) if argument.foldable() else None
-    if pattern is not None:
-        regex = node.escape(pattern.toString()) if name == "Like" else pattern.toString()
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(regex)
+def _try_pattern(spark: SparkSession, name: str, node: JavaObject) -> None:
+    """Raise now what Spark would raise only when some row first reaches or matches the pattern."""
+    pattern = _constant(node, 1, "pattern")
+    if pattern is None:
+        return
+    compile_regex = getattr(spark._jvm, "java.util.regex.Pattern").compile
+    matcher = compile_regex(node.escape(pattern) if name == "Like" else pattern).matcher("")
+    if name.startswith("RegExpExtract"):
+        group = _constant(node, 2, "group number")
+        if group is not None and not 0 <= int(group) <= matcher.groupCount():
+            raise ValueError(f"the pattern {pattern!r} has no group {group}")
+    elif name == "RegExpReplace":
+        # The empty alternative matches at once, so the replacement's references are resolved.
+        matched = compile_regex(f"|{pattern}").matcher("")
+        matched.replaceFirst(_constant(node, 2, "replacement") or "")
+
+
+def _constant(node: JavaObject, position: int, role: str) -> str | None:
+    argument = node.children().apply(position)
+    if not argument.foldable():
+        raise ValueError(f"a {role} must be constant: one made from the row may be broken")
+    value = argument.eval(None)
+    return None if value is None else str(value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import is_true
@@ -42,11 +42,16 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
     Ties go to the greatest row, column by column, so the order of arrival never matters.
     """
-    others = [name for name in deliveries.columns if name not in ("txn_id", "loaded_at")]
-    latest = deliveries.groupBy("txn_id").agg(F.max(F.struct("loaded_at", *others)).alias("latest"))
+    latest = deliveries.groupBy("txn_id").agg(F.max(delivery_order(deliveries)).alias("latest"))
     return latest.select("txn_id", "latest.*").select(*deliveries.columns)
 
 
+def delivery_order(deliveries: DataFrame) -> Column:
+    """A value by which the newer of two deliveries of one transaction is the greater."""
+    others = [name for name in deliveries.columns if name not in ("txn_id", "loaded_at")]
+    return F.struct("loaded_at", *others)
+
+
 def feed_gaps(panel: DataFrame, min_days: int = 3, lookback_days: int = 7) -> DataFrame:
     """The runs of days on which a cobrand delivered nothing, up to the panel's last day.
 

@@ -11,6 +11,7 @@ from spendlens.functions.dates import period_start
 from spendlens.functions.measures import ratio
 from spendlens.functions.text import clean_text
 from spendlens.operators.capture import tagged_rows
+from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
@@ -119,11 +120,13 @@ def member_overlap(txns: DataFrame, min_share: Decimal = Decimal("0.005")) -> Da
     names = F.lit([row.merchant for row in large.select("merchant").collect()])
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _LOG_ENTRIES))
-    return (
+    pairs = (
         large.toDF("merchant_a", "sketch_a")
         .withColumn("merchant_b", F.explode(names.cast("array<string>")))
         .where(F.col("merchant_a") < F.col("merchant_b"))
-        .join(F.broadcast(large.toDF("merchant_b", "sketch_b")), "merchant_b")
+    )
+    return (
+        lookup_join(pairs, large.toDF("merchant_b", "sketch_b"), ["merchant_b"])
         .withColumn("overlap", F.least(ratio(both, either), F.lit(1.0)))
         .select("merchant_a", "merchant_b", "overlap")
     )

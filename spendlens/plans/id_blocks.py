@@ -6,11 +6,13 @@ Ids usually grow with time, so a load touches only a few blocks and the rest are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.sources import files
+from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace
 
-# Several gigabytes of transactions, which makes a few thousand blocks of the largest panels.
-ROWS_PER_BLOCK = 1 << 28
+# A few hundred megabytes of transactions: what one restated row costs to rewrite.
+ROWS_PER_BLOCK = 1 << 24
 
 
 def id_block(
@@ -29,3 +31,20 @@ def id_block(
         bits = min((ids_per_row * rows_per_block).bit_length() - 1, 63)
         files.publish_json(workspace.spark, path, {"id_bits": bits})
     return F.shiftright("txn_id", files.read_json(workspace.spark, path)["id_bits"])
+
+
+def stored_with_ids_of(load: DataFrame, table: SnapshotTable) -> DataFrame:
+    """The stored rows whose ``txn_id`` occurs in a load.
+
+    The load's blocks are first searched by their id column alone, within the load's range of ids.
+    Whole rows are then read only from the blocks with a hit, and only the hits are passed on.
+    """
+    parts = table.parts_of(load) & table.current().parts.keys()
+    if not parts:
+        return table.read(parts)
+    in_range = F.col("txn_id").between(*load.agg(F.min("txn_id"), F.max("txn_id")).first())
+    stored_ids = table.read(parts).select("txn_id").where(in_range)
+    found = lookup_join(stored_ids, load.select("txn_id"), ["txn_id"], "left_semi")
+    hits = Lookup(found.distinct())
+    rows = table.read(table.parts_of(hits.frame)).where(in_range)
+    return hits.join(rows, ["txn_id"], "left_semi")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import DateLike, period_start
 from spendlens.operators import quality
 from spendlens.operators.capture import prepare_transactions
-from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block
+from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block, stored_with_ids_of
 from spendlens.scaling.concurrency import run_together
+from spendlens.scaling.joins import lookup_join
+from spendlens.scaling.lineage import pin
 from spendlens.sources.tables import SCHEMAS, require_schema
 from spendlens.sources.workspace import Workspace
 
@@ -47,19 +49,19 @@ class LatestPanel:
         self.rows_per_block = rows_per_block
 
     def merge(self, load: DataFrame) -> None:
-        """Upsert a load by ``txn_id``, rewriting only the blocks of ids that it touches.
+        """Upsert a load by ``txn_id``, writing only the deliveries that beat the stored ones.
 
-        The newest delivery always wins, so loads may be replayed or come in any order.
+        The newest delivery always wins, so loads may come in any order, and a replay writes
+        nothing. New ids are appended; a block is rewritten only if one of its rows is replaced.
         """
-        block = id_block(self.workspace, self.NAME, load, self.rows_per_block)
-        table = self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"], block)
-        parts = table.parts_of(load)
-        if parts:
-            # Both sides hold an id at most once, so ranges of ids are balanced. They serve the
-            # merge and the layout of the files alike, and stored rows are shuffled only once.
-            contenders = table.read(parts).unionByName(quality.latest_deliveries(load))
-            merged = quality.latest_deliveries(contenders.repartitionByRange("txn_id"))
-            table.replace(parts, merged, is_clustered=True)
+        newest = pin(quality.latest_deliveries(load))
+        block = id_block(self.workspace, self.NAME, newest, self.rows_per_block)
+        table = self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"], block, ["txn_id"])
+        recency = quality.delivery_order(newest)
+        rivals = stored_with_ids_of(newest, table).select("txn_id", recency.alias("rival"))
+        compared = lookup_join(newest, rivals, ["txn_id"], "left")
+        winners = compared.where(F.isnull("rival") | (recency > F.col("rival"))).drop("rival")
+        table.upsert(winners, ["txn_id"])
 
     def read(self) -> DataFrame:
         """The table as the last complete merge left it."""

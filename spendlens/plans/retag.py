@@ -1,18 +1,21 @@
 """Rolling out new rules to a stored table of tags, with a log of what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.rules import TagFilter
 from spendlens.operators.tagging import tag_transactions
+from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block
+from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.sources import files
+from spendlens.sources.snapshots import SnapshotTable
 from spendlens.sources.workspace import Workspace
 
 _KEYS = ["filter_id", "txn_id"]
 _TAGS = "filter_id string, txn_id bigint, ir_date date, amount decimal(18,2)"
-_FILTER_GROUPS = 16
 
 
 def claims(prepared: DataFrame, filters: Sequence[TagFilter], version: str) -> DataFrame:
@@ -22,26 +25,54 @@ def claims(prepared: DataFrame, filters: Sequence[TagFilter], version: str) -> D
 
 
 class TagTable:
-    """The current tags, divided by filter, and a log of every merge's insertions and deletions.
+    """The current tags, divided by filter and block of ids, and a log of every merge's changes.
 
     Log entries name the version of the table that they lead to. They are written first, so a merge
     that stops halfway has logged only a version that does not exist, and its rerun replaces that.
     """
 
-    def __init__(self, workspace: Workspace) -> None:
-        by_filter = F.pmod(F.hash("filter_id"), F.lit(_FILTER_GROUPS))
-        self.tags = workspace.updatable("tags", _TAGS, by_filter)
+    def __init__(self, workspace: Workspace, rows_per_block: int = ROWS_PER_BLOCK) -> None:
+        self._workspace, self._rows_per_block = workspace, rows_per_block
+        self.tags = workspace.updatable("tags", _TAGS)
         logged = f"{_TAGS}, action string, version bigint"
         self._log = workspace.updatable("tag_changes", logged, F.col("version"))
 
     def create(self, tags: DataFrame) -> None:
         """Store the first tags, unless the table already exists."""
         if not self.tags.exists():
-            self.tags.replace((), tags)
+            tags = pin(tags)
+            self._divided(tags).replace((), tags)
 
-    def merge(self, wanted: DataFrame) -> None:
-        """Insert and delete tags until the table holds exactly the wanted ones, and log them."""
+    def roll_out(
+        self,
+        prepared: DataFrame,
+        filters: Sequence[TagFilter],
+        version: str,
+        input_version: int | None = None,
+    ) -> None:
+        """Make the table hold what the filters' rules of that version claim.
+
+        If ``input_version`` says that the input is that of the last roll-out, only the filters
+        whose rule has changed since are run and compared.
+        """
+        spark = self._workspace.spark
+        rules = {f.filter_id: (f.wide & f.versions()[version]).sql() for f in filters}
+        note = self._workspace.path("updatable", "tags_rolled_out.json")
+        last = files.read_json(spark, note) if files.exists(spark, note) else {}
+        if not self.tags.exists():
+            self.create(claims(prepared, filters, version))
+        elif input_version is None or last.get("of") != [input_version, self._version()]:
+            self.merge(claims(prepared, filters, version))
+        elif changed := {name for name, _ in rules.items() ^ last["rules"].items()}:
+            affected = [f for f in filters if f.filter_id in changed]
+            self.merge(claims(prepared, affected, version), changed)
+        files.write_json(spark, note, {"of": [input_version, self._version()], "rules": rules})
+
+    def merge(self, wanted: DataFrame, filter_ids: Collection[str] | None = None) -> None:
+        """Insert and delete tags until all or the given filters have the wanted ones; log them."""
         stored = self.tags.read()
+        if filter_ids is not None:
+            stored = stored.where(F.col("filter_id").isin(list(filter_ids)))
         details = F.struct("ir_date", "amount")
         compared = stored.select(*_KEYS, details.alias("stored")).join(
             wanted.select(*_KEYS, details.alias("wanted")), _KEYS, "full"
@@ -54,19 +85,27 @@ class TagTable:
         )
         if changes.isEmpty():
             return
-        version = self.tags.current().version + 1
+        version = self._version() + 1
         entries = changes.withColumn("version", F.lit(version).cast("bigint"))
         parts = self._log.parts_of(entries.limit(1))
         self._log.replace_where(F.col("version") == version, entries, parts)
-        self.tags.upsert(changes, _KEYS, keep=F.col("action") == "inserted")
+        self._divided(changes).upsert(changes, _KEYS, keep=F.col("action") == "inserted")
 
     def log(self) -> DataFrame:
         """The insertions and deletions of every completed merge."""
-        return self._log.read().where(F.col("version") <= self.tags.current().version)
+        return self._log.read().where(F.col("version") <= self._version())
 
     def last_merge(self) -> DataFrame:
         """The table's tags and those just removed, as ``kept``, ``inserted`` or ``deleted``."""
-        changes = self.log().where(F.col("version") == self.tags.current().version).drop("version")
-        unchanged = self.tags.read().join(changes, _KEYS, "left_anti")
+        changes = self.log().where(F.col("version") == self._version()).drop("version")
+        unchanged = lookup_join(self.tags.read(), changes.select(*_KEYS), _KEYS, "left_anti")
         kept = unchanged.withColumn("action", F.lit("kept"))
         return kept.unionByName(changes).select(*_KEYS, "action", "ir_date", "amount")
+
+    def _divided(self, tags: DataFrame) -> SnapshotTable:
+        """The table for writing. The first tags that it gets fix the width of its blocks."""
+        block = id_block(self._workspace, "tags", tags, self._rows_per_block)
+        return self._workspace.updatable("tags", _TAGS, F.hash("filter_id", block), _KEYS)
+
+    def _version(self) -> int:
+        return self.tags.current().version

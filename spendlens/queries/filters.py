@@ -9,7 +9,7 @@ from spendlens.plans import retag
 from spendlens.queries.defaults import AUDIT_START
 from spendlens.sources.reports import read_csv_export, write_csv_export
 from spendlens.sources.settings import load_filters
-from spendlens.sources.tables import read_spread, read_table
+from spendlens.sources.tables import read_spread, read_table, table_version
 from spendlens.sources.workspace import Workspace
 
 
@@ -117,8 +117,10 @@ def retag_merge(
     filters = _filters(spark, data_dir)
     accounts = prepare_transactions(read_spread(spark, data_dir, "account_txns"))
     table = retag.TagTable(workspace or Workspace.scratch(spark))
-    table.create(retag.claims(accounts, filters, "old"))
-    table.merge(retag.claims(accounts, filters, "new"))
+    input_version = table_version(spark, data_dir, "account_txns")
+    if not table.tags.exists():
+        table.roll_out(accounts, filters, "old", input_version)
+    table.roll_out(accounts, filters, "new", input_version)
     return table.last_merge()
 
 

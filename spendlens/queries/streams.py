@@ -25,7 +25,7 @@ def stream_rule_changes(
     """Log each arriving row on which a filter's old and new rule disagree."""
     workspace = workspace or Workspace.scratch(spark)
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))
-    arrivals = replay_table(workspace, data_dir, "panel_txns")
+    arrivals = _arrivals(workspace, data_dir, "panel_txns", every)
     return jobs.log_rule_changes(arrivals, workspace, filters, start, every).finish()
 
 
@@ -40,7 +40,7 @@ def stream_weekly_dtu(
     """Update a filter's weekly totals under both rules with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)
     change = load_filter(read_table(spark, data_dir, "tag_filters"), filter_id)
-    arrivals = replay_table(workspace, data_dir, "panel_txns")
+    arrivals = _arrivals(workspace, data_dir, "panel_txns", every)
     return jobs.track_weekly_metrics(arrivals, workspace, change, start, every).finish()
 
 
@@ -54,7 +54,7 @@ def stream_dropoff_cohort(
 ) -> DataFrame:
     """Update every merchant's cohort with each arriving batch."""
     workspace = workspace or Workspace.scratch(spark)
-    arrivals = replay_table(workspace, data_dir, "panel_txns")
+    arrivals = _arrivals(workspace, data_dir, "panel_txns", every)
     partitions = state_partitions or state_partitions_for(read_table(spark, data_dir, "panel_txns"))
     return jobs.track_dropoff_cohorts(
         arrivals, workspace, periods, every=every, state_partitions=partitions
@@ -66,8 +66,8 @@ def stream_reconcile_daily(
 ) -> DataFrame:
     """Update the daily comparison of the tagged tables as batches of either arrive."""
     workspace = workspace or Workspace.scratch(spark)
-    corp = replay_table(workspace, data_dir, "corp_tagged")
-    restaurant = replay_table(workspace, data_dir, "restaurant_tagged")
+    corp = _arrivals(workspace, data_dir, "corp_tagged", every)
+    restaurant = _arrivals(workspace, data_dir, "restaurant_tagged", every)
     return jobs.track_daily_gaps(corp, restaurant, workspace, every=every).finish()
 
 
@@ -76,5 +76,10 @@ def stream_dedupe_panel(
 ) -> DataFrame:
     """Pass on each arriving delivery unless an identical one came before."""
     workspace = workspace or Workspace.scratch(spark)
-    arrivals = replay_table(workspace, data_dir, "panel_txns")
+    arrivals = _arrivals(workspace, data_dir, "panel_txns", every)
     return jobs.drop_repeats(arrivals, workspace, every).finish()
+
+
+def _arrivals(workspace: Workspace, data_dir: str, table: str, every: str | None) -> DataFrame:
+    """A polling job's batches must not be sized by what happened to be there at its start."""
+    return replay_table(workspace, data_dir, table, batches=1 if every else 3)

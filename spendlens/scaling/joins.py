@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
 from spendlens.functions.measures import or_zero
 from spendlens.scaling.lineage import pin
@@ -66,12 +66,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hot = F.broadcast(found.frame) if found.is_small else found.frame
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition number splits even identical rows and, unlike a random salt, is the same
-        # when a lost task is run again.
-        sized = null_safe_join(side.withColumn("_salt", F.spark_partition_id()), hot, keys, "left")
+        sized = null_safe_join(side.withColumn("_salt", _salt(side, keys)), hot, keys, "left")
         return (
             sized.fillna(1, [own, other])
-            .withColumn(own, F.col("_salt") % F.col(own))
+            .withColumn(own, F.pmod("_salt", own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .drop("_salt")
         )
@@ -81,6 +79,16 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return joined.drop(*slices)
 
 
+def _salt(side: DataFrame, keys: list[str]) -> Column:
+    """A number that varies within a key and, unlike a random one, survives the rerun of a task.
+
+    The partition number splits even identical rows. The first plain column that is no key, usually
+    an id, splits those of one partition; hashing all columns would keep them from being pruned.
+    """
+    plain = [f.name for f in side.schema if isinstance(f.dataType, (NumericType, StringType))]
+    return F.hash(F.spark_partition_id(), *[name for name in plain if name not in keys][:1])
+
+
 def _hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: list[str], may_slice_lookup: bool
 ) -> DataFrame:

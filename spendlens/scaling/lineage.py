@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.session import overridden
+from spendlens.session import with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STEPS_BETWEEN_TABLES = 4
@@ -61,8 +61,7 @@ def pin_in_loop(frame: DataFrame, step: int) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost pieces are recomputed."""
-    with overridden(frame.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS, "true"):
-        frame.persist()
+    with_settings(frame, {_MERGE_SMALL_CACHED_PARTITIONS: "true"}).persist()
     try:
         yield frame
     finally:

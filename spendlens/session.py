@@ -1,10 +1,8 @@
-"""Starting a Spark session, and bending its settings for a moment."""
+"""Starting a Spark session, and giving single plans settings of their own."""
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Keeps stream state off the heap, and stores only its changes after each batch.
 STATE_ON_DISK = {
@@ -27,8 +25,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_OVERRIDING = threading.RLock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,13 +43,12 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     return sibling
 
 
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a setting just while a plan or a stream takes its own lasting copy of it."""
-    with _OVERRIDING:
-        before = spark.conf.get(key)
-        spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same frame in a sibling session, whose settings govern all that is built on it."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same frame in a new sibling of its session."""
+    return in_session(sibling_session(frame.sparkSession, settings), frame)

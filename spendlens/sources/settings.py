@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.rules import TAKES_NOTHING, Rule, TagFilter
 
-MAX_SETTINGS_ROWS = 10_000
+# A session setting and its default.
+MAX_SETTINGS_ROWS = ("spark.spendlens.maxSettingsRows", "10000")
 
 log = logging.getLogger(__name__)
 
 
-def settings_rows(settings: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> list[Row]:
+def settings_rows(settings: DataFrame) -> list[Row]:
     """All rows of a settings table. One too large to be hand-kept is refused, never cut short."""
+    max_rows = int(settings.sparkSession.conf.get(*MAX_SETTINGS_ROWS))
     rows = settings.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"a settings table may hold {max_rows} rows; run the job in several parts")
+        raise ValueError(f"a settings table may hold {max_rows} rows; see {MAX_SETTINGS_ROWS[0]}")
     return rows
 
 

@@ -6,7 +6,7 @@ A run that stops earlier leaves the previous manifest, and with it the previous
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import is_true
 from spendlens.functions.constants import constant_frame
-from spendlens.scaling.joins import null_safe_join
-from spendlens.scaling.lineage import cached
+from spendlens.scaling.joins import Lookup, lookup_join
+from spendlens.scaling.lineage import pin
 from spendlens.sources import files
 
-MAX_PARTS = 4096
+MAX_PARTS = 1 << 16
+# Appends scatter a part over many folders; beyond this many it is worth rewriting as one.
+MAX_FOLDERS_PER_PART = 32
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,23 @@ class SnapshotTable:
     """A table with one writer at a time and any number of readers.
 
     ``part`` is an integer expression that must give all versions of a row the same value. Choose it
-    so that an update touches few parts, such as the month for rows that arrive in time order.
+    so that an update touches few parts, such as the month for rows that arrive in time order. Each
+    file is sorted by ``order``, so that a scan for a range of those columns can skip most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, part: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        part: Column | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._layout = [] if part is None else ["_part"]
+        self._order = order
         part = F.lit(0) if part is None else F.coalesce(F.pmod(part, F.lit(MAX_PARTS)), F.lit(0))
         self._part = part.cast("string").alias("_part")
         self._seen = Snapshot()
@@ -81,16 +91,19 @@ class SnapshotTable:
         parts: Collection[str],
         rows: DataFrame,
         batch_id: int = -1,
-        is_clustered: bool = False,
+        carried_over: DataFrame | None = None,
     ) -> None:
         """Drop the given parts and add the rows, in one step.
 
-        Rows are shuffled by part into files of a good size, unless they are clustered so already.
+        The rows are shuffled by part into files of a good size. Stored rows that are
+        ``carried_over`` lie in such files already, and are copied without a shuffle.
         """
         before = self.current()
         data = f"data/{uuid.uuid4().hex}"
-        parted = rows.select("*", self._part)
-        laid_out = parted if is_clustered else parted.hint("rebalance", "_part")
+        parted = rows.select("*", self._part).hint("rebalance", *self._layout)
+        if carried_over is not None:
+            parted = parted.unionByName(carried_over.select("*", self._part))
+        laid_out = parted.sortWithinPartitions("_part", *self._order)
         laid_out.write.partitionBy("_part").parquet(f"{self.folder}/{data}")
         folders = {part: paths for part, paths in before.parts.items() if part not in parts}
         for name in self._part_folders(data):
@@ -111,25 +124,36 @@ class SnapshotTable:
         if batch_id > self.current().batch_id:
             self.replace((), rows, batch_id)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each part that appends have scattered over more than ``max_folders`` folders."""
+    def compact(
+        self, max_folders: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite, through ``fold``, each part that lies in more than ``max_folders`` folders."""
         stored = self.current().parts
         scattered = [part for part in stored if len(stored[part]) > max_folders]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, fold(self.read(scattered)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace one row for each key, null keys too; delete those that fail ``keep``.
 
-        Repeating an upsert leaves the same rows, so it is safe to retry.
+        Only the stored keys are searched, and only a part that loses a row is rewritten; the others
+        are appended to. Repeating an upsert leaves the same rows, so it is safe to retry.
         """
-        with cached(changes):
-            parts = self.parts_of(changes)
-            if parts:
-                stored = self.read(parts)
-                untouched = null_safe_join(stored, changes.select(*keys), keys, "left_anti")
-                written = changes if keep is None else changes.where(keep)
-                self.replace(parts, untouched.unionByName(written.select(*stored.columns)))
+        changes, key = pin(changes), F.struct(*keys).alias("_key")
+        parts = self.parts_of(changes)
+        if not parts:
+            return
+        stored, rewritten, untouched = self.read(parts), set(), None
+        if parts & self.current().parts.keys():
+            stored_keys = stored.select(key, self._part)
+            stale = Lookup(lookup_join(stored_keys, changes.select(key), ["_key"], "left_semi"))
+            if not stale.is_empty:
+                rewritten = {row[0] for row in stale.frame.select("_part").distinct().collect()}
+                keyed = self.read(rewritten).select("*", key)
+                untouched = stale.join(keyed, ["_key"], "left_anti").drop("_key")
+        written = changes if keep is None else changes.where(keep)
+        self.replace(rewritten, written.select(*stored.columns), carried_over=untouched)
+        self.compact(MAX_FOLDERS_PER_PART)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on."""

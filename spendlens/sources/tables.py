@@ -1,6 +1,7 @@
 """The input tables: their declared schemas and how they are read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.scaling.partitions import spread
@@ -41,8 +42,6 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
-    if name not in SCHEMAS:
-        raise ValueError(f"unknown table {name!r}; expected one of {', '.join(SCHEMAS)}")
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -53,7 +52,9 @@ def catalog_name(data_dir: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares a pass over the files' footers."""
+    """Read a table with its declared schema, if it has one, to spare a pass over the footers."""
+    if name not in SCHEMAS:
+        return read_as_stored(spark, data_dir, name)
     if listed := catalog_name(data_dir, name):
         return spark.table(listed).select(*StructType.fromDDL(SCHEMAS[name]).names)
     path = table_path(data_dir, name)
@@ -66,6 +67,20 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.table(listed) if listed else spark.read.parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``file`` of a table in a folder, with its ``bytes`` and when it was ``modified``."""
+    listed = spark.read.load(table_path(data_dir, name), "binaryFile")
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    return listed.select(*facts).toDF("file", "bytes", "modified")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes whenever a table's files do; None where they cannot be listed."""
+    if catalog_name(data_dir, name):
+        return None
+    return table_files(spark, data_dir, name).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for heavy work on each row, so that even a small one uses every core."""
     return spread(read_table(spark, data_dir, name))

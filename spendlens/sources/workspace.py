@@ -17,6 +17,7 @@ from spendlens.sources.snapshots import SnapshotTable
 
 # Written after a table's data and lost when an overwrite begins.
 _COMPLETE = "_SUCCESS"
+_ORIGIN = "_origin.json"
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,10 @@ class Workspace:
         checked_name(self.namespace)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
+    def scratch(cls, spark: SparkSession, table_format: str = "parquet") -> "Workspace":
         """A new, empty workspace in the cluster's shared folder."""
         name = f"spendlens_{uuid.uuid4().hex}"
-        return cls(spark, f"{shared_folder(spark).rstrip('/')}/{name}", name)
+        return cls(spark, f"{shared_folder(spark).rstrip('/')}/{name}", name, table_format)
 
     def path(self, *parts: str) -> str:
         """The full location of something inside the workspace."""
@@ -116,9 +117,21 @@ class Workspace:
             return Materialized(self.read(name), rebuilt=False)
         return Materialized(self.overwrite(name, build()), rebuilt=True)
 
-    def updatable(self, name: str, schema: str, part: Column | None = None) -> SnapshotTable:
+    def record_origin(self, name: str, **facts: Any) -> None:
+        """Note what a table was built from. The note goes when the table is next overwritten."""
+        files.publish_json(self.spark, f"{self._location(name)}/{_ORIGIN}", facts)
+
+    def origin(self, name: str) -> dict[str, Any] | None:
+        """What a table was built from, if that was recorded."""
+        path = f"{self._location(name)}/{_ORIGIN}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+
+    def updatable(
+        self, name: str, schema: str, part: Column | None = None, order: Sequence[str] = ()
+    ) -> SnapshotTable:
         """A table that is merged into or appended to rather than overwritten."""
-        return SnapshotTable(self.spark, self.path("updatable", checked_name(name)), schema, part)
+        folder = self.path("updatable", checked_name(name))
+        return SnapshotTable(self.spark, folder, schema, part, order)
 
     def metadata(self, name: str) -> dict[str, str]:
         """A table's extended catalog metadata, such as ``Provider`` and ``Location``."""

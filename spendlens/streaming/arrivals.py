@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendlens.session import overridden
+from spendlens.functions.measures import total
+from spendlens.session import with_settings
 from spendlens.sources import files
-from spendlens.sources.tables import SCHEMAS, catalog_name, read_table, table_path
+from spendlens.sources.tables import SCHEMAS, catalog_name, table_files, table_path
 from spendlens.sources.workspace import Workspace
 
-MAX_FILES_PER_BATCH = 10_000
+# A session setting and its default. A batch takes files up to this size in all, or a single one.
+MAX_BATCH_BYTES = ("spark.spendlens.maxBatchBytes", str(256 << 30))
+
 _MIN_ROWS_PER_PIECE = 25_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -30,52 +35,61 @@ class RunningJob(NamedTuple):
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    most = int(spark.conf.get(*MAX_BATCH_BYTES))
+    reader = spark.readStream.option("maxBytesPerTrigger", min(bytes_per_batch or most, most))
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, or more if it is very large.
+    """A stored table, and all files that are added to it later, as a stream.
 
-    A folder of files is streamed where it lies, and files added to it later are picked up too. A
-    file source cannot divide a file, so a table that is a single file is first copied in pieces.
+    What is there now comes in at least about ``batches`` batches; ask for 1 to make them as large
+    as ``spark.spendlens.maxBatchBytes`` allows. A file source cannot divide a file, so if the first
+    start finds too few files, those are read from a copy in pieces. It also reads no file twice,
+    so a file that has changed since an earlier start is an error.
     """
     spark = workspace.spark
     if listed := catalog_name(data_dir, table):
-        return spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).table(listed)
-    folder, stored = table_path(data_dir, table), read_table(spark, data_dir, table)
-    if files.is_file(spark, folder):
-        folder = workspace.path("replays", table)
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            writer = stored.write.option("maxRecordsPerFile", _rows_per_piece(stored, batches))
-            writer.parquet(folder, mode="overwrite")
-        stored = spark.read.schema(stored.schema).parquet(folder)
-    files_per_batch = math.ceil(len(stored.inputFiles()) / batches) or MAX_FILES_PER_BATCH
-    return read_arrivals(spark, folder, table, min(files_per_batch, MAX_FILES_PER_BATCH))
+        most = spark.conf.get(*MAX_BATCH_BYTES)
+        return spark.readStream.option("maxBytesPerTrigger", most).table(listed)
+    listing, folder = table_files(spark, data_dir, table), workspace.path("replays", table)
+    _require_unchanged(listing, f"{folder}/seen")
+    if not files.exists(spark, f"{folder}/copy.json"):
+        copy = _copy_in_pieces(listing, table, f"{folder}/pieces", batches)
+        files.publish_json(spark, f"{folder}/copy.json", copy)
+    copy = files.read_json(spark, f"{folder}/copy.json")
+
+    share = math.ceil(listing.agg(total("bytes")).first()[0] / batches) if batches > 1 else None
+    arrivals = read_arrivals(spark, files.as_glob(table_path(data_dir, table)), table, share)
+    if not copy["files"]:
+        return arrivals
+    reader = spark.readStream.option("maxFilesPerTrigger", copy["pieces_per_batch"])
+    pieces = reader.schema(SCHEMAS[table]).parquet(f"{folder}/pieces")
+    return pieces.union(arrivals.where(~F.col("_metadata.file_path").isin(copy["files"])))
+
+
+def with_state_partitions(arrivals: DataFrame, partitions: int | None) -> DataFrame:
+    """The stream, set to keep its state in so many partitions rather than the session's number.
+
+    Every batch commits each of them, and the first start fixes them for good.
+    """
+    return with_settings(arrivals, {_PARTITIONS: partitions}) if partitions else arrivals
 
 
 def start(
-    writer: DataStreamWriter,
-    workspace: Workspace,
-    name: str,
-    every: str | None,
-    state_partitions: int | None = None,
+    writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in the workspace.
 
     It polls at the interval ``every``, such as ``"5 minutes"``. Without one it works through the
-    files that are there, batch by batch, and then ends. Every batch commits each of the
-    ``state_partitions``, which default to the session's shuffle partitions and are fixed for good
-    by the first start.
+    files that are there, batch by batch, and then ends.
     """
     writer = writer.option("checkpointLocation", workspace.path("stream_checkpoints", name))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    spark = workspace.spark
-    with overridden(spark, _PARTITIONS, state_partitions or spark.conf.get(_PARTITIONS)):
-        return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start()
 
 
 def state_partitions_for(stored: DataFrame) -> int:
@@ -85,9 +99,32 @@ def state_partitions_for(stored: DataFrame) -> int:
     return min(usable, int(spark.conf.get(_PARTITIONS)))
 
 
-def _rows_per_piece(stored: DataFrame, batches: int) -> int:
-    """Enough pieces to give each core one in every batch, unless they would be tiny."""
-    rows = stored.count()
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    pieces_per_batch = min(cores, rows // (batches * _MIN_ROWS_PER_PIECE)) or 1
-    return math.ceil(rows / (batches * pieces_per_batch))
+def _require_unchanged(listing: DataFrame, record: str) -> None:
+    """Raise if a listed file differs from its record, and record the files that are new."""
+    spark, unrecorded = listing.sparkSession, listing
+    if files.exists(spark, record):
+        recorded = spark.read.schema(listing.schema).parquet(record)
+        unrecorded = listing.subtract(recorded)
+        if changed := unrecorded.join(recorded, "file", "left_semi").first():
+            raise RuntimeError(
+                f"{changed.file} has changed since the stream first saw it;"
+                " deliver new rows as new files, or start again in a new workspace"
+            )
+    unrecorded.hint("rebalance").write.parquet(record, mode="append")
+
+
+def _copy_in_pieces(listing: DataFrame, table: str, folder: str, batches: int) -> dict[str, Any]:
+    """Copy a table that has fewer files than batches. Returns which files, and how to read them."""
+    spark, found = listing.sparkSession, listing.head(batches)
+    if not 0 < len(found) < batches:
+        return {"files": []}
+    paths = [unquote(row.file) for row in found]
+    stored = spark.read.schema(SCHEMAS[table]).parquet(*map(files.as_glob, paths))
+    size, rows = sum(row.bytes for row in found), stored.count()
+    batches = max(batches, math.ceil(size / int(spark.conf.get(*MAX_BATCH_BYTES))))
+    # Enough pieces to give each core one in every batch, unless they would be tiny.
+    cores = spark.sparkContext.defaultParallelism
+    per_batch = min(cores, rows // (batches * _MIN_ROWS_PER_PIECE)) or 1
+    writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / (batches * per_batch)))
+    writer.parquet(folder, mode="overwrite")
+    return {"files": [row.file for row in found], "pieces_per_batch": per_batch}

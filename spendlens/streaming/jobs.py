@@ -11,21 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.activity import Activity, Thresholds
-from spendlens.functions.dates import DateLike, Periods, week_end
+from spendlens.functions.dates import DateLike, Periods, on_days, week_end, week_number
 from spendlens.functions.measures import dollars
 from spendlens.functions.rules import RuleChange, TagFilter
 from spendlens.operators import capture
 from spendlens.operators.dropoff import MEMBER_KEYS, merchant_activity
 from spendlens.operators.reconcile import Markers, daily_gaps
 from spendlens.operators.tagging import all_rule_diffs
-from spendlens.plans.id_blocks import id_block
-from spendlens.scaling.joins import Lookup, null_safe_join
-from spendlens.scaling.lineage import cached
+from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block, stored_with_ids_of
+from spendlens.scaling.joins import lookup_join
+from spendlens.scaling.lineage import cached, pin
+from spendlens.sources.snapshots import MAX_FOLDERS_PER_PART
 from spendlens.sources.workspace import Workspace, checked_name
-from spendlens.streaming.arrivals import RunningJob, start
-
-# Appends scatter a part over many folders; beyond this many it is rewritten as one.
-_MAX_FOLDERS_PER_PART = 32
+from spendlens.streaming.arrivals import RunningJob, start, with_state_partitions
 
 
 def log_rule_changes(
@@ -58,7 +56,7 @@ def track_weekly_metrics(
     """Keep weekly dollars, transactions and exact users under both of a filter's rules.
 
     A week's set of members is too large for one state entry. Instead each batch's totals per
-    member are stored, and the weeks that the batch touches are summed again from those.
+    member are stored by week, and only the weeks that the batch touches are summed again.
     """
     name = f"weekly_metrics_{checked_name(change.filter_id)}"
     keys = ["version", "type", "week_enddate"]
@@ -67,31 +65,29 @@ def track_weekly_metrics(
     member_weeks = workspace.updatable(
         f"{name}_members",
         f"{key_schema}, unique_mem_id string, {totals_schema}",
-        F.year("week_enddate"),
+        week_number("week_enddate"),
     )
     metrics = workspace.updatable(name, f"{key_schema}, {totals_schema}, users bigint")
+    sums = [dollars("dollars").alias("dollars"), F.sum("transactions").alias("transactions")]
+
+    def per_member(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "unique_mem_id").agg(*sums)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        week = F.unix_date("week_enddate")
-        per_member = batch.groupBy(*keys, "unique_mem_id").agg(
-            dollars().alias("dollars"), F.count("*").alias("transactions")
-        )
-        with cached(per_member):
-            weeks = [row[0] for row in per_member.select(week).distinct().collect()]
-            parts = member_weeks.parts_of(per_member)
-            member_weeks.append_batch(per_member, batch_id)
-        touched = member_weeks.read(parts).where(week.isin(weeks))
-        totals = touched.groupBy(*keys).agg(
-            dollars("dollars").alias("dollars"),
-            F.sum("transactions").alias("transactions"),
-            F.count_distinct("unique_mem_id").alias("users"),
-        )
-        metrics.replace_where(week.isin(weeks), totals)
-        member_weeks.compact(_MAX_FOLDERS_PER_PART)
+        with cached(per_member(batch)) as added:
+            days = added.select(F.unix_date("week_enddate")).distinct().collect()
+            parts = member_weeks.parts_of(added)
+            member_weeks.append_batch(added, batch_id)
+        is_touched = on_days("week_enddate", [row[0] for row in days])
+        touched = member_weeks.read(parts).where(is_touched)
+        totals = touched.groupBy(*keys).agg(*sums, F.count_distinct("unique_mem_id").alias("users"))
+        metrics.replace_where(is_touched, totals)
+        member_weeks.compact(MAX_FOLDERS_PER_PART, fold=per_member)
 
     diff = capture.candidate_diff(capture.prepare_transactions(arrivals, since), change)
     taken = capture.by_version(diff).select("*", week_end())
-    writer = taken.select(*keys, "unique_mem_id", "amount").writeStream.foreachBatch(store)
+    figures = F.col("amount").alias("dollars"), F.lit(1).alias("transactions")
+    writer = taken.select(*keys, "unique_mem_id", *figures).writeStream.foreachBatch(store)
     return RunningJob(start(writer, workspace, name, every), metrics.read)
 
 
@@ -105,18 +101,28 @@ def track_dropoff_cohorts(
 ) -> RunningJob:
     """Keep every merchant's cohort current, as customers enter it and late rows take them out.
 
-    The state is four integers per customer and merchant, and rows outside the periods add none.
+    The state is four integers per customer and merchant, and rows outside the periods add none. A
+    batch appends the power users whom it changed, and each customer's latest row counts. Now and
+    then the stored rows are folded into those of the current members.
     """
-    name = "dropoff_cohorts"
-    activity = merchant_activity(arrivals, periods)
-    cohorts = workspace.updatable(name, activity.schema.toDDL())
-    dropped = thresholds.dropped(Activity.columns())
-    # Counts only grow, so a customer who is not a power user now was never in a cohort.
+    name, keys = "dropoff_cohorts", ["merchant", *MEMBER_KEYS]
+    activity = merchant_activity(with_state_partitions(arrivals, state_partitions), periods)
+    changes = workspace.updatable(name, activity.schema.toDDL())
+
+    def members(rows: DataFrame) -> DataFrame:
+        # Counts only grow, so the largest are the latest.
+        latest = rows.groupBy(*keys).agg(*(F.max(count).alias(count) for count in Activity._fields))
+        return latest.where(thresholds.dropped(Activity.columns()))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        # Pinned even if it is stored already, because only a batch that is read commits its state.
+        changes.append_batch(pin(changed), batch_id)
+        changes.compact(MAX_FOLDERS_PER_PART, fold=members)
+
+    # A customer who is not a power user now never was one, and so never was in a cohort.
     power_users = activity.where(thresholds.power_user(Activity.columns()))
-    writer = power_users.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: cohorts.upsert(changed, ["merchant", *MEMBER_KEYS], keep=dropped)
-    )
-    return RunningJob(start(writer, workspace, name, every, state_partitions), cohorts.read)
+    writer = power_users.writeStream.outputMode("update").foreachBatch(store)
+    return RunningJob(start(writer, workspace, name, every), lambda: members(changes.read()))
 
 
 def track_daily_gaps(
@@ -132,35 +138,38 @@ def track_daily_gaps(
     The state is one row per brand and day, so it stays small however many purchases there are.
     """
     name = "daily_gaps"
-    gaps = daily_gaps(corp, restaurant, markers)
+    gaps = with_state_partitions(daily_gaps(corp, restaurant, markers), state_partitions)
     table = workspace.updatable(name, gaps.schema.toDDL(), F.year("ir_date"))
     writer = gaps.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.upsert(changed, ["merchant", "ir_date"])
     )
-    return RunningJob(start(writer, workspace, name, every, state_partitions), table.read)
+    return RunningJob(start(writer, workspace, name, every), table.read)
 
 
-def drop_repeats(arrivals: DataFrame, workspace: Workspace, every: str | None = None) -> RunningJob:
+def drop_repeats(
+    arrivals: DataFrame,
+    workspace: Workspace,
+    every: str | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> RunningJob:
     """Append each delivery that no earlier one equals in all but ``loaded_at``.
 
     A repeat may come at any distance, so stream state would have to hold the whole panel. The
-    stored table is the memory instead, and a batch reads only the blocks of ids that it touches.
-    If its ids fit in a broadcast, only the stored rows with those ids are shuffled.
+    stored table is the memory instead, and a batch meets only the stored rows of its own ids.
     """
     name = "distinct_deliveries"
     deliveries = arrivals.drop("loaded_at")
     schema = deliveries.schema.toDDL()
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        whole = F.struct(*batch.columns).alias("delivery")
         with cached(batch.distinct()) as distinct:
-            table = workspace.updatable(name, schema, id_block(workspace, name, distinct))
-            earlier = table.read(table.parts_of(distinct))
-            ids = Lookup(distinct.select("txn_id"))
-            if ids.is_small:
-                earlier = ids.join(earlier, ["txn_id"], "left_semi")
-            unseen = null_safe_join(distinct, earlier, distinct.columns, "left_anti")
-            table.append_batch(unseen, batch_id)
-        table.compact(_MAX_FOLDERS_PER_PART)
+            block = id_block(workspace, name, distinct, rows_per_block)
+            table = workspace.updatable(name, schema, block, ["txn_id"])
+            earlier = stored_with_ids_of(distinct, table).select(whole)
+            unseen = lookup_join(distinct.select(whole), earlier, ["delivery"], "left_anti")
+            table.append_batch(unseen.select("delivery.*"), batch_id)
+        table.compact(MAX_FOLDERS_PER_PART)
 
     query = start(deliveries.writeStream.foreachBatch(store), workspace, name, every)
     return RunningJob(query, workspace.updatable(name, schema).read)

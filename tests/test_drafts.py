@@ -17,6 +17,7 @@ from tests.support import day, frame, panel, rows_of, stored_rows, write_tables
         "amount > 0 -- refunds are negative",
         "description RLIKE 'SELECT|\\\\('",
         "regexp_extract(description, '#([0-9]+)') IN ('1', '2')",
+        "regexp_replace(description, '(A)(?<rest>B)', '$1${rest}') = description",
         "exists(array('A', 'B'), word -> contains(description, word))",
         "description LIKE ANY ('A%', 'B%')",
         "description ILIKE 'acme(%' AND amount BETWEEN 1 AND 2",
@@ -47,6 +48,12 @@ def test_valid_conditions(spark, text):
         "size(split(description, '(')) > 1",
         r"description LIKE 'ACME\\d'",
         r"description ILIKE 'ACME\\d'",
+        "regexp_extract(description, 'ACME', 1) = 'ACME'",
+        "size(regexp_extract_all(description, '(A)', -1)) > 0",
+        "regexp_extract(description, '(A)', int(amount)) = 'A'",
+        "regexp_replace(description, 'ACME', '$2') = ''",
+        "description RLIKE description",
+        "description LIKE description",
         "assert_true(amount > 0) IS NULL",
         "amount > :least",
         "max(amount) > 0",
@@ -73,6 +80,20 @@ def test_a_draft_that_fails_on_some_rows_does_not_stop_the_others(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_a_draft_that_would_abort_the_scan_is_reported_by_both_jobs(spark, tmp_path, workspace):
+    texts = ["regexp_extract(description,'ACME',1) = 'ACME'", "description RLIKE description"]
+    conditions = [{"filter_id": "A", "condition_text": text} for text in ["false", *texts, "true"]]
+    rows = [{"description": "ACME ("}]
+    data_dir = write_tables(tmp_path, panel_txns=rows, sql_conditions=conditions)
+
+    measured = sql_condition_capture(spark, data_dir)
+    assert rows_of(measured, "condition_id", "taken") == [(1, 0), (2, None), (3, None), (4, 1)]
+    compared = sql_condition_changes(spark, data_dir, workspace=workspace)
+    assert rows_of(compared) == [(4, 1, "A", 1, 0, 10, 0)]
+    problems = workspace.summary("invalid_conditions")["problems"]
+    assert "no group 1" in problems["2"] and "constant" in problems["3"]
+
+
 def _matches(pattern):
     return lambda row: None if row["text"] is None else bool(re.search(pattern, row["text"]))
 

@@ -15,7 +15,7 @@ from spendlens.functions.rules import as_column
 from spendlens.functions.sql_text import quote_text
 from spendlens.operators.capture import capture_rule
 from spendlens.operators.tagging import all_rule_diffs
-from spendlens.sources.settings import load_filter, settings_rows
+from spendlens.sources.settings import MAX_SETTINGS_ROWS, load_filter, settings_rows
 from tests.support import frame, panel, rows_of, values_of
 
 _ATOMS = ["A", "B", "C", "ABC", "BCA", "CAB", "AAB", " ", ".", r"\W", r"\.", "[AB]", "[^C]"]
@@ -150,6 +150,7 @@ def test_an_absent_filter_selects_nothing(spark):
     assert capture_rule(panel(spark, [{}, {"description": ""}]), absent.wide).isEmpty()
 
 
-def test_oversized_settings_are_refused_rather_than_cut(spark):
+def test_oversized_settings_are_refused_rather_than_cut(spark, configure):
+    configure(MAX_SETTINGS_ROWS[0], 5)
     with pytest.raises(ValueError, match="may hold 5 rows"):
-        settings_rows(spark.range(6), max_rows=5)
+        settings_rows(spark.range(6))

@@ -7,10 +7,11 @@ import pytest
 
 from spendlens import Rule, TagFilter
 from spendlens.operators.reconcile import Markers
+from spendlens.queries import streams
 from spendlens.queries.defaults import PERIODS
 from spendlens.streaming import jobs
-from spendlens.streaming.arrivals import read_arrivals, replay_table
-from tests.support import arrow_table, day, rows_of
+from spendlens.streaming.arrivals import MAX_BATCH_BYTES, read_arrivals, replay_table
+from tests.support import arrow_table, day, rows_of, write_tables
 
 ACME = TagFilter("ACME", wide=Rule("ACME"), old=Rule("OLD"), new=Rule("ACME"))
 
@@ -27,7 +28,7 @@ class Inbox:
         pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
 
     def stream(self):
-        return read_arrivals(self.spark, str(self.folder), self.table, files_per_batch=1)
+        return read_arrivals(self.spark, str(self.folder), self.table, bytes_per_batch=1)
 
 
 @pytest.fixture
@@ -131,3 +132,90 @@ def test_a_single_file_is_replayed_in_several_batches(awkward_dir, workspace):
     job = jobs.log_rule_changes(arrivals, workspace, [ACME])
     job.finish()
     assert [progress.batchId for progress in job.query.recentProgress] == [0, 1, 2]
+
+
+def committed_batches(workspace) -> int:
+    return len(list(Path(workspace.folder).glob("stream_checkpoints/*/commits/[0-9]*")))
+
+
+def data_files(workspace, table: str) -> set[Path]:
+    return set(Path(workspace.folder, "updatable", table).rglob("*.parquet"))
+
+
+def test_a_folder_of_one_file_comes_in_batches_and_may_grow(spark, tmp_path, workspace):
+    folder = tmp_path / "panel_txns.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table("panel_txns", [{}] * 6), folder / "first [1].parquet")
+    assert streams.stream_dedupe_panel(spark, str(tmp_path), workspace=workspace).count() == 6
+    assert committed_batches(workspace) == 3
+    pq.write_table(arrow_table("panel_txns", [{}] * 8), folder / "second.parquet")
+    assert streams.stream_dedupe_panel(spark, str(tmp_path), workspace=workspace).count() == 8
+
+
+def test_a_copied_file_is_counted_once_and_may_not_change(spark, tmp_path, workspace):
+    def catch_up():
+        cohort = streams.stream_dropoff_cohort(spark, str(tmp_path), workspace=workspace)
+        return rows_of(cohort, "txns_good")
+
+    write_tables(tmp_path, panel_txns=[{"primary_merchant_name": "Acme"}] * 6)
+    assert catch_up() == catch_up() == [(6,)]
+    write_tables(tmp_path, panel_txns=[{"primary_merchant_name": "Acme"}] * 12)
+    with pytest.raises(RuntimeError, match="has changed"):
+        catch_up()
+
+
+def test_a_folders_batches_are_bounded_in_bytes(spark, configure, tmp_path, workspace):
+    folder = tmp_path / "panel_txns.parquet"
+    folder.mkdir()
+    for number in range(6):
+        pq.write_table(arrow_table("panel_txns", [{}]), folder / f"{number}.parquet")
+    pq.write_table(arrow_table("tag_filters", []), tmp_path / "tag_filters.parquet")
+    configure(MAX_BATCH_BYTES[0], (folder / "0.parquet").stat().st_size)
+    streams.stream_rule_changes(spark, str(tmp_path), workspace=workspace)
+    assert committed_batches(workspace) == 6
+
+
+def test_a_batch_of_deliveries_reads_only_its_own_blocks(inbox, workspace):
+    inbox.deliver([{}] * 64)
+    jobs.drop_repeats(inbox.stream(), workspace, rows_per_block=16).finish()
+    for path in data_files(workspace, "distinct_deliveries"):
+        if path.parent.name != "_part=0":
+            path.write_text("corrupted on purpose, so that reading it would fail")
+    before = data_files(workspace, "distinct_deliveries")
+    inbox.deliver([{}, {"amount": 11}])
+    jobs.drop_repeats(inbox.stream(), workspace).query.awaitTermination()
+    [added] = data_files(workspace, "distinct_deliveries") - before
+    assert pq.read_table(added)["txn_id"].to_pylist() == [2]
+
+
+def test_a_batch_appends_only_the_customers_whom_it_changed(inbox, workspace, monkeypatch):
+    def catch_up():
+        before = data_files(workspace, "dropoff_cohorts")
+        size = jobs.track_dropoff_cohorts(inbox.stream(), workspace, PERIODS).finish().count()
+        added = data_files(workspace, "dropoff_cohorts") - before
+        return size, sum(pq.read_metadata(path).num_rows for path in added)
+
+    def visit(member, **fields):
+        return {"primary_merchant_name": "Acme", "unique_mem_id": str(member), **fields}
+
+    inbox.deliver([visit(member) for member in range(20)] * 5)
+    assert catch_up() == (20, 20)
+    inbox.deliver([visit(0, ir_date="2023-07-01")])
+    assert catch_up() == (19, 1)
+    monkeypatch.setattr(jobs, "MAX_FOLDERS_PER_PART", 2)
+    inbox.deliver([visit(1, ir_date="2023-07-01")])
+    assert catch_up() == (18, 1 + 18)
+
+
+def test_a_batch_reads_only_its_own_weeks_and_compaction_folds_them(inbox, workspace, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_FOLDERS_PER_PART", 1)
+    inbox.deliver([{"ir_date": "2023-02-22"}])
+    jobs.track_weekly_metrics(inbox.stream(), workspace, ACME).finish()
+    [other_week] = data_files(workspace, "weekly_metrics_acme_members")
+    other_week.write_text("corrupted on purpose, so that reading it would fail")
+    inbox.deliver([{}])
+    inbox.deliver([{}])
+    metrics = jobs.track_weekly_metrics(inbox.stream(), workspace, ACME).finish()
+    assert rows_of(metrics, "transactions", "users") == [(1, 1), (2, 1)]
+    stored = workspace.updatable("weekly_metrics_acme_members", "transactions bigint")
+    assert rows_of(stored.read([max(stored.current().parts)])) == [(2,)]

@@ -1,5 +1,9 @@
 """The jobs that keep stored tables up to date."""
 
+from functools import partial
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +12,7 @@ from spendlens.plans import retag
 from spendlens.plans.panel import LatestPanel, run_quality_gate, store_prepared
 from spendlens.plans.weekly import WeeklyMetrics
 from spendlens.sources import files
+from spendlens.sources.snapshots import SnapshotTable
 from tests.support import day, panel, rows_of, values_of
 
 
@@ -58,6 +63,42 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, workspace, monkeypa
     assert amounts == [(1, None), (2, 10), (3, 10), (4, 10), (100, 10)]
 
 
+def rows_written(workspace, table, action):
+    """How many rows an action writes to the files of an updatable table."""
+    folder = Path(workspace.folder, "updatable", table)
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before)
+
+
+def test_a_load_costs_what_it_changes(spark, workspace):
+    def merge(rows):
+        latest = LatestPanel(workspace, rows_per_block=16)
+        return rows_written(workspace, latest.NAME, lambda: latest.merge(panel(spark, rows)))
+
+    first = [{"txn_id": key} for key in range(63)]
+    assert merge(first) == 63
+    assert merge(first) == 0
+    assert merge([{"txn_id": 63}, {"txn_id": 5, "loaded_at": "2020-01-01"}]) == 1
+    assert merge([{"txn_id": 20, "loaded_at": "2024-01-01"}]) == 16
+
+
+def test_a_roll_out_runs_changed_filters_only_and_rewrites_their_blocks_only(spark, workspace):
+    rows = panel(spark, [{"txn_id": key, "description": f"ACME {key}"} for key in range(64)])
+    steady = TagFilter("STEADY", Rule("ACME"), old=Rule(), new=Rule())
+    filters = [steady, TagFilter("EDITED", Rule("ACME"), old=Rule(), new=Rule(excludes=" 3$"))]
+    table = retag.TagTable(workspace, rows_per_block=16)
+
+    def roll_out(source, version, input_version):
+        action = partial(table.roll_out, source, filters, version, input_version)
+        return rows_written(workspace, "tags", action)
+
+    assert roll_out(rows, "old", 1) == 128
+    assert roll_out(rows, "new", 1) == 15
+    assert roll_out(rows.where(F.raise_error(F.lit("it was read")).isNull()), "new", 1) == 0
+    assert roll_out(rows.union(panel(spark, [{"txn_id": 64}])), "new", 2) == 2
+
+
 def test_random_ids_do_not_scatter_the_table_over_many_files(spark, workspace):
     latest = LatestPanel(workspace)
     latest.merge(panel(spark, [{}] * 500).withColumn("txn_id", F.xxhash64("txn_id")))
@@ -72,7 +113,7 @@ def test_a_stopped_or_repeated_retagging_is_logged_exactly_once(spark, workspace
     table.create(retag.claims(rows, filters, "old"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table.tags, "upsert", stop)
+        patch.setattr(SnapshotTable, "upsert", stop)
         table.merge(retag.claims(rows, filters, "new"))
     assert (values_of(table.tags.read(), "txn_id"), table.log().count()) == ([1, 2], 0)
 
