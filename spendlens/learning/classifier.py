@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from spendlens.functions.constants import constant_frame
 from spendlens.scaling.lineage import pin
 
+# Spark's estimators want a limit on iterations. With this one, only convergence stops them.
+UNTIL_CONVERGED = 2**31 - 1
 
-def train_classifier(
-    examples: DataFrame, path: str, penalty: float, features: int, iterations: int = 20
-) -> None:
+
+def train_classifier(examples: DataFrame, path: str, penalty: float, features: int) -> int:
     """Fit a model to rows of ``tokens`` and a boolean ``label``, and save it at a new ``path``.
 
     Equal examples are folded into one weighted row first. ``penalty`` is the L2 penalty in units of
-    one example, so its pull fades as the data grows.
+    one example, so its pull fades as the data grows. Returns the iterations until convergence.
     """
     # One blank example of each outcome makes even empty or one-sided data trainable.
     blanks = [[[], False, 1], [[], True, 1]]
@@ -27,10 +28,12 @@ def train_classifier(
         weightCol="count",
         regParam=penalty / training.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=iterations,
+        maxIter=UNTIL_CONVERGED,
         tol=1e-4,
     )
-    estimator.fit(_hashed(training, features)).save(path)
+    model = estimator.fit(_hashed(training, features))
+    model.save(path)
+    return model.summary.totalIterations
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:

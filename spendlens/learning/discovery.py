@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import matching
 from spendlens.functions.columns import is_true, once
-from spendlens.functions.measures import dollars_or_zero
+from spendlens.functions.measures import dollars_or_zero, ratio, total
 from spendlens.functions.rules import TagFilter
 from spendlens.functions.text import clean_text, distinct_words, is_tagged
 from spendlens.operators.capture import of_types
@@ -23,8 +23,16 @@ from spendlens.scaling.lineage import pin
 # A word names a tagged merchant if more than this share of its tagged rows has that merchant.
 _NAMING_SHARE = 0.6
 _MIN_NAMING_ROWS = 3
+# Wrong tags give a word of an untagged merchant far less than this share of tagged rows.
+_MIN_TAGGED_SHARE = 0.1
+_MIN_MERCHANTS = 3
 # A spelling is a slip if its neighbour is at least this many times as common.
 _SLIP_FACTOR = 4
+# Words with which banks describe their own entries.
+_BANK_WORDS = (
+    "ACCOUNT ATM BALANCE CASH CHECK DEPOSIT FEE INTEREST LOAN OVERDRAFT PAYROLL SAVINGS TRANSFER"
+    " WIRE WITHDRAWAL"
+).split()
 
 
 def discover_merchants(
@@ -33,7 +41,7 @@ def discover_merchants(
     """Each uncovered description with the ``merchant`` that it was clustered into.
 
     A cluster is named by its first word and by the word that usually follows, if one does. A bank's
-    own recurring texts, such as transfers and fees, form clusters too.
+    own recurring texts, such as transfers and fees, form clusters too and get ``is_bank_entry``.
     """
     vocabulary = pin(_tagged_vocabulary(prepared))
     named = pin(_name_words(_uncovered_texts(prepared, filters), vocabulary))
@@ -47,8 +55,39 @@ def discover_merchants(
     merchants = merchants.where(F.col("merchant_transactions") >= min_transactions).select(
         "cluster", F.concat_ws(" ", "cluster", sequel).alias("merchant"), "merchant_transactions"
     )
-    return lookup_join(clustered, merchants, ["cluster"]).select(
-        "merchant", "description", "transactions", "dollars", "merchant_transactions"
+    is_bank_entry = F.arrays_overlap(F.split("merchant", " "), F.lit(_BANK_WORDS))
+    return (
+        lookup_join(clustered, merchants, ["cluster"])
+        .select("merchant", "description", "transactions", "dollars", "merchant_transactions")
+        .withColumn("is_bank_entry", is_bank_entry)
+    )
+
+
+def rediscovery_scores(prepared: DataFrame, min_transactions: int = 3) -> DataFrame:
+    """How well a tenth of the tagged merchants are discovered once their tags are hidden.
+
+    One row. ``recall`` is the share of their debits that land in their merchant's main cluster, and
+    ``purity`` the share of their clustered debits that are of their cluster's main merchant.
+    """
+    tag = clean_text("primary_merchant_name")
+    is_hidden = is_tagged() & (F.crc32(tag) % 10 == 0)
+    visible = F.when(~is_hidden, F.col("primary_merchant_name"))
+    blinded = prepared.withColumn("primary_merchant_name", visible)
+    found = discover_merchants(blinded, [], min_transactions).select("description", "merchant")
+    hidden = of_types(prepared, ["debit"]).where(is_hidden)
+    texts = hidden.groupBy("description", tag.alias("tag")).count()
+    placed = texts.join(found, "description", "left")
+    cells = pin(placed.groupBy("tag", "merchant").agg(F.sum("count").alias("rows")))
+
+    def in_main_cells(by: str) -> int:
+        main = cells.dropna().groupBy(by).agg(F.max("rows").alias("rows"))
+        return main.agg(total("rows")).first()[0]
+
+    clustered = total("rows", where=F.isnotnull("merchant"))
+    return cells.agg(
+        F.count_distinct("tag").alias("hidden_merchants"),
+        ratio(F.lit(in_main_cells("tag")), total("rows")).alias("recall"),
+        ratio(F.lit(in_main_cells("merchant")), clustered).alias("purity"),
     )
 
 
@@ -71,17 +110,27 @@ def _uncovered_texts(prepared: DataFrame, filters: Sequence[TagFilter]) -> DataF
 
 
 def _tagged_vocabulary(prepared: DataFrame) -> DataFrame:
-    """The words of tagged rows, and whether each names a merchant or is boilerplate."""
+    """The words that belong to tagged merchants, and whether each names one or is boilerplate.
+
+    Some tags are wrong, so being seen in a tagged row proves nothing. A word belongs if a fair
+    share of its rows is tagged, or if it comes with several merchants whose text bears out the tag.
+    """
+    tag = F.when(is_tagged(), clean_text("primary_merchant_name")).alias("tag")
+    rows = prepared.select("description", tag, _words().alias("words"))
     usage = (
-        prepared.where(is_tagged())
-        .withColumn("word", F.explode(_words()))
-        .groupBy("word", clean_text("primary_merchant_name").alias("tag"))
-        .count()
+        rows.withColumn("is_borne_out", F.contains("description", F.substring("tag", 1, 4)))
+        .withColumn("word", F.explode("words"))
+        .groupBy("word", "tag")
+        .agg(F.count("*").alias("rows"), F.bool_or("is_borne_out").alias("is_borne_out"))
     )
-    most, overall = F.max("count"), F.sum("count")
+    tagged_rows = F.when(F.isnotnull("tag"), F.col("rows"))
+    most, overall = F.max(tagged_rows), F.sum(tagged_rows)
+    is_often_tagged = (overall > 1) & (overall >= _MIN_TAGGED_SHARE * F.sum("rows"))
     is_typical = (most > _NAMING_SHARE * overall) & (most >= _MIN_NAMING_ROWS)
-    is_name = F.bool_or(F.col("word") == F.col("tag")) | is_typical
-    return usage.groupBy("word").agg(is_name.alias("is_known_name"))
+    is_name = F.bool_or(F.col("word") == F.col("tag")) | (is_often_tagged & is_typical)
+    belongs = is_name | is_often_tagged | (F.count_if("is_borne_out") >= _MIN_MERCHANTS)
+    verdicts = is_true(is_name).alias("is_known_name"), belongs.alias("belongs")
+    return usage.groupBy("word").agg(*verdicts).where("belongs").drop("belongs")
 
 
 def _name_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from spendlens.functions.dates import Periods, date_literal
 from spendlens.functions.text import merchant_tag
 from spendlens.learning.classifier import train_classifier, with_probability
 
+FEATURES = 1 << 14
+
 _DAY_STEPS = (3, 7, 14, 21, 30, 45, 60, 90, 120)
 _COUNT_STEPS = (2, 4, 6, 9, 14, 20, 30)
 _GAP_STEPS = (1, 2, 3, 5, 8)
@@ -51,9 +53,9 @@ def risk_examples(
     return groups.select("merchant", "unique_mem_id", "txns_good", dropped, tokens.alias("tokens"))
 
 
-def train_risk(examples: DataFrame, path: str, features: int = 1 << 14) -> None:
-    """Fit a model to ``risk_examples`` and save it."""
-    train_classifier(examples.withColumnRenamed("dropped", "label"), path, 5.0, features)
+def train_risk(examples: DataFrame, path: str, features: int = FEATURES) -> int:
+    """Fit a model to ``risk_examples``, save it and return the iterations that it took."""
+    return train_classifier(examples.withColumnRenamed("dropped", "label"), path, 5.0, features)
 
 
 def score_risk(examples: DataFrame, path: str) -> DataFrame:

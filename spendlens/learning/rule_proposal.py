@@ -1,18 +1,22 @@
 """Proposing each filter's next rule from the verdicts on its descriptions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from spendlens.functions import matching
 from spendlens.functions.columns import is_true
 from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import ratio
 from spendlens.functions.rules import Rule, TagFilter
+from spendlens.functions.text import clean_text
 from spendlens.learning.word_cover import greedy_cover, verdict_word_sets
 from spendlens.operators.rule_checks import review_scorecard
 from spendlens.operators.tagging import all_rule_diffs, summarize_changes
+from spendlens.scaling.concurrency import run_together
 from spendlens.scaling.joins import Lookup
 from spendlens.scaling.lineage import pin
 from spendlens.sources.settings import settings_rows
@@ -21,30 +25,35 @@ from spendlens.sources.settings import settings_rows
 # real sales when it errs, so each right description that it removes counts threefold.
 _INCLUDE_GAIN = "right - wrong - 1"
 _EXCLUDE_GAIN = "wrong - 3 * right - 1"
+# A rule replaces the current one if it wins the verdicts on which they differ by this many standard
+# deviations of a fair coin.
+_REQUIRED_EVIDENCE = 2
 
 
 def propose_rules(
     reviews: DataFrame, filters: Sequence[TagFilter], max_words: int = 8
 ) -> list[TagFilter]:
-    """The filters with a learned rule as their ``new`` one; the current rule if nothing is learned.
+    """The filters with a learned rule as their ``new`` one, or else with their current rule.
 
-    A learned rule is the wide pattern, one list of words of which a description needs one, and one
-    list of words that rule it out. Verdicts say nothing about amounts, so the current cap stays.
+    Two rules are learned from three quarters of the verdicts on a filter's candidates. One is the
+    current rule with a list of words that rule a description out. The other is the wide pattern
+    with such a list and one of words of which a description needs one. The better of them is taken
+    only if it clearly beats the current rule on the remaining quarter. Verdicts say nothing about
+    amounts, so the current cap stays.
     """
-    known = reviews.where(F.col("filter_id").isin([f.filter_id for f in filters]))
-    word_sets = pin(verdict_word_sets(known))
-    included = Lookup(_word_lists(greedy_cover(word_sets, _INCLUDE_GAIN, max_words)))
-    accepted = included.join(word_sets, ["filter_id"]).where(F.arrays_overlap("words", "chosen"))
-    excluded = _word_lists(greedy_cover(accepted.drop("chosen"), _EXCLUDE_GAIN, max_words))
-    includes, excludes = _patterns(included.frame), _patterns(excluded)
-
-    def proposal(tag_filter: TagFilter) -> Rule:
-        name, current = tag_filter.filter_id, tag_filter.old
-        if name not in includes:
-            return current
-        return tag_filter.wide & Rule(includes[name], excludes.get(name, ()), current.max_amount)
-
-    return [replace(tag_filter, new=proposal(tag_filter)) for tag_filter in filters]
+    validates = F.col("review_id") % 4 == 0
+    training = _judged(reviews.where(~validates), filters, {f.filter_id: f.wide for f in filters})
+    candidates = pin(training.where("new_rule"))
+    learners = (_refined_rules, _fresh_rules)
+    contenders = run_together(
+        reviews.sparkSession, (partial(learn, candidates, filters, max_words) for learn in learners)
+    )
+    best = {f.filter_id: (0, f.old) for f in filters}
+    for rules in contenders:
+        for name, lead in _clear_leads(_judged(reviews.where(validates), filters, rules)):
+            if lead > best[name][0]:
+                best[name] = (lead, rules[name])
+    return [replace(tag_filter, new=best[tag_filter.filter_id][1]) for tag_filter in filters]
 
 
 def assess_proposals(
@@ -75,11 +84,61 @@ def assess_proposals(
     return rules.join(scores, "filter_id").join(effects, "filter_id")
 
 
+def _judged(
+    reviews: DataFrame, filters: Sequence[TagFilter], rules: Mapping[str, Rule]
+) -> DataFrame:
+    """The decided reviews, with whether the current and the given rule of their filter match."""
+
+    def uncapped(rule: Rule) -> Rule:
+        return replace(rule, max_amount=None)
+
+    ruled = (f for f in filters if f.filter_id in rules)
+    changes = [replace(f, old=uncapped(f.old), new=uncapped(rules[f.filter_id])) for f in ruled]
+    return (
+        reviews.dropna(subset=["description", "belongs"])
+        .withColumn("description", clean_text())
+        .select("description", "belongs", F.inline(matching.named_verdict(changes)))
+    )
+
+
+def _refined_rules(
+    candidates: DataFrame, filters: Sequence[TagFilter], max_words: int
+) -> dict[str, Rule]:
+    accepted = verdict_word_sets(candidates.where("old_rule"))
+    excludes = _patterns(_word_lists(greedy_cover(accepted, _EXCLUDE_GAIN, max_words)))
+    current = {f.filter_id: f.old for f in filters}
+    return {name: current[name] & Rule(excludes=words) for name, words in excludes.items()}
+
+
+def _fresh_rules(
+    candidates: DataFrame, filters: Sequence[TagFilter], max_words: int
+) -> dict[str, Rule]:
+    word_sets = pin(verdict_word_sets(candidates))
+    included = Lookup(_word_lists(greedy_cover(word_sets, _INCLUDE_GAIN, max_words)))
+    accepted = included.join(word_sets, ["filter_id"]).where(F.arrays_overlap("words", "chosen"))
+    excluded = _word_lists(greedy_cover(accepted.drop("chosen"), _EXCLUDE_GAIN, max_words))
+    includes, excludes = _patterns(included.frame), _patterns(excluded)
+    return {
+        name: f.wide & Rule(includes[name], excludes.get(name, ()), f.old.max_amount)
+        for f in filters
+        if (name := f.filter_id) in includes
+    }
+
+
+def _clear_leads(judged: DataFrame) -> list[Row]:
+    """Each filter whose given rule clearly beats the current one, and by how many verdicts."""
+    lead = F.sum(F.when(F.col("new_rule") == F.col("belongs"), 1).otherwise(-1)).alias("lead")
+    disputed = judged.where("old_rule != new_rule").groupBy("filter_id")
+    scored = disputed.agg(lead, (_REQUIRED_EVIDENCE * F.sqrt(F.count("*"))).alias("required"))
+    return settings_rows(scored.where("lead >= required").select("filter_id", "lead"))
+
+
 def _word_lists(cover: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("step", "word")))["word"]
     return cover.groupBy("filter_id").agg(in_order.alias("chosen"))
 
 
 def _patterns(word_lists: DataFrame) -> dict[str, str]:
-    """Each filter's chosen words as one pattern for whole words."""
-    return {row.filter_id: rf"\b({'|'.join(row.chosen)})\b" for row in settings_rows(word_lists)}
+    """Each filter's chosen words as one pattern that, like the words, ends at any non-letter."""
+    rows = settings_rows(word_lists)
+    return {row.filter_id: f"(?<![A-Z])({'|'.join(row.chosen)})(?![A-Z])" for row in rows}

@@ -1,19 +1,21 @@
 """Segmenting customers by their activity with k-means."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.activity import Activity
 from spendlens.functions.constants import constant_frame
+from spendlens.learning.classifier import UNTIL_CONVERGED
+from spendlens.scaling.concurrency import run_together
 from spendlens.scaling.lineage import pin
 
-_SEEDING_POINTS = 1000
-_SEEDING_TRIALS = 20
-_MAX_ITERATIONS = 50
-_SETTLED_SHIFT = 0.005
+_SETTLED_SHIFT = 0.001
 
 
 class Segments(NamedTuple):
@@ -21,6 +23,7 @@ class Segments(NamedTuple):
 
     centres: np.ndarray
     sizes: list[int]
+    iterations: int = 0
 
     def nearest(self) -> Column:
         """The number of the segment whose centre is closest to a row's activity."""
@@ -36,64 +39,34 @@ class Segments(NamedTuple):
         return constant_frame(spark, rows, f"segment int, size bigint, {coordinates}")
 
 
-def learn_segments(activity: DataFrame, count: int = 5) -> Segments:
+def learn_segments(activity: DataFrame, count: int = 5, starts: int = 8) -> Segments:
     """Fit at most ``count`` segments to all rows.
 
-    Customers with equal counts are folded into one weighted point, so each iteration is a small
-    aggregation. A few points outweigh all the others, which traps k-means in a poor solution from
-    about one start in six, so the start is the best of many trials on a weighted sample.
+    Customers with equal counts are folded into one weighted point. A few points outweigh all the
+    others, which can trap k-means in a poor solution, so it runs to convergence from several
+    ``starts``, and the solution of least cost is kept.
     """
-    points = pin(activity.groupBy(*Activity._fields).count())
-    segments = Segments(_starting_centres(points, count), [])
-    means = [F.sum(F.log1p(name) * F.col("count")) / F.sum("count") for name in Activity._fields]
-    for _ in range(_MAX_ITERATIONS):
-        found = sorted(points.groupBy(segments.nearest()).agg(F.sum("count"), *means).collect())
-        before = segments.centres
-        segments = Segments(np.array([row[2:] for row in found]), [row[1] for row in found])
-        if len(before) == len(found) and np.allclose(before, segments.centres, atol=_SETTLED_SHIFT):
-            break
-    return segments
+    position = [F.log1p(name) for name in Activity._fields]
+    counted = activity.groupBy(*Activity._fields).count()
+    points = pin(counted.withColumn("features", array_to_vector(F.array(*position))))
+    count = min(count, points.count())
+    if count < 2:
+        size, *mean = activity.agg(F.count("*"), *map(F.avg, position)).first()
+        return Segments(np.array([mean] * count), [size] * count)
+
+    def fit(seed: int) -> KMeansModel:
+        settled = {"maxIter": UNTIL_CONVERGED, "tol": _SETTLED_SHIFT}
+        return KMeans(k=count, initSteps=count, weightCol="count", seed=seed, **settled).fit(points)
+
+    fits = run_together(points.sparkSession, (partial(fit, seed) for seed in range(starts)))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    centres = np.array(best.clusterCenters())
+    sizes = dict(points.groupBy(Segments(centres, []).nearest()).sum("count").collect())
+    used = sorted(sizes)
+    return Segments(centres[used], [sizes[number] for number in used], best.summary.numIter)
 
 
 def _squared_distance(centre: np.ndarray) -> Column:
     coordinates = zip(Activity._fields, centre.tolist())
     terms = (f"pow(log1p({name}) - {value!r}D, 2)" for name, value in coordinates)
     return F.expr(" + ".join(terms))
-
-
-def _starting_centres(points: DataFrame, count: int) -> np.ndarray:
-    # Priority sampling: heavy points are certain to be drawn, and each light one that is drawn
-    # stands in for those that are not.
-    uniform = (F.pmod(F.xxhash64(*Activity._fields), F.lit(1 << 32)) + 1) / (1 << 32)
-    prioritized = points.withColumn("priority", F.col("count") / uniform)
-    by_priority = prioritized.orderBy(F.desc("priority"), *Activity._fields)
-    drawn = by_priority.limit(_SEEDING_POINTS).collect()
-    if not drawn:
-        return np.array([])
-    sample = np.array(drawn, dtype=float)
-    floor = sample[-1, -1] if len(sample) == _SEEDING_POINTS else 0
-    positions, weights = np.log1p(sample[:, :-2]), np.maximum(sample[:, -2], floor)
-    random = np.random.default_rng(0)
-    trials = (_trial(positions, weights, count, random) for _ in range(_SEEDING_TRIALS))
-    return min(trials, key=lambda trial: trial[0])[1]
-
-
-def _trial(
-    positions: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run on the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((positions[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = positions[:0], weights
-    while len(centres) < count and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(positions, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        before, nearest = centres, distances(centres).argmin(axis=1)
-        members = [nearest == number for number in np.unique(nearest)]
-        centres = np.array([np.average(positions[m], axis=0, weights=weights[m]) for m in members])
-        if np.array_equal(before, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres

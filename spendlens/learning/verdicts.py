@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from spendlens.functions.text import distinct_words, first_token
 from spendlens.learning.classifier import train_classifier, with_probability
 
+FEATURES = 1 << 15
 
-def train_verdicts(reviews: DataFrame, path: str, features: int = 1 << 15) -> None:
-    """Fit a model to reviews with a filter, a description and a verdict, and save it."""
+
+def train_verdicts(reviews: DataFrame, path: str, features: int = FEATURES) -> int:
+    """Fit a model to decided reviews, save it and return the iterations that it took."""
     examples = _with_tokens(reviews).withColumnRenamed("belongs", "label")
-    train_classifier(examples, path, penalty=1.0, features=features)
+    return train_classifier(examples, path, penalty=1.0, features=features)
 
 
 def score_verdicts(reviews: DataFrame, path: str) -> DataFrame:

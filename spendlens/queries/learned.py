@@ -42,7 +42,10 @@ def learned_merchant_tagger(
 
 
 def learned_capture_verdicts(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    hashed_features: int = verdicts.FEATURES,
 ) -> DataFrame:
     """Predict the verdict of each undecided review, and of every fifth one as a check."""
     workspace = workspace or Workspace.scratch(spark)
@@ -50,12 +53,13 @@ def learned_capture_verdicts(
     reviews = read_table(spark, data_dir, "description_reviews")
     reviews = reviews.dropna(subset=["filter_id", "description"])
     trains = F.col("belongs").isNotNull() & (F.col("review_id") % 5 != 0)
-    verdicts.train_verdicts(reviews.where(trains), model_path)
+    iterations = verdicts.train_verdicts(reviews.where(trains), model_path, hashed_features)
 
     scored = pin(verdicts.score_verdicts(reviews.where(~trains), model_path).drop("description"))
     is_right = (F.col("predicted") == F.col("belongs")).cast("int")
     score = scored.agg(F.count("belongs").alias("held_out_rows"), F.avg(is_right).alias("accuracy"))
-    workspace.report("capture_verdicts", model=model_path, **score.first().asDict())
+    figures = score.first().asDict()
+    workspace.report("capture_verdicts", model=model_path, iterations=iterations, **figures)
     return scored
 
 
@@ -64,16 +68,18 @@ def learned_dropoff_risk(
     data_dir: str,
     periods: Periods = PERIODS,
     workspace: Workspace | None = None,
+    hashed_features: int = risk.FEATURES,
 ) -> DataFrame:
     """Learn who drops off, and score the members whose id ends in 0 or 5, who are held out."""
     workspace = workspace or Workspace.scratch(spark)
     model_path = workspace.new_model_path("dropoff_risk")
     examples = pin(risk.risk_examples(read_table(spark, data_dir, "panel_txns"), periods))
     is_held_out = F.substring("unique_mem_id", -1, 1).isin("0", "5")
-    risk.train_risk(examples.where(~is_held_out), model_path)
+    iterations = risk.train_risk(examples.where(~is_held_out), model_path, hashed_features)
 
     scored = pin(risk.score_risk(examples.where(is_held_out), model_path))
-    workspace.report("dropoff_risk", model=model_path, area_under_roc=risk.ranking_quality(scored))
+    area = risk.ranking_quality(scored)
+    workspace.report("dropoff_risk", model=model_path, iterations=iterations, area_under_roc=area)
     return scored
 
 
@@ -90,6 +96,7 @@ def learned_customer_segments(
     activity = pin(period_activity(rows, periods, ["merchant", "unique_mem_id"]))
     learned = segments.learn_segments(activity, max_segments)
     workspace.overwrite("customer_segments", learned.as_table(spark))
+    workspace.report("customer_segments", iterations=learned.iterations, sizes=learned.sizes)
     return activity.withColumn("segment", learned.nearest())
 
 
@@ -126,9 +133,17 @@ def learned_rule_proposal(
 
 
 def learned_merchant_discovery(
-    spark: SparkSession, data_dir: str, min_transactions: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    min_transactions: int = 3,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Cluster the debits that no tag or filter covers into new, named merchants."""
+    """Cluster the debits that no tag or filter covers into new, named merchants.
+
+    The method is scored by hiding the tags of some known merchants and discovering them again.
+    """
     filters = load_filters(read_table(spark, data_dir, "tag_filters"))
     prepared = prepare_transactions(read_spread(spark, data_dir, "panel_txns"))
+    scores = discovery.rediscovery_scores(prepared, min_transactions).first().asDict()
+    (workspace or Workspace.scratch(spark)).report("merchant_discovery", **scores)
     return discovery.discover_merchants(prepared, filters, min_transactions)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from spendlens import Rule, TagFilter
 from spendlens.functions.activity import Activity
-from spendlens.learning import baseline, risk, rule_proposal, segments
+from spendlens.learning import baseline, discovery, risk, rule_proposal, segments
 from spendlens.queries import learned
 from spendlens.queries.defaults import PERIODS
 from spendlens.queries.shared_sql import MERCHANT, WENT_QUIET, activity
 from spendlens.sources.tables import read_table
-from tests.support import day, duck, frame, rows_of, stored_rows, write_tables
+from tests.support import day, duck, frame, panel, rows_of, stored_rows, write_tables
 
 CUSTOMER_ACTIVITY = f"""
     SELECT {MERCHANT} AS merchant, unique_mem_id, {activity()} FROM panel_txns
@@ -70,6 +70,7 @@ def test_verdicts_are_predicted_from_the_text_alone(spark, sample_dir, tmp_path,
     assert len({row[3] for row in found if row[0] in (-5, -10, -11)}) == 1
     hits = [belongs == predicted for _, _, belongs, _, predicted in found if belongs is not None]
     assert workspace.summary("capture_verdicts")["accuracy"] == sum(hits) / len(hits) > 0.9
+    assert workspace.summary("capture_verdicts")["iterations"] > 20
 
 
 def test_held_out_verdicts_do_not_shape_the_scores(spark, tmp_path):
@@ -130,6 +131,21 @@ def test_segments_are_tight_and_saved_with_their_sizes(spark, sample_dir, worksp
     assert saved[:, 2:] == pytest.approx(means, abs=0.01)
 
 
+def test_segments_stay_tight_over_thousands_of_distinct_points(spark):
+    chance = np.random.default_rng(1)
+    habits = np.array([[3, 1], [40, 1], [1, 40], [40, 40], [400, 300]])
+    rates = habits[chance.integers(5, size=9000)]
+    txns = chance.poisson(rates * chance.lognormal(0, 0.4, rates.shape))
+    counts = np.hstack([txns, np.minimum(txns, chance.integers(15, 25, size=txns.shape))])
+    assert len(np.unique(counts, axis=0)) > 4000
+    rows = spark.createDataFrame(counts.tolist(), list(Activity._fields))
+    found = np.array(rows.withColumn("segment", segments.learn_segments(rows).nearest()).collect())
+    points, numbers = np.log1p(found[:, :4]), found[:, 4]
+    means = np.array([points[numbers == number].mean(axis=0) for number in range(5)])
+    assert ((points - means[numbers]) ** 2).sum() <= 0.25 * len(points) * points.var(axis=0).sum()
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == numbers).mean() >= 0.95
+
+
 def test_there_are_no_more_segments_than_distinct_points(spark):
     rows = spark.createDataFrame([(1, 0, 1, 0)] * 3 + [(9, 9, 4, 4)], list(Activity._fields))
     assert sorted(segments.learn_segments(rows).sizes) == [1, 3]
@@ -180,19 +196,47 @@ def test_a_proposed_rule_names_the_words_that_decide(spark):
         for text, count in verdicts.items()
         for _ in range(abs(count))
     ]
-    current = Rule("ACME", max_amount=99)
+    current = Rule("STORE", max_amount=99)
     filters = [TagFilter(name, Rule("ACM"), current, current) for name in ("ACME", "UNCHECKED")]
     proposals = rule_proposal.propose_rules(frame(spark, "description_reviews", rows), filters)
-    expected = Rule(["ACM", r"\b(WEB|APP)\b"], [r"\b(TIRES)\b"], max_amount=99)
+    whole = "(?<![A-Z])({})(?![A-Z])".format
+    expected = Rule(["ACM", whole("WEB|APP")], [whole("TIRES")], max_amount=99)
     assert [f.new for f in proposals] == [expected, current]
 
 
+def proposal_for(spark, current, verdicts):
+    rows = [{"filter_id": "A", "description": text, "belongs": right} for text, right in verdicts]
+    reviews = frame(spark, "description_reviews", rows)
+    filters = [TagFilter("A", Rule("ACME"), current, current)]
+    [proposal] = rule_proposal.propose_rules(reviews, filters)
+    return proposal.new, reviews.where(proposal.new.column() != F.col("belongs")).count()
+
+
+def test_a_proposed_rule_takes_a_learned_word_that_a_number_follows(spark):
+    verdicts = [("ACME ONLINE123", True)] * 50 + [("ACME STORE", False)] * 20
+    _, mistakes = proposal_for(spark, Rule("WEB"), verdicts + [("OTHER ONLINE", False)] * 99)
+    assert mistakes == 0
+
+
+def test_a_nearly_right_rule_is_refined_rather_than_replaced(spark):
+    verdicts = [("ACME ONLINE123", True)] * 50 + [("ACME STORE9", False)] * 20
+    refined = Rule("ACME", excludes="(?<![A-Z])(STORE)(?![A-Z])")
+    assert proposal_for(spark, Rule("ACME"), verdicts) == (refined, 0)
+
+
+def test_a_rule_stays_without_clear_evidence_against_it(spark):
+    verdicts = [("ACME ONLINE", True)] * 50 + [("ACME STORE", False)] * 6
+    assert proposal_for(spark, Rule("ACME"), verdicts) == (Rule("ACME"), 6)
+
+
 def test_proposed_rules_hold_up_on_unseen_verdicts(spark, sample_dir):
     found = learned.learned_rule_proposal(spark, sample_dir).collect()
     assert len(found) == len(stored_rows(sample_dir, "tag_filters"))
     most_checked = max(found, key=lambda row: row.held_out_verdicts)
     assert most_checked.proposed_accuracy > 0.85
     assert most_checked.suggested > 0
+    scored = [row for row in found if row.held_out_verdicts]
+    assert sum(row.proposed_accuracy - row.current_accuracy for row in scored) >= 0
 
 
 def test_discovery_sees_through_lead_ins_towns_and_slips(spark, tmp_path):
@@ -212,3 +256,20 @@ def test_discovery_sees_through_lead_ins_towns_and_slips(spark, tmp_path):
     assert dict(rows_of(found, "description", "merchant")) == {
         text: "QUENDIX" if "QUENDIX" in text else "ZORBLAT CAFÉ" for text in new
     }
+
+
+def test_a_new_merchant_survives_wrong_tags_and_bank_entries_are_flagged(spark):
+    rows = [{"description": f"ZORBLAT #{n}"} for n in range(200)]
+    rows += [{"description": "ZORBLAT #1", "primary_merchant_name": tag} for tag in ("Acme", "Bet")]
+    rows += [{"description": "TRANSFER TO SAVINGS"}] * 3
+    found = discovery.discover_merchants(panel(spark, rows), [])
+    assert rows_of(found.groupBy("merchant", "is_bank_entry").count()) == [
+        ("TRANSFER SAVINGS", True, 1),
+        ("ZORBLAT", False, 200),
+    ]
+
+
+def test_hidden_merchants_are_discovered_again(spark, sample_dir, workspace):
+    learned.learned_merchant_discovery(spark, sample_dir, workspace=workspace)
+    scores = workspace.summary("merchant_discovery")
+    assert scores["hidden_merchants"] > 20 and min(scores["recall"], scores["purity"]) > 0.8
