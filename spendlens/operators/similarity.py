@@ -2,7 +2,7 @@
 
 Similarity is the Jaccard index of two stems' three-character substrings. MinHash banding proposes
 the pairs, and each proposed pair is then measured exactly, so nothing false is returned and a true
-pair is lost only with a small, chosen probability.
+pair is lost only with a small, chosen probability. Texts are fetched only for that last step.
 """
 
 import math
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import once
-from spendlens.functions.text import is_tagged, merchant_tag, stem
+from spendlens.functions.text import merchant_tag, stem
+from spendlens.operators.crowded_buckets import bucket_pairs
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
 from spendlens.scaling.partitions import spread
@@ -42,58 +43,39 @@ def similar_stems(
     ``miss_rate`` bounds the chance of losing a pair that is exactly at the threshold; closer pairs
     are lost far less often. More ``bands`` allow stricter ones, and so emptier buckets.
     """
-    if not (0 < threshold < 1 and (1 - threshold) ** bands <= miss_rate < 1):
-        raise ValueError(f"{bands} bands cannot meet that threshold and miss rate")
-    hashes_per_band = math.floor(math.log(1 - miss_rate ** (1 / bands), threshold))
-    long_enough = spread(pin(stems.where(F.length("stem") >= 3)))
-    signed = pin(long_enough.withColumn("signature", _signature("stem", bands, hashes_per_band)))
-    entries = signed.select(
-        "stem", "merchant", "signature.bitmap", F.explode("signature.buckets").alias("bucket")
-    )
-    proposed = (
-        _pairs_in_buckets(entries, stems_per_tile)
-        .where(_may_reach(threshold))
-        .select("untagged_stem", "tagged_stem", "merchant")
-        .distinct()
-    )
-    grams = proposed.withColumns({"a": _trigrams("untagged_stem"), "b": _trigrams("tagged_stem")})
+    numbered = pin(stems.withColumn("id", F.monotonically_increasing_id()))
+    proposed = candidate_pairs(numbered, threshold, miss_rate, bands, stems_per_tile)
+    ids = proposed.where(_may_reach(threshold)).select("untagged.id", "tagged.id").distinct()
+    untagged = numbered.select("id", F.col("stem").alias("untagged_stem"))
+    tagged = numbered.select("id", "stem", "merchant").toDF("tagged_id", "tagged_stem", "merchant")
+    halves = lookup_join(untagged, ids.toDF("id", "tagged_id"), ["id"])
+    pairs = lookup_join(tagged, halves, ["tagged_id"])
+
+    grams = pairs.withColumns({"a": _trigrams("untagged_stem"), "b": _trigrams("tagged_stem")})
     shared = grams.withColumn("shared", once(F.size(F.array_intersect("a", "b"))))
     similarity = F.col("shared") / (F.size("a") + F.size("b") - F.col("shared"))
-    measured = shared.select(*proposed.columns, similarity.alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold)
-
-
-def _pairs_in_buckets(entries: DataFrame, stems_per_tile: int) -> DataFrame:
-    """The untagged and tagged stems that share a bucket.
-
-    Most buckets hold only one kind and are dropped by counting, before any text is shuffled. A
-    crowded one is cut into tiles, so that no join key has more than a tile's worth of each kind.
-    """
-    is_tagged = F.col("merchant").isNotNull()
-    tiles = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_tagged) / stems_per_tile).alias("rows"),
-        F.ceil(F.count_if(is_tagged) / stems_per_tile).alias("columns"),
-    )
-    mixed = pin(lookup_join(entries, tiles.where(F.least("rows", "columns") > 0), ["bucket"]))
+    measured = shared.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    return measured.select("untagged_stem", "tagged_stem", "merchant", "similarity")
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("stem"), F.col(count))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    tile = ["bucket", "row", "column"]
-    untagged = (
-        mixed.where(~is_tagged)
-        .select("bucket", own("rows"), every("columns"), "stem", "bitmap")
-        .toDF(*tile, "untagged_stem", "untagged_bitmap")
-    )
-    tagged = (
-        mixed.where(is_tagged)
-        .select("bucket", every("rows"), own("columns"), "stem", "bitmap", "merchant")
-        .toDF(*tile, "tagged_stem", "tagged_bitmap", "merchant")
+def candidate_pairs(
+    stems: DataFrame, threshold: float, miss_rate: float, bands: int, stems_per_tile: int
+) -> DataFrame:
+    """Every meeting of an ``untagged`` and a ``tagged`` stem in a bucket. Stems need an ``id``."""
+    if not (0 < threshold < 1 and (1 - threshold) ** bands <= miss_rate < 1):
+        raise ValueError(f"{bands} bands cannot meet that threshold and miss rate")
+    hashes_per_band = math.floor(math.log(1 - miss_rate ** (1 / bands), threshold))
+    long_enough = spread(stems).where(F.length("stem") >= 3)
+    signed = long_enough.select(
+        "id",
+        F.isnotnull("merchant").alias("is_tagged"),
+        F.size(_trigrams("stem")).alias("size"),
+        _signature("stem", bands, hashes_per_band).alias("signature"),
     )
-    return untagged.join(tagged, tile)
+    bucket = F.explode("signature.buckets").alias("bucket")
+    entries = pin(signed).select("id", "is_tagged", "size", "signature.bitmap", bucket)
+    trigrams = long_enough.select("id", F.explode(_trigrams("stem")).alias("trigram"))
+    return bucket_pairs(entries, trigrams, threshold, stems_per_tile)
 
 
 def _may_reach(threshold: float) -> Column:
@@ -102,10 +84,10 @@ def _may_reach(threshold: float) -> Column:
     Each bit in which two bitmaps differ stands for a trigram that only one stem has.
     """
     differing = " + ".join(
-        f"bit_count(untagged_bitmap[{n}] ^ tagged_bitmap[{n}])" for n in range(_BITMAP_WORDS)
+        f"bit_count(untagged.bitmap[{n}] ^ tagged.bitmap[{n}])" for n in range(_BITMAP_WORDS)
     )
-    # One more than the most trigrams that both can have, which leaves room for inexact doubles.
-    trigrams = F.octet_length("untagged_stem") + F.octet_length("tagged_stem") - 3
+    # One more than the trigrams of both, which leaves room for inexact doubles.
+    trigrams = F.col("untagged.size") + F.col("tagged.size") + 1
     return F.expr(differing) <= trigrams * ((1 - threshold) / (1 + threshold))
 
 

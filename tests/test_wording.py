@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -87,6 +88,20 @@ def test_tiling_a_crowded_bucket_loses_no_pair(spark):
     assert rows_of(found) == sorted(similar_by_brute_force(merchants))
 
 
+def test_a_cluster_with_a_shared_lead_in_costs_a_few_pairs_per_stem(spark):
+    chance, lead_in = random.Random(1), "PURCHASE AUTHORIZED WITH MY KEY"
+    names = ["".join(chance.choices(string.ascii_uppercase, k=8)) for _ in range(8000)]
+    # Every hundredth name comes again with another last letter, as the stem's only close partner.
+    names[1::100] = [name[:-1] + "AB"[name.endswith("A")] for name in names[::100]]
+    rows = [(n, f"{lead_in} {name}", "ACME" if n % 2 else None) for n, name in enumerate(names)]
+    stems = spark.createDataFrame(rows, "id bigint, stem string, merchant string")
+    for size in (4000, 8000):
+        pairs = similarity.candidate_pairs(stems.where(F.col("id") < size), 0.8, 0.01, 26, 2000)
+        found = rows_of(pairs, "untagged.id", "tagged.id")
+        assert len(found) < 30 * size
+        assert {(n, n + 1) for n in range(0, size, 100)} <= set(found)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_exclusion_words_equal_a_greedy_choice_made_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
