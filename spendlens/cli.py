@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,21 +28,21 @@ from spendlens.sources.workspace import Workspace
 _JOB_MODULES = (audit, filters, reconcile, dropoff, customers, panel, wording, streams, learned)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-to-run jobs by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command for each job."""
-    parser = argparse.ArgumentParser("spendlens", description="Spark jobs for transaction panels.")
+    parser = argparse.ArgumentParser("spendlens", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -51,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "workspace" in inspect.signature(job).parameters:
             command.add_argument("--workspace", help="folder for saved tables, reports and models")
             command.add_argument("--namespace", default=Workspace.namespace, help="their namespace")
+            command.add_argument("--table-format", default=Workspace.table_format, help="e.g. orc")
         for parameter in _own_parameters(job):
             flag = "--" + parameter.name.replace("_", "-")
             shown = f"default: {parameter.default}".replace("%", "%%")
@@ -59,16 +61,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
     spark = build_session(given.master)
-    job = jobs()[given.job]
+    job = jobs(modules)[given.job]
     options = {parameter.name: getattr(given, parameter.name) for parameter in _own_parameters(job)}
     if getattr(given, "workspace", None):
-        options["workspace"] = Workspace(spark, given.workspace, given.namespace)
+        location = given.workspace, given.namespace
+        options["workspace"] = Workspace(spark, *location, given.table_format)
+    elif "workspace" in given:
+        options["workspace"] = Workspace.scratch(spark, given.table_format)
     result = job(spark, given.data, **options)
     if given.output:
         result.write.parquet(given.output)
@@ -102,6 +109,7 @@ _READINGS: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "*"},
+    Sequence[str] | None: {"nargs": "*"},
     Sequence[int]: {"nargs": "*", "type": int},
     Sequence[int] | None: {"nargs": "*", "type": int},
     Condition: {"metavar": "SQL"},

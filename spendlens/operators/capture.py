@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import is_true
+from spendlens.functions.columns import is_true, once
 from spendlens.functions.dates import DateLike, in_range
 from spendlens.functions.rules import Condition, RuleChange, as_column
 from spendlens.functions.text import clean_text, is_tagged, merchant_tag
@@ -45,7 +45,8 @@ def tagged_rows(txns: DataFrame) -> DataFrame:
 
 def capture_rule(txns: DataFrame, rule: Condition, text_col: str = "description") -> DataFrame:
     """The rows for which a rule, SQL text or column is true."""
-    return txns.where(as_column(rule, text_col))
+    # Keeps a text that was just cleaned from being cleaned again for each clause.
+    return txns.withColumn(text_col, once(F.col(text_col))).where(as_column(rule, text_col))
 
 
 def wide_capture(

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import dollars
-from spendlens.functions.sql_text import quote_name
-from spendlens.operators.capture import changed_rows, label_sets
+from spendlens.functions.sql_text import quote_name, quote_text
+from spendlens.operators.capture import CAPTURE_SETS, changed_rows, label_sets
 from spendlens.operators.metrics import dtu_metrics
 from spendlens.scaling.lineage import pin
 from spendlens.scaling.ranking import top_per_group
@@ -29,11 +29,13 @@ def description_metrics(
 
 def pivot_values(rows: DataFrame, by: str = "cobrand_id") -> list[Any]:
     """A column's distinct non-null values, ascending, if they are few enough to become columns."""
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(by).dropna().distinct().orderBy(by).limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"{by} has more than spark.sql.pivotMaxValues ({most}) distinct values")
-    return [row[0] for row in found]
+    return [row[0] for row in _few_values(rows.select(by).distinct(), by)]
+
+
+def pivot_values_by_set(rows: DataFrame, by: str = "cobrand_id") -> dict[str, list[Any]]:
+    """``pivot_values`` for each ``capture_set``, from one lookup."""
+    found = _few_values(rows.groupBy(by).agg(F.collect_set("capture_set")), by)
+    return {name: [value for value, sets in found if name in sets] for name in CAPTURE_SETS}
 
 
 def description_profile(
@@ -50,16 +52,14 @@ def description_profile(
     """
     label = by.removesuffix("_id")
     values = pivot_values(rows, by) if values is None else values
-    headings = [*(f"{label}_{value}" for value in values), f"no_{label}", "total"]
-    heading = F.coalesce(F.concat(F.lit(f"{label}_"), F.col(by)), F.lit(f"no_{label}"))
+    headings = [*(f"{label}_{value}" for value in values), f"no_{label}"]
     cells = rows.select(
         text_col,
-        F.explode(F.array(heading, F.lit("total"))).alias("heading"),
-        (F.col(count_col) if count_col else F.lit(1)).alias("rows"),
+        F.coalesce(F.concat(F.lit(f"{label}_"), F.col(by)), F.lit(f"no_{label}")).alias("_heading"),
+        (F.col(count_col) if count_col else F.lit(1)).alias("_rows"),
     )
-    profile = cells.groupBy(text_col).pivot("heading", headings).sum("rows")
-    filled = (f"coalesce({name}, 0) AS {name}" for name in map(quote_name, headings))
-    return profile.selectExpr(quote_name(text_col), *filled)
+    sums = (f"sum(IF(_heading = {quote_text(h)}, _rows, 0)) AS {quote_name(h)}" for h in headings)
+    return cells.groupBy(text_col).agg(*map(F.expr, sums), F.sum("_rows").alias("total"))
 
 
 def profile_as_arrays(profile: DataFrame, cobrands: Sequence[int]) -> DataFrame:
@@ -95,3 +95,11 @@ def review_sample(diffs: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     drawn = changed.withColumn("draw", F.xxhash64(F.lit(seed), *stratum, "txn_id"))
     picked = top_per_group(drawn, stratum, ["draw", "txn_id"], size)
     return picked.join(sizes, stratum).select(*stratum, "txn_id", "stratum_size")
+
+
+def _few_values(distinct: DataFrame, by: str) -> list[Row]:
+    most = int(distinct.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = distinct.dropna(subset=by).orderBy(by).limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"{by} has more than spark.sql.pivotMaxValues ({most}) distinct values")
+    return found

@@ -4,10 +4,17 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.activity import BITMASK_DAYS, Activity, Thresholds, week_bit, weeks_among
+from spendlens.functions.activity import (
+    BITMASK_DAYS,
+    Activity,
+    Thresholds,
+    distinct_weeks,
+    week_bit,
+    weeks_among,
+)
 from spendlens.functions.columns import ColumnOrName
 from spendlens.functions.constants import constant_array, constant_frame
 from spendlens.functions.dates import (
@@ -22,6 +29,7 @@ from spendlens.functions.dates import (
 from spendlens.functions.measures import dollars, ratio, total
 from spendlens.functions.rules import TAKES_NOTHING, Condition, as_column
 from spendlens.operators.capture import tagged_rows
+from spendlens.operators.drafts import taken_by_text
 from spendlens.scaling.joins import zero_filled
 
 MEMBER_KEYS = ("unique_mem_id", "cobrand_id")
@@ -54,6 +62,8 @@ def select_merchant(
         tagged = with_tag(scoped, merchant)
         if not tagged.isEmpty():
             return MerchantRows(tagged, "tag")
+    if isinstance(fallback, str):
+        return MerchantRows(taken_by_text(scoped, fallback), "rule")
     rule = TAKES_NOTHING if fallback is None else fallback
     return MerchantRows(scoped.where(as_column(rule)), "rule")
 
@@ -144,23 +154,28 @@ def rolling_rates(
     The months before a cut are its good period, and those from it on its bad one. Rows are tallied
     once, by customer and month, and only the tallies are copied to the cuts that they count for.
     """
-    most_months = BITMASK_DAYS // 31
-    if not (1 <= good_months <= most_months and 1 <= bad_months <= most_months):
-        raise ValueError(f"each period must have from 1 to {most_months} months")
+    if min(good_months, bad_months) < 1:
+        raise ValueError("each period must have at least one month")
     first, last = (F.trunc(date_literal(cut), "month") for cut in (first_cut, last_cut))
     earliest, after = F.add_months(first, -good_months), F.add_months(last, bad_months)
     customer = ["merchant", *MEMBER_KEYS]
+    days, week = 31 * max(good_months, bad_months), week_number()
+    # A period with more weeks than a bigint has bits needs a tally for each week.
+    by_week = [week.alias("week")] if days > BITMASK_DAYS else []
+
+    def weeks(inside: Column) -> Column:
+        if by_week:
+            return distinct_weeks(F.when(inside, F.col("week")), days)
+        return weeks_among(F.when(inside, F.col("weeks")))
+
     tallies = (
         tagged_rows(txns.where((F.col("ir_date") >= earliest) & (F.col("ir_date") < after)))
-        .groupBy(*customer, period_start("ir_date", "month").alias("month"))
-        .agg(F.count("*").alias("rows"), F.bit_or(week_bit(week_number())).alias("weeks"))
+        .groupBy(*customer, period_start("ir_date", "month").alias("month"), *by_week)
+        .agg(F.count("*").alias("rows"), F.bit_or(week_bit(week)).alias("weeks"))
     )
     months_to_cut = F.explode(F.sequence(F.lit(1 - bad_months), F.lit(good_months)))
     periods = (F.col("months_to_cut") > 0, F.col("months_to_cut") <= 0)
-    figures = Activity(
-        *(total("rows", where=inside) for inside in periods),
-        *(weeks_among(F.when(inside, F.col("weeks"))) for inside in periods),
-    )
+    figures = Activity(*(total("rows", where=inside) for inside in periods), *map(weeks, periods))
     activity = (
         tallies.repartition(*customer)
         .withColumn("months_to_cut", months_to_cut)

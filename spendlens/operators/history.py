@@ -65,6 +65,23 @@ def user_history(
     return rows.orderBy(F.asc(date_col) if ascending else F.desc(date_col), F.spark_partition_id())
 
 
+def cohort_history(
+    cohort: DataFrame, found: DataFrame, keys: Sequence[str], ascending: bool = False
+) -> DataFrame:
+    """Each cohort row with each found row of its user, or once with nulls if there is none.
+
+    The user is the first of the cohort's ``keys``. A group's rows come together, newest first
+    unless ``ascending``.
+    """
+    found, user = pin(found), keys[:1]
+    with_rows = lookup_join(found, cohort, user)
+    without = lookup_join(cohort, found.select(*user).distinct(), user, "left_anti")
+    rows = gathered(with_rows.unionByName(without, allowMissingColumns=True))
+    by_date = F.asc("ir_date") if ascending else F.desc("ir_date")
+    columns = [*cohort.columns, *found.drop(*user).columns]
+    return rows.select(*columns).orderBy(*keys, by_date, F.spark_partition_id())
+
+
 def numbered(rows: DataFrame, group_col: str, ascending: bool = False) -> DataFrame:
     """Add each row's ``position`` in its group by date, null dates last and ties by ``txn_id``."""
     by_date = F.asc_nulls_last("ir_date") if ascending else F.desc_nulls_last("ir_date")

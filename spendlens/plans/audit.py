@@ -1,5 +1,6 @@
 """The audit of one rule change, from the panel to a published report."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.constants import constant_frame
-from spendlens.functions.dates import DateLike
+from spendlens.functions.dates import DateLike, in_range, parse_date
 from spendlens.functions.measures import total
 from spendlens.functions.rules import Condition, RuleChange, as_text
 from spendlens.operators import capture, descriptions
@@ -16,7 +17,7 @@ from spendlens.operators.capture import TXN_TYPES
 from spendlens.operators.metrics import weekly_comparison
 from spendlens.scaling.concurrency import run_together
 from spendlens.scaling.joins import zero_filled
-from spendlens.scaling.lineage import pin
+from spendlens.scaling.lineage import cached, pin
 from spendlens.sources.reports import write_report
 from spendlens.sources.workspace import Workspace
 
@@ -30,13 +31,16 @@ GROUPED_DATASETS = {
 }
 COMPARISON_DATASET = "dtu_comparison"
 
+log = logging.getLogger(__name__)
+
 
 class SavedCapture(NamedTuple):
-    """An audit's candidates, the saved table they come from and whether this run wrote it."""
+    """An audit's candidates, their saved table, whether this run wrote that, and from what."""
 
     candidates: DataFrame
     saved: DataFrame
     rebuilt: bool
+    origin: dict[str, Any]
 
 
 def saved_capture(
@@ -52,31 +56,34 @@ def saved_capture(
     """Save a filter's candidates of all types as ``wide_capture_<filter>`` and continue from there.
 
     Scanning the panel is the costly step of an audit, so a complete saved table is reused unless
-    ``refresh`` is set. The pattern and the types are applied to it again: narrowing them takes
-    effect at once, while a wider pattern or another start date needs a refresh.
+    ``refresh`` is set. The pattern, the start and the types are applied to it again: narrowing them
+    takes effect at once, while a wider pattern or an earlier start needs a refresh.
     """
+    name = f"wide_capture_{filter_id}"
+    wanted = {"wide_rule": as_text(wide, text_col), "start": start and str(parse_date(start))}
+    origin = workspace.origin(name)
     prepared = capture.prepare_transactions(panel, start, text_col)
     build = partial(capture.capture_rule, prepared, wide, text_col)
-    saved, rebuilt = workspace.materialize(f"wide_capture_{filter_id}", build, refresh)
-    return SavedCapture(capture.wide_capture(saved, wide, types, text_col), saved, rebuilt)
+    saved, rebuilt = workspace.materialize(name, build, refresh or origin is None)
+    if rebuilt:
+        origin = wanted
+        workspace.record_origin(name, **origin)
+    elif origin != wanted:
+        log.warning("%s is reused although it was built from %s; refresh to widen it", name, origin)
+    recent = saved.where(in_range("ir_date", start))
+    return SavedCapture(capture.wide_capture(recent, wide, types, text_col), saved, rebuilt, origin)
 
 
 def audit_datasets(diff: DataFrame, text_col: str = "description") -> dict[str, DataFrame]:
-    """The report's seven datasets.
-
-    The rules run once, and the six datasets about descriptions are all cut from one aggregate.
-    """
-    measured = ["unique_mem_id", "cobrand_id", "ir_date", "type", "amount", text_col]
-    diff = pin(diff.select(*measured, "old_rule", "new_rule"))
+    """The report's seven datasets. The six about descriptions are all cut from one aggregate."""
     grouped = pin(descriptions.description_metrics(diff, text_col=text_col))
+    cobrands = descriptions.pivot_values_by_set(grouped)
 
     def of_set(name: str) -> DataFrame:
         return grouped.where(F.col("capture_set") == name).drop("capture_set")
 
     profile = partial(descriptions.description_profile, text_col=text_col, count_col="transactions")
-    pivots = run_together(
-        diff.sparkSession, (partial(profile, of_set(name)) for name in PIVOT_DATASETS.values())
-    )
+    pivots = (profile(of_set(name), cobrands[name]) for name in PIVOT_DATASETS.values())
     datasets = {COMPARISON_DATASET: weekly_comparison(diff), **dict(zip(PIVOT_DATASETS, pivots))}
     for dataset, name in GROUPED_DATASETS.items():
         datasets[dataset] = of_set(name).orderBy(F.desc("dollars"), text_col)
@@ -93,13 +100,16 @@ def run_audit(
     refresh: bool = False,
     file_format: str = "parquet",
     text_col: str = "description",
+    capture_name: str | None = None,
 ) -> dict[str, Any]:
-    """Audit a rule change, write its report to the ``output`` folder and return the manifest."""
-    found = saved_capture(
-        panel, workspace, change.filter_id, change.wide, start, types, refresh, text_col
-    )
+    """Audit a rule change, write its report to the ``output`` folder and return the manifest.
+
+    The wide capture is saved under the filter's id, unless it is given a name of its own.
+    """
+    name = capture_name or change.filter_id
+    found = saved_capture(panel, workspace, name, change.wide, start, types, refresh, text_col)
     diff = capture.rule_diff(found.candidates, change.old, change.new, text_col)
-    datasets = audit_datasets(diff, text_col)
+    measured = ["unique_mem_id", "cobrand_id", "ir_date", "type", "amount", text_col]
     details = {
         "filter_id": change.filter_id,
         "wide_rule": as_text(change.wide, text_col),
@@ -108,8 +118,11 @@ def run_audit(
         "start": start,
         "types": list(types),
         "capture_rebuilt": found.rebuilt,
+        "capture_built_from": found.origin,
     }
-    return write_report(workspace.spark, output, datasets, details, file_format)
+    with cached(diff.select(*measured, "old_rule", "new_rule")) as flagged:
+        datasets = audit_datasets(flagged, text_col)
+        return write_report(workspace.spark, output, datasets, details, file_format)
 
 
 def report_summary(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,10 +148,10 @@ def publish_profiles(diff: DataFrame, workspace: Workspace, filter_id: str) -> D
     sets = {name: name for name in PIVOT_DATASETS.values()}
     labelled = capture.label_sets(diff, sets, "capture_set")
     counts = pin(labelled.groupBy("capture_set", "description", "cobrand_id").count())
+    cobrands_by_set = descriptions.pivot_values_by_set(counts)
 
     def publish(name: str) -> DataFrame:
-        rows = counts.where(F.col("capture_set") == name)
-        cobrands = descriptions.pivot_values(rows)
+        rows, cobrands = counts.where(F.col("capture_set") == name), cobrands_by_set[name]
         profile = descriptions.description_profile(rows, cobrands, count_col="count")
         saved = workspace.overwrite(f"{name}_profile_{filter_id}", profile)
         arrays = descriptions.profile_as_arrays(saved, cobrands)

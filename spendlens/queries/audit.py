@@ -1,5 +1,6 @@
 """Auditing the change to one filter's rule."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.constants import constant_frame
 from spendlens.functions.measures import dollars
-from spendlens.functions.rules import Condition, Rule, RuleChange
-from spendlens.operators import capture, descriptions, metrics, series
+from spendlens.functions.rules import Condition, Rule, RuleChange, as_text
+from spendlens.operators import capture, descriptions, drafts, metrics, series
 from spendlens.operators.capture import TXN_TYPES
 from spendlens.plans import audit
-from spendlens.queries.defaults import AUDITED_FILTER, AUDIT_START
+from spendlens.queries.defaults import AUDIT_START, AUDITED_FILTER, PANEL
 from spendlens.sources.reports import read_report
 from spendlens.sources.settings import load_filter
 from spendlens.sources.tables import read_table
@@ -35,14 +36,20 @@ def rule_audit_report(
     refresh: bool = False,
     report_dir: str | None = None,
     file_format: str = "parquet",
+    table: str = PANEL,
+    text_col: str = "description",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Publish the seven-dataset report on a rule change and list what each dataset holds."""
     workspace = workspace or Workspace.scratch(spark)
     report_dir = report_dir or workspace.path("reports", checked_name(filter_id))
     change = load_filter(read_table(spark, data_dir, "tag_filters"), filter_id)
-    panel = read_table(spark, data_dir, "panel_txns")
-    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh, file_format)
+    is_usual_input = (table, text_col) == (PANEL, "description")
+    saved_as = filter_id if is_usual_input else f"{filter_id}_{_digest(table, text_col)}"
+    panel = read_table(spark, data_dir, table)
+    audit.run_audit(
+        panel, workspace, change, report_dir, start, types, refresh, file_format, text_col, saved_as
+    )
     return audit.report_summary(read_report(spark, report_dir))
 
 
@@ -57,14 +64,22 @@ def sql_rule_audit_report(
     types: Sequence[str] = TXN_TYPES,
     refresh: bool = False,
     file_format: str = "parquet",
+    table: str = PANEL,
+    text_col: str = "description",
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Publish the audit report on conditions typed as SQL, before they become a filter."""
+    """Publish the audit report on conditions typed as SQL, before they become a filter.
+
+    The capture is named by what it is built from, so only audits of the same candidates share it.
+    """
     workspace = workspace or Workspace.scratch(spark)
     report_dir = workspace.path("reports", checked_name(name))
-    change = RuleChange(name, wide, old, new)
-    panel = read_table(spark, data_dir, "panel_txns")
-    audit.run_audit(panel, workspace, change, report_dir, start, types, refresh, file_format)
+    panel, change = read_table(spark, data_dir, table), RuleChange(name, wide, old, new)
+    drafts.require_valid(panel, wide=wide, old=old, new=new)
+    saved_as = _digest(table, text_col, as_text(wide, text_col), start)
+    audit.run_audit(
+        panel, workspace, change, report_dir, start, types, refresh, file_format, text_col, saved_as
+    )
     return audit.report_summary(read_report(spark, report_dir))
 
 
@@ -173,3 +188,7 @@ def _candidate_diff(spark: SparkSession, data_dir: str, filter_id: str, start: s
     change = load_filter(read_table(spark, data_dir, "tag_filters"), filter_id)
     prepared = capture.prepare_transactions(read_table(spark, data_dir, "panel_txns"), start)
     return capture.candidate_diff(prepared, change)
+
+
+def _digest(*sources: object) -> str:
+    return hashlib.sha256(repr(sources).encode()).hexdigest()[:16]

@@ -1,12 +1,14 @@
 """Drilling down into customers and members."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.dates import Period, parse_date
 from spendlens.functions.rules import Condition
 from spendlens.operators import history, members
 from spendlens.plans.history import run_requests
-from spendlens.queries.defaults import EXTRACT_PERIOD, EXTRACT_RULE
+from spendlens.queries.defaults import EXTRACT_PERIOD, EXTRACT_RULE, PANEL
 from spendlens.sources.tables import read_table
 from spendlens.sources.workspace import Workspace
 
@@ -14,12 +16,21 @@ from spendlens.sources.workspace import Workspace
 def member_history(
     spark: SparkSession,
     data_dir: str,
-    member: str = "9000000000000000000004471",
-    since: str = "2023-01-01",
+    members: Sequence[str] = ("9000000000000000000004471",),
+    since: str | None = "2023-01-01",
+    before: str | None = None,
+    pattern: str | None = None,
+    ascending: bool = False,
+    table: str = PANEL,
+    user_col: str = "unique_mem_id",
 ) -> DataFrame:
-    """List one panel member's transactions from a day on, newest first."""
-    first_day = parse_date(since)
-    return history.user_history(read_table(spark, data_dir, "panel_txns"), member, first_day)
+    """List the transactions of a few pasted ids from a day on, newest first.
+
+    For account customers, name their ``table`` and its ``user_col``.
+    """
+    bounds = [None if text is None else parse_date(text) for text in (since, before)]
+    rows = read_table(spark, data_dir, table)
+    return history.user_history(rows, members, *bounds, pattern, ascending, user_col)
 
 
 def customer_history(

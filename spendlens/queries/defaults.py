@@ -3,6 +3,8 @@
 from spendlens.functions.dates import Period, Periods
 from spendlens.functions.rules import Rule
 
+PANEL = "panel_txns"
+
 AUDIT_START = "2018-01-01"
 AUDITED_FILTER = "BRULVANTO_ONLINE"
 

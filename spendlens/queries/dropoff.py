@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.activity import Thresholds
+from spendlens.functions.activity import Activity, Thresholds
 from spendlens.functions.dates import Periods
-from spendlens.operators import dropoff, dropoff_causes, history
+from spendlens.functions.rules import Condition
+from spendlens.operators import drafts, dropoff, dropoff_causes, history
 from spendlens.operators.capture import prepare_transactions, tagged_rows
 from spendlens.operators.studies import load_studies
 from spendlens.plans.dropoff import run_dropoff, run_studies
-from spendlens.queries.defaults import PERIODS, STUDIED_MERCHANT, UNTAGGED_MERCHANT
+from spendlens.queries.defaults import PANEL, PERIODS, STUDIED_MERCHANT, UNTAGGED_MERCHANT
 from spendlens.sources.settings import load_filter, load_filters
 from spendlens.sources.tables import read_spread, read_table
 from spendlens.sources.workspace import Workspace
@@ -23,13 +24,25 @@ def dropoff_cohort_tagged(
     merchant: str = STUDIED_MERCHANT,
     periods: Periods = PERIODS,
     min_txns: int = 5,
+    filter_id: str | None = None,
+    fallback: str | None = None,
+    institutions: Sequence[str] | None = None,
+    extra_keys: Sequence[str] = ("cobrand_id",),
+    table: str = PANEL,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Find a merchant's cohort by its tag, with the filter of the same name in reserve."""
-    workspace = workspace or Workspace.scratch(spark)
-    fallback = load_filter(read_table(spark, data_dir, "tag_filters"), merchant).old
-    panel = read_table(spark, data_dir, "panel_txns")
-    return run_dropoff(panel, workspace, merchant, fallback, periods, Thresholds(min_txns)).rows
+    """Find a merchant's cohort by its tag, with a rule in reserve.
+
+    That rule is the ``fallback`` typed as SQL, or else the current rule of ``filter_id``, which
+    defaults to the upper-cased merchant.
+    """
+    panel, rule = read_table(spark, data_dir, table), fallback
+    if fallback is None:
+        filters = read_table(spark, data_dir, "tag_filters")
+        rule = load_filter(filters, filter_id or merchant.upper()).old
+    else:
+        drafts.require_valid(panel, fallback=fallback)
+    return _cohort(panel, workspace, merchant, rule, periods, min_txns, institutions, extra_keys)
 
 
 def dropoff_cohort_fallback(
@@ -38,10 +51,49 @@ def dropoff_cohort_fallback(
     merchant: str = UNTAGGED_MERCHANT,
     periods: Periods = PERIODS,
     min_txns: int = 5,
+    filter_id: str | None = None,
+    fallback: str | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Find the cohort of a merchant that has no tags yet, through its filter's current rule."""
-    return dropoff_cohort_tagged(spark, data_dir, merchant, periods, min_txns, workspace)
+    """Find the cohort of a merchant that has no tags yet, through its filter or a typed rule."""
+    return dropoff_cohort_tagged(
+        spark, data_dir, merchant, periods, min_txns, filter_id, fallback, workspace=workspace
+    )
+
+
+def sql_dropoff_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = PANEL,
+    merchant: str = UNTAGGED_MERCHANT,
+    fallback: str | None = None,
+    condition_id: int = 507,
+    periods: Periods = PERIODS,
+    min_txns: int = 5,
+    institutions: Sequence[str] | None = ("1", "2", "13"),
+    extra_keys: Sequence[str] = ("cobrand_id", "institution_code"),
+    since: str | None = "2023-01-01",
+    before: str | None = "2023-11-01",
+    pattern: str | None = "KOIN|KNVRQ",
+    ascending: bool = False,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Find a cohort from typed settings, then search its members' whole history for a pattern.
+
+    The ``fallback`` is SQL text; without one, the draft ``condition_id`` is used. A draft that is
+    missing or invalid takes no rows. Tables are saved in the workspace's format.
+    """
+    workspace, panel = workspace or Workspace.scratch(spark), read_table(spark, data_dir, table)
+    if fallback is None:
+        fallback = _drafted(read_table(spark, data_dir, "sql_conditions"), condition_id, workspace)
+    else:
+        drafts.require_valid(panel, fallback=fallback)
+    keys = ["unique_mem_id", *extra_keys]
+    found = _cohort(panel, workspace, merchant, fallback, periods, min_txns, institutions, keys[1:])
+    cohort = found.select(*keys, *Activity._fields)
+    searched = panel.select("unique_mem_id", "txn_id", "ir_date", "amount", "description")
+    hits = history.find_history(searched, cohort, since, before, pattern)
+    return history.cohort_history(cohort, hits, keys, ascending)
 
 
 def dropoff_account_group(
@@ -171,3 +223,28 @@ def dropoff_replacement_words(
 def descriptor_changes(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
     """Find the words that a cobrand stopped or started printing between the two periods."""
     return dropoff_causes.changed_words(read_table(spark, data_dir, "panel_txns"), periods)
+
+
+def _cohort(
+    panel: DataFrame,
+    workspace: Workspace | None,
+    merchant: str,
+    fallback: Condition | None,
+    periods: Periods,
+    min_txns: int,
+    institutions: Sequence[str] | None,
+    extra_keys: Sequence[str],
+) -> DataFrame:
+    workspace, thresholds = workspace or Workspace.scratch(panel.sparkSession), Thresholds(min_txns)
+    where = None if institutions is None else F.col("institution_code").isin(list(institutions))
+    scope = {"extra_keys": extra_keys, "where": where}
+    return run_dropoff(panel, workspace, merchant, fallback, periods, thresholds, **scope).rows
+
+
+def _drafted(sql_conditions: DataFrame, condition_id: int, workspace: Workspace) -> str | None:
+    """A draft's text if it is usable. Otherwise the reason is reported."""
+    found = drafts.load_drafts(sql_conditions.where(F.col("condition_id") == condition_id))
+    if problem := found[0].problem if found else "there is no such draft":
+        workspace.report("invalid_conditions", problems={condition_id: problem})
+        return None
+    return found[0].text

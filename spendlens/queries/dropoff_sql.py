@@ -41,6 +41,25 @@ DROPOFF_COHORT_TAGGED = _cohort("BRULVANTO")
 
 DROPOFF_COHORT_FALLBACK = _cohort("KOINVARQ")
 
+# DuckDB cannot run a stored text, so this states what the sample tables' draft 507 says.
+_DRAFT_507 = r"""
+    EXISTS (FROM sql_conditions WHERE condition_id = 507)
+    AND regexp_matches(description, 'KOIN\W*VARQ')
+    AND NOT regexp_matches(description, 'VARQUE|(^|\W)ZIPQUID')"""
+
+SQL_DROPOFF_DRILLDOWN = f"""
+WITH scoped AS (FROM panel_txns WHERE {_IN_PERIODS} AND institution_code IN ('1', '2', '13')),
+tagged AS (FROM scoped WHERE {MERCHANT} = 'KOINVARQ'),
+selected AS (FROM tagged UNION ALL FROM scoped WHERE {_DRAFT_507} AND NOT EXISTS (FROM tagged)),
+cohort AS (
+    SELECT unique_mem_id, cobrand_id, institution_code, {activity()} FROM selected
+    GROUP BY 1, 2, 3 HAVING {DROPPED}),
+hits AS (
+    SELECT unique_mem_id, txn_id, ir_date, amount, description FROM panel_txns
+    WHERE ir_date >= DATE '2023-01-01' AND ir_date < DATE '2023-11-01'
+      AND regexp_matches(description, 'KOIN|KNVRQ'))
+FROM cohort LEFT JOIN hits USING (unique_mem_id)"""
+
 DROPOFF_ACCOUNT_GROUP = f"""
 SELECT customer, institution_code, {activity()}, {MEANS} FROM account_txns
 WHERE filter_group = 'PETS' AND institution_code = '2' AND amount > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import in_range, week_end
 from spendlens.functions.measures import dollars
 from spendlens.functions.text import is_blank
-from spendlens.operators import metrics, quality, series, sketches
+from spendlens.operators import loyalty, metrics, quality, series, sketches
 from spendlens.operators.capture import of_types, tagged_rows
 from spendlens.plans.panel import LatestPanel, run_quality_gate, store_prepared
 from spendlens.plans.weekly import WeeklyMetrics
@@ -92,6 +92,18 @@ def period_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.every_series(read_table(spark, data_dir, "panel_txns"))
 
 
+def constant_panel_growth(
+    spark: SparkSession, data_dir: str, start: str = AUDIT_START
+) -> DataFrame:
+    """Give each merchant's yearly growth among the members who are present in both years."""
+    return loyalty.steady_growth(read_table(spark, data_dir, "panel_txns"), start)
+
+
+def merchant_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each merchant's new customers by month, to see how many it ordinarily loses."""
+    return loyalty.retention_cohorts(read_table(spark, data_dir, "panel_txns"))
+
+
 def cobrand_feed_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Find the outages in each cobrand's feed, which would pass for customers dropping off."""
     return quality.feed_gaps(read_table(spark, data_dir, "panel_txns"), min_days)

@@ -83,3 +83,47 @@ SELECT cobrand_id, within_days,
        count(*) AS transactions, arrived / transactions AS arrived_share
 FROM panel_txns, unnest([1, 3, 7, 14, 30, 60, 120]) waits(within_days)
 WHERE ir_date IS NOT NULL GROUP BY 1, 2"""
+
+_MEMBER_MONTHS = f"""
+    SELECT unique_mem_id, date_trunc('month', ir_date)::DATE AS month_start, amount,
+           if(type = 'debit', {MERCHANT}, NULL) AS merchant
+    FROM panel_txns WHERE unique_mem_id IS NOT NULL AND ir_date IS NOT NULL"""
+
+CONSTANT_PANEL_GROWTH = f"""
+WITH used AS ({_MEMBER_MONTHS} AND {FROM_2018}),
+a_year_on AS (SELECT * REPLACE ((month_start + INTERVAL 1 YEAR)::DATE AS month_start) FROM used),
+steady AS (
+    SELECT unique_mem_id, month_start, true AS is_steady FROM used
+    INTERSECT SELECT unique_mem_id, month_start, true FROM a_year_on),
+sums AS (
+    SELECT merchant, month_start,
+           coalesce(sum(amount) FILTER (NOT is_prior), 0) AS dollars,
+           coalesce(sum(amount) FILTER (is_prior), 0) AS prior_dollars,
+           coalesce(sum(amount) FILTER (is_steady AND NOT is_prior), 0) AS steady_dollars,
+           coalesce(sum(amount) FILTER (is_steady AND is_prior), 0) AS steady_prior_dollars
+    FROM (SELECT *, false AS is_prior FROM used UNION ALL SELECT *, true FROM a_year_on)
+    LEFT JOIN steady USING (unique_mem_id, month_start)
+    WHERE merchant IS NOT NULL AND month_start >= DATE '2019-01-01'
+      AND month_start <= (SELECT max(month_start) FROM used)
+    GROUP BY 1, 2)
+SELECT merchant, month_start, dollars, prior_dollars,
+       (SELECT count(*) FROM steady WHERE month_start = sums.month_start) AS steady_members,
+       steady_dollars, steady_prior_dollars,
+       if(prior_dollars > 0, dollars::DOUBLE / prior_dollars - 1, NULL) AS growth,
+       if(steady_prior_dollars > 0, steady_dollars::DOUBLE / steady_prior_dollars - 1, NULL)
+           AS steady_growth
+FROM sums"""
+
+MERCHANT_RETENTION_COHORTS = f"""
+WITH used AS ({_MEMBER_MONTHS}),
+cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY merchant, cohort_month) AS cohort_size FROM (
+        SELECT merchant, unique_mem_id, min(month_start) AS cohort_month FROM used
+        WHERE merchant IS NOT NULL GROUP BY 1, 2))
+SELECT cohorts.merchant, cohort_month,
+       date_diff('month', cohort_month, month_start) AS months_since,
+       cohort_size, count(DISTINCT unique_mem_id) AS present_members,
+       count(DISTINCT unique_mem_id) FILTER (used.merchant = cohorts.merchant) AS buying_members,
+       buying_members / present_members AS retention
+FROM cohorts JOIN used USING (unique_mem_id) WHERE month_start >= cohort_month
+GROUP BY 1, 2, 3, 4"""

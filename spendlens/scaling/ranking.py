@@ -13,28 +13,37 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName
 from spendlens.functions.constants import constant_array
-from spendlens.scaling.joins import null_safe_join
+from spendlens.functions.measures import or_zero, total
+from spendlens.scaling.joins import Lookup, null_safe_join
 from spendlens.scaling.lineage import pin
-from spendlens.scaling.partitions import gathered
 
 # The low 33 bits of a monotonically increasing id count the rows of its partition from 0.
 _ROW_BITS = (1 << 33) - 1
+_FEW_ROWS = 1000
 
 
 def with_position(
     frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
-    """Number each group's rows from 1 in the given order, as a bigint."""
-    ranged = _in_ranges(gathered(frame), [*group, *order])
-    pieces = ranged.groupBy("_range", *group).agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
-    up_to_here = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
-    shift = up_to_here - F.col("_rows") - F.col("_first") + 1
-    shifts = pieces.select("_range", *group, shift.alias("_shift"))
-    return null_safe_join(ranged, shifts, ["_range", *group]).select(
-        *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    """Number each group's rows from 1 in the given order, as a bigint.
+
+    Only a group with more than a partition's share of the rows is numbered in ranges.
+    """
+    rows = pin(frame)
+    in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    key = F.struct(F.lit(0), *group).alias("_group")
+    sizes = rows.groupBy(key).count()
+    largest, overall = sizes.agg(or_zero(F.max("count")), total("count")).first()
+    fair_share = overall // int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_for_a_task = max(fair_share, _FEW_ROWS)
+    if largest <= most_for_a_task:
+        return rows.withColumn(name, in_window)
+    large = Lookup(sizes.where(F.col("count") > most_for_a_task).drop("count"))
+    ordinary, crowded = (
+        large.join(rows.select("*", key), ["_group"], how).drop("_group")
+        for how in ("left_anti", "left_semi")
     )
+    return ordinary.withColumn(name, in_window).union(_numbered_in_ranges(crowded, group, order))
 
 
 def with_descending_rank(
@@ -75,6 +84,22 @@ def top_per_group(
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
+def _numbered_in_ranges(
+    crowded: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    ranged = _in_ranges(crowded, [*group, *order])
+    pieces = ranged.groupBy("_range", *group).agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    up_to_here = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
+    shift = up_to_here - F.col("_rows") - F.col("_first") + 1
+    # Neither the ranges nor the large groups outnumber the shuffle partitions, so this is small.
+    shifts = F.broadcast(pieces.select("_range", *group, shift.alias("_shift")))
+    return null_safe_join(ranged, shifts, ["_range", *group]).select(
+        *crowded.columns, F.col("_serial") + F.col("_shift")
+    )
+
+
 def _in_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort into ranges and give each range's rows consecutive serial numbers.
 

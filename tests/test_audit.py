@@ -7,10 +7,11 @@ from spendlens import Rule, RuleChange, Workspace
 from spendlens.functions.dates import week_end, week_start
 from spendlens.operators import capture, descriptions, metrics, series
 from spendlens.plans import audit
+from spendlens.queries.audit import sql_rule_audit_report
 from spendlens.queries.filters import audit_review_sample
 from spendlens.queries.filters_sql import CHANGED_ROWS
 from spendlens.sources.reports import read_manifest, read_report
-from tests.support import day, duck, panel, rows_of, values_of
+from tests.support import day, duck, panel, rows_of, values_of, write_tables
 
 CHANGE = RuleChange("ACME", wide=Rule("ACME"), old=Rule("OLD", max_amount=100), new=Rule("NEW"))
 OLD, NEW, BOTH, NEITHER = "ACME OLD", "ACME NEW", "ACME OLD NEW", "ACME"
@@ -118,6 +119,28 @@ def test_a_saved_capture_is_reused_without_reading_the_panel(spark, workspace):
     assert run(rows, "AC[MN]E", refresh=True) == (True, [1, 2, 3])
 
 
+def test_a_reused_capture_obeys_a_later_start_and_says_what_it_was_built_from(
+    spark, workspace, tmp_path
+):
+    rows = panel(spark, [{"description": NEW, "ir_date": f"{year}-06-01"} for year in (2019, 2023)])
+    audit.run_audit(rows, workspace, CHANGE, str(tmp_path / "first"), "2018-01-01")
+    widened, output = RuleChange(CHANGE.filter_id, "true", "false", "true"), str(tmp_path / "later")
+    manifest = audit.run_audit(rows, workspace, widened, output, "2023-01-01")
+    assert ("desc_additions", 1, 1) in rows_of(audit.report_summary(read_report(spark, output)))
+    assert not manifest["capture_rebuilt"]
+    assert manifest["capture_built_from"] == {"wide_rule": CHANGE.wide.sql(), "start": "2018-01-01"}
+
+
+def test_typed_audits_in_one_workspace_do_not_share_a_capture(spark, workspace, tmp_path):
+    data_dir = write_tables(tmp_path, panel_txns=[{}, *[{"description": "KOIN"}] * 2])
+    for name, transactions in (("ACME", 1), ("KOIN", 2)):
+        rules = {"wide": f"description = '{name}'", "old": "false", "new": "true"}
+        summary = sql_rule_audit_report(spark, data_dir, **rules, workspace=workspace)
+        assert ("desc_additions", 1, transactions) in rows_of(summary)
+    with pytest.raises(ValueError, match="new: .*Unclosed group"):
+        sql_rule_audit_report(spark, data_dir, new="description RLIKE '('")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_the_report_holds_seven_ordered_datasets(spark, workspace, tmp_path, file_format):
     rows = [

@@ -1,9 +1,17 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlens import cli
-from tests.support import panel, rows_of, write_tables
+from tests.support import arrow_table, panel, rows_of, write_tables
+
+ACME_FILTER = {
+    "filter_id": "ACME",
+    "wide_pattern": "ACME",
+    **dict.fromkeys(["old_includes", "new_includes"], ["ACME"]),
+    **dict.fromkeys(["old_excludes", "new_excludes"], []),
+}
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -38,6 +46,53 @@ def test_input_tables_may_live_in_a_catalog(spark, tmp_path, workspace, job):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "cobrand_id") == [(1,)]
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on the tables in the test's folder and returns its result."""
+
+    def run_job(job, *options):
+        cli.main([job, f"--data={tmp_path}", f"--output={tmp_path}/result", *options])
+        return spark.read.parquet(f"{tmp_path}/result")
+
+    return run_job
+
+
+def test_a_cohort_from_a_typed_rule_chosen_banks_and_keys_is_saved_as_orc(run, tmp_path, workspace):
+    write_tables(tmp_path, panel_txns=[{"institution_code": code} for code in ("1", "2", "3")] * 5)
+    cohort = run(
+        "dropoff_cohort_tagged",
+        *["--merchant=Acme", "--fallback=description = 'ACME'", "--institutions", "1", "3"],
+        *["--extra-keys=institution_code", "--table-format=orc"],
+        *[f"--workspace={workspace.folder}", f"--namespace={workspace.namespace}"],
+    )
+    assert rows_of(cohort, "institution_code", "source") == [("1", "rule"), ("3", "rule")]
+    assert workspace.metadata("period_stats_acme")["Provider"] == "orc"
+
+
+def test_the_fallback_filter_is_found_whatever_the_merchants_case(run, tmp_path):
+    write_tables(tmp_path, panel_txns=[{}] * 5, tag_filters=[ACME_FILTER])
+    assert rows_of(run("dropoff_cohort_fallback", "--merchant=Acme"), "txns_good") == [(5,)]
+
+
+def test_pasted_customers_are_searched_between_two_days(run, tmp_path):
+    rows = [{"customer": name, "ir_date": f"2023-03-0{5 - n}"} for n, name in enumerate("aabz")]
+    write_tables(tmp_path, account_txns=[*rows, {"customer": "a", "description": "OTHER"}])
+    history = run(
+        "member_history",
+        *["--table=account_txns", "--user-col=customer", "--members", "a", "b"],
+        *["--before=2023-03-05", "--pattern=ACM", "--ascending"],
+    )
+    assert [row.txn_id for row in history.collect()] == [3, 2]
+
+
+def test_an_audit_reads_any_table_and_text_column(run, tmp_path):
+    write_tables(tmp_path, tag_filters=[ACME_FILTER])
+    cards = arrow_table("panel_txns", [{}]).rename_columns({"description": "memo"})
+    pq.write_table(cards, tmp_path / "cards.parquet")
+    summary = run("rule_audit_report", "--filter-id=ACME", "--table=cards", "--text-col=memo")
+    assert ("suggested_grouped_desc", 1, 1) in rows_of(summary)
+
+
 def test_a_malformed_period_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["merchant_extract", "--data=unused", "--period=2023-01-01..soon"])
