@@ -8,7 +8,7 @@ depths, each as far as the training texts bear it out.
 
 Those probabilities depend on counts alone, so training is an aggregation. The subtrees below each
 context of two bytes are independent and are weighed by the executors; at the default depth one has
-at most 256^3 leaves. Only the 65,280 possible nodes above them reach the driver.
+at most 256^3 leaves. Only the 65,280 possible nodes above them are collected.
 
 A text is its UTF-8 bytes with A-Z in lower case, and then an end mark; a null or empty text is only
 that mark. Repeated rows count each time and each get a result. Without training texts, every byte

@@ -56,7 +56,8 @@ class ExactDeduplicator:
             return spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
 
         def log_changes(changed: DataFrame, batch: int) -> None:
-            changed.write.parquet(self._path("state_log", f"batch={batch}"), mode="overwrite")
+            # A batch that is run again logs its rows twice, which changes no digest's latest one.
+            changed.write.parquet(self._path("state_log"), mode="append")
 
         digest = self.digest(_normalised()).alias("digest")
         entries = self._rows(stream()).select(digest, "doc_id", "locator")
