@@ -17,8 +17,8 @@ from spendlens.llm.tables import read_table
 from spendlens.session import with_settings
 from spendlens.sources.workspace import Workspace
 
-# By default Spark hands 10,000 documents to Python at once, and both sides keep buffers of that size
-# for as long as the executor lives, which here is through all the stages.
+# By default Spark hands 10,000 documents to Python at once, and both sides keep buffers of that
+# size for as long as the executor lives, which here is through all the stages.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
