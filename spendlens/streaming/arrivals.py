@@ -1,6 +1,7 @@
 """Reading arriving files as a stream, and running a job over them."""
 
 import math
+import uuid
 from collections.abc import Callable
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -58,7 +59,7 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
     listing, folder = table_files(spark, data_dir, table), workspace.path("replays", table)
     _require_unchanged(listing, f"{folder}/seen")
     if not files.exists(spark, f"{folder}/copy.json"):
-        copy = _copy_in_pieces(listing, table, f"{folder}/pieces", batches)
+        copy = _copy_in_pieces(listing, table, folder, batches)
         files.publish_json(spark, f"{folder}/copy.json", copy)
     copy = files.read_json(spark, f"{folder}/copy.json")
 
@@ -67,7 +68,7 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int =
     if not copy["files"]:
         return arrivals
     reader = spark.readStream.option("maxFilesPerTrigger", copy["pieces_per_batch"])
-    pieces = reader.schema(SCHEMAS[table]).parquet(f"{folder}/pieces")
+    pieces = reader.schema(SCHEMAS[table]).parquet(f"{folder}/{copy['name']}")
     return pieces.union(arrivals.where(~F.col("_metadata.file_path").isin(copy["files"])))
 
 
@@ -126,5 +127,6 @@ def _copy_in_pieces(listing: DataFrame, table: str, folder: str, batches: int) -
     cores = spark.sparkContext.defaultParallelism
     per_batch = min(cores, rows // (batches * _MIN_ROWS_PER_PIECE)) or 1
     writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / (batches * per_batch)))
-    writer.parquet(folder, mode="overwrite")
-    return {"files": [row.file for row in found], "pieces_per_batch": per_batch}
+    name = f"pieces_{uuid.uuid4().hex}"
+    writer.parquet(f"{folder}/{name}")
+    return {"files": [row.file for row in found], "name": name, "pieces_per_batch": per_batch}
