@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
 from spendlens.functions.measures import or_zero
+from spendlens.functions.sql_text import quote_name
 from spendlens.scaling.lineage import pin
 
 # Session settings and their defaults.
@@ -67,12 +68,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = null_safe_join(side.withColumn("_salt", _salt(side, keys)), hot, keys, "left")
-        return (
-            sized.fillna(1, [own, other])
-            .withColumn(own, F.pmod("_salt", own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .drop("_salt")
-        )
+        copies, own_slices = (F.coalesce(name, F.lit(1)) for name in (other, own))
+        # The generator's input comes first: Spark remembers it by position, and pruning the fields
+        # of a struct before it would shift that.
+        added = copies.alias("_copies"), F.pmod("_salt", own_slices).alias(own)
+        sliced = sized.select(*added, *map(quote_name, side.columns))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        return sliced.withColumn(other, every_slice).drop("_copies")
 
     slices = ["_row_slice", "_lookup_slice"]
     joined = salted(rows, *slices).join(salted(lookup, *reversed(slices)), [*keys, *slices], how)
