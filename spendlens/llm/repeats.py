@@ -1,4 +1,10 @@
-"""Finding the few repeated keys among very many, and the few repeated rows of a table."""
+"""Finding the few repeated keys among very many, and the few repeated rows of a table.
+
+Entries, each with a bigint ``key``, are made from chunks of texts and dealt to buckets by key. They
+cross the shuffle as arrays, so the unique majority never become rows. A task that finds a key
+repeated sends only its first entry to the key's bucket and scatters the rest, so even a key that a
+third of all texts have crowds no bucket.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -7,33 +13,81 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from spendlens.llm.words import mix, row_chunks, run_starts
-from spendlens.scaling.joins import Lookup
+from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin_and_release
 
 _ENTRIES_PER_DEAL = 1 << 20
 _ENTRIES_PER_BUCKET = 1 << 19
 
+EntriesOf = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 def repeated_entries(
-    texts: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    expected_entries: float,
+    texts: DataFrame, entries_of: EntriesOf, schema: str, expected_entries: float
+) -> DataFrame:
+    """All entries whose key occurs more than once."""
+
+    def repeated(parcels: pa.Table) -> pa.Table:
+        return _repeated_in_bucket(parcels).drop_columns("known")
+
+    dealt = _in_buckets(texts, entries_of, schema, _bucket_count(texts, expected_entries))
+    return pin_and_release(dealt.applyInArrow(repeated, schema))
+
+
+def later_entries(
+    texts: DataFrame, entries_of: EntriesOf, schema: str, expected_entries: float
 ) -> DataFrame:
-    """Of the entries made from chunks of ``texts``, all whose bigint ``key`` occurs again.
+    """Each ``entry`` that is not the least of its key, beside that ``earliest`` one.
 
-    Entries are dealt to buckets by key and cross the shuffle as arrays, so the unique majority
-    never become rows. A task that finds a key repeated sends only one of its entries to the key's
-    bucket and scatters the rest, so even a key that a third of all texts have crowds no bucket.
+    Both are structs of the columns after the key. A chunk's entries must be made in their order.
     """
+    buckets = _bucket_count(texts, expected_entries)
+
+    def link(parcels: pa.Table) -> pa.Table:
+        found = _repeated_in_bucket(parcels)
+        found = found.sort_by([(name, "ascending") for name in found.column_names])
+        keys, known = found["key"].to_numpy(), found["known"].to_numpy()
+        entries = pa.StructArray.from_arrays(
+            [values.combine_chunks() for values in found.columns[1:-1]], found.column_names[1:-1]
+        )
+        firsts = run_starts(keys)
+        least = np.repeat(firsts, np.diff(firsts, append=len(keys)))
+        is_scattered = _bucket_of(keys, buckets) != parcels["bucket"][0].as_py()
+        earliest = entries.take(pa.array(least, mask=is_scattered))
+        linked = pa.table({"key": keys, "entry": entries, "earliest": earliest, "known": known})
+        return linked.filter(known | (least != np.arange(len(keys))))
+
+    entry = StructType(StructType.fromDDL(schema).fields[1:]).simpleString()
+    links = f"key bigint, entry {entry}, earliest {entry}, known boolean"
+    dealt = _in_buckets(texts, entries_of, schema, buckets)
+    rows = pin_and_release(dealt.applyInArrow(link, links))
+    at_home, scattered = rows.where(F.isnotnull("earliest")), rows.where(F.isnull("earliest"))
+    wanted = at_home.where("known").select("key", "earliest").distinct()
+    fetched = lookup_join(scattered.drop("earliest"), wanted, ["key"], "left")
+    return at_home.unionByName(fetched).where("entry != earliest").select("entry", "earliest")
+
+
+def one_row_per(rows: DataFrame, key: str, preference: Column) -> DataFrame:
+    """For each non-null key, its most preferred row. Only rows of repeated keys are grouped."""
+    repeated = Lookup(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if repeated.is_empty:
+        return rows
+    rivals = repeated.join(rows, [key], "left_semi")
+    chosen = rivals.groupBy(key).agg(F.max_by(F.struct(*rows.columns), preference).alias("chosen"))
+    return repeated.join(rows, [key], "left_anti").unionByName(chosen.select("chosen.*"))
+
+
+def _bucket_count(texts: DataFrame, expected_entries: float) -> int:
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(expected_entries / _ENTRIES_PER_BUCKET), cores)
+    return max(math.ceil(expected_entries / _ENTRIES_PER_BUCKET), cores)
+
 
+def _in_buckets(texts: DataFrame, entries_of: EntriesOf, schema: str, buckets: int) -> GroupedData:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in _gathered(map(entries_of, row_chunks(batches))):
             yield _dealt(entries, buckets)
@@ -42,18 +96,11 @@ def repeated_entries(
     parcels = StructType([StructField(field.name, ArrayType(field.dataType)) for field in flagged])
     # Sorted input makes a task that is run again deal exactly as it did before.
     in_order = texts.sortWithinPartitions(*texts.columns)
-    dealt = in_order.mapInArrow(deal, parcels.add("bucket", "long"))
-    return pin_and_release(dealt.groupBy("bucket").applyInArrow(_repeated_in_bucket, schema))
+    return in_order.mapInArrow(deal, parcels.add("bucket", "long")).groupBy("bucket")
 
 
-def one_row_per(rows: DataFrame, key: str, preference: Column) -> DataFrame:
-    """For each non-null key, its most preferred row. Only rows of repeated keys are grouped."""
-    repeated = Lookup(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    if repeated.is_empty:
-        return rows
-    rivals = repeated.join(rows, [key], "left_semi")
-    chosen = rivals.groupBy(key).agg(F.max_by(F.struct(*rows.columns), preference).alias("chosen"))
-    return repeated.join(rows, [key], "left_anti").unionByName(chosen.select("chosen.*"))
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +118,7 @@ def _dealt(entries: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     keys = pd.Index(entries["key"].to_numpy())
     follows = keys.duplicated()
     entries = entries.append_column("known", pa.array(keys.isin(keys[follows])))
-    route = np.where(follows, np.arange(len(keys)), keys).view(np.uint64)
-    bucket = (mix(route) % buckets).astype(np.min_scalar_type(buckets))
+    bucket = _bucket_of(np.where(follows, np.arange(len(keys)), keys), buckets)
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
     offsets = np.append(firsts, len(order))
@@ -85,4 +131,4 @@ def _repeated_in_bucket(parcels: pa.Table) -> pa.Table:
     names = [name for name in parcels.column_names if name != "bucket"]
     entries = pa.table({name: pc.list_flatten(parcels[name]) for name in names})
     met = pd.Index(entries["key"].to_numpy()).duplicated(keep=False)
-    return entries.filter(met | entries["known"].to_numpy()).drop_columns("known")
+    return entries.filter(met | entries["known"].to_numpy())

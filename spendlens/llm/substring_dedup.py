@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendlens.llm.columns import cut_byte_spans, doc_id, document_key, packed, utf8
 from spendlens.llm.compact_windows import PassageSearch
-from spendlens.llm.repeats import one_row_per, repeated_entries
+from spendlens.llm.repeats import later_entries, one_row_per
 from spendlens.llm.words import Words, chunk_slices, row_chunks
 from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin_and_release
@@ -86,12 +86,10 @@ def _colliding_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 5
     expected = 2 * words / search.min_tokens * search.hashes
     encoded = texts.select("doc_id", utf8().alias("text"))
-    windows = repeated_entries(encoded, search.windows, _WINDOW, expected)
-
+    windows = later_entries(encoded, search.windows, _WINDOW, expected)
     renamed = {"doc_id": "source_id", "first": "source_first", "end": "source_end"}
-    place = F.struct(*(F.col(name).alias(new) for name, new in renamed.items()))
-    earliest = windows.groupBy("key").agg(F.min(place).alias("at")).select("key", "at.*")
-    later = lookup_join(windows, earliest, ["key"], "left").where("doc_id > source_id")
+    source = [F.col("earliest")[name].alias(new) for name, new in renamed.items()]
+    later = windows.select("entry.*", *source).where("doc_id > source_id")
     links = F.collect_list(F.struct("first", "last", "end", *renamed.values())).alias("links")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
