@@ -6,8 +6,9 @@
 3. An interval join finds the stretches in which enough hashes collide at once.
 4. Only those stretches of text are fetched, and verified against each document they are linked to.
 
-Nothing is reported without verification. A repeat is missed only if too few of its hashes collide,
-or if every one of its min-hashes is first held by some document that lacks the passage.
+Nothing is reported without verification. A repeat can be missed if too few of its hashes collide,
+if every one of its min-hashes is first held by some document that lacks the passage, or if it lies
+in monotonous text, such as one word over and over, whose few shingles do not show where it ends.
 
 Words are separated by white space, with A-Z in lower case, and "earlier" means a smaller id. Null,
 empty and short texts have no passages. Rows without an id take no part. Of rows that share an id,
