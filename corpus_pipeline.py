@@ -8,26 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import toxicity
+from spendlens.llm.batches import in_small_batches
 from spendlens.llm.bpe import Tokenizer, encode_documents, read_ranks
 from spendlens.llm.columns import in_fold
 from spendlens.llm.decontamination import drop_contaminated
 from spendlens.llm.jaccard_join import drop_near_duplicates
 from spendlens.llm.line_dedup import remove_repeated_lines
 from spendlens.llm.tables import read_table
-from spendlens.session import with_settings
 from spendlens.sources.workspace import Workspace
 
-# By default Spark hands 10,000 documents to Python at once, and both sides keep buffers of that
-# size for as long as the executor lives, which here is through all the stages.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
-
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null counts as empty."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*toxicity.HELD_OUT_FOLD))
-    labelled = with_settings(read_table(spark, sf_dir, "documents"), _SMALL_BATCHES)
+    labelled = in_small_batches(read_table(spark, sf_dir, "documents"))
     model = toxicity.fit_toxicity(labelled, labels)
-    return toxicity.drop_toxic(with_settings(docs, _SMALL_BATCHES), model)
+    return toxicity.drop_toxic(in_small_batches(docs), model)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,18 +33,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Texts without words all stay."""
-    return drop_near_duplicates(with_settings(docs, _SMALL_BATCHES))
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark. Texts without words stay."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(with_settings(docs, _SMALL_BATCHES), benchmark)
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and decode it again as a check. A null text has no ids."""
-    return encode_documents(with_settings(docs, _SMALL_BATCHES), Tokenizer(spark, read_ranks()))
+    return encode_documents(in_small_batches(docs), Tokenizer(spark, read_ranks()))
 
 
 STAGES = [
