@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spendlens.llm.batches import in_small_batches
 from spendlens.llm.columns import cut_byte_spans, doc_id, document_key, packed, utf8
 from spendlens.llm.compact_windows import PassageSearch
 from spendlens.llm.repeats import later_entries, one_row_per
 from spendlens.llm.words import Words, chunk_slices, row_chunks
 from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin_and_release
+from spendlens.session import in_session
 
 _WINDOW = "key bigint, doc_id bigint, first int, last int, end int"
 _STRETCH = "doc_id bigint, source_id bigint, first int, source_first int, end int, source_end int"
@@ -47,9 +49,10 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     ``start``, ``end``, ``source_start`` and ``source_end`` count UTF-8 bytes. ``n_words`` is the
     passage's length, and ``similarity`` the Jaccard index of the two passages' shingles.
     """
-    named = docs.select(doc_id(), "text").dropna()
+    named = in_small_batches(docs).select(doc_id(), "text").dropna()
     texts = one_row_per(named, "doc_id", F.col("text"))
-    return _verify(texts, Lookup(_colliding_stretches(texts, search)), search)
+    passages = _verify(texts, Lookup(_colliding_stretches(texts, search)), search)
+    return in_session(docs.sparkSession, passages)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
