@@ -13,20 +13,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ColumnOrName, column
+from spendlens.llm.bpe_split import split_pieces
 from spendlens.llm.bpe_transducer import MergeTransducer
 from spendlens.llm.columns import doc_id, list_sha256, sha256, utf8
 from spendlens.llm.utf8_stream import Utf8Stream
 from spendlens.llm.words import text_chunks
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# The vocabulary's split pattern: each match is encoded by itself.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_PIECES = 250_000
 _LONGEST_REMEMBERED_PIECE = 32
@@ -97,13 +95,12 @@ class Codec:
     """One worker's encoder and decoder."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = _EncodedPieces(MergeTransducer(ranks))
         self._spellings = _Spellings({rank: token for token, rank in ranks.items()})
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each text."""
-        pieces = (self._split(text.decode(errors="replace"), concurrent=False) for text in texts)
+        pieces = (split_pieces(text.decode(errors="replace")) for text in texts)
         packed = [b"".join(map(self._pieces.__getitem__, own)) for own in pieces]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))

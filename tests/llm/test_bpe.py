@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlens.llm import queries
-from spendlens.llm.bpe import SPLIT_PATTERN, Codec, Tokenizer, encode_documents, read_ranks
+from spendlens.llm.bpe import Codec, Tokenizer, encode_documents, read_ranks
+from spendlens.llm.bpe_split import SPLIT_PATTERN, split_pieces
 from spendlens.llm.bpe_transducer import MergeTransducer
 from spendlens.llm.utf8_stream import Utf8Stream
 from tests.llm.corpus import documents, prose, stored
@@ -38,13 +40,24 @@ def codec(ranks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text("ab eth'sll\n\t\r\x1c\x85\xa0　019²é日本語한🙂́!<|>\0"))
+@given(text=st.text("ab eth'sll\n\t\r\x1c\x85\xa0　019²é日本語한🙂́!<|>\0\u088f\U00011de0"))
 def test_ids_equal_the_librarys(codec, expected_ids, text):
     ids = codec.encode([text.encode()])
     assert ids.to_pylist() == [expected_ids(text)]
     assert codec.decode(ids).to_pylist() == [text]
 
 
+@pytest.mark.parametrize("before", ["a", "1", "!"])
+def test_every_character_joins_the_piece_that_it_joins_in_the_library(before):
+    # With these ranks, a merge shows that a character is in one piece with what precedes it.
+    merges = {before.encode() + byte: 256 + code for byte, code in BYTES.items()}
+    codes = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    text = "".join(f"\n{before}{chr(code)}" for code in codes if chr(code) != before)
+    ids = library(BYTES | merges).encode_ordinary(text)
+    joined = [len(piece) > 1 for piece in split_pieces(text) if piece[0] == before]
+    assert bytes(joined) == bytes(n > 255 for n in ids if n > 255 or n == ord(before))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_ranks_are_followed_even_while_arcs_are_forgotten(seed):
     draw = random.Random(seed)
