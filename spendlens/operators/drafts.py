@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import once
@@ -30,10 +30,10 @@ _FORBIDDEN_EXPRESSIONS = (
 )
 
 # Expressions remember the mode in which they were resolved. Without ANSI mode, a draft that divides
-# by a zero amount leaves that row undecided instead of failing the scan that all the drafts share.
+# by a zero amount gets a null there, and the rest of the draft can still decide the row.
 _ERRORS_AS_NULLS = {"spark.sql.ansi.enabled": "false"}
 
-_ALLOWED_COLUMNS = "SELECT string(NULL) AS description, CAST(NULL AS decimal(18,2)) AS amount"
+_ALLOWED_COLUMNS = "SELECT string(id) description, CAST(id AS decimal(18,2)) amount FROM range(1)"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,8 @@ def require_valid(rows: DataFrame, **conditions: Condition) -> None:
 
 def taken_by_text(rows: DataFrame, text: str) -> DataFrame:
     """The rows for which SQL text is true. A row on which it fails is not taken."""
-    return in_session(rows.sparkSession, with_settings(rows, _ERRORS_AS_NULLS).where(text))
+    spark = rows.sparkSession
+    return in_session(spark, with_settings(rows, _ERRORS_AS_NULLS).where(_guarded(spark, text)))
 
 
 def measure_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
@@ -133,12 +134,20 @@ def compare_drafts(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
 
 def _outcome_totals(prepared: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
     """Rows and dollars for each combination of the drafts' outcomes, from one scan."""
-    outcomes = F.array(*(F.expr(draft.text) for draft in drafts)).cast("array<boolean>")
+    spark = prepared.sparkSession
+    outcomes = F.array(*(_guarded(spark, draft.text) for draft in drafts)).cast("array<boolean>")
     lenient = with_settings(prepared, _ERRORS_AS_NULLS)
-    judged = in_session(prepared.sparkSession, lenient.withColumn("outcomes", once(outcomes)))
+    judged = in_session(spark, lenient.withColumn("outcomes", once(outcomes)))
     return judged.groupBy("outcomes").agg(F.count("*").alias("rows"), dollars().alias("dollars"))
 
 
+def _guarded(spark: SparkSession, text: str) -> Column:
+    """The text's value, or null for a row on which it raises, as in Spark's ``try_`` functions."""
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseExpression(text)
+    tried = getattr(spark._jvm, "org.apache.spark.sql.catalyst.expressions.TryEval")(parsed)
+    return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(tried))
+
+
 def _problem(allowed: DataFrame, text: str | None) -> str | None:
     if text is None or not text.strip():
         return "the text is empty"
@@ -151,6 +160,8 @@ def _problem(allowed: DataFrame, text: str | None) -> str | None:
                 return f"a condition may only test its own row, but this one uses {name}"
             if name.startswith(_PATTERN_EXPRESSIONS) and node.children().size() > 1:
                 _try_pattern(allowed.sparkSession, name, node)
+        # Constants are computed while planning, where no guard would catch their errors.
+        enclosed._jdf.queryExecution().optimizedPlan()
     except (PySparkException, ValueError) as error:
         return str(error).strip().splitlines()[0]
     except Py4JJavaError as error:

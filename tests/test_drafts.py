@@ -55,6 +55,7 @@ def test_valid_conditions(spark, text):
         "description RLIKE description",
         "description LIKE description",
         "assert_true(amount > 0) IS NULL",
+        "description = url_decode('%')",
         "amount > :least",
         "max(amount) > 0",
         "row_number() OVER (ORDER BY amount) = 1",
@@ -80,6 +81,17 @@ def test_a_draft_that_fails_on_some_rows_does_not_stop_the_others(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_a_function_that_raises_in_any_mode_leaves_only_its_row_undecided(spark):
+    texts = [f"url_decode(description) = '{n}'" for n in (7, 8)]
+    texts += ["to_number(description, '9') = 7", "amount > 0"]
+    conditions = frame(spark, "sql_conditions", ({"condition_text": text} for text in texts))
+    rows = panel(spark, [{"description": "7"}, {"description": "50% OFF"}]).repartition(2)
+    measured = drafts.measure_drafts(rows, drafts.load_drafts(conditions))
+    outcomes = rows_of(measured, "condition_id", "taken", "rejected", "undecided")
+    assert outcomes == [(1, 1, 0, 1), (2, 0, 1, 1), (3, 1, 0, 1), (4, 2, 0, 0)]
+    assert rows_of(drafts.taken_by_text(rows, " OR ".join(texts[:2])), "description") == [("7",)]
+
+
 def test_a_draft_that_would_abort_the_scan_is_reported_by_both_jobs(spark, tmp_path, workspace):
     texts = ["regexp_extract(description,'ACME',1) = 'ACME'", "description RLIKE description"]
     conditions = [{"filter_id": "A", "condition_text": text} for text in ["false", *texts, "true"]]
