@@ -16,12 +16,18 @@ from spendlens.functions.columns import is_true
 from spendlens.functions.constants import constant_frame
 from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.session import in_session, sibling_session, with_settings
 from spendlens.sources import files
 
 MAX_PARTS = 1 << 16
 # Appends scatter a part over many folders; beyond this many it is worth rewriting as one.
 MAX_FOLDERS_PER_PART = 32
 
+# Opening a file costs more than a small part's rows, so many small parts are worth many writers.
+_SPREAD_SMALL_PARTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Unless told otherwise, Spark starts one task for each folder that it has to list.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -80,7 +86,9 @@ class SnapshotTable:
         paths = [f"{self.folder}/{path}" for part in wanted for path in stored[part]]
         if not paths:
             return constant_frame(self.spark, [], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = sibling_session(self.spark, {_LISTING_TASKS: cores}).read
+        return in_session(self.spark, reader.schema(self.schema).parquet(*paths))
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that the rows belong to; never more than ``MAX_PARTS``."""
@@ -104,6 +112,8 @@ class SnapshotTable:
         if carried_over is not None:
             parted = parted.unionByName(carried_over.select("*", self._part))
         laid_out = parted.sortWithinPartitions("_part", *self._order)
+        if self._layout:
+            laid_out = with_settings(laid_out, _SPREAD_SMALL_PARTS)
         laid_out.write.partitionBy("_part").parquet(f"{self.folder}/{data}")
         folders = {part: paths for part, paths in before.parts.items() if part not in parts}
         for name in self._part_folders(data):
