@@ -42,7 +42,7 @@ def repeated_entries(
 def later_entries(
     texts: DataFrame, entries_of: EntriesOf, schema: str, expected_entries: float
 ) -> DataFrame:
-    """Each ``entry`` that is not the least of its key, beside that ``earliest`` one.
+    """Each ``entry`` that is not the least of its ``key``, beside that ``earliest`` one.
 
     Both are structs of the columns after the key. A chunk's entries must be made in their order.
     """
@@ -69,7 +69,7 @@ def later_entries(
     at_home, scattered = rows.where(F.isnotnull("earliest")), rows.where(F.isnull("earliest"))
     wanted = at_home.where("known").select("key", "earliest").distinct()
     fetched = lookup_join(scattered.drop("earliest"), wanted, ["key"], "left")
-    return at_home.unionByName(fetched).where("entry != earliest").select("entry", "earliest")
+    return at_home.unionByName(fetched).where("entry != earliest").drop("known")
 
 
 def one_row_per(rows: DataFrame, key: str, preference: Column) -> DataFrame:

@@ -5,10 +5,11 @@
    passage that millions of documents share costs one link for each of them, not one for each pair.
 3. An interval join finds the stretches in which enough hashes collide at once.
 4. Only those stretches of text are fetched, and verified against each document they are linked to.
+5. What that leaves open is searched for word for word among all holders (see ``verbatim_runs``).
 
-Nothing is reported without verification. A repeat can be missed if too few of its hashes collide,
-if every one of its min-hashes is first held by some document that lacks the passage, or if it lies
-in monotonous text, such as one word over and over, whose few shingles do not show where it ends.
+So every verbatim repeat is found, barring a collision of hashes. A repeat with edits can be missed
+if too few of its hashes collide, or if all its min-hashes are first held by documents that lack it;
+then only its unedited stretches of a passage's length are found.
 
 Words are separated by white space, with A-Z in lower case, and "earlier" means a smaller id. Null,
 empty and short texts have no passages. Rows without an id take no part. Of rows that share an id,
@@ -17,6 +18,7 @@ only the greatest text takes part, and all rows with that id and text get the sa
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from spendlens.llm.batches import in_small_batches
 from spendlens.llm.columns import cut_byte_spans, doc_id, document_key, packed, utf8
 from spendlens.llm.compact_windows import PassageSearch
 from spendlens.llm.repeats import later_entries, one_row_per
+from spendlens.llm.verbatim_runs import remaining_passages
 from spendlens.llm.words import Words, chunk_slices, row_chunks
 from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin_and_release
@@ -39,6 +42,7 @@ _PASSAGE = pa.schema(
         "row": pa.int64(),
         **dict.fromkeys(["start", "end", "source_start", "source_end", "n_words"], pa.int32()),
         "similarity": pa.float64(),
+        "verbatim": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
 )
 
@@ -51,8 +55,11 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     named = in_small_batches(docs).select(doc_id(), "text").dropna()
     texts = one_row_per(named, "doc_id", F.col("text"))
-    passages = _verify(texts, Lookup(_colliding_stretches(texts, search)), search)
-    return in_session(docs.sparkSession, passages)
+    windows = _linked_windows(texts, search)
+    passages = _verify(texts, Lookup(_colliding_stretches(windows, search)), search)
+    settled = passages.select("doc_id", F.inline("verbatim"))
+    remaining = remaining_passages(texts, windows, settled, search)
+    return in_session(docs.sparkSession, passages.drop("verbatim").unionByName(remaining))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -85,12 +92,15 @@ def _with_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.withColumn("passages", F.coalesce("passages", F.array()))
 
 
-def _colliding_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _linked_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     # Only sizes the buckets, taking a word and its space for five bytes.
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 5
     expected = 2 * words / search.min_tokens * search.hashes
     encoded = texts.select("doc_id", utf8().alias("text"))
-    windows = later_entries(encoded, search.windows, _WINDOW, expected)
+    return later_entries(encoded, search.windows, _WINDOW, expected)
+
+
+def _colliding_stretches(windows: DataFrame, search: PassageSearch) -> DataFrame:
     renamed = {"doc_id": "source_id", "first": "source_first", "end": "source_end"}
     source = [F.col("earliest")[name].alias(new) for name, new in renamed.items()]
     later = windows.select("entry.*", *source).where("doc_id > source_id")
@@ -140,11 +150,18 @@ def _verify(texts: DataFrame, stretches: Lookup, search: PassageSearch) -> DataF
 def _passages_in(chunk: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
     own, source = (Words(chunk[name].to_pylist()) for name in ("text", "source_text"))
     shingles = zip(own.shingles(search.shingle_words), source.shingles(search.shingle_words))
+    runs, source_runs = own.shingles(search.min_words), source.shingles(search.min_words)
 
     def in_bytes(words: Words, row: int, start: int, end: int, offset: pa.Scalar) -> list[int]:
         first, last = words.bounds[row] + start, words.bounds[row] + end + search.shingle_words - 2
         return [offset.as_py() + at for at in (words.start_in_text(first), words.end_in_text(last))]
 
+    def verbatim(row: int, start: int, end: int) -> Iterator[tuple]:
+        is_held = np.isin(runs[row][start : end - search.min_tokens + 1], source_runs[row])
+        edges = start + np.flatnonzero(np.diff(is_held, prepend=False, append=False))
+        for span in edges.reshape(-1, 2) + [0, search.min_tokens - 1]:
+            yield tuple(in_bytes(own, row, *span, chunk["first"][row]))
+
     for row, tokens in enumerate(shingles):
         for match in search.matches(*tokens):
             yield (
@@ -153,4 +170,5 @@ def _passages_in(chunk: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple
                 *in_bytes(source, row, *match[2:4], chunk["source_first"][row]),
                 match.end - match.start + search.shingle_words - 1,
                 match.similarity,
+                list(verbatim(row, match.start, match.end)),
             )

@@ -1,12 +1,13 @@
 """Compact windows describe every subsequence, and repeated passages are found and cut."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from spendlens.llm import queries
-from spendlens.llm.compact_windows import cartesian_nodes
+from spendlens.llm.compact_windows import PassageSearch, cartesian_nodes
 from spendlens.llm.substring_dedup import find_passages, passage_report, remove_passages
 from spendlens.llm.tables import read_table
 from spendlens.llm.words import mix
@@ -65,6 +66,43 @@ def test_a_widely_shared_passage_costs_one_link_per_document(spark, without_broa
     assert rows_of(found, "doc_id", "source_id", "n_words") == [(n, 0, 55) for n in range(1, 300)]
 
 
+def test_earlier_partial_quotes_do_not_hide_a_passage(spark, without_broadcasts):
+    passage = prose(50, 1)
+    quotes = [" ".join(passage.split()[part]) for part in (slice(49), slice(-45, None))]
+    inserts = enumerate([*quotes, passage, passage, passage])
+    rows = [(n, f"{prose(70, 10 + n)} {insert} {prose(70, 20 + n)}") for n, insert in inserts]
+    # Made up for the test: texts that hold every shingle of the passage as a min-hash.
+    rows += [(-1 - n, " ".join(passage.split()[n : n + 5] * 12)) for n in range(46)]
+    docs = documents(spark, rows).repartition(3)
+    report = passage_report(docs, find_passages(docs)).where("shares_passage")
+    size = len(passage.encode())
+    assert rows_of(report, "doc_id", "n_removed_bytes", "source_ids") == [
+        (2, 0, []),
+        (3, size, [2]),
+        (4, size, [2]),
+    ]
+
+
+def test_every_repeated_run_is_cut_where_all_shingles_are_common(spark):
+    draw, search = random.Random(1), PassageSearch(min_words=12, shingle_words=3)
+    texts = [" ".join(draw.choices("aaabc", k=draw.randint(10, 60))) for _ in range(150)]
+    texts += [" ".join("d" * n) for n in (11, 12, 300, 40)]
+    cut, sources = defaultdict(set), set()
+    for found in find_passages(documents(spark, enumerate(texts)), search).collect():
+        cut[found.doc_id].update(range(found.start, found.end))
+        sources.add(found.source_id)
+        passage = texts[found.doc_id][found.start : found.end]
+        own = runs_of(passage, 3)
+        source = runs_of(texts[found.source_id][found.source_start : found.source_end], 3)
+        assert found.source_id < found.doc_id and len(passage.split()) == found.n_words >= 12
+        assert len(own & source) / len(own | source) == found.similarity >= 0.8
+    first_holders, width = {}, 2 * 12 - 1
+    for key, text in enumerate(texts):
+        for start in range(0, len(text) - width + 1, 2):
+            if (first := first_holders.setdefault(text[start : start + width], key)) < key:
+                assert cut[key].issuperset(range(start, start + width)) and first in sources
+
+
 def test_odd_rows(spark):
     long_text, monotonous = prose(40_000, 1), " ".join(["la"] * 20_000)
     staying = [(None, long_text), (1, None), (2, ""), *[(3, long_text)] * 2, (4, monotonous)]
