@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.measures import or_zero
 from spendlens.llm.columns import document_key, packed, utf8
 from spendlens.llm.partenum import PartEnum, needed_signatures
 from spendlens.llm.repeats import one_row_per, repeated_entries
-from spendlens.llm.set_links import TileSize, neighbourhoods, spanning_links
+from spendlens.llm.set_links import TileSize, link_counts, neighbourhoods, spanning_links
 from spendlens.llm.words import Words, run_starts, text_chunks
 from spendlens.scaling.components import connected_components
 from spendlens.scaling.joins import Lookup, lookup_join
@@ -38,12 +39,18 @@ class JaccardJoin:
     tile_size: TileSize = TileSize()
 
 
-def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and the smallest id it can reach, ``component_id``."""
-    return _with_keepers(docs, join).select(
+def near_duplicate_groups(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and the smallest id it can reach, ``component_id``.
+
+    ``count_links`` adds ``n_links``, the number of other rows that the row links with directly.
+    """
+    return _with_keepers(docs, join, count_links).select(
         "document.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("keeper.doc_id").alias("component_id"),
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -60,7 +67,7 @@ def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]
     return [hashes[run_starts(hashes)] for hashes in in_order]
 
 
-def _with_keepers(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _with_keepers(docs: DataFrame, join: JaccardJoin, count_links: bool = False) -> DataFrame:
     """Per row: its ``document`` key, its set's ``size`` and its group's least key, ``keeper``."""
     texts = docs.select(document_key(), utf8().alias("text"))
     summary = _set_summary(join.shingle_words).alias("set")
@@ -69,16 +76,32 @@ def _with_keepers(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     numbered = distinct.agg(F.min("document").alias("document"))
     sets = Lookup(numbered.withColumn("set_id", F.monotonically_increasing_id()))
 
-    links = _links(one_row_per(texts, "document", F.col("text")), sets, join)
+    members = _members(one_row_per(texts, "document", F.col("text")), sets, join)
+    if count_links:
+        rows = _with_link_counts(rows, sets, members, join)
+    links = spanning_links(members.drop("homes"), join.percent, join.tile_size)
     groups = connected_components(links).toDF("set_id", "group")
     linked = lookup_join(sets.frame, groups, ["set_id"], "left")
     least = linked.dropna(subset="group").groupBy("group").agg(F.min("document").alias("keeper"))
     own_or_least = F.coalesce("keeper", "document").alias("keeper")
     keepers = lookup_join(linked, least, ["group"], "left").select("digest", own_or_least)
-    return lookup_join(rows, keepers, ["digest"], "left").select("document", "size", own_or_least)
+    kept = lookup_join(rows, keepers, ["digest"], "left")
+    return kept.select(*rows.drop("digest").columns, own_or_least)
+
+
+def _with_link_counts(
+    rows: DataFrame, sets: Lookup, members: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """A row links with the other rows of its own set, and with all rows of the similar sets."""
+    copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+    weights = pin(sets.frame.select("digest", "set_id").join(copies, "digest"))
+    weighted = lookup_join(members, weights.drop("digest"), ["set_id"])
+    counted = weights.join(link_counts(weighted, join.percent, join.tile_size), "set_id", "left")
+    totals = counted.select("digest", (or_zero("n_links") + F.col("copies") - 1).alias("n_links"))
+    return lookup_join(rows, totals.where("n_links > 0"), ["digest"], "left").fillna({"n_links": 0})
 
 
-def _links(texts: DataFrame, sets: Lookup, join: JaccardJoin) -> DataFrame:
+def _members(texts: DataFrame, sets: Lookup, join: JaccardJoin) -> DataFrame:
     scheme, shingle_words = PartEnum(join.percent), join.shingle_words
 
     def sign(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -99,8 +122,7 @@ def _links(texts: DataFrame, sets: Lookup, join: JaccardJoin) -> DataFrame:
     listed = homes.groupBy("set_id").agg(F.collect_list("home").alias("homes"))
     fetched = lookup_join(set_texts, listed, ["set_id"])
     members = pin_and_release(fetched.select("set_id", "homes", _features(shingle_words)))
-    housed = members.select(F.explode("homes").alias("home"), "set_id", "features")
-    return spanning_links(housed, join.percent, join.tile_size)
+    return members.select(F.explode("homes").alias("home"), "set_id", "features", "homes")
 
 
 def _set_summary(shingle_words: int) -> Column:

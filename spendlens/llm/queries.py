@@ -35,9 +35,9 @@ def near_duplicates(
     percent: int = JaccardJoin.percent,
     shingle_words: int = JaccardJoin.shingle_words,
 ) -> DataFrame:
-    """Name each document's group of near duplicates by the group's smallest id."""
+    """Name each document's group of near duplicates by its smallest id, and count its links."""
     docs = read_table(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, JaccardJoin(percent, shingle_words))
+    return near_duplicate_groups(docs, JaccardJoin(percent, shingle_words), count_links=True)
 
 
 def corpus_shards(

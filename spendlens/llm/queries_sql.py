@@ -24,9 +24,12 @@ WITH RECURSIVE worded AS (
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+), degrees AS (
+    SELECT doc_id, count(b) AS n_links
+    FROM documents LEFT JOIN links ON a = doc_id AND a != b GROUP BY doc_id
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 EXACT_COPIES = f"""

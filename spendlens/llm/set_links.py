@@ -8,6 +8,9 @@ A large neighbourhood is cut into tiles, and each tile is first compared with ti
 thereby reach its best-linked set are known to be connected and are never compared with each other,
 so a large group of near copies costs linear work. Of the remaining strays, those with too many
 features of their own cannot link at all. Only the rest are compared with every tile.
+
+Counting links allows no such short cut: every two tiles of a neighbourhood meet, which is quadratic
+work spread over bounded tasks. Each returns one number per set.
 """
 
 from dataclasses import dataclass
@@ -67,8 +70,40 @@ def spanning_links(members: DataFrame, percent: int, tile_size: TileSize) -> Dat
     return found.where("a != b").select("a", "b")
 
 
+def link_counts(members: DataFrame, percent: int, tile_size: TileSize) -> DataFrame:
+    """For each ``set_id`` that is similar to other sets, the sum of their copies: ``n_links``.
+
+    ``members`` is as for ``spanning_links``, and also has each set's ``copies`` and all its
+    ``homes``. A pair counts only in the smallest home that it shares.
+    """
+
+    def count(block: pa.Table) -> pa.Table:
+        linked = similar_pairs(block["features"], percent) & (_overlaps(block["smaller"]) == 0)
+        np.fill_diagonal(linked, False)
+        if block["row"][0] != block["column"][0]:
+            tiles = block["tile"].to_numpy()
+            linked &= tiles[:, None] != tiles
+        counts = linked @ block["copies"].to_numpy()
+        return pa.table({"set_id": block["set_id"], "n_links": counts}).filter(counts > 0)
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    placed = _tiled(members, tile_size).withColumn("other", every_tile)
+    row, column = F.least("tile", "other").alias("row"), F.greatest("tile", "other").alias("column")
+    smaller = F.filter("homes", lambda home: home < F.col("home")).alias("smaller")
+    blocks = placed.select("home", row, column, "set_id", "features", "tile", "copies", smaller)
+    counted = blocks.groupBy(*_BLOCK).applyInArrow(count, "set_id bigint, n_links bigint")
+    return pin_and_release(counted.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+
+
 def similar_pairs(sets: pa.ChunkedArray, percent: int) -> np.ndarray:
     """A matrix that says which sets have a Jaccard index of at least ``percent`` hundredths."""
+    common = _overlaps(sets)
+    sizes = common.diagonal()
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
+def _overlaps(sets: pa.ChunkedArray) -> np.ndarray:
+    """A matrix of the number of members that every two sets have in common."""
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     features = pc.list_flatten(sets).to_numpy()
     order = np.argsort(features)
@@ -82,7 +117,7 @@ def similar_pairs(sets: pa.ChunkedArray, percent: int) -> np.ndarray:
         incidence[owners[start:end], columns[start:end] - columns[start]] = 1
         common += incidence @ incidence.T
     np.fill_diagonal(common, sizes)
-    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+    return common
 
 
 def _tiled(members: DataFrame, size: TileSize) -> DataFrame:

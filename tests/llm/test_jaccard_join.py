@@ -8,7 +8,7 @@ import pytest
 
 from spendlens.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from spendlens.llm.partenum import PartEnum
-from spendlens.llm.set_links import TileSize, spanning_links
+from spendlens.llm.set_links import TileSize, link_counts, spanning_links
 from tests.llm.corpus import assert_passed_through, documents, edited, lowered, prose, words
 from tests.support import rows_of
 
@@ -63,6 +63,26 @@ def test_a_large_group_of_near_copies_costs_a_few_links_each(spark):
     assert 599 <= spanning_links(frame, 80, TileSize(sets=20)).count() < 3 * 600
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    draw, base = random.Random(1), prose(150, 1)
+    texts = [edited(base, *draw.sample(range(150), 1 + n % 4), mark=n % 5) for n in range(60)]
+    texts += [*draw.choices(texts, k=30), None, "", "", prose(9, 2), *[prose(9, 3)] * 3]
+    split = [lowered(text).split() for text in texts]
+    sets = [{tuple(w[n : n + 5]) for n in range(len(w) - 4)} for w in split]
+    counts = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    docs, join = documents(spark, enumerate(texts)), JaccardJoin(tile_size=TileSize(sets=6))
+    found = near_duplicate_groups(docs, join, count_links=True)
+    assert rows_of(found, "doc_id", "n_links") == list(enumerate(counts))
+
+
+def test_a_pair_that_shares_several_homes_counts_once(spark):
+    homes = {1: [7, 8, 9], 2: [7, 8], 3: [8, 9]}
+    members = [(home, n, [*range(50), -n], 10**n, homes[n]) for n in homes for home in homes[n]]
+    schema = "home long, set_id long, features array<long>, copies long, homes array<long>"
+    counts = link_counts(spark.createDataFrame(members, schema), 80, TileSize())
+    assert rows_of(counts) == [(1, 1100), (2, 1010), (3, 110)]
+
+
 def test_odd_rows(spark, without_broadcasts):
     long_text = prose(40_000, 1)
     rows = [(None, "A b"), (None, "alone"), (1, None), (2, ""), (3, " \n"), (4, long_text)]
@@ -90,3 +110,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert near_duplicate_groups(documents(spark, []), count_links=True).collect() == []
