@@ -10,9 +10,10 @@ No similar pair is lost this way. What stays crowded really is similar, and is j
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.measures import or_zero, total
 from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin, pin_in_loop
 
@@ -20,18 +21,25 @@ from spendlens.scaling.lineage import pin, pin_in_loop
 PAIRS_PER_STEM = 16
 # A split multiplies the entries, so it pays only if it divides the pairs by at least this.
 _LEAST_GAIN = 8
+# One stem in this many is looked at to lay out the counting, which itself takes in every stem.
+_STEMS_PER_PROBE = 256
+# A bucket of about this many stems or more is not gathered in one task.
+_LARGE_BUCKET = 2048
+# So many entries are sorted in a few hundred megabytes of memory.
+_ENTRIES_PER_TASK = 2_000_000
 
 
 def bucket_pairs(
-    entries: DataFrame, trigrams: DataFrame, threshold: float, stems_per_tile: int
+    entries: DataFrame, bitmaps: DataFrame, trigrams: DataFrame, threshold: float, tile_size: int
 ) -> DataFrame:
     """Pairs of an ``untagged`` and a ``tagged`` entry that include all similar ones of a bucket.
 
-    An entry has a ``bucket`` and a stem's ``id``, ``is_tagged``, ``size`` and ``bitmap``.
+    An entry has a ``bucket`` and a stem's ``id``, ``is_tagged`` and ``size``. Most entries find no
+    partner, so each ``id``'s ``bitmap`` is fetched from ``bitmaps`` only for those that do.
     ``trigrams`` has a row for each ``id`` and each of its ``size`` distinct values of ``trigram``.
     """
-    settled = pin(_uncrowded(entries, trigrams, threshold))
-    rows, columns = (F.ceil(F.col(kind) / stems_per_tile) for kind in ("untagged", "tagged"))
+    settled = pin(_uncrowded(entries, trigrams, threshold).join(bitmaps.hint("merge"), "id"))
+    rows, columns = (F.ceil(F.col(kind) / tile_size) for kind in ("untagged", "tagged"))
 
     def own(tiles: Column) -> Column:
         return F.pmod(F.xxhash64("id"), tiles)
@@ -69,14 +77,35 @@ def _uncrowded(entries: DataFrame, trigrams: DataFrame, threshold: float) -> Dat
 
 
 def _in_mixed_buckets(entries: DataFrame, step: int) -> DataFrame:
-    """The entries whose bucket holds both kinds, with its counts and its ``smallest`` size."""
-    counts = entries.groupBy("bucket").agg(
-        F.count_if(~F.col("is_tagged")).alias("untagged"),
-        F.count_if("is_tagged").alias("tagged"),
-        F.min("size").alias("smallest"),
-    )
-    mixed = counts.where(F.least("untagged", "tagged") > 0)
-    return pin_in_loop(lookup_join(entries, mixed, ["bucket"]), step)
+    """The entries whose bucket holds both kinds, with its counts and its ``smallest`` size.
+
+    There are nearly as many buckets as entries, so counting them apart and joining the counts back
+    would move all entries several times. That is kept for large buckets; the others are counted in
+    a window, after a single shuffle.
+    """
+    figures = {
+        "untagged": F.count_if(~F.col("is_tagged")),
+        "tagged": F.count_if("is_tagged"),
+        "smallest": F.min("size"),
+    }
+    probes = entries.where(F.pmod(F.hash("id"), F.lit(_STEMS_PER_PROBE)) == 0)
+    guesses = probes.groupBy("bucket").agg((F.count("*") * _STEMS_PER_PROBE).alias("stems"))
+    largest, overall = guesses.agg(or_zero(F.max("stems")), total("stems")).first()
+    tasks = max(overall // _ENTRIES_PER_TASK, entries.sparkSession.sparkContext.defaultParallelism)
+
+    def in_window(rows: DataFrame) -> DataFrame:
+        bucket = Window.partitionBy("bucket")
+        over_bucket = {name: figure.over(bucket) for name, figure in figures.items()}
+        return rows.repartition(tasks, "bucket").withColumns(over_bucket)
+
+    if largest < _LARGE_BUCKET:
+        counted = in_window(entries)
+    else:
+        large = Lookup(guesses.where(F.col("stems") >= _LARGE_BUCKET).select("bucket"))
+        few, many = (large.join(entries, ["bucket"], how) for how in ("left_anti", "left_semi"))
+        counts = many.groupBy("bucket").agg(*(figures[name].alias(name) for name in figures))
+        counted = in_window(few).unionByName(lookup_join(many, counts, ["bucket"]))
+    return pin_in_loop(counted.where(F.least("untagged", "tagged") > 0), step)
 
 
 def _rarest_first(trigrams: DataFrame, ids: DataFrame) -> DataFrame:

@@ -72,10 +72,11 @@ def candidate_pairs(
         F.size(_trigrams("stem")).alias("size"),
         _signature("stem", bands, hashes_per_band).alias("signature"),
     )
-    bucket = F.explode("signature.buckets").alias("bucket")
-    entries = pin(signed).select("id", "is_tagged", "size", "signature.bitmap", bucket)
+    signed, bucket = pin(signed), F.explode("signature.buckets").alias("bucket")
+    entries = signed.select("id", "is_tagged", "size", bucket)
+    bitmaps = signed.select("id", "signature.bitmap")
     trigrams = long_enough.select("id", F.explode(_trigrams("stem")).alias("trigram"))
-    return bucket_pairs(entries, trigrams, threshold, stems_per_tile)
+    return bucket_pairs(entries, bitmaps, trigrams, threshold, stems_per_tile)
 
 
 def _may_reach(threshold: float) -> Column:

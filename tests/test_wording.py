@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import similarity, spellings
+from spendlens.operators import crowded_buckets, similarity, spellings
 from spendlens.queries.wording import exclusion_word_cover, similar_descriptor_pairs
-from tests.support import rows_of, stored_rows
+from spendlens.scaling.joins import MAX_BROADCAST_BYTES
+from tests.support import rows_of, stages_of, stored_rows
 
 
 def mangled(chance: random.Random, word: str, edits: int) -> str:
@@ -102,6 +103,38 @@ def test_a_cluster_with_a_shared_lead_in_costs_a_few_pairs_per_stem(spark):
         assert {(n, n + 1) for n in range(0, size, 100)} <= set(found)
 
 
+def test_a_stem_without_a_partner_is_shuffled_once_for_each_band(spark, configure):
+    configure(MAX_BROADCAST_BYTES[0], 100)
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(string.ascii_uppercase, k=30)) for _ in range(2000)]
+    texts[1::100] = [text + "A" for text in texts[::100]]
+    rows = [(n, text, "ACME" if n % 2 else None) for n, text in enumerate(texts)]
+    stems, found = spark.createDataFrame(rows, "id bigint, stem string, merchant string"), set()
+
+    def search():
+        pairs = similarity.candidate_pairs(stems, 0.8, 0.01, 26, 2000)
+        found.update(rows_of(pairs, "untagged.id", "tagged.id"))
+
+    stages = stages_of(spark, search)
+    assert found == {(n, n + 1) for n in range(0, len(texts), 100)}
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * 26 * len(texts)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 30 * 26 * len(texts)
+
+
+def test_large_and_small_buckets_are_paired_alike(spark):
+    entries = spark.range(10_006).select(
+        "id",
+        F.col("id").isin(0, 10_000, 10_004, 10_005).alias("is_tagged"),
+        F.lit(1).alias("size"),
+        F.when(F.col("id") < 10_000, 0).otherwise(F.floor(F.col("id") / 2)).alias("bucket"),
+    )
+    bitmaps = entries.select("id", F.array("id").alias("bitmap"))
+    trigrams = entries.select("id", F.lit("AAA").alias("trigram"))
+    pairs = crowded_buckets.bucket_pairs(entries, bitmaps, trigrams, 0.8, 2000)
+    expected = [*((n, 0) for n in range(1, 10_000)), (10_001, 10_000)]
+    assert rows_of(pairs, "untagged.id", "tagged.id") == expected
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_exclusion_words_equal_a_greedy_choice_made_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
