@@ -10,8 +10,10 @@ from spendlens.functions.dates import day_of
 from spendlens.functions.measures import dollars, ratio
 from spendlens.functions.text import is_blank
 from spendlens.operators.capture import TXN_TYPES
-from spendlens.scaling.joins import lookup_join
+from spendlens.scaling.joins import Lookup, lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.scaling.partitions import in_small_splits
+from spendlens.session import in_session
 
 NO_PROBLEMS = "ok"
 
@@ -37,13 +39,32 @@ def problem_totals(checked: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One whole row for each ``txn_id``: the one loaded last.
+def latest_deliveries(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One whole row for each ``txn_id``: the one loaded last, if it beats the ``stored`` one.
 
-    Ties go to the greatest row, column by column, so the order of arrival never matters.
+    Ties go to the greatest row, column by column, so the order of arrival never matters. Most ids
+    come only once, so the ids are counted first, and only the rows of repeated ones are shuffled,
+    unless those are too many to broadcast. Both frames must give the same rows on every reading.
     """
-    latest = deliveries.groupBy("txn_id").agg(F.max(delivery_order(deliveries)).alias("latest"))
-    return latest.select("txn_id", "latest.*").select(*deliveries.columns)
+    rows = deliveries.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        # The flag is compared last, so a stored row beats only its own copy by it.
+        latest = rivals.groupBy("txn_id").agg(F.max(delivery_order(rows)).alias("latest"))
+        new = latest.select("txn_id", "latest.*").where(~F.col("_stored"))
+        pinned = pin(in_small_splits(new.select(*deliveries.columns)))
+        return in_session(deliveries.sparkSession, pinned)
+
+    copies = rows.groupBy("txn_id").agg(F.count("*").alias("_copies"))
+    repeated = Lookup(copies.where(F.col("_copies") > 1))
+    if not repeated.is_small:
+        return winners(rows)
+    counted = repeated.join(rows, ["txn_id"], "left")
+    is_alone = F.isnull("_copies") & F.isnotnull("txn_id")
+    unrivalled = counted.where(is_alone & ~F.col("_stored")).select(*deliveries.columns)
+    return unrivalled.union(winners(counted.where(~is_alone)))
 
 
 def delivery_order(deliveries: DataFrame) -> Column:

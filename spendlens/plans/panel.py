@@ -10,8 +10,6 @@ from spendlens.operators import quality
 from spendlens.operators.capture import prepare_transactions
 from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block, stored_with_ids_of
 from spendlens.scaling.concurrency import run_together
-from spendlens.scaling.joins import lookup_join
-from spendlens.scaling.lineage import pin
 from spendlens.sources.tables import SCHEMAS, require_schema
 from spendlens.sources.workspace import Workspace
 
@@ -53,15 +51,13 @@ class LatestPanel:
 
         The newest delivery always wins, so loads may come in any order, and a replay writes
         nothing. New ids are appended; a block is rewritten only if one of its rows is replaced.
+        The load is read several times rather than copied, so ``pin`` one whose rows could vary.
         """
-        newest = pin(quality.latest_deliveries(load))
-        block = id_block(self.workspace, self.NAME, newest, self.rows_per_block)
+        ids = load.select("txn_id").distinct()
+        block = id_block(self.workspace, self.NAME, ids, self.rows_per_block)
         table = self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"], block, ["txn_id"])
-        recency = quality.delivery_order(newest)
-        rivals = stored_with_ids_of(newest, table).select("txn_id", recency.alias("rival"))
-        compared = lookup_join(newest, rivals, ["txn_id"], "left")
-        winners = compared.where(F.isnull("rival") | (recency > F.col("rival"))).drop("rival")
-        table.upsert(winners, ["txn_id"])
+        winners = quality.latest_deliveries(load, stored_with_ids_of(load, table, exact=False))
+        table.upsert(winners, ["txn_id"], rereadable=True)
 
     def read(self) -> DataFrame:
         """The table as the last complete merge left it."""

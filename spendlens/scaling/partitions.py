@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from spendlens.session import with_settings
+
+# Parquet unpacks to about ten times its size, and a sort that outgrows memory writes it all again.
+_SORTED_SPLIT_BYTES = 32 * 1024 * 1024
+
 
 def spread(stored: DataFrame) -> DataFrame:
     """A table scan or a pinned frame, in at least as many partitions as there are cores.
@@ -12,6 +17,13 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
+def in_small_splits(frame: DataFrame) -> DataFrame:
+    """The frame in a session that reads files in pieces that a task can sort in memory."""
+    configured = frame.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = min(configured, _SORTED_SPLIT_BYTES)
+    return with_settings(frame, {"spark.sql.files.maxPartitionBytes": split_bytes})
+
+
 def gathered(selection: DataFrame) -> DataFrame:
     """The few rows selected from a large table, in evenly filled partitions, ready for a sort.
 

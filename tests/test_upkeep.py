@@ -11,9 +11,10 @@ from spendlens import Rule, TagFilter
 from spendlens.plans import retag
 from spendlens.plans.panel import LatestPanel, run_quality_gate, store_prepared
 from spendlens.plans.weekly import WeeklyMetrics
+from spendlens.scaling.joins import MAX_BROADCAST_BYTES
 from spendlens.sources import files
 from spendlens.sources.snapshots import SnapshotTable
-from tests.support import day, panel, rows_of, values_of
+from tests.support import day, panel, rows_of, stages_of, values_of
 
 
 def stop(*arguments, **options):
@@ -83,6 +84,38 @@ def test_a_load_costs_what_it_changes(spark, workspace):
     assert merge([{"txn_id": 20, "loaded_at": "2024-01-01"}]) == 16
 
 
+def test_a_large_load_shuffles_whole_rows_only_of_repeated_ids(spark, workspace, configure):
+    configure(MAX_BROADCAST_BYTES[0], 1000)
+    usual, size = panel(spark, [{}]), 150_000
+    constants = {f.name: F.lit(v).cast(f.dataType) for f, v in zip(usual.schema, usual.first())}
+
+    def load(first_id, amount):
+        text = F.sha2(F.col("id").cast("string"), 512)
+        cost = F.lit(amount).cast("decimal(18,2)")
+        own = {"txn_id": F.col("id"), "description": text, "amount": cost}
+        return spark.range(first_id, first_id + size, 1, 1).withColumns(constants | own).drop("id")
+
+    latest = LatestPanel(workspace)
+    for rows in (load(0, 1), load(size - 3, 2)):
+        stages = stages_of(spark, partial(latest.merge, rows))
+        assert sum(stage.shuffleWriteBytes() for stage in stages) < 30 * size
+    assert rows_of(latest.read().groupBy("amount").count()) == [(1, size - 3), (2, size)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_repeats_and_ties_are_settled_at_any_size(spark, workspace, configure, broadcast_bytes):
+    configure(MAX_BROADCAST_BYTES[0], broadcast_bytes)
+    first = [(None, 1), (None, 2), (1, 5), (2, None), (3, 5), (3, 5), (4, 5)]
+    second = [(1, 4), (2, 1), (2, 3), (4, 5), (5, 1)]
+    loads = [panel(spark, [{"txn_id": k, "amount": v} for k, v in r]) for r in (first, second)]
+    latest = LatestPanel(workspace)
+    for load in loads:
+        latest.merge(load)
+    assert rows_written(workspace, latest.NAME, lambda: latest.merge(loads[1])) == 0
+    amounts = rows_of(latest.read(), "txn_id", "amount")
+    assert amounts == [(None, 2), (1, 5), (2, 3), (3, 5), (4, 5), (5, 1)]
+
+
 def test_a_roll_out_runs_changed_filters_only_and_rewrites_their_blocks_only(spark, workspace):
     rows = panel(spark, [{"txn_id": key, "description": f"ACME {key}"} for key in range(64)])
     steady = TagFilter("STEADY", Rule("ACME"), old=Rule(), new=Rule())
