@@ -7,14 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.activity import (
-    BITMASK_DAYS,
-    Activity,
-    Thresholds,
-    distinct_weeks,
-    week_bit,
-    weeks_among,
-)
+from spendlens.functions.activity import BITMASK_DAYS, Activity, Thresholds, week_bit
 from spendlens.functions.columns import ColumnOrName
 from spendlens.functions.constants import constant_array, constant_frame
 from spendlens.functions.dates import (
@@ -152,7 +145,8 @@ def rolling_rates(
     """Each merchant's drop-off rate at the start of every month from the first cut's to the last's.
 
     The months before a cut are its good period, and those from it on its bad one. Rows are tallied
-    once, by customer and month, and only the tallies are copied to the cuts that they count for.
+    once, by customer and month, and each cut is read off the customer's short list of tallies, so
+    no task holds anything for each customer and cut.
     """
     if min(good_months, bad_months) < 1:
         raise ValueError("each period must have at least one month")
@@ -162,27 +156,41 @@ def rolling_rates(
     days, week = 31 * max(good_months, bad_months), week_number()
     # A period with more weeks than a bigint has bits needs a tally for each week.
     by_week = [week.alias("week")] if days > BITMASK_DAYS else []
+    zero = F.lit(0).cast("bigint")
+
+    def within(since: int, before: int) -> Column:
+        start, end = F.col("cut") + since, F.col("cut") + before
+        return F.filter("tallies", lambda tally: (tally["month"] >= start) & (tally["month"] < end))
 
-    def weeks(inside: Column) -> Column:
+    def rows(period: str) -> Column:
+        return F.aggregate(period, zero, lambda so_far, tally: so_far + tally["rows"])
+
+    def weeks(period: str) -> Column:
         if by_week:
-            return distinct_weeks(F.when(inside, F.col("week")), days)
-        return weeks_among(F.when(inside, F.col("weeks")))
+            return F.size(F.array_distinct(F.col(period)["week"])).cast("bigint")
+        bits = F.aggregate(period, zero, lambda so_far, tally: so_far.bitwiseOR(tally["weeks"]))
+        return F.bit_count(bits).cast("bigint")
+
+    def month_number(month_start: Column) -> Column:
+        return F.months_between(month_start, first).cast("int")
 
     tallies = (
         tagged_rows(txns.where((F.col("ir_date") >= earliest) & (F.col("ir_date") < after)))
         .groupBy(*customer, period_start("ir_date", "month").alias("month"), *by_week)
         .agg(F.count("*").alias("rows"), F.bit_or(week_bit(week)).alias("weeks"))
     )
-    months_to_cut = F.explode(F.sequence(F.lit(1 - bad_months), F.lit(good_months)))
-    periods = (F.col("months_to_cut") > 0, F.col("months_to_cut") <= 0)
-    figures = Activity(*(total("rows", where=inside) for inside in periods), *map(weeks, periods))
+    tally = F.struct(*tallies.drop(*customer).columns)
+    cuts = F.sequence(F.lit(0), month_number(last))
+    periods = {"good": within(-good_months, 0), "bad": within(0, bad_months)}
     activity = (
-        tallies.repartition(*customer)
-        .withColumn("months_to_cut", months_to_cut)
-        .withColumn("cut_date", F.add_months("month", "months_to_cut"))
-        .where(F.col("cut_date").between(first, last))
-        .groupBy(*customer, "cut_date")
-        .agg(*figures.named())
+        tallies.withColumn("month", month_number(F.col("month")))
+        .groupBy(*customer)
+        .agg(F.collect_list(tally).alias("tallies"), total("rows").alias("txns"))
+        .withColumn("cut", F.explode(cuts))
+        .withColumn("cut_date", F.add_months(first, "cut"))
+        .where(F.col("cut_date").between(first, last) & (F.col("txns") >= thresholds.min_txns))
+        .withColumns(periods)
+        .select(*customer, "cut_date", *Activity(*map(rows, periods), *map(weeks, periods)).named())
     )
     return _rates(activity, ["merchant", "cut_date"], thresholds)
 

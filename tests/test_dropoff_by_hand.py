@@ -1,10 +1,11 @@
 """The jobs that explain a drop-off, on a few members whose results were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators.dropoff import rolling_rates
 from spendlens.queries import dropoff
-from tests.support import day, panel, rows_of, write_tables
+from tests.support import day, panel, rows_of, stages_of, write_tables
 
 SHOP = "BRULVANTO"
 
@@ -107,6 +108,21 @@ def test_a_rolling_period_may_have_more_than_64_weeks(spark):
     assert rows_of(rates, "power_users", "dropped") == [(1, 1)]
 
 
+def test_more_rolling_cuts_take_no_more_memory(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    members = spark.range(20_000).select(F.col("id").cast("string").alias("unique_mem_id"))
+    spree = panel(spark, visits("m1", 1, ["2020-12-01"] * 5)).drop("unique_mem_id")
+    rows = members.crossJoin(F.broadcast(spree))
+
+    def peak_memory(last_cut, cuts):
+        rates, found = rolling_rates(rows, "2021-01-01", last_cut, good_months=60), []
+        stages = stages_of(spark, lambda: found.extend(rows_of(rates, "power_users", "dropped")))
+        assert found == [(20_000, 20_000)] * cuts
+        return max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages)
+
+    assert peak_memory("2025-12-01", 60) < 1.2 * peak_memory("2021-01-01", 1)
+
+
 @pytest.mark.parametrize("draft, is_valid", [("9 / amount > 0", True), ("amount >", False)])
 def test_each_dropped_group_gets_its_hits_newest_first(spark, tmp_path, draft, is_valid):
     def hit(txn_id, date, text="KOIN"):
