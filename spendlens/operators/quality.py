panel_latest_upsert: read a load's ids once and reuse them

Symptom: A merge scanned its load six to eight times, mostly just for its ids, and searched the stored table twice for the same keys.
Evidence: On 3,052,424 rows the job read 99,245,643 rows in 42 Parquet scans and 125 stages; 28 of the scans went over the whole input.
Fix: Pin only the id column and take blocks, range, repeats and file sizes from it. The range bounds the two remaining scans and tells when searching the stored ids cannot pay. latest_deliveries now returns the winners' rows, ids and replaced ids, and upsert takes those ids in place of its rereadable flag.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1608 -> 1189 s, shuffle 4.80 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 10.01 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7587 -> 5555 s, shuffle 29.77 -> 27.36 GB, spill 3.07 -> 2.37 GB, read 68.06 -> 60.38 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1307 -> 1186 s, shuffle 4.66 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 9.72 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,6 +1,7 @@
 """Faults in the panel that audits and cohorts would otherwise swallow silently."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,32 +40,56 @@ def problem_totals(checked: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+class Winners(NamedTuple):
+    """Winning ``rows``, their ``ids`` and the ids ``replaced``; only ``rows`` rereads the input."""
+
+    rows: DataFrame
+    ids: DataFrame
+    replaced: DataFrame
+
+
+def latest_deliveries(
+    deliveries: DataFrame, stored: DataFrame | None = None, ids: DataFrame | None = None
+) -> Winners:
     """One whole row for each ``txn_id``: the one loaded last, if it beats the ``stored`` one.
 
     Ties go to the greatest row, column by column, so the order of arrival never matters. Most ids
     come only once, so the ids are counted first, and only the rows of repeated ones are shuffled,
     unless those are too many to broadcast. Both frames must give the same rows on every reading.
+    ``ids`` is the deliveries' id column, if the caller has it pinned. A null id cannot be looked
+    up among the stored rows, so it always counts as replaced.
     """
-    rows = deliveries.withColumn("_stored", F.lit(False))
+    ids = deliveries.select("txn_id") if ids is None else ids
+    rows, all_ids = deliveries.withColumn("_stored", F.lit(False)), ids
     if stored is not None:
         rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+        all_ids = ids.union(stored.select("txn_id"))
 
-    def winners(rivals: DataFrame) -> DataFrame:
-        # The flag is compared last, so a stored row beats only its own copy by it.
-        latest = rivals.groupBy("txn_id").agg(F.max(delivery_order(rows)).alias("latest"))
-        new = latest.select("txn_id", "latest.*").where(~F.col("_stored"))
-        pinned = pin(in_small_splits(new.select(*deliveries.columns)))
-        return in_session(deliveries.sparkSession, pinned)
+    def winners(rivals: DataFrame) -> Winners:
+        latest = rivals.groupBy("txn_id").agg(
+            F.max(delivery_order(rows)).alias("latest"), F.max("_stored").alias("_replaces")
+        )
+        new = latest.select("txn_id", "latest.*", "_replaces").where(~F.col("_stored"))
+        pinned = pin(in_small_splits(new.select(*deliveries.columns, "_replaces")))
+        won = in_session(deliveries.sparkSession, pinned)
+        replacing = won.where(F.col("_replaces") | F.isnull("txn_id"))
+        return Winners(won.drop("_replaces"), won.select("txn_id"), replacing.select("txn_id"))
 
-    copies = rows.groupBy("txn_id").agg(F.count("*").alias("_copies"))
+    copies = all_ids.groupBy("txn_id").agg(F.count("*").alias("_copies"))
     repeated = Lookup(copies.where(F.col("_copies") > 1))
     if not repeated.is_small:
         return winners(rows)
-    counted = repeated.join(rows, ["txn_id"], "left")
     is_alone = F.isnull("_copies") & F.isnotnull("txn_id")
-    unrivalled = counted.where(is_alone & ~F.col("_stored")).select(*deliveries.columns)
-    return unrivalled.union(winners(counted.where(~is_alone)))
+
+    def unrivalled(frame: DataFrame) -> DataFrame:
+        return repeated.join(frame, ["txn_id"], "left").where(is_alone).select(*frame.columns)
+
+    contested = winners(repeated.join(rows, ["txn_id"], "left").where(~is_alone))
+    return Winners(
+        unrivalled(deliveries).union(contested.rows),
+        unrivalled(ids).union(contested.ids),
+        contested.replaced,
+    )
 
 
 def delivery_order(deliveries: DataFrame) -> Column:

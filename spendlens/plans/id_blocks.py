@@ -3,6 +3,8 @@
 Ids usually grow with time, so a load touches only a few blocks and the rest are left alone.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +36,46 @@ def id_block(
     return F.shiftright("txn_id", files.read_json(workspace.spark, path)["id_bits"])
 
 
-def stored_with_ids_of(load: DataFrame, table: SnapshotTable, exact: bool = True) -> DataFrame:
-    """The stored rows whose ``txn_id`` occurs in a load.
+class IdSpan(NamedTuple):
+    """Where a load lies in a table: its blocks, its number of rows and the ends of its ids."""
+
+    parts: set[str]
+    rows: int
+    least: int
+    greatest: int
+
+    def in_range(self) -> Column:
+        """True for ids between the ends. A Parquet scan can skip the files and pages of others."""
+        return F.col("txn_id").between(self.least, self.greatest)
+
+
+def id_span(load: DataFrame, table: SnapshotTable) -> IdSpan:
+    """Locate a load in one pass over its ids. If it has none, both ends are 0."""
+    blocks = table.parts_of(load, F.min("txn_id"), F.max("txn_id"))
+    rows = sum(count for count, _, _ in blocks.values())
+    ends = [end for _, *both in blocks.values() for end in both if end is not None]
+    return IdSpan(set(blocks), rows, min(ends, default=0), max(ends, default=0))
+
+
+def stored_with_ids_of(
+    load: DataFrame, table: SnapshotTable, exact: bool = True, span: IdSpan | None = None
+) -> DataFrame:
+    """The stored rows whose ``txn_id`` occurs in a load. Pass its ``span`` if that is known.
 
     The load's blocks are first searched by their id column alone, within the load's range of ids.
     Whole rows are then read only from the blocks with a hit, and only the hits are passed on.
 
-    For a load too large to broadcast, that search takes shuffles. A caller that goes on to group
-    by id can spare them by turning ``exact`` off, and then gets the other rows of the range too.
+    A caller that goes on to group by id can turn ``exact`` off. It then gets the other rows of the
+    range too wherever the search would cost more than they do: if the load is too large to
+    broadcast, or has more rows than its range has room for other ids.
     """
-    parts = table.parts_of(load) & table.current().parts.keys()
+    span = span or id_span(load, table)
+    parts, in_range = span.parts & table.current().parts.keys(), span.in_range()
     if not parts:
         return table.read(parts)
-    least, greatest, ids = load.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
-    in_range = F.col("txn_id").between(least, greatest)
-    if not exact and ids * _BYTES_PER_ID > int(load.sparkSession.conf.get(*MAX_BROADCAST_BYTES)):
+    is_large = span.rows * _BYTES_PER_ID > int(load.sparkSession.conf.get(*MAX_BROADCAST_BYTES))
+    other_ids = span.greatest - span.least + 1 - span.rows
+    if not exact and (is_large or other_ids < span.rows):
         return table.read(parts).where(in_range)
     stored_ids = table.read(parts).select("txn_id").where(in_range)
     found = lookup_join(stored_ids, load.select("txn_id"), ["txn_id"], "left_semi")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import DateLike, period_start
 from spendlens.operators import quality
 from spendlens.operators.capture import prepare_transactions
-from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block, stored_with_ids_of
+from spendlens.plans.id_blocks import ROWS_PER_BLOCK, id_block, id_span, stored_with_ids_of
 from spendlens.scaling.concurrency import run_together
+from spendlens.scaling.lineage import pin
 from spendlens.sources.tables import SCHEMAS, require_schema
 from spendlens.sources.workspace import Workspace
 
@@ -51,13 +52,18 @@ class LatestPanel:
 
         The newest delivery always wins, so loads may come in any order, and a replay writes
         nothing. New ids are appended; a block is rewritten only if one of its rows is replaced.
-        The load is read several times rather than copied, so ``pin`` one whose rows could vary.
+        Only the load's ids are copied. Its rows are read once more to settle repeated ids and once
+        to be written, so ``pin`` a load whose rows could vary.
         """
-        ids = load.select("txn_id").distinct()
-        block = id_block(self.workspace, self.NAME, ids, self.rows_per_block)
+        ids = pin(load.select("txn_id"))
+        block = id_block(self.workspace, self.NAME, ids.distinct(), self.rows_per_block)
         table = self.workspace.updatable(self.NAME, SCHEMAS["panel_txns"], block, ["txn_id"])
-        winners = quality.latest_deliveries(load, stored_with_ids_of(load, table, exact=False))
-        table.upsert(winners, ["txn_id"], rereadable=True)
+        span = id_span(ids, table)
+        stored = stored_with_ids_of(ids, table, exact=False, span=span)
+        # This drops no row, but a load cut from a larger table can skip that table's other files.
+        bounded = load.where(span.in_range() | F.isnull("txn_id"))
+        winners = quality.latest_deliveries(bounded, stored, ids)
+        table.upsert(winners.rows, ["txn_id"], changed=winners.ids, replaced=winners.replaced)
 
     def read(self) -> DataFrame:
         """The table as the last complete merge left it."""

@@ -93,9 +93,10 @@ class SnapshotTable:
         reader = sibling_session(self.spark, {_LISTING_TASKS: cores}).read
         return in_session(self.spark, reader.schema(self.schema).parquet(*paths))
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that the rows belong to; never more than ``MAX_PARTS``."""
-        return {row[0] for row in rows.select(self._part).distinct().collect()}
+    def parts_of(self, rows: DataFrame, *figures: Column) -> dict[str, tuple]:
+        """The rows' parts, never more than ``MAX_PARTS``, each with its count and ``figures``."""
+        found = rows.groupBy(self._part).agg(F.count("*"), *figures).collect()
+        return {row[0]: row[1:] for row in found}
 
     def replace(
         self,
@@ -151,28 +152,36 @@ class SnapshotTable:
         changes: DataFrame,
         keys: Sequence[str],
         keep: Column | None = None,
-        rereadable: bool = False,
+        changed: DataFrame | None = None,
+        replaced: DataFrame | None = None,
     ) -> None:
         """Insert or replace one row for each key, null keys too; delete those that fail ``keep``.
 
         Only the stored keys are searched, and only a part that loses a row is rewritten; the others
         are appended to. Repeating an upsert leaves the same rows, so it is safe to retry.
-        The changes are pinned, unless they are ``rereadable``: cheap to read and always the same.
+        The changes are pinned, or read just once if their keys are given as ``changed``, in the
+        same partitions. Giving those of them that are stored as ``replaced`` spares the search.
         """
-        changes, key = changes if rereadable else pin(changes), F.struct(*keys).alias("_key")
-        pieces = changes.select(self._part, F.spark_partition_id().alias("_task")).groupBy("_part")
+        if changed is None:
+            changes = changed = pin(changes)
+        key = F.struct(*keys).alias("_key")
+        pieces = changed.select(self._part, F.spark_partition_id().alias("_task")).groupBy("_part")
         sizes = pieces.agg(F.count("*"), F.count_distinct("_task")).collect()
         parts = {part for part, _, _ in sizes}
         if not parts:
             return
         stored, rewritten, untouched = self.read(parts), set(), None
-        if parts & self.current().parts.keys():
+        meets_stored = bool(parts & self.current().parts.keys())
+        if meets_stored and replaced is None:
             stored_keys = stored.select(key, self._part)
-            stale = Lookup(lookup_join(stored_keys, changes.select(key), ["_key"], "left_semi"))
+            stale = Lookup(lookup_join(stored_keys, changed.select(key), ["_key"], "left_semi"))
             if not stale.is_empty:
                 rewritten = {row[0] for row in stale.frame.select("_part").distinct().collect()}
                 keyed = self.read(rewritten).select("*", key)
                 untouched = stale.join(keyed, ["_key"], "left_anti").drop("_key")
+        elif meets_stored and (rewritten := set(self.parts_of(replaced))):
+            keyed = self.read(rewritten).select("*", key)
+            untouched = lookup_join(keyed, replaced.select(key), ["_key"], "left_anti").drop("_key")
         written = (changes if keep is None else changes.where(keep)).select(*stored.columns)
         if sum(rows - tasks * MIN_ROWS_PER_FILE for _, rows, tasks in sizes) >= 0:
             in_place = written if untouched is None else written.unionByName(untouched)

@@ -14,7 +14,7 @@ from spendlens.plans.weekly import WeeklyMetrics
 from spendlens.scaling.joins import MAX_BROADCAST_BYTES
 from spendlens.sources import files
 from spendlens.sources.snapshots import SnapshotTable
-from tests.support import day, panel, rows_of, stages_of, values_of
+from tests.support import arrow_table, day, panel, rows_of, stages_of, values_of
 
 
 def stop(*arguments, **options):
@@ -116,6 +116,62 @@ def test_repeats_and_ties_are_settled_at_any_size(spark, workspace, configure, b
     assert amounts == [(None, 2), (1, 5), (2, 3), (3, 5), (4, 5), (5, 1)]
 
 
+def test_a_merge_reads_its_load_three_times_and_a_replay_twice(spark, workspace):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        readings.add(1)
+        return row
+
+    def times_read(rows):
+        load, before = panel(spark, rows), readings.value
+        LatestPanel(workspace).merge(spark.createDataFrame(load.rdd.map(counted), load.schema))
+        return (readings.value - before) / len(rows)
+
+    second = [{"txn_id": 2, "amount": 11}, {"txn_id": 3}, {"txn_id": 3}, {"txn_id": 4}]
+    assert [times_read(rows) for rows in ([{}, {}], second, second)] == [3, 3, 2]
+    amounts = rows_of(LatestPanel(workspace).read(), "txn_id", "amount")
+    assert amounts == [(1, 10), (2, 11), (3, 10), (4, 10)]
+
+
+def test_a_few_scattered_ids_do_not_shuffle_the_stored_ids_between_them(spark, workspace):
+    size, latest = 50_000, LatestPanel(workspace)
+    latest.merge(spark.range(size).toDF("txn_id").crossJoin(panel(spark, [{}]).drop("txn_id")))
+    load = panel(spark, [{"txn_id": 0}, {"txn_id": size}])
+    stages = stages_of(spark, partial(latest.merge, load))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert latest.read().count() == size + 1
+
+
+def test_files_outside_the_ids_of_a_load_are_read_only_once(spark, workspace, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    recent = [{"txn_id": key, "loaded_at": "2024-01-01"} for key in (2000, 2000, 2001)]
+    pq.write_table(arrow_table("panel_txns", [{}] * 1000), folder / "old.parquet")
+    pq.write_table(arrow_table("panel_txns", recent), folder / "recent.parquet")
+    load = spark.read.parquet(str(folder)).where(F.year("loaded_at") == 2024)
+    latest = LatestPanel(workspace)
+    stages = stages_of(spark, partial(latest.merge, load))
+    assert sum(stage.inputRecords() for stage in stages) < 2000
+    assert values_of(latest.read(), "txn_id") == [2000, 2001]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_empty_loads_and_null_or_extreme_ids_merge(spark, workspace, configure, broadcast_bytes):
+    configure(MAX_BROADCAST_BYTES[0], broadcast_bytes)
+    latest, least, greatest = LatestPanel(workspace), -(1 << 63), (1 << 63) - 1
+
+    def merge(*rows):
+        latest.merge(panel(spark, [{"txn_id": key, "amount": amount} for key, amount in rows]))
+        return rows_of(latest.read(), "txn_id", "amount")
+
+    assert merge() == []
+    first = [(None, 7), (least, 1), (greatest, None)]
+    assert merge(*first) == merge() == first
+    assert merge((None, 3)) == [(None, 3), (least, 1), (greatest, None)]
+    assert merge((least, None), *[(greatest, 2)] * 2) == [(None, 3), (least, 1), (greatest, 2)]
+
+
 def test_a_roll_out_runs_changed_filters_only_and_rewrites_their_blocks_only(spark, workspace):
     rows = panel(spark, [{"txn_id": key, "description": f"ACME {key}"} for key in range(64)])
     steady = TagFilter("STEADY", Rule("ACME"), old=Rule(), new=Rule())
