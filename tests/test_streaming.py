@@ -7,11 +7,14 @@ import pytest
 
 from spendlens import Rule, TagFilter
 from spendlens.operators.reconcile import Markers
+from spendlens.plans.id_blocks import stored_with_ids_of
 from spendlens.queries import streams
 from spendlens.queries.defaults import PERIODS
+from spendlens.scaling.joins import MAX_BROADCAST_BYTES
+from spendlens.sources.tables import SCHEMAS
 from spendlens.streaming import jobs
 from spendlens.streaming.arrivals import MAX_BATCH_BYTES, read_arrivals, replay_table
-from tests.support import arrow_table, day, rows_of, write_tables
+from tests.support import arrow_table, day, panel, rows_of, stages_of, values_of, write_tables
 
 ACME = TagFilter("ACME", wide=Rule("ACME"), old=Rule("OLD"), new=Rule("ACME"))
 
@@ -188,6 +191,41 @@ def test_a_batch_of_deliveries_reads_only_its_own_blocks(inbox, workspace):
     assert pq.read_table(added)["txn_id"].to_pylist() == [2]
 
 
+@pytest.mark.parametrize("broadcast_bytes, scans", [(1000, 1), (100, 2)])
+def test_stored_rows_are_scanned_once_or_for_a_large_batch_twice(
+    spark, workspace, configure, broadcast_bytes, scans
+):
+    configure(MAX_BROADCAST_BYTES[0], broadcast_bytes)
+    table = workspace.updatable("deliveries", SCHEMAS["panel_txns"])
+    table.append_batch(panel(spark, [{}] * 1000), 0)
+    batch = panel(spark, [{"txn_id": key} for key in (1, 1, *range(1000, 1010))])
+
+    def search():
+        assert values_of(stored_with_ids_of(batch, table), "txn_id") == [1, 1000]
+
+    assert sum(stage.inputRecords() for stage in stages_of(spark, search)) == scans * 1000
+
+
+@pytest.mark.parametrize("broadcast_bytes, rows_per_block", [(1000, 64), (1000, 2), (0, 64)])
+def test_repeats_with_nulls_and_blanks_are_told_apart_at_any_size(
+    inbox, workspace, configure, broadcast_bytes, rows_per_block
+):
+    configure(MAX_BROADCAST_BYTES[0], broadcast_bytes)
+
+    def catch_up(*rows):
+        inbox.deliver([{"txn_id": key, "description": text} for key, text in rows])
+        job = jobs.drop_repeats(inbox.stream(), workspace, rows_per_block=rows_per_block)
+        return rows_of(job.finish(), "txn_id", "description")
+
+    first = [(None, "A"), (1, None), (2, ""), (3, "A"), (3, "B"), (4, "A")]
+    assert catch_up(*first, *first) == catch_up() == first
+    # Rows are looked up by id, so one without an id is a repeat only within its own batch.
+    assert catch_up((None, "A"), (1, None), (2, None), (4, "A"), (4, "a")) == [
+        *[(None, "A"), (None, "A"), (1, None), (2, None), (2, "")],
+        *[(3, "A"), (3, "B"), (4, "A"), (4, "a")],
+    ]
+
+
 def test_a_batch_appends_only_the_customers_whom_it_changed(inbox, workspace, monkeypatch):
     def catch_up():
         before = data_files(workspace, "dropoff_cohorts")
