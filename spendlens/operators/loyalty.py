merchant_retention_cohorts: fold a customer's months before shuffling

Symptom: One row per member, merchant and month was shuffled and checkpointed, and then shuffled again twice to collect the months.
Evidence: On 3,052,424 rows (0.07 GB) the job wrote and read 191 MB of shuffle in six exchanges, 138 MB of it before the join.
Fix: Collect each member's months per merchant in the scan and pin that; presence comes from the same rows. The fold uses Spark's plain sort aggregate, because the default for sets took more task memory than the old plan. Nothing is broadcast, and no set is larger than the number of months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 480 s, shuffle 1.67 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1983 -> 1447 s, shuffle 11.45 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 490 -> 423 s, shuffle 1.50 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -8,6 +8,10 @@ from spendlens.functions.measures import dollars, dollars_or_zero, or_zero, rati
 from spendlens.functions.text import merchant_tag
 from spendlens.scaling.joins import lookup_join
 from spendlens.scaling.lineage import pin
+from spendlens.session import in_session, with_settings
+
+# With many groups Spark falls back on a sort anyway, but on one that holds every row's key twice.
+_COLLECT_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def steady_growth(txns: DataFrame, start: DateLike) -> DataFrame:
@@ -61,10 +65,13 @@ def retention_cohorts(txns: DataFrame) -> DataFrame:
 
     ``retention`` is their share of the cohort's members who have any row in that month.
     """
-    tallies = pin(_member_months(txns).drop("amount"))
     months = F.collect_set("month_start")
-    presence = tallies.groupBy("unique_mem_id").agg(months.alias("present"))
-    customers = tallies.dropna().groupBy("unique_mem_id", "merchant").agg(months.alias("buying"))
+    # Spark merges this grouping with the monthly one, so a task shuffles one row per customer.
+    visits = _member_months(txns).groupBy("unique_mem_id", "merchant").agg(months.alias("months"))
+    visits = in_session(txns.sparkSession, pin(with_settings(visits, _COLLECT_BY_SORTING)))
+    seen = visits.select("unique_mem_id", F.explode("months").alias("month_start"))
+    presence = seen.groupBy("unique_mem_id").agg(months.alias("present"))
+    customers = visits.where(F.isnotnull("merchant")).withColumnRenamed("months", "buying")
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     followed = (
         customers.join(presence, "unique_mem_id")

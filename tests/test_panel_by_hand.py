@@ -1,7 +1,7 @@
 """The customer and panel jobs, each on a few rows whose result was worked out by hand."""
 
 from spendlens.queries import customers, panel
-from tests.support import day, rows_of, write_tables
+from tests.support import day, rows_of, stages_of, write_tables
 
 
 def records(columns, rows):
@@ -124,3 +124,38 @@ def test_retention_counts_only_members_who_are_still_in_the_panel(spark, tmp_pat
         ("BETA", day("2018-01-01"), 0, 1, 1, 1, 1),
         ("BETA", day("2018-01-01"), 12, 1, 1, 0, 0),
     ]
+
+
+def test_retention_takes_odd_rows_as_presence_but_not_as_sales(spark, tmp_path):
+    def cohorts(rows):
+        txns = records("unique_mem_id ir_date type primary_merchant_name", rows)
+        data_dir = write_tables(tmp_path, panel_txns=[txn | {"txn_id": 1} for txn in txns])
+        return rows_of(panel.merchant_retention_cohorts(spark, data_dir))
+
+    odd = [
+        ("", "1969-11-30", "credit", "Acme"),
+        ("", "1970-01-01", None, "Acme"),
+        ("", "1970-02-01", "debit", ""),
+        ("", "2069-12-01", "debit", None),
+        ("", None, "debit", "Acme"),
+        (None, "1970-01-01", "debit", "Acme"),
+    ]
+    assert cohorts([]) == cohorts(odd) == []
+    assert cohorts([*odd, ("", "1969-12-31", "debit", "Acme")] * 2) == [
+        ("ACME", day("1969-12-01"), 0, 1, 1, 1, 1),
+        *(("ACME", day("1969-12-01"), months, 1, 1, 0, 0) for months in (1, 2, 1200)),
+    ]
+
+
+def test_retention_shuffles_a_row_per_customer_rather_than_per_month(spark, tmp_path):
+    members, months = 100, 12
+    dates = [f"2023-{month + 1:02d}-01" for month in range(months)]
+    sales = [(str(member), date, "Acme") for member in range(members) for date in dates]
+    rows = records("unique_mem_id ir_date primary_merchant_name", sales)
+    data_dir = write_tables(tmp_path, panel_txns=rows)
+
+    def follow():
+        cohorts = panel.merchant_retention_cohorts(spark, data_dir)
+        assert rows_of(cohorts, "buying_members") == [(members,)] * months
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, follow)) < 4 * members
